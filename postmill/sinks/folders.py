@@ -1,0 +1,101 @@
+"""Folder operations on any file system that Spark can reach.
+
+Output is written to a hidden folder and then renamed into place, so readers see all of it or
+none. That needs a file system with atomic renames, such as HDFS or an object store with a
+hierarchical namespace.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+_GENERATION = "generation="
+
+
+def literal_pattern(path: str) -> str:
+    """The path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def pattern(self) -> str:
+        return literal_pattern(self.path)
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in the folder that start with ``prefix``; none if it is missing."""
+        if not self.exists():
+            return []
+        listed = self._file_system.listStatus(self._hadoop_path)
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def generation(self, number: int) -> "Folder":
+        """What is replaced whole is kept in numbered subfolders; the highest is current."""
+        return self / f"{_GENERATION}{number}"
+
+    def last_generation(self) -> int:
+        """The highest number in use; 0 if there is none."""
+        names = self.names(_GENERATION)
+        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+
+    def next_generation(self) -> "Folder":
+        return self.generation(self.last_generation() + 1)
+
+    def matches(self, pattern: str) -> list[list[str]]:
+        """The paths below the folder that match a glob pattern, each as its list of names."""
+        found = self._file_system.globStatus(self._to_hadoop_path(f"{self.pattern}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return [status.getPath().toString().split("/")[-depth:] for status in found or ()]
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder; 0 if it is missing."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def rename_to(self, target: "Folder") -> None:
+        """Move the folder to a path that must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new subfolder that Spark's readers ignore. What is not renamed away is discarded."""
+        staged = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            staged._file_system.delete(staged._hadoop_path, True)
+
+    def _to_hadoop_path(self, path: str):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._to_hadoop_path(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
