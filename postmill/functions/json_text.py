@@ -1,19 +1,19 @@
 """Strict, type-aware JSON reading on top of ``from_json``.
 
-``from_json`` alone cannot validate input. Asked for strings, it returns the same text for
-``true`` and ``"true"``, and it ignores whatever follows the first value. Two cheap steps close
-both gaps and leave the parsing to Spark:
+``from_json`` alone cannot validate input. It ignores whatever follows the first value, and asked
+for strings, it returns the same text for ``true`` and ``"true"``. Two steps close these gaps and
+still leave the parsing to Spark:
 
+* The text is parsed as the first element of an array whose second element is a token that no
+  client can know. Finding the token in second place proves that the text was exactly one value.
 * ``mark_strings`` puts a space after every quote. Between tokens that is plain white space, but
   each string and name now starts with a space, which no other JSON value does.
-* The text is parsed as the first element of an array whose second element holds an unmarked
-  string. Marked text cannot contain one, so finding it in second place proves that the text was
-  exactly one value.
 
-The readers here take marked text and return marked values, which ``json_type``, ``unmarked``,
-``integer`` and ``number`` interpret. A nested object or array comes back as marked text again.
+Marked text gives marked values, which ``json_type``, ``unmarked`` and ``number`` interpret. A
+nested object or array comes back as marked text again.
 """
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from postmill.functions.columns import let
 
 _MARK = " "
+_TOKEN = secrets.token_hex(8)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,6 +32,11 @@ _STRICT = {
 _UP_TO_NUMBER = r'(?:[^"0-9-]++|"[^"]*+")*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
+# How the parser spells objects, arrays and booleans, and the numbers that it does not return as
+# they were written: fractions, -0, and those beyond a double, which become a quoted word.
+_RESPELLED = r'^(?:[{\["]|(?:true|false|0|-?[0-9]+\.[0-9E+-]+)\z)'
+_RESPELLED_STARTS = '{["tf-0123456789'
+
 
 def mark_strings(text: Column) -> Column:
     """Start every string with a space. Escaped quotes are respelled first, so they get none."""
@@ -42,82 +48,90 @@ def mark_strings(text: Column) -> Column:
     return F.replace(only_delimiting_quotes, F.lit('"'), F.lit('"' + _MARK))
 
 
+def marked_name(name: str) -> str:
+    """The name that a member has in marked text."""
+    return _MARK + name
+
+
 def quote_numbers(marked: Column) -> Column:
     """Turn numbers into strings, so that ``1.50`` or ``1e3`` is read as it was written."""
     return F.regexp_replace(marked, rf"\G({_UP_TO_NUMBER})({_NUMBER})(?!\s*:)", f'$1"{_MARK}$2"')
 
 
-def object_fields(marked: Column, names: Iterable[str]) -> Column:
-    """The named members of a JSON object, to be picked with ``field``; null for other text."""
-    members = [*(_MARK + name for name in names), "end"]
-    kind = StructType([StructField(name, StringType()) for name in members])
-    return _one_value(marked, kind, '{"end":"end"}', lambda closer: closer["end"])
-
-
-def field(fields: Column, name: str) -> Column:
-    return fields[_MARK + name]
+def object_fields(text: Column, names: Iterable[str]) -> Column:
+    """The named members of a JSON object as a struct of strings; null for any other text."""
+    kind = StructType([StructField(name, StringType()) for name in (*names, "end")])
+    return _one_value(text, kind, f'{{"end":"{_TOKEN}"}}', lambda closer: closer["end"])
 
 
 def object_entries(marked: Column) -> Column:
-    """All members of a JSON object as an array of (name, value); null for other text.
+    """All members of a JSON object as an array of (name, value); null for any other text.
 
     Of members with the same name only the last is kept.
     """
     kind = MapType(StringType(), StringType())
-    members = _one_value(marked, kind, '{"end":"end"}', lambda closer: closer["end"])
+    members = _one_value(marked, kind, f'{{"end":"{_TOKEN}"}}', lambda closer: closer["end"])
     return F.transform(
         let(F.reverse(F.map_entries(members)), _first_of_each_name),
         lambda entry: F.struct(unmarked(entry["key"]).alias("name"), entry["value"].alias("value")),
     )
 
 
-def array_items(marked: Column) -> Column:
-    """The elements of a JSON array; null for other text."""
-    return _one_value(marked, ArrayType(StringType()), '["end"]', lambda closer: F.get(closer, 0))
+def array_items(text: Column) -> Column:
+    """The elements of a JSON array; null for any other text."""
+    return _one_value(text, ArrayType(StringType()), f'["{_TOKEN}"]', lambda end: F.get(end, 0))
+
+
+def is_ambiguous(value: Column) -> Column:
+    """Whether a value from unmarked text may be anything but a string or a number as written."""
+    return F.contains(F.lit(_RESPELLED_STARTS), F.left(value, F.lit(1))) & value.rlike(_RESPELLED)
 
 
-def is_string(value: Column) -> Column:
-    return value.startswith(_MARK)
+def is_string(marked: Column) -> Column:
+    return marked.startswith(_MARK)
 
 
-def is_object(value: Column) -> Column:
-    return value.startswith("{")
+def is_object(marked: Column) -> Column:
+    return marked.startswith("{")
 
 
-def unmarked(string: Column) -> Column:
-    return F.substr(string, F.lit(len(_MARK) + 1))
+def unmarked(marked: Column) -> Column:
+    """The text of a marked string; null for a value of any other type."""
+    return F.when(is_string(marked), F.substr(marked, F.lit(len(_MARK) + 1)))
 
 
-def json_type(value: Column) -> Column:
+def json_type(marked: Column) -> Column:
+    """One of 'null', 'string', 'object', 'array', 'boolean' and 'number'."""
     return (
-        F.when(value.isNull(), "null")
-        .when(is_string(value), "string")
-        .when(is_object(value), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
+        F.when(marked.isNull(), "null")
+        .when(is_string(marked), "string")
+        .when(is_object(marked), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
-def integer(value: Column, kind: str) -> Column:
-    """ASCII digits with an optional minus, quoted or not, if they fit ``kind``; else null."""
-    return F.when(value.rlike(rf"^{_MARK}?-?[0-9]+\z"), value.try_cast(kind))
+def integer(text: Column, kind: str) -> Column:
+    """ASCII digits with an optional minus as the SQL type ``kind``, if they fit; else null."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
 
 
-def number(value: Column) -> Column:
+def number(marked: Column) -> Column:
     """A JSON number as a double. The parser returns one beyond that range as a quoted word."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
+    return F.btrim(marked, F.lit('"')).try_cast("double")
 
 
 def _one_value(
-    marked: Column, kind: DataType, closer: str, read_closer: Callable[[Column], Column]
+    text: Column, kind: DataType, closer: str, read_closer: Callable[[Column], Column]
 ) -> Column:
-    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(f",{closer}]}}"))
-    envelope = StructType().add("pair", ArrayType(kind)).add("fault", StringType())
+    """Parse ``text`` as ``kind``. ``closer`` is a value of that kind with the token in it."""
+    wrapped = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{closer}]}}"))
+    envelope = StructType().add(_TOKEN, ArrayType(kind)).add("fault", StringType())
 
     def first_of_pair(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        is_whole = parsed["fault"].isNull() & (read_closer(F.get(pair, 1)) == "end")
+        pair = parsed[_TOKEN]
+        is_whole = parsed["fault"].isNull() & (read_closer(F.get(pair, 1)) == _TOKEN)
         return F.when(is_whole, pair[0])
 
     return let(F.from_json(wrapped, envelope, _STRICT), first_of_pair)

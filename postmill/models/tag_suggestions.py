@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.functions.text import tags
+from postmill.intermediate import measured
 from postmill.models.features import is_held_out, labelled, text_words
 from postmill.operators.keyed import top_per_key
 from postmill.operators.skew import lookup_by_size
@@ -51,7 +52,7 @@ def predict(posts: DataFrame, folder: Folder) -> DataFrame:
     """Three different tags for each post under the saved rules, the best in ``place`` 1."""
     cues = posts.select("unique_id", F.explode(_cues()).alias("cue"))
     scores = (
-        lookup_by_size(cues, SnapshotTable(folder, _RULES).read(), ["cue"], "inner")
+        lookup_by_size(cues, measured(SnapshotTable(folder, _RULES).read()), ["cue"], "inner")
         .select("unique_id", F.inline("rules"))
         .groupBy("unique_id", "tag")
         .agg(F.max("confidence").alias("score"))

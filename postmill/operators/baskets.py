@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.intermediate import materialized, measured
 from postmill.operators.skew import lookup_by_size
-from postmill.session import checkpointed, shuffle_partitions
+from postmill.session import shuffle_partitions
 
 PAIRING_CHUNK = 256
 
@@ -70,7 +71,7 @@ def regroup(members: DataFrame, *also_by: str) -> DataFrame:
 
 def with_counted_items(baskets: DataFrame, min_rows: int) -> DataFrame:
     """Keep the items that at least ``min_rows`` rows have, each as a struct of name and count."""
-    counts = checkpointed(item_counts(baskets).where(F.col("n_rows") >= min_rows))
+    counts = measured(item_counts(baskets).where(F.col("n_rows") >= min_rows))
     members = lookup_by_size(memberships(baskets), counts, ["item"], "inner")
     counted = members.withColumn("item", F.struct(F.col("item").alias("name"), "n_rows"))
     return _merge_equal(regroup(counted))
@@ -94,15 +95,15 @@ def frequent_sets(baskets: DataFrame, max_size: int, min_rows: int) -> DataFrame
         )
         candidates = memberships(_merge_equal(longer.where(size > 0)))
         counts = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("n_rows"))
-        levels.append(checkpointed(counts.where(F.col("n_rows") >= min_rows)))
+        levels.append(measured(counts.where(F.col("n_rows") >= min_rows)))
         if length < max_size:
             kept = lookup_by_size(candidates, levels[-1], ["prefix", "item"], "left_semi")
             sets = regroup(kept, "prefix")
     itemset = F.array_append("prefix", F.col("item")).alias("itemset")
-    return reduce(DataFrame.union, levels).select(itemset, "n_rows")
+    return reduce(DataFrame.union, (level.df for level in levels)).select(itemset, "n_rows")
 
 
 def _merge_equal(sets: DataFrame) -> DataFrame:
-    """The numbers are arbitrary, so they are fixed by a checkpoint before anything uses them."""
+    """The numbers are arbitrary, so they are written down before anything uses them."""
     merged = sets.groupBy(*sets.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-    return checkpointed(merged.withColumn("basket", F.monotonically_increasing_id()))
+    return materialized(merged.withColumn("basket", F.monotonically_increasing_id()))

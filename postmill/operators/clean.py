@@ -1,5 +1,7 @@
 """Cleaning and completeness of posts that are already columns. Works on batches and streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,28 @@ from postmill.schema import JSON_NAMES, RAW_POST
 
 
 def clean(posts: DataFrame) -> DataFrame:
-    """Apply the four cleaning rules and add ``is_video``. Other columns pass through."""
-    cleaned = {name: rule(F.col(name)) for name, rule in cleaning.RULES.items()}
-    return posts.withColumns(cleaned | {"is_video": cleaning.is_video(F.col("is_image_or_video"))})
+    """Apply the four cleaning rules, each if ``posts`` has its field. Other columns pass through.
+
+    Cleaning the media type also adds ``is_video``.
+    """
+    return posts.withColumns(_cleaned_columns(frozenset(cleaning.RULES.keys() & posts.columns)))
 
 
+@cache
 def is_complete() -> Column:
     """Whether all eleven raw fields have a value."""
     return all_of(F.col(name).isNotNull() for name in RAW_POST)
 
 
+@cache
 def missing_fields() -> Column:
     """The JSON names of the null fields, comma-joined in record order."""
     return names_where({name: F.col(column).isNull() for column, name in JSON_NAMES.items()})
+
+
+@cache
+def _cleaned_columns(fields: frozenset[str]) -> dict[str, Column]:
+    cleaned = {name: cleaning.RULES[name](F.col(name)) for name in fields}
+    if "is_image_or_video" in fields:
+        cleaned["is_video"] = cleaning.is_video(F.col("is_image_or_video"))
+    return cleaned

@@ -5,11 +5,11 @@ to the links between those groups. Each step removes a constant share of the nod
 very long chain takes a logarithmic number of steps, each smaller than the last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmill.operators.skew import find_hot_keys, lookup
-from postmill.session import checkpointed
+from postmill.intermediate import Measured, measured
+from postmill.operators.skew import lookup_by_size
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,36 +18,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes.
     """
     links = links.toDF("node", "other")
-    links = _simplified(links.union(links.select("other", "node")))
+    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    graph = _simplified(links.select(F.inline(F.array(F.struct("node", "other"), reverse))))
     steps = []
-    while not steps or not links.isEmpty():
-        steps.append(_choose_leaders(links, seed=len(steps)))
-        links = _contract(links, steps[-1])
+    while not steps or graph.n_rows:
+        steps.append(measured(_choose_leaders(graph.df, seed=len(steps))))
+        graph = _simplified(_contract(graph.df, steps[-1]))
 
+    # Going from the last step back to the first, each join is only as large as its own step.
     components = steps.pop()
     for leaders in reversed(steps):
-        later = components.toDF("leader", "component")
-        resolved = lookup(leaders, later, ["leader"])
-        components = resolved.select("node", F.coalesce("component", "leader"))
-    return components.toDF("node", "component")
+        resolved = lookup_by_size(leaders.df, components.renamed("leader", "final"), ["leader"])
+        components = measured(resolved.select("node", F.coalesce("final", "leader").alias("leader")))
+    return components.df.toDF("node", "component")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    return checkpointed(links.where(F.col("node") != F.col("other")).distinct())
+def _simplified(links: DataFrame) -> Measured:
+    return measured(links.where("node <> other").distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def rank(name: str):
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
+    def rank(name: str) -> Column:
+        return F.expr(f"struct(xxhash64({name}, {seed}) AS hash, {name} AS node)")
 
     leader = F.least(rank("node"), F.min(rank("other")))["node"]
-    return checkpointed(links.groupBy("node").agg(leader.alias("leader")))
+    return links.groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends by their leaders. Links go both ways, so both have the same hubs."""
-    hubs = find_hot_keys(links, ["node"])
+def _contract(links: DataFrame, leaders: Measured) -> DataFrame:
+    """Replace both ends of every link by their leaders."""
     for _ in range(2):
-        replaced = lookup(links, leaders, ["node"], "inner", hubs)
+        replaced = lookup_by_size(links, leaders, ["node"], "inner")
         links = replaced.select("other", "leader").toDF("node", "other")
-    return _simplified(links)
+    return links

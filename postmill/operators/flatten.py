@@ -1,16 +1,13 @@
 """Nested data as dotted names."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from postmill.functions import json_text
-from postmill.session import checkpointed
-
-LEVELS_PER_PASS = 4
+from postmill.functions.columns import let
 
 
 def flatten_structs(df: DataFrame) -> DataFrame:
@@ -30,38 +27,51 @@ def flatten_structs(df: DataFrame) -> DataFrame:
 def flatten_json(df: DataFrame, key: str, body: str) -> DataFrame:
     """For JSON objects of unknown shape: one row per leaf, with its path, type and value.
 
-    Arrays are leaves, and bodies that are not one JSON object give nothing. A pass opens
-    ``LEVELS_PER_PASS`` levels without a shuffle; only deeper objects go into another pass.
+    Arrays are leaves, and bodies that are not one JSON object give nothing. Objects are opened to
+    any depth in a single scan, without a shuffle.
     """
-    value = F.col("value")
-    is_nested = json_text.is_object(value).eqNullSafe(True)
-    entries = json_text.object_entries(value)
-
-    def node(path: Column, content: Column) -> Column:
-        return F.struct(path.alias("field_path"), content.alias("value"))
-
-    children = F.transform(
-        entries, lambda entry: node(F.concat_ws(".", "field_path", entry["name"]), entry["value"])
-    )
-    next_level = F.when(is_nested, children).otherwise(F.array(node(F.col("field_path"), value)))
-
-    nodes = df.select(key, json_text.mark_strings(F.col(body)).alias("value"))
-    nodes = nodes.select(key, F.inline(entries)).toDF(key, "field_path", "value")
-    passes = []
-    while not passes or not nodes.isEmpty():
-        for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.select(key, F.inline(next_level))
-        nodes = checkpointed(nodes)
-        passes.append(nodes.where(~is_nested))
-        nodes = nodes.where(is_nested)
-
-    kind = F.col("json_type")
-    text = F.when(kind == "string", json_text.unmarked(value)).when(kind == "boolean", value)
+    value, kind = F.col("value"), F.col("json_type")
     return (
-        reduce(DataFrame.union, passes)
+        df.select(key, F.inline(_leaves(F.col(body))))
         .withColumn("json_type", json_text.json_type(value))
-        .withColumn("text_value", text)
-        .withColumn("number_value", F.when(kind == "number", json_text.number(value)))
-        .withColumn("n_items", F.when(kind == "array", F.json_array_length(value)))
+        .withColumns(
+            {
+                "text_value": F.when(kind == "boolean", value).otherwise(json_text.unmarked(value)),
+                "number_value": F.when(kind == "number", json_text.number(value)),
+                "n_items": F.when(kind == "array", F.json_array_length(value)),
+            }
+        )
         .drop("value")
     )
+
+
+def _leaves(body: Column) -> Column:
+    """Open one level of objects for each brace in the text, which is at least its depth."""
+
+    def is_nested(node: Column) -> Column:
+        return json_text.is_object(node["value"]).eqNullSafe(True)
+
+    def next_level(found: Column, _: Column) -> Column:
+        def sort_out(nodes: Column) -> Column:
+            leaves = F.concat(found["leaves"], F.filter(nodes, lambda node: ~is_nested(node)))
+            return F.struct(leaves.alias("leaves"), F.filter(nodes, is_nested).alias("objects"))
+
+        members = F.flatten(F.transform(found["objects"], _members))
+        return F.when(F.size(found["objects"]) > 0, let(members, sort_out)).otherwise(found)
+
+    root = F.array(_node(F.lit(None).cast("string"), json_text.mark_strings(body)))
+    no_leaves = F.array().cast("array<struct<field_path: string, value: string>>")
+    start = F.struct(no_leaves.alias("leaves"), root.alias("objects"))
+    n_braces = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("{")))
+    return F.aggregate(F.array_repeat(F.lit(0), n_braces), start, next_level)["leaves"]
+
+
+def _members(parent: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return _node(F.concat_ws(".", parent["field_path"], entry["name"]), entry["value"])
+
+    return F.transform(json_text.object_entries(parent["value"]), member)
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("field_path"), value.alias("value"))

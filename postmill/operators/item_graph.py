@@ -4,14 +4,15 @@ Scores and distances travel from items to baskets and back. That costs one row p
 where the graph's own edges would cost one per pair.
 """
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmill.intermediate import cached, materialized, measured
 from postmill.operators.baskets import item_counts, memberships, pair_counts
-from postmill.operators.skew import find_hot_keys, lookup, lookup_by_size
-from postmill.session import checkpointed
+from postmill.operators.skew import lookup_by_size
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -22,9 +23,10 @@ def neighbour_counts(baskets: DataFrame) -> DataFrame:
     An item in a single basket meets each neighbour once, so such items are only counted. Pairs
     are formed just among items of several baskets, where a neighbour could be met twice.
     """
-    is_shared = F.col("n_baskets") > 1
-    split = checkpointed(
-        lookup(memberships(baskets), item_counts(baskets), ["item"], "inner")
+    shared = measured(item_counts(baskets).where(F.col("n_baskets") > 1).drop("n_rows"))
+    is_shared = F.col("n_baskets").isNotNull()
+    split = materialized(
+        lookup_by_size(memberships(baskets), shared, ["item"])
         .groupBy("basket", "weight")
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, F.col("item")))).alias("items"),
@@ -48,34 +50,29 @@ def neighbour_counts(baskets: DataFrame) -> DataFrame:
 def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(item, score): weighted PageRank, an edge weighing as many rows as have both items."""
     members = memberships(baskets.where(F.size("items") > 1).withColumn("size", F.size("items")))
-    strengths = checkpointed(
-        members.groupBy("item").agg(F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"))
-    )
-    hubs = find_hot_keys(members, ["item"])
-    even_share = 1 / max(strengths.count(), 1)
+    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
+    # Scores start at 1 and are divided by the number of items at the end.
+    scores = measured(members.groupBy("item").agg(strength, F.lit(1.0).alias("score")))
 
     # Through one basket an item receives what all its members offer, except its own offer.
     offer = F.col("score") / F.col("strength")
-    pooled = [
-        F.sum(offer).alias("pool"),
-        F.collect_list(F.struct("item", "strength", offer.alias("offer"))).alias("members"),
-    ]
-    received = F.sum(F.col("weight") * (F.col("pool") - F.col("offer")))
-    new_score = ((1 - damping) * even_share + damping * received).alias("score")
-
-    scores = strengths.withColumn("score", F.lit(even_share))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
-        scores = (
-            lookup(members.drop("size"), scores, ["item"], "inner", hubs)
-            .groupBy("basket", "weight")
-            .agg(*pooled)
-            .select("weight", "pool", F.inline("members"))
-            .groupBy("item", "strength")
-            .agg(new_score)
-        )
-    return scores.drop("strength")
+    received = F.col("weight") * (F.sum(offer).over(Window.partitionBy("basket")) - offer)
+    new_score = (1 - damping + damping * F.sum("received")).alias("score")
+
+    # While the scores fit a broadcast, this layout spares every iteration a shuffle and a sort.
+    by_basket = members.drop("size").repartition("basket").sortWithinPartitions("basket")
+    with cached(by_basket):
+        for done in range(1, iterations + 1):
+            updated = (
+                lookup_by_size(by_basket, scores, ["item"], "inner")
+                .withColumn("received", received)
+                .groupBy("item", "strength")
+                .agg(new_score)
+            )
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                updated = materialized(updated)
+            scores = replace(scores, df=updated)
+    return scores.df.select("item", (F.col("score") / scores.n_rows).alias("score"))
 
 
 def hops_from(baskets: DataFrame, start: str) -> DataFrame:
@@ -84,27 +81,22 @@ def hops_from(baskets: DataFrame, start: str) -> DataFrame:
     ``via`` is the least neighbour that is one hop closer. A basket is dropped once it has been
     reached, so every step works on less, and no step needs the list of visited items.
     """
-    members = memberships(baskets).select("basket", "item")
-    frontier = (
-        members.where(F.col("item") == start)
-        .select("item", F.lit(None).cast("string").alias("via"))
-        .distinct()
-    )
-    on_frontier = F.col("on_frontier").isNotNull()
+    item, via = F.col("item"), F.col("via")
+    nowhere = F.lit(None).cast("string").alias("via")
+    on_frontier = F.col("hops").isNotNull()
     per_basket = [
-        F.min(F.when(on_frontier, F.col("item"))).alias("via"),
-        F.collect_list(F.when(~on_frontier, F.col("item"))).alias("items"),
+        F.min(F.when(on_frontier, item)).alias("via"),
+        F.collect_list(F.when(~on_frontier, item)).alias("items"),
     ]
-    layers = []
-    while not (frontier := checkpointed(frontier)).isEmpty():
-        layers.append(frontier.select("item", F.lit(len(layers)).alias("hops"), "via"))
-        flags = frontier.select("item", F.lit(True).alias("on_frontier"))
-        flagged = lookup_by_size(members, flags, ["item"])
-        visited = memberships(checkpointed(flagged.groupBy("basket").agg(*per_basket)))
-        members = visited.where(F.col("via").isNull()).drop("via")
-        reached = visited.where(F.col("via").isNotNull())
-        frontier = reached.groupBy("item").agg(F.min("via").alias("via"))
-    unreached = members.select(
-        "item", F.lit(None).cast("int").alias("hops"), F.lit(None).cast("string").alias("via")
-    )
-    return reduce(DataFrame.union, layers, unreached.distinct())
+
+    members = memberships(baskets).select("basket", "item")
+    origin = members.where(item == start).select("item", F.lit(0).alias("hops"), nowhere)
+    layers = [measured(origin.distinct())]
+    while layers[-1].n_rows:
+        flagged = lookup_by_size(members, layers[-1], ["item"])
+        visited = memberships(materialized(flagged.groupBy("basket").agg(*per_basket)))
+        members = visited.where(via.isNull()).drop("via")
+        reached = visited.where(via.isNotNull()).groupBy("item", F.lit(len(layers)).alias("hops"))
+        layers.append(measured(reached.agg(F.min(via).alias("via"))))
+    unreached = members.select("item", F.lit(None).cast("int").alias("hops"), nowhere).distinct()
+    return reduce(DataFrame.union, (layer.df for layer in layers), unreached)

@@ -12,8 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmill.intermediate import checkpointed
 from postmill.operators.skew import has_key_hash
-from postmill.session import checkpointed, shuffle_partitions
+from postmill.session import shuffle_partitions
 
 _BLOCK = "_block"
 
@@ -146,10 +147,8 @@ def in_order(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered
     Range bounds come from a sample, so the blocks are checkpointed: every later pass, and every
     retried task, has to see the same ones.
     """
-    count = shuffle_partitions(df.sparkSession)
-    blocks = checkpointed(
-        df.repartitionByRange(count, *key, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
+    ranges = df.repartitionByRange(*key, *order)
+    blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     crosses_blocks = F.lit(True)
     if key:
         # A key that continues from an earlier block is the first key of this one.

@@ -4,8 +4,12 @@ A record is valid if it is a JSON object whose eleven fields are all present and
 The two integer fields take an integer, quoted or not; the others take a string, or a number as
 it was written. Names are case-sensitive, the last of two equal names counts, and extra fields
 are ignored.
+
+Nearly every value is settled by one plain parse. Only arrays, and objects in which a field's
+type cannot be told from its text, take the slower way through marked text.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +23,8 @@ from postmill.schema import JSON_NAMES, RAW_POST
 NULL_VALUE = "null_value"
 CORRUPT = "corrupt"
 
+_TEXT_FIELDS = [JSON_NAMES[column] for column, kind in RAW_POST.items() if kind == "string"]
+
 
 def decode_bodies(df: DataFrame, value: str) -> DataFrame:
     """Replace column ``value``, which should hold one JSON object, by its record.
@@ -27,8 +33,9 @@ def decode_bodies(df: DataFrame, value: str) -> DataFrame:
     else 'null_value', 'corrupt' or the names of the faulty fields; and ``raw_value``, the bytes
     of a rejected record.
     """
-    record = _whole_value(F.col(value)).alias("_record")
-    return _read_fields(df.select(*_other_columns(df, value), record))
+    # Filters stop at a generator. Without one they would be rewritten into a parse per field.
+    record = F.explode(F.array(_record_of(value))).alias("_record")
+    return _with_verdict(df.select("*", record).drop(value))
 
 
 def decode_messages(df: DataFrame, value: str, *, keep_empty: bool = False) -> DataFrame:
@@ -39,7 +46,7 @@ def decode_messages(df: DataFrame, value: str, *, keep_empty: bool = False) -> D
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     numbered = explode(_records_of(value)).alias("pos", "_record")
-    return _read_fields(df.select(*_other_columns(df, value), numbered))
+    return _with_verdict(df.select("*", numbered).drop(value))
 
 
 def is_valid() -> Column:
@@ -60,88 +67,84 @@ def is_first_of_value() -> Column:
     return F.coalesce(F.col("pos"), F.lit(0)) == 0
 
 
-def _other_columns(df: DataFrame, value: str) -> list[str]:
-    return [name for name in df.columns if name != value]
-
-
-def _marked_text(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), json_text.mark_strings(text))
+def _with_verdict(df: DataFrame) -> DataFrame:
+    return (
+        df.select("*", "_record.fields.*")
+        .withColumn("errors", _errors())
+        .withColumn("raw_value", F.when(is_rejected(), F.col("_record.raw")))
+        .drop("_record")
+    )
 
 
-def _record(marked: Column, raw: Column) -> Column:
-    return F.struct(marked.alias("marked"), raw.cast("binary").alias("raw"))
+@cache
+def _errors() -> Column:
+    return (
+        F.when(F.isnotnull("_record.fields"), missing_fields())
+        .when(F.isnotnull("_record.raw"), CORRUPT)
+        .when(F.isnotnull("_record"), NULL_VALUE)
+    )
 
 
-def _whole_value(value: Column) -> Column:
-    return _record(_marked_text(value), value)
+@cache
+def _record_of(value: str) -> Column:
+    """The whole value as one record."""
+    return _record(_fields(_text(value)), F.col(value))
 
 
-def _array_elements(value: Column) -> Column:
-    """The records of an array, each with its own text only; null for any other value."""
+@cache
+def _records_of(value: str) -> Column:
+    """The elements of an array, each with its own text only, or else the whole value."""
 
     def element(marked: Column, raw: Column) -> Column:
-        return _record(F.when(json_text.is_object(marked), marked), F.coalesce(raw, F.lit("null")))
+        fields = F.when(json_text.is_object(marked), _marked_fields(marked))
+        return _record(fields, F.coalesce(raw, F.lit("null")))
 
-    text = value.cast("string")
-    marked_items = json_text.array_items(json_text.quote_numbers(_marked_text(value)))
-    elements = F.zip_with(marked_items, F.from_json(text, "array<string>"), element)
-    return F.when(~text.startswith("{"), elements)
+    text = _text(value)
+    raw_items = F.from_json(text, "array<string>")
+    elements = F.zip_with(json_text.array_items(_marked(text)), raw_items, element)
+    may_be_array = ~F.col(value).cast("string").startswith("{")
+    return F.coalesce(F.when(may_be_array, elements), F.array(_record_of(value)))
 
 
-@cache
-def _records_of(value: str) -> Column:
-    return F.coalesce(_array_elements(F.col(value)), F.array(_whole_value(F.col(value))))
+def _record(fields: Column, raw: Column) -> Column:
+    """``fields`` is null unless the record is a JSON object."""
+    return F.struct(fields.alias("fields"), raw.cast("binary").alias("raw"))
 
 
-def _fields(marked: Column) -> Column:
-    """Parse once; only a record with a non-string in a text field is parsed a second time."""
+def _text(value: str) -> Column:
+    return F.try_validate_utf8(F.col(value).cast("string"))
 
-    def with_numbers_as_written(fields: Column) -> Column:
-        has_non_string = any_of(
-            ~json_text.is_string(json_text.field(fields, JSON_NAMES[column]))
-            for column, kind in RAW_POST.items()
-            if kind == "string"
-        )
-        again = json_text.object_fields(json_text.quote_numbers(marked), JSON_NAMES.values())
-        return F.when(has_non_string, again).otherwise(fields)
 
-    return let(json_text.object_fields(marked, JSON_NAMES.values()), with_numbers_as_written)
+def _marked(text: Column) -> Column:
+    return json_text.quote_numbers(json_text.mark_strings(text))
 
 
-def _typed(value: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.when(json_text.is_string(value), json_text.unmarked(value))
-    return json_text.integer(value, kind)
+def _fields(text: Column) -> Column:
+    """The typed fields of an object. It is parsed again if a plain parse leaves any doubt."""
 
+    def settled(members: Column) -> Column:
+        in_doubt = any_of(json_text.is_ambiguous(members[name]) for name in _TEXT_FIELDS)
+        exact = _marked_fields(_marked(text))
+        return F.when(in_doubt, exact).when(members.isNotNull(), _typed(members.getField))
 
-def _typed_record(fields: Column) -> Column:
-    typed = (
-        _typed(json_text.field(fields, JSON_NAMES[column]), kind).alias(column)
-        for column, kind in RAW_POST.items()
-    )
-    return F.struct(fields.isNotNull().alias("_is_object"), *typed)
+    return let(json_text.object_fields(text, JSON_NAMES.values()), settled)
 
 
-@cache
-def _field_columns() -> Column:
-    # Filters stop at a generator. Without one they would be rewritten into a parse per field.
-    return F.inline(F.transform(F.array(_fields(F.col("_record.marked"))), _typed_record))
+def _marked_fields(marked: Column) -> Column:
+    """The typed fields of an object whose numbers are quoted, so that only strings count."""
 
+    def strings_only(members: Column) -> Column:
+        fields = _typed(lambda name: json_text.unmarked(members[json_text.marked_name(name)]))
+        return F.when(members.isNotNull(), fields)
 
-@cache
-def _errors() -> Column:
-    return (
-        F.when(F.col("_is_object"), missing_fields())
-        .when(F.col("_record.raw").isNotNull(), CORRUPT)
-        .when(F.col("_record").isNotNull(), NULL_VALUE)
-    )
+    names = map(json_text.marked_name, JSON_NAMES.values())
+    return let(json_text.object_fields(marked, names), strings_only)
 
 
-def _read_fields(df: DataFrame) -> DataFrame:
-    return (
-        df.select("*", _field_columns())
-        .withColumn("errors", _errors())
-        .withColumn("raw_value", F.when(is_rejected(), F.col("_record.raw")))
-        .drop("_record", "_is_object")
-    )
+def _typed(text_of: Callable[[str], Column]) -> Column:
+    """A struct of the raw post columns, given the text of each JSON member."""
+    fields = []
+    for column, kind in RAW_POST.items():
+        text = text_of(JSON_NAMES[column])
+        fields.append((text if kind == "string" else json_text.integer(text, kind)).alias(column))
+    return F.struct(*fields)

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.intermediate import Measured
 from postmill.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MIN_HOT_ROWS = 1000
 
 _HASH_BYTES = 8
-_ROW_OVERHEAD_BYTES = 32
 _MOST_HOT_KEYS = 1000
 
 
@@ -73,17 +73,12 @@ def lookup(
 
 
 def lookup_by_size(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
+    rows: DataFrame, table: Measured, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Measure ``table``; broadcast it up to ``BROADCAST_BYTES`` and use ``lookup`` beyond.
-
-    For intermediate results, whose size Spark cannot tell before it has shuffled both sides.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(key), how)
-    return lookup(rows, table, key, how)
+    """Broadcast a table that was measured at up to ``BROADCAST_BYTES``; use ``lookup`` beyond."""
+    if table.n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.df), list(key), how)
+    return lookup(rows, table.df, key, how)
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from postmill.functions.clock import day_of
 from postmill.operators.deliveries import distinct_messages
 from postmill.plans.adhoc import follower_counts
 from postmill.plans.ingest import publish_requests
@@ -23,12 +24,14 @@ def run_batch_path(
     """Run every stage in order below ``folder`` and return the category's follower counts.
 
     ``batch`` names this set of requests. Running the same batch again, as after a failure in any
-    stage, leaves every table as one run would.
+    stage, leaves every table as one run would. Only the days of the requests are landed and loaded.
     """
     topic = topic or FolderTopic(folder / "topic")
     landing, store = landing_table(folder / "landing"), post_store(folder / "store")
 
     publish_requests(requests, topic, AppendTable(folder / "refused", REJECTED_REQUEST), batch)
-    landing.append_missing(messages_as_lines(distinct_messages(topic.read())), ["object_key"])
-    load_objects(landing.read(), store, AppendTable(folder / "quarantine", REJECTED_OBJECT))
+    days = landing.days_of(requests.withColumnRenamed("received_at", "landed_at"))
+    messages = distinct_messages(topic.read().where(day_of("msg_ts").isin(days)))
+    landing.append_missing(messages_as_lines(messages), ["object_key"])
+    load_objects(landing.read(days), store, AppendTable(folder / "quarantine", REJECTED_OBJECT))
     return follower_counts(store.read(), category)

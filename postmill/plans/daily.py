@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.functions.clock import HOUR, day_of, seconds
+from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.records import is_first_of_value, is_rejected, is_valid
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
 from postmill.schema import REJECTED_OBJECT
-from postmill.session import cached
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import AppendTable, DayTable
@@ -59,10 +59,19 @@ class Ledger:
         """One row per date whose run has finished."""
         return first_per_key(self._finished.read(), ["run_date"], newest_first("n_objects"))
 
+    def covers(self, lines: DataFrame, first: date, last: date) -> bool:
+        """Whether finished runs of these dates have taken all of ``lines``, their objects."""
+        entries = self.read().where(F.col("run_date").between(first, last))
+        n_taken = entries.agg(F.sum("n_objects")).first()[0]
+        return n_taken is not None and n_taken == lines.count()
+
     def begin(self, records: DataFrame, store: KeyedTable) -> None:
-        self._begun.append_missing(self._figures(records, store.read()), _ENTRY_ID)
+        """Store the figures of ``records``, which are about to be upserted."""
+        stored_keys = store.versions().select("unique_id")
+        self._begun.append_missing(self._figures(records, stored_keys), _ENTRY_ID)
 
     def confirm(self, first: date, last: date) -> None:
+        """Show the figures of these dates, now that their records are in the table."""
         entries = self._begun.read().where(F.col("run_date").between(first, last))
         self._finished.append_missing(entries, _ENTRY_ID)
 
@@ -74,29 +83,33 @@ class Ledger:
     def _finished(self) -> AppendTable:
         return AppendTable(self.folder / "finished", LEDGER_ROW)
 
-    def _figures(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+    def _figures(self, records: DataFrame, stored_keys: DataFrame) -> DataFrame:
         counts = records.groupBy("run_date").agg(
             F.count_if(is_first_of_value()).alias("n_objects"),
             F.count_if(is_valid()).alias("n_valid"),
             F.count_if(is_rejected()).alias("n_rejected"),
             F.count_distinct(F.when(is_valid(), F.col("unique_id"))).alias("n_keys"),
         )
+        # Keys that are stored already count under a null date, which sorts before all runs.
+        is_new = F.bool_and(F.isnotnull("run_date"))
         added = (
             records.where(is_valid())
+            .select("unique_id", "run_date")
+            .unionByName(stored_keys, allowMissingColumns=True)
             .groupBy("unique_id")
-            .agg(F.min("run_date").alias("run_date"))
-            .join(stored.select("unique_id"), "unique_id", "left_anti")
+            .agg(F.when(is_new, F.min("run_date")).alias("run_date"))
             .groupBy("run_date")
             .agg(F.count("*").alias("added"))
         )
-        earlier = self.read().select("run_date", F.col("n_new_keys").alias("added_earlier"))
+        earlier = self.read().select("run_date", F.col("n_new_keys").alias("earlier"))
+        # This window has one row per date.
         added_so_far = F.sum("added").over(Window.orderBy("run_date"))
         return (
-            counts.join(added, "run_date", "left")
+            counts.join(added, "run_date", "full")
             .join(earlier, "run_date", "left")
-            .fillna(0, ["added", "added_earlier"])
-            .withColumn("n_new_keys", F.col("added") + F.col("added_earlier"))
-            .withColumn("table_rows", added_so_far + stored.count())
+            .fillna(0, ["added", "earlier"])
+            .withColumns({"n_new_keys": F.expr("added + earlier"), "table_rows": added_so_far})
+            .dropna(subset="run_date")
         )
 
 
@@ -110,7 +123,10 @@ def load_keyed_daily(
 ) -> None:
     """Upsert the objects of run date ``first``, or of ``first`` to ``last``, by ``unique_id``."""
     last = last or first
-    with cached(_records_of_runs(landing, first, last)) as records:
+    lines = _objects_of_runs(landing, first, last)
+    if ledger.covers(lines, first, last):
+        return
+    with cached(_dated_records(lines)) as records:
         quarantine_objects(records, quarantine)
         ledger.begin(records, store)
         store.upsert(landed_posts(records))
@@ -125,15 +141,19 @@ def load_wide_rows_daily(
     last: date | None = None,
 ) -> None:
     """Upsert the objects of the run dates by index. The first run creates the table."""
-    with cached(_records_of_runs(landing, first, last or first)) as records:
+    with cached(_dated_records(_objects_of_runs(landing, first, last or first))) as records:
         quarantine_objects(records, quarantine)
         table.upsert(landed_posts(records))
 
 
-def _records_of_runs(landing: DayTable, first: date, last: date) -> DataFrame:
+def _objects_of_runs(landing: DayTable, first: date, last: date) -> DataFrame:
+    """Only the day folders that these runs overlap are listed and read."""
     if last < first:
         raise ValueError(f"the last run date, {last}, lies before the first, {first}")
     days = [first + timedelta(days=offset) for offset in range(-1, (last - first).days + 1)]
-    taken_on = run_date(F.col("landed_at"))
-    lines = landing.read(days).where(taken_on.between(first, last))
-    return object_records(lines, keep_empty=True).withColumn("run_date", taken_on)
+    return landing.read(days).where(run_date(F.col("landed_at")).between(first, last))
+
+
+def _dated_records(lines: DataFrame) -> DataFrame:
+    records = object_records(lines, keep_empty=True)
+    return records.withColumn("run_date", run_date(F.col("landed_at")))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from postmill.functions.clock import from_instant
 from postmill.functions.wire import post_message
+from postmill.intermediate import cached
 from postmill.operators.records import decode_bodies, is_rejected, is_valid
 from postmill.schema import RAW_POST
-from postmill.session import cached
 from postmill.sinks.tables import Appendable
 from postmill.sources.connectors import Connector, split_jdbc_source
 from postmill.sources.topic import Topic

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.functions.clock import from_instant
+from postmill.intermediate import measured
 from postmill.operators.deliveries import distinct_messages
 from postmill.operators.skew import lookup_by_size
 from postmill.schema import MESSAGE
-from postmill.session import checkpointed
 from postmill.sinks.tables import AppendTable
 
 OUTSTANDING_MESSAGE = MESSAGE | {"maybe_written": "boolean"}
@@ -32,7 +32,7 @@ def outstanding_messages(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
     ``maybe_written`` flags those that the old consumer may have written before it stopped.
     """
-    ranges = checkpointed(offset_ranges(messages, progress))
+    ranges = measured(offset_ranges(messages, progress))
     offset = F.col("msg_offset")
     return distinct_messages(
         lookup_by_size(messages, ranges, ["msg_partition"], "inner")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from postmill.intermediate import cached
 from postmill.operators.deliveries import distinct_messages
 from postmill.operators.keyed import CheckFailed
 from postmill.operators.records import decode_messages, is_object, is_rejected, is_valid
 from postmill.schema import RAW_POST, RECORD_ID
-from postmill.session import cached
 from postmill.sinks.tables import AppendTable
 
 VERDICT = RECORD_ID | {"is_valid": "boolean", "errors": "string"}

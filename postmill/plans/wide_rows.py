@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
 from postmill.schema import CLEAN_POST, JSON_NAMES
-from postmill.session import cached
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.stores import WideRowTable

@@ -151,7 +151,8 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once."""
     work = Workspace(spark, data_dir, "dedupe")
-    feed, table = work.replay("post_events"), work.append_table("events", dedupe.SENDING)
+    feed = work.replay("post_events", *dedupe.SENDING)
+    table = work.append_table("events", dedupe.SENDING)
     run_in_waves(lambda: dedupe.start_event_dedupe(feed.stream(), table, work.run), feed)
     return table.read()
 
@@ -159,7 +160,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without re-sends of posts that were still remembered. Every post is in it."""
     work = Workspace(spark, data_dir, "resends")
-    feed = work.replay("post_events")
+    feed = work.replay("post_events", *dedupe.SENDING)
     passed = work.append_table("passed", dedupe.SENDING)
     held = work.append_table("held_back", dedupe.SENDING)
     run_in_waves(lambda: dedupe.start_resend_filter(feed.stream(), passed, held, work.run), feed)
@@ -182,7 +183,9 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and category, once all late ones are in."""
     work = Workspace(spark, data_dir, "hourly")
-    feed, table = work.replay("post_events"), hourly_counts_table(work.folder / "counts")
+    counted = ("category", "is_image_or_video", "downloaded", "follower_count")
+    feed = work.replay("post_events", "event_id", "ts", *counted)
+    table = hourly_counts_table(work.folder / "counts")
     run_in_waves(lambda: start_hourly_counts(feed.stream(), table, work.run), feed)
     return table.read()
 
@@ -190,7 +193,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags with the most posts in every sliding 24-hour window."""
     work = Workspace(spark, data_dir, "sliding-tags")
-    feed, job = work.replay("post_events"), SlidingTags(work.folder / "tags")
+    feed = work.replay("post_events", "ts", "unique_id", "tag_list")
+    job = SlidingTags(work.folder / "tags")
     run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
     return job.top()
 
@@ -198,7 +202,8 @@ def stream_sliding_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's bursts of sendings, separated by over half an hour of silence."""
     work = Workspace(spark, data_dir, "sessions")
-    feed, job = work.replay("post_events"), PostSessions(work.folder / "sessions")
+    feed = work.replay("post_events", "event_id", "ts", "unique_id")
+    job = PostSessions(work.folder / "sessions")
     run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
     return job.read()
 
@@ -215,7 +220,8 @@ def stream_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_follower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading whose follower count differs from the post's reading before it."""
     work = Workspace(spark, data_dir, "follower-changes")
-    feed, job = work.replay("post_events"), FollowerChanges(work.folder / "followers")
+    feed = work.replay("post_events", "event_id", "ts", "unique_id", "follower_count")
+    job = FollowerChanges(work.folder / "followers")
     run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
     return job.read()
 

@@ -1,27 +1,50 @@
 """The inputs and the output folder of one run of a query."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.plans.post_store import post_store
 from postmill.schema import Schema
-from postmill.session import new_work_folder
+from postmill.session import new_work_folder, shuffle_partitions
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import JSON_LINES, PARQUET, AppendTable, DayTable
 from postmill.sources.landing import landing_table
 from postmill.sources.replay import Replay
-from postmill.sources.tables import read_table, stream_table
+from postmill.sources.tables import read_table, stream_table, table_path
 from postmill.streaming.run import StreamRun
 
-_ARRIVAL_TIMES = {"post_events": "arrived_at", "topic_messages": "msg_ts", "landed_objects": "landed_at"}
+# The tables that are streamed, each with the column that tells when its rows arrived.
+_ARRIVAL_TIMES = {
+    "api_requests": "received_at",
+    "topic_messages": "msg_ts",
+    "landed_objects": "landed_at",
+    "post_events": "arrived_at",
+}
+_INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024**2
 
 
 class Workspace:
+    """Reads from the data folder and writes to a new folder below ``spark.checkpoint.dir``."""
+
     def __init__(self, spark: SparkSession, data_dir: str, purpose: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self.folder = Folder(spark, new_work_folder(spark, purpose))
-        self.run = StreamRun((self.folder / "progress").path, until_caught_up=True)
+
+    @cached_property
+    def run(self) -> StreamRun:
+        """A run until caught up. Spark never coalesces state partitions, so they follow the data."""
+        paths = (table_path(self._data_dir, table) for table in _ARRIVAL_TIMES)
+        size = max(Folder(self._spark, path).size() for path in paths)
+        cores = self._spark.sparkContext.defaultParallelism
+        needed = max(size // _INPUT_BYTES_PER_STATE_PARTITION, cores)
+        return StreamRun(
+            (self.folder / "progress").path,
+            until_caught_up=True,
+            state_partitions=min(needed, shuffle_partitions(self._spark)),
+        )
 
     def read(self, table: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, table)
@@ -29,10 +52,11 @@ class Workspace:
     def stream(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table)
 
-    def replay(self, table: str) -> Replay:
-        """The table in three waves, in the order in which its rows arrived."""
+    def replay(self, table: str, *columns: str) -> Replay:
+        """The table, or just the columns that a job reads, in three waves in order of arrival."""
         files = JSON_LINES if table == "landed_objects" else PARQUET
-        return Replay.of(self.read(table), self.folder / table, _ARRIVAL_TIMES[table], format=files)
+        rows, arrival = self.read(table), _ARRIVAL_TIMES[table]
+        return Replay.of(rows, self.folder / table, arrival, columns, format=files)
 
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         return AppendTable(self.folder / name, schema)

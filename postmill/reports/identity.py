@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.functions.text import is_filled
+from postmill.intermediate import materialized, measured
 from postmill.operators.components import connected_components
 from postmill.operators.feed import identified
-from postmill.operators.skew import lookup
-from postmill.session import checkpointed
+from postmill.operators.skew import lookup_by_size
 
 
 def identity_groups(events: DataFrame) -> DataFrame:
@@ -22,14 +22,15 @@ def identity_groups(events: DataFrame) -> DataFrame:
         F.concat(F.lit("index "), F.col("post_index").cast("string")),
         F.when(is_filled(image), F.concat(F.lit("image "), image)),
     )
-    sightings = checkpointed(
+    sightings = materialized(
         sent.select("unique_id", F.explode(traits).alias("trait")).dropna().distinct()
     )
-    shared = _groups_of(sightings, "trait").where(F.col("group_size") > 1)
-    links = lookup(sightings, shared, ["trait"], "inner").select("unique_id", "group_id")
+    shared = measured(_groups_of(sightings, "trait").where(F.col("group_size") > 1))
+    links = lookup_by_size(sightings, shared, ["trait"], "inner").select("unique_id", "group_id")
 
-    members = checkpointed(connected_components(links).withColumnRenamed("node", "unique_id"))
-    grouped = lookup(members, _groups_of(members, "component"), ["component"], "inner")
+    members = connected_components(links).withColumnRenamed("node", "unique_id")
+    groups = measured(_groups_of(members, "component"))
+    grouped = lookup_by_size(members, groups, ["component"], "inner")
     return (
         sent.select("unique_id")
         .distinct()

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmill.intermediate import checkpointed
 from postmill.operators.deliveries import once_per_event
 from postmill.operators.skew import find_hot_keys, lookup
 from postmill.operators.union import stack
 from postmill.schema import CONTENT_FIELDS, RAW_POST
-from postmill.session import checkpointed
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

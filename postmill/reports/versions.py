@@ -13,7 +13,7 @@ from postmill.operators.clean import clean, is_complete
 from postmill.operators.deliveries import once_per_event
 from postmill.operators.feed import EVENT_ORDER, identified, latest_events
 from postmill.operators.keyed import first_per_key, newest_first
-from postmill.operators.ordered import following, in_order, previous, sum_after, sum_before
+from postmill.operators.ordered import following, in_order, previous, sum_before
 from postmill.schema import CLEAN_POST, CONTENT_FIELDS, RAW_POST, without
 
 TRACKED_FIELDS = ("category", "title", "follower_count", "tag_list", "image_src")
@@ -51,22 +51,30 @@ def pending_changes(store: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def version_history(events: DataFrame, tracked: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:
-    """One validity period for each run of events in which the tracked fields stay the same."""
-    state = F.struct(*tracked)
+    """One validity period for each run of events in which the tracked fields stay the same.
+
+    A version's length is the distance to the post's next boundary: the start of another version,
+    or else its last event.
+    """
+    state, one = F.struct(*tracked), F.lit(1)
+    is_start = ~state.eqNullSafe(F.col("state_before"))
+    end = F.when(is_start, F.struct("ts", "position")).otherwise(
+        F.struct(F.lit(None).alias("ts"), (F.col("position") + 1).alias("position"))
+    )
     sendings = once_per_event(clean(identified(events)), "unique_id", "ts", *tracked)
-    starts = (
+    boundaries = (
         in_order(sendings, ["unique_id"], EVENT_ORDER)
-        .with_running(state_before=previous(state), n_later=sum_after(F.lit(1)))
-        .where(~state.eqNullSafe(F.col("state_before")))
-        .with_running(n_earlier=sum_before(F.lit(1)), next=following(F.struct("ts", "n_later")))
+        .with_running(state_before=previous(state), position=sum_before(one), more=following(one))
+        .where(is_start | F.col("more").isNull())
+        .with_running(n_earlier=sum_before(one), end=following(end))
     )
-    return starts.df.select(
+    return boundaries.df.where(is_start).select(
         "unique_id",
         (F.col("n_earlier") + 1).alias("version_no"),
         *tracked,
         F.col("ts").alias("valid_from"),
-        F.col("next.ts").alias("valid_to"),
-        (F.col("n_later") - F.coalesce("next.n_later", F.lit(-1))).alias("n_events"),
+        F.col("end.ts").alias("valid_to"),
+        F.coalesce(F.col("end.position") - F.col("position"), one).alias("n_events"),
     )
 
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +16,7 @@ def build_session(app_name: str = "postmill") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -46,22 +47,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/postmill-{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` while several outputs read it. Lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put the old ones back."""

@@ -89,6 +89,15 @@ class Folder:
         finally:
             staged._file_system.delete(staged._hadoop_path, True)
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """A new subfolder. What the block writes to it is discarded when the application ends."""
+        scratch = self / f"postmill-temporary-{uuid.uuid4().hex}"
+        try:
+            yield scratch
+        finally:
+            scratch._file_system.deleteOnExit(scratch._hadoop_path)
+
     def _to_hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -6,7 +6,7 @@ decided by the rows' own version columns, never by the order of writes, so late,
 replayed batches do no harm.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -37,6 +37,7 @@ class KeyedTable:
 
     If the schema has an ``is_deleted`` column, a winner in which it is true removes its key.
     ``nullable_key`` is for tables of aggregates, where null is a group like any other.
+    Snapshot files are sorted by ``sort_by``, so that filters on it skip most of their content.
     """
 
     folder: Folder
@@ -44,6 +45,7 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[Column]
     nullable_key: bool = False
+    sort_by: Sequence[str] = ()
     compact_every: int = 32
 
     def read(self) -> DataFrame:
@@ -57,20 +59,34 @@ class KeyedTable:
             return self._live(self._patched(snapshot, changes))
         return self._live(self._winners(snapshot.union(changes)))
 
+    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``narrow(self.read())``, but filtering first, so that only this part is shuffled.
+
+        ``narrow`` must keep the winner of every key of which it keeps any version.
+        """
+        return self._live(self._winners(narrow(self.versions())))
+
+    def versions(self) -> DataFrame:
+        """The stored rows without a merge: every key's winner, and perhaps rows that it beats."""
+        generation = self._snapshots.generation()
+        return self._snapshots.read(generation).union(self._changes(generation).read())
+
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Apply all the rows or none. A batch name that is already stored is skipped."""
+        self.put(self._winners(conform(rows, self.schema)), batch)
+
+    def put(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Like ``upsert``, without its shuffle, for a batch in which keys hardly ever repeat."""
         if batch and self.has(batch):
             return
         # Compacting forgets batch names, so it waits until the next batch proves the last done.
         if self._needs_compaction():
             self.compact()
-        self._changes().append(self._winners(conform(rows, self.schema)), batch)
+        self._changes().append(rows, batch)
 
     def load(self, rows: DataFrame) -> None:
         """Upsert by writing a new snapshot, which spares later readers the merge."""
-        generation = self._snapshots.generation()
-        stored = self._snapshots.read(generation).union(self._changes(generation).read())
-        self._publish(self._live(self._winners(stored.union(conform(rows, self.schema)))))
+        self._publish(self._live(self._winners(self.versions().union(conform(rows, self.schema)))))
 
     def compact(self) -> None:
         """Fold the stored batches into a new snapshot."""
@@ -117,6 +133,8 @@ class KeyedTable:
     def _publish(self, rows: DataFrame) -> None:
         """Readers switch over only when the snapshot is complete and has passed the key check."""
         check = partial(check_primary_key, key=self.key, nullable=self.nullable_key)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
         self._snapshots.publish(rows, check)
 
     def _patched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:

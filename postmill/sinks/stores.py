@@ -42,6 +42,9 @@ class CassandraTable:
         connector = self.connector.with_options({"writetime": _WRITE_TIME})
         connector.write(winners.select(*self.schema, write_time), "append")
 
+    def load(self, rows: DataFrame) -> None:
+        self.upsert(rows)
+
 
 def column_mapping(schema: Schema, key: str, family: str = COLUMN_FAMILY) -> str:
     """The text that maps columns to a wide-row table: the row key, then one cell per column."""

@@ -1,6 +1,6 @@
 """Replay a stored table through a streaming job, for backfills and for trying a job out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,16 +24,25 @@ class Replay:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, folder: Folder, by: str, waves: int = 3, format: FileFormat = PARQUET
+        cls,
+        rows: DataFrame,
+        folder: Folder,
+        by: str,
+        columns: Sequence[str] = (),
+        waves: int = 3,
+        format: FileFormat = PARQUET,
     ) -> "Replay":
-        """Cut the rows into waves of about equal size in the order of the time column ``by``."""
+        """Cut the rows into waves of about equal size in the order of the time column ``by``.
+
+        Given ``columns``, only these are copied.
+        """
         second = slot_of(F.col(by), 1)
         shares = [wave / waves for wave in range(1, waves)]
         starts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
         wave = sum(((second > start).cast("int") for start in starts), F.lit(0))
-        waiting = folder / "waiting"
-        format.writer(rows.withColumn("wave", wave)).partitionBy("wave").save(waiting.path)
-        return cls(folder, schema_of(rows), waves, format)
+        copied = rows.select(*(columns or rows.columns), wave.alias("wave"))
+        format.writer(copied).partitionBy("wave").save((folder / "waiting").path)
+        return cls(folder, schema_of(copied.drop("wave")), waves, format)
 
     def stream(self) -> DataFrame:
         return self.format.read_stream(self.folder / "arrived", self.schema, MAX_BATCH_BYTES)

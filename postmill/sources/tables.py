@@ -19,8 +19,12 @@ TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def table_connector(data_dir: str, name: str) -> Connector:
-    return Connector("parquet", {"path": literal_pattern(f"{data_dir}/{name}.parquet")})
+    return Connector("parquet", {"path": literal_pattern(table_path(data_dir, name))})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

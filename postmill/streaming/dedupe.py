@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.functions.clock import MINUTE, as_instant, truncated
+from postmill.functions.clock import as_instant
 from postmill.operators.clean import clean
 from postmill.operators.feed import EVENT_ORDER
 from postmill.operators.keyed import first_per_key
@@ -37,24 +37,21 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Let a post through once and suppress it while it is remembered: ``memory`` of event time.
 
-    State is bounded by the posts of that span. The price is that events behind the watermark
-    cannot be judged. They go to ``held_back`` along with the re-sends, so nothing vanishes, and
-    ``with_missed_posts`` recovers the posts among them that never got through.
+    State is bounded by the posts of that span. Spark forgets only between batches, so a batch
+    that covers more time, as when catching up, still lets each post through just once.
+
+    Events behind the watermark cannot be judged. They go to ``held_back`` along with the re-sends,
+    so nothing vanishes, and ``with_missed_posts`` recovers the posts that never got through.
     """
     sendings = clean(events).select(*SENDING)
     # An event without an id is a post of its own.
     post = F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))
+    # Within one batch, a salted first step thins out a hot post before its events meet in one task.
+    split = F.struct(F.current_timestamp(), F.pmod(F.xxhash64("event_id"), F.lit(_HOT_POST_SPLITS)))
     firsts = (
-        sendings.withColumns(
-            {
-                "post": post,
-                "minute": as_instant(truncated(F.col("ts"), MINUTE)),
-                "split": F.pmod(F.xxhash64("event_id"), F.lit(_HOT_POST_SPLITS)),
-            }
-        )
-        .withWatermark("minute", memory)
-        # This salted step thins out a hot post before its events meet in one task.
-        .dropDuplicates(["post", "minute", "split"])
+        sendings.withColumns({"post": post, "split": split, "sent": as_instant(F.col("ts"))})
+        .withWatermark("sent", memory)
+        .dropDuplicatesWithinWatermark(["post", "split"])
         .dropDuplicatesWithinWatermark(["post"])
         .select(*SENDING)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.functions.clock import day_of
+from postmill.intermediate import cached
 from postmill.operators.keyed import CheckFailed
 from postmill.operators.records import (
     NULL_VALUE,
@@ -17,7 +18,6 @@ from postmill.operators.records import (
     is_valid,
 )
 from postmill.schema import REJECTED_MESSAGE
-from postmill.session import cached
 from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable, DayTable
 from postmill.sources.landing import landing_table, messages_as_lines

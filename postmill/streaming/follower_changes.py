@@ -49,7 +49,7 @@ class FollowerChanges:
         # Changes go first, while the batch's readings can still be told from the stored ones.
         if not self._changes.has(batch.name):
             verdicts = _verdicts(self._neighbours(batch.rows), batch.rows)
-            self._changes.upsert(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
+            self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
         self._readings.append(batch.rows, batch.name)
 
     def _neighbours(self, new: DataFrame) -> DataFrame:

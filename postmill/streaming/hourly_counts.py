@@ -47,4 +47,4 @@ def start_hourly_counts(events: DataFrame, table: KeyedTable, run: StreamRun) ->
             F.max("follower_count").alias("max_followers"),
         )
     )
-    return run.for_each_batch(counts, lambda batch: table.upsert(batch.rows, batch.name), "update")
+    return run.for_each_batch(counts, lambda batch: table.put(batch.rows, batch.name), "update")

@@ -61,7 +61,7 @@ class LandingDelays:
         in_reach = F.col("second").between(first - self.limit, last + self.limit)
         earlier = narrowed_to(self._sightings.read().where(in_reach), batch.rows, "digest")
         # The earliest match wins in the table, so judging an old message again does no harm.
-        self._verdicts.upsert(self._match(earlier.unionByName(batch.rows)), batch.name)
+        self._verdicts.put(self._match(earlier.unionByName(batch.rows)), batch.name)
         self._sightings.append(batch.rows, batch.name)
 
     def _match(self, sightings: DataFrame) -> DataFrame:

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postmill.intermediate import cached
 from postmill.schema import MESSAGE_ID
-from postmill.session import cached, session_settings
+from postmill.session import session_settings
 
-# State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
-_STATE_DEFAULTS = {
+# Used unless the session says otherwise. State lives on the executors' disks instead of their
+# heaps, only its changes are uploaded, and its rows are not counted, which costs a read per write.
+# No job here emits anything when time merely passes, so there are no batches without data.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -40,12 +45,14 @@ class StreamRun:
     ``progress`` is the job's own folder on shared storage. ``every`` is an interval between
     batches, such as '10 seconds'. ``until_caught_up`` ends the job once it has processed what was
     there at its start. ``forget_after``, such as '14 days', bounds the memory for redeliveries.
+    ``state_partitions`` replaces the session's shuffle partitions; the first start fixes it.
     """
 
     progress: str
     every: str | None = None
     until_caught_up: bool = False
     forget_after: str | None = None
+    state_partitions: int | None = None
 
     def stage(self, name: str) -> "StreamRun":
         """The same settings with a progress location of its own, for one of several queries."""
@@ -67,17 +74,19 @@ class StreamRun:
         )
 
     def once_per_message(self, messages: DataFrame) -> DataFrame:
+        """Each partition and offset once."""
         return self.once(messages, list(MESSAGE_ID))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this run's trigger, progress location and state settings."""
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
         elif self.every:
             writer = writer.trigger(processingTime=self.every)
-        unset = {
-            name: value for name, value in _STATE_DEFAULTS.items() if not spark.conf.get(name, None)
-        }
-        with session_settings(spark, unset):
+        settings = {name: spark.conf.get(name, value) for name, value in _STREAM_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.progress).start()
 
     def for_each_batch(

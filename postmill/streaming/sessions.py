@@ -44,26 +44,30 @@ class PostSessions:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = SESSION | {"batch_id": "bigint", IS_DELETED: "boolean"}
-        return KeyedTable(self.folder, schema, ["unique_id", "first_ts"], newest_first("batch_id"))
+        schema = SESSION | {"last_slot": "bigint", "batch_id": "bigint", IS_DELETED: "boolean"}
+        key = ["unique_id", "first_ts"]
+        return KeyedTable(self.folder, schema, key, newest_first("batch_id"), sort_by=["last_slot"])
 
     def _update(self, batch: Batch) -> None:
+        slot = slot_of(F.col("ts"), self.gap)
+        first_slot = batch.rows.agg(F.min(slot)).first()[0]
+        if first_slot is None:
+            return
         # Events within one slot of the gap's length always share a session. Merging them first
         # leaves even the hottest post with two rows an hour.
-        pieces = batch.rows.groupBy("unique_id", slot_of(F.col("ts"), self.gap)).agg(
+        pieces = batch.rows.groupBy("unique_id", slot).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("n_events"),
         )
-        earliest = batch.rows.agg(F.min("ts") - seconds(self.gap)).scalar()
-        stored = (
-            narrowed_to(self.read(), batch.rows, "unique_id")
-            .where(F.col("last_ts") >= earliest)
-            .withColumn("stored_as", F.col("first_ts"))
-        )
+        # A session's end never moves back, so file statistics can rule out the old ones.
+        in_reach = F.col("last_slot") >= first_slot - 1
+        stored = self._table.read_part(
+            lambda sessions: narrowed_to(sessions.where(in_reach), batch.rows, "unique_id")
+        ).select(*SESSION, F.col("first_ts").alias("stored_as"))
         spans = stored.unionByName(pieces.select(*SESSION), allowMissingColumns=True)
-        changes = self._merge(spans).withColumn("batch_id", F.lit(batch.number))
-        self._table.upsert(changes, batch.name)
+        stamps = {"last_slot": slot_of(F.col("last_ts"), self.gap), "batch_id": F.lit(batch.number)}
+        self._table.put(self._merge(spans).withColumns(stamps), batch.name)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that hold a new piece, and a deletion for each stored one they swallow."""
