@@ -1,10 +1,11 @@
 """Estimate the follower counts that are unknown, by ridge regression on their logarithm."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.intermediate import cached
 from postmill.models.features import hashed_terms, is_held_out, labelled, post_terms
 from postmill.models.storage import load_model, save_model
 from postmill.sinks.folders import Folder
@@ -22,14 +23,21 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(posts: DataFrame, folder: Folder) -> None:
-    n_posts = posts.count()
-    if n_posts == 0:
-        return
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=PRIOR_POSTS / n_posts, standardization=False, maxIter=30, tol=1e-3
-    )
-    examples = posts.select(_terms().alias("terms"), F.log("follower_count").alias("label"))
-    save_model(Pipeline(stages=[hashed_terms(), regression]).fit(examples), folder)
+    """Fit and save the model, unless there are no posts. The texts are tokenised only once."""
+    hashing = hashed_terms()
+    labelled_terms = posts.select(_terms().alias("terms"), F.log("follower_count").alias("label"))
+    with cached(hashing.transform(labelled_terms).drop("terms")) as examples:
+        n_posts = examples.count()
+        if n_posts == 0:
+            return
+        regression = LinearRegression(
+            solver="l-bfgs",
+            regParam=PRIOR_POSTS / n_posts,
+            standardization=False,
+            maxIter=30,
+            tol=1e-3,
+        )
+        save_model(PipelineModel([hashing, regression.fit(examples)]), folder)
 
 
 def predict(posts: DataFrame, folder: Folder) -> DataFrame:

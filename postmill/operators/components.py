@@ -1,14 +1,16 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node joins the neighbour with the smallest hash, or stays by itself, and the graph shrinks
-to the links between those groups. Each step removes a constant share of the nodes, so even a
-very long chain takes a logarithmic number of steps, each smaller than the last.
+Every node is renamed after a nearby node with a small hash, and the graph shrinks to the links
+between different names. Each step removes a large share of the nodes, so even a very long chain
+takes a logarithmic number of steps, each smaller than the last. A star collapses in one.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import Measured, measured
+from postmill.intermediate import Measured, materialized, measured
 from postmill.operators.skew import lookup_by_size
 
 
@@ -17,32 +19,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes.
     """
-    links = links.toDF("node", "other")
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    graph = _simplified(links.select(F.inline(F.array(F.struct("node", "other"), reverse))))
+    both_ways = F.inline(F.array(F.struct("node", "other"), reverse))
+    graph = _simplified(links.toDF("node", "other").select(both_ways))
     steps = []
     while not steps or graph.n_rows:
-        steps.append(measured(_choose_leaders(graph.df, seed=len(steps))))
+        steps.append(_choose_leaders(graph.df, seed=len(steps)))
         graph = _simplified(_contract(graph.df, steps[-1]))
 
     # Going from the last step back to the first, each join is only as large as its own step.
     components = steps.pop()
     for leaders in reversed(steps):
         resolved = lookup_by_size(leaders.df, components.renamed("leader", "final"), ["leader"])
-        components = measured(resolved.select("node", F.coalesce("final", "leader").alias("leader")))
-    return components.df.toDF("node", "component")
+        components = replace(leaders, df=resolved.select("node", F.coalesce("final", "leader")))
+    return materialized(components.df.toDF("node", "component"))
 
 
 def _simplified(links: DataFrame) -> Measured:
     return measured(links.where("node <> other").distinct())
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, seed: int) -> Measured:
+    """Each node picks its least neighbour; its leader is that pick or that pick's own pick."""
+
     def rank(name: str) -> Column:
-        return F.expr(f"struct(xxhash64({name}, {seed}) AS hash, {name} AS node)")
+        return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
 
-    leader = F.least(rank("node"), F.min(rank("other")))["node"]
-    return links.groupBy("node").agg(leader.alias("leader"))
+    picks = measured(links.groupBy("node").agg(F.min(rank("other"))["node"].alias("pick")))
+    two_steps = lookup_by_size(picks.df, picks.renamed("pick", "next_pick"), ["pick"], "inner")
+    leader = F.least(rank("pick"), rank("next_pick"))["node"]
+    return measured(two_steps.select("node", leader.alias("leader")))
 
 
 def _contract(links: DataFrame, leaders: Measured) -> DataFrame:

@@ -10,7 +10,7 @@ from postmill.operators.keyed import CheckFailed
 from postmill.schema import conform
 from postmill.sinks.folders import Folder
 from postmill.sinks.tables import DayTable, SnapshotTable
-from postmill.sources.landing import LANDED_LINE, landed_value
+from postmill.sources.landing import LANDED_LINE, key_folder, landed_value
 
 MANIFEST_ROW = {
     "dt": "date",
@@ -26,12 +26,11 @@ MANIFEST_ROW = {
 def manifest_of(lines: DataFrame) -> DataFrame:
     """Count, size, key range and an order-independent checksum per day and key folder."""
     key = F.col("object_key")
-    folder = F.regexp_extract(key, r"(?s)^(.*)/", 1)
     digest = F.md5(F.concat(key.cast("binary"), landed_value()))
     fingerprint = F.conv(F.substring(digest, 1, 8), 16, 10).cast("decimal(10,0)")
     # The sum wraps instead of failing; that takes over two billion objects in a folder and day.
     checksum = (F.sum(fingerprint) % F.expr(str(2**63))).cast("bigint")
-    return lines.groupBy(day_of("landed_at").alias("dt"), folder.alias("folder")).agg(
+    return lines.groupBy(day_of("landed_at").alias("dt"), key_folder().alias("folder")).agg(
         F.count("*").alias("n_objects"),
         F.sum(F.octet_length(landed_value())).alias("n_bytes"),
         F.min(key).alias("first_key"),

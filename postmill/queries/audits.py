@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.queries.workspace import Workspace
-from postmill.reports import keys, offsets, quality, reconcile
+from postmill.reports import keys, offsets, operations, quality, reconcile
 from postmill.sinks.tables import publish_result
 from postmill.sources.tables import read_table, read_tables
 
@@ -72,3 +72,24 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, lag and pace of every logged consumer batch."""
     progress, messages = read_tables(spark, data_dir, "consumer_offsets", "topic_messages")
     return offsets.batch_lag(progress, messages)
+
+
+def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks and bytes per column of the keyed table and of the append table."""
+    names = ("post_store", "appended_posts")
+    return operations.column_health({name: read_table(spark, data_dir, name) for name in names})
+
+
+def hot_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts that cause the most writes to the keyed table on each day."""
+    return operations.most_written_keys(read_table(spark, data_dir, "post_events"))
+
+
+def request_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's request traffic only repeats a body."""
+    return operations.repeated_requests(read_table(spark, data_dir, "api_requests"))
+
+
+def landing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of over an hour in which a consumer landed nothing."""
+    return operations.landing_silences(read_table(spark, data_dir, "landed_objects"))

@@ -123,8 +123,9 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "resume")
     output = work.append_table("messages", OUTSTANDING_MESSAGE)
     progress = work.append_table("offsets", CONSUMER_BATCH)
+    messages, old_progress = work.read("topic_messages"), work.read("consumer_offsets")
     for _ in range(2):
-        resume_consumers(work.read("topic_messages"), work.read("consumer_offsets"), output, progress)
+        resume_consumers(messages, old_progress, output, progress)
     value_md5 = F.md5("msg_value").alias("value_md5")
     return output.read().select(*MESSAGE_ID, "msg_ts", value_md5, "maybe_written")
 

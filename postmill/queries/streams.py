@@ -212,8 +212,8 @@ def stream_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery compared with its post's row in the keyed table."""
     work = Workspace(spark, data_dir, "lookup")
     table = work.append_table("events", ENRICHED_EVENT)
-    job = start_store_lookup(work.stream("post_events"), work.read("post_store"), table, work.run)
-    job.awaitTermination()
+    read_store = partial(work.read, "post_store")
+    start_store_lookup(work.stream("post_events"), read_store, table, work.run).awaitTermination()
     return table.read()
 
 

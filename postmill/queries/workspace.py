@@ -35,7 +35,7 @@ class Workspace:
 
     @cached_property
     def run(self) -> StreamRun:
-        """A run until caught up. Spark never coalesces state partitions, so they follow the data."""
+        """A run until caught up, with no more state partitions than the data and cores can use."""
         paths = (table_path(self._data_dir, table) for table in _ARRIVAL_TIMES)
         size = max(Folder(self._spark, path).size() for path in paths)
         cores = self._spark.sparkContext.defaultParallelism

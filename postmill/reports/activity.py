@@ -57,7 +57,8 @@ def unusual_hours(
     silent hour that could raise an alert.
     """
     hour = slot_of(F.col("ts"), HOUR)
-    counts = once_per_event(events, "category", hour.alias("hour")).groupBy("category", "hour").count()
+    sendings = once_per_event(events, "category", hour.alias("hour"))
+    counts = sendings.groupBy("category", "hour").count()
     span = events.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
     n_events, n_before, age = F.col("n_events"), F.col("n_before"), F.col("age")
     is_spike = (n_events >= min_spike) & (hours * n_events > factor * n_before)

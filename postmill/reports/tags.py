@@ -57,7 +57,7 @@ def similar_tags(store: DataFrame, count: int = 5, min_posts: int = 2) -> DataFr
     similarity = n_both / (F.col("low.n_rows") + F.col("high.n_rows") - n_both)
 
     def direction(tag: str, related: str) -> Column:
-        return F.struct(F.col(tag)["name"].alias("tag"), F.col(related)["name"].alias("related_tag"))
+        return F.expr(f"struct({tag}.name AS tag, {related}.name AS related_tag)")
 
     both_ways = F.inline(F.array(direction("low", "high"), direction("high", "low")))
     partners = pairs.where(n_both >= min_posts).select(
@@ -94,7 +94,8 @@ def central_tags(store: DataFrame, iterations: int = 10, damping: float = 0.85)
     """PageRank of the tags that are used together with another."""
     baskets = _tag_baskets(store)
     scores = item_graph.page_rank(baskets, iterations, damping)
-    return item_graph.neighbour_counts(baskets).join(scores, "item").withColumnRenamed("item", "tag")
+    neighbours = item_graph.neighbour_counts(baskets)
+    return neighbours.join(scores, "item").withColumnRenamed("item", "tag")
 
 
 def tag_distances(store: DataFrame, start: str = "travel") -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.schema import Schema, conform
+from postmill.sources.connectors import jdbc_quoting
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class JdbcTable:
         rows.write.jdbc(self.url, table, mode, dict(self.options))
 
     def _copy_new_rows(self, staging: str) -> str:
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        quoted = jdbc_quoting(self.spark, self.url)
         columns = ", ".join(map(quoted, self.schema))
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(quoted, self.key))
         return (

@@ -118,7 +118,7 @@ class KeyedTable:
     def _needs_compaction(self) -> bool:
         """Wait for a quarter of the snapshot's size, so that rewriting stays proportional."""
         generation = self._snapshots.generation()
-        count = len(self._changes(generation).batches())
+        count = self._changes(generation).folder.n_entries()
         if count == 0 or count % self.compact_every:
             return False
         snapshot_bytes, change_bytes = self._sizes(generation)

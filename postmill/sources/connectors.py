@@ -1,6 +1,6 @@
 """Any Spark data source as a value. Hosts and credentials always come from the caller."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,19 @@ class Connector:
             return reader.schema(ddl(schema)).load()
         return conform(reader.load(), schema)
 
+    def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        """All columns, with the types that the source itself declares."""
+        return spark.read.format(self.format).options(**self.options).load()
+
     def write(self, rows: DataFrame, mode: str) -> None:
         rows.write.format(self.format).options(**self.options).mode(mode).save()
 
 
+def jdbc_quoting(spark: SparkSession, url: str) -> Callable[[str], str]:
+    """How Spark quotes column names for the database at ``url``."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+
+
 def split_jdbc_source(
     spark: SparkSession, source: Connector, column: str, partitions: int
 ) -> Connector:
@@ -39,8 +48,7 @@ def split_jdbc_source(
 
     Without this, Spark reads the table through one connection. The database computes the bounds.
     """
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(source.options["url"])
-    quoted, table = dialect.quoteIdentifier(column), source.options["dbtable"]
+    quoted, table = jdbc_quoting(spark, source.options["url"])(column), source.options["dbtable"]
     bounds = f"(SELECT min({quoted}) AS lowest, max({quoted}) AS highest FROM {table}) bounds"
     reader = spark.read.format("jdbc").options(**source.options).option("dbtable", bounds)
     lowest, highest = reader.load().first()

@@ -24,6 +24,11 @@ def landed_value() -> Column:
     return F.coalesce(F.col("body").cast("binary"), F.col("raw_bytes"))
 
 
+def key_folder() -> Column:
+    """A landed line's key up to its last slash; '' if it has none."""
+    return F.regexp_extract("object_key", r"(?s)^(.*)/", 1)
+
+
 def messages_as_lines(messages: DataFrame) -> DataFrame:
     """One line for each message that has a value.
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.functions.clock import as_instant, from_instant
@@ -88,7 +88,8 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Spark's Kafka writer cannot set a record's time, so that goes into a header as well."""
-    numbers = {"origin_id": F.col("origin_id"), "sent_at": F.unix_micros(as_instant(F.col("msg_ts")))}
+    sent_at = F.unix_micros(as_instant(F.col("msg_ts")))
+    numbers = {"origin_id": F.col("origin_id"), "sent_at": sent_at}
     headers = (
         F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
         for name, number in numbers.items()
@@ -99,7 +100,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages of other producers have no ``origin_id`` and keep the broker's time."""
 
-    def header(name: str):
+    def header(name: str) -> Column:
         found = F.filter("headers", lambda entry: entry["key"] == name)
         return F.get(found, 0)["value"].cast("string").try_cast("bigint")
 

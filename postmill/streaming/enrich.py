@@ -1,5 +1,7 @@
 """Tell, for each incoming post, what the keyed table already knows about it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,10 +37,10 @@ def enrich(posts: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def start_store_lookup(
-    events: DataFrame, store: DataFrame, table: Appendable, run: StreamRun
+    events: DataFrame, read_store: Callable[[], DataFrame], table: Appendable, run: StreamRun
 ) -> StreamingQuery:
-    """Append one enriched row per delivery."""
+    """Append one enriched row per delivery. Every batch sees the keyed table as it is then."""
     posts = clean(events).select("event_id", "unique_id", "category", "follower_count")
     return run.for_each_batch(
-        posts, lambda batch: table.append(enrich(batch.rows, store), batch.name)
+        posts, lambda batch: table.append(enrich(batch.rows, read_store()), batch.name)
     )

@@ -16,7 +16,7 @@ DEFAULT_INTERVAL = "10 seconds"
 
 
 def start_csv_export(events: DataFrame, folder: Folder, run: StreamRun) -> StreamingQuery:
-    """Append every event, cleaned. Spark's file sink logs its files, so a restart adds no copies."""
+    """Append every event, cleaned. The file sink logs its files, so a restart adds no copies."""
     writer = _exported(events).writeStream.format(LOSSLESS_CSV.name)
     writer = writer.options(**LOSSLESS_CSV.options, path=folder.path)
     return replace(run, every=run.every or DEFAULT_INTERVAL).start(events.sparkSession, writer)

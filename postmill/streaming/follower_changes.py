@@ -48,27 +48,29 @@ class FollowerChanges:
     def _update(self, batch: Batch) -> None:
         # Changes go first, while the batch's readings can still be told from the stored ones.
         if not self._changes.has(batch.name):
-            verdicts = _verdicts(self._neighbours(batch.rows), batch.rows)
+            verdicts = _verdicts(self._among_stored(batch.rows))
             self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
         self._readings.append(batch.rows, batch.name)
 
-    def _neighbours(self, new: DataFrame) -> DataFrame:
-        """For the batch's posts: their readings since its earliest, and the last one before."""
+    def _among_stored(self, new: DataFrame) -> DataFrame:
+        """Each reading of the batch's posts since its earliest, and each post's last one before.
+
+        ``is_new`` is false for stored readings, even if the batch delivers them again.
+        """
         stored = narrowed_to(self._readings.read(), new, "unique_id")
         is_recent = F.col("ts") >= new.agg(F.min("ts")).scalar()
-        older = first_per_key(stored.where(~is_recent), ["unique_id"], newest_first(*EVENT_ORDER))
-        return stored.where(is_recent).unionByName(older)
+        readings = (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(new.withColumn("is_new", F.lit(True)))
+            .withColumn("recent_event", F.when(is_recent, F.col("event_id")))
+        )
+        order = [*newest_first(*EVENT_ORDER), "is_new"]
+        return first_per_key(readings, ["unique_id", "recent_event"], order).drop("recent_event")
 
 
-def _verdicts(old: DataFrame, new: DataFrame) -> DataFrame:
+def _verdicts(readings: DataFrame) -> DataFrame:
     """The changes to report and, marked as deleted, those that may have to be withdrawn."""
     is_new = F.col("is_new")
-    readings = (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*_READING)
-        .agg(F.bool_and(is_new).alias("is_new"))
-    )
     old_count, new_count = F.col("before.follower_count"), F.col("follower_count")
     return (
         in_order(readings, ["unique_id"], EVENT_ORDER)

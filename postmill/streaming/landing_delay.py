@@ -52,7 +52,8 @@ class LandingDelays:
     @property
     def _verdicts(self) -> KeyedTable:
         earliest_match = [F.asc_nulls_last(name) for name in _MATCH]
-        return KeyedTable(self.folder / "verdicts", MESSAGE_ID | _MATCH, [*MESSAGE_ID], earliest_match)
+        schema, key = MESSAGE_ID | _MATCH, list(MESSAGE_ID)
+        return KeyedTable(self.folder / "verdicts", schema, key, earliest_match)
 
     def _update(self, batch: Batch) -> None:
         first, last = batch.rows.agg(F.min("second"), F.max("second")).first()

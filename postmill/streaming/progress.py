@@ -30,7 +30,7 @@ BATCH_TIMING = {
     "n_input_rows": "bigint",
     "duration_ms": "bigint",
     "rows_per_second": "double",
-    "n_state_rows": "bigint",
+    "state_bytes": "bigint",
     "source_position": "string",
 }
 
@@ -113,6 +113,6 @@ def _timing(report: StreamingQueryProgress) -> dict[str, object]:
         "n_input_rows": report.numInputRows,
         "duration_ms": report.batchDuration,
         "rows_per_second": report.processedRowsPerSecond,
-        "n_state_rows": sum(operator.numRowsTotal for operator in report.stateOperators),
+        "state_bytes": sum(operator.memoryUsedBytes for operator in report.stateOperators),
         "source_position": report.sources[0].endOffset,
     }

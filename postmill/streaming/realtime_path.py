@@ -19,9 +19,11 @@ def start_publishing(
     requests: DataFrame, topic: Topic, refused: Appendable, run: StreamRun
 ) -> StreamingQuery:
     """Publish the accepted requests of a stream and quarantine the others."""
-    return run.for_each_batch(
-        judge_requests(requests), lambda batch: publish_judged(batch.rows, topic, refused, batch.name)
-    )
+
+    def write(batch: Batch) -> None:
+        publish_judged(batch.rows, topic, refused, batch.name)
+
+    return run.for_each_batch(judge_requests(requests), write)
 
 
 def start_consuming(

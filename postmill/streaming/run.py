@@ -46,6 +46,7 @@ class StreamRun:
     batches, such as '10 seconds'. ``until_caught_up`` ends the job once it has processed what was
     there at its start. ``forget_after``, such as '14 days', bounds the memory for redeliveries.
     ``state_partitions`` replaces the session's shuffle partitions; the first start fixes it.
+    Turn ``offsets_repeat`` off for a source that delivers each offset once, as Kafka's does.
     """
 
     progress: str
@@ -53,6 +54,7 @@ class StreamRun:
     until_caught_up: bool = False
     forget_after: str | None = None
     state_partitions: int | None = None
+    offsets_repeat: bool = True
 
     def stage(self, name: str) -> "StreamRun":
         """The same settings with a progress location of its own, for one of several queries."""
@@ -74,8 +76,8 @@ class StreamRun:
         )
 
     def once_per_message(self, messages: DataFrame) -> DataFrame:
-        """Each partition and offset once."""
-        return self.once(messages, list(MESSAGE_ID))
+        """Each partition and offset once. State is kept only if the source can repeat them."""
+        return self.once(messages, list(MESSAGE_ID)) if self.offsets_repeat else messages
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's trigger, progress location and state settings."""
@@ -92,7 +94,7 @@ class StreamRun:
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``write`` for every batch. The rows are computed once, however often it reads them."""
+        """Call ``write`` for every batch. Its rows are computed once for all outputs."""
 
         def handle(rows: DataFrame, number: int) -> None:
             spark = rows.sparkSession

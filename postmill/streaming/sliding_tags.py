@@ -33,8 +33,12 @@ class SlidingTags:
     folder: Folder
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
-        sightings = identified(events).select(truncated(F.col("ts"), SLIDE), "unique_id", event_tags())
-        return run.for_each_batch(sightings.toDF(*_SIGHTING), self._update)
+        sightings = identified(events).select(
+            truncated(F.col("ts"), SLIDE).alias("slot_start"),
+            "unique_id",
+            event_tags().alias("tags"),
+        )
+        return run.for_each_batch(sightings, self._update)
 
     def top(self, count: int = 10, days: Iterable[date] | None = None) -> DataFrame:
         """The leading tags of every window as of now, or of the windows that start on ``days``."""
@@ -76,5 +80,6 @@ def _increments(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.array_except(windows(is_new), windows(~is_new)).alias("windows"))
         .select("tag", F.explode("windows").alias("window"))
         .groupBy("window", "tag")
-        .agg(slot_start(F.col("window"), SLIDE).alias("window_start"), F.count("*").alias("n_posts"))
+        .agg(F.count("*").alias("n_posts"))
+        .withColumn("window_start", slot_start(F.col("window"), SLIDE))
     )

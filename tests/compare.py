@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from postmill.sources.tables import TABLES
@@ -15,8 +16,7 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.register(name, pq.read_table(path))
     return connection
 
 
