@@ -20,7 +20,8 @@ def flatten_structs(df: DataFrame) -> DataFrame:
         else:
             yield column.alias(path)
 
-    tops = (leaves(df[i], field.name, field.dataType) for i, field in enumerate(df.schema))
+    row = F.struct("*")
+    tops = (leaves(row[field.name], field.name, field.dataType) for field in df.schema)
     return df.select(*(leaf for top in tops for leaf in top))
 
 

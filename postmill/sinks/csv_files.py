@@ -16,6 +16,8 @@ LOSSLESS_CSV = FileFormat(
     {
         "header": "true",
         "escape": '"',
+        # The default for this is the NUL character, which the reader would then drop from values.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
