@@ -101,6 +101,7 @@ class Settings:
             every=self.args.every,
             until_caught_up=self.args.until_caught_up,
             forget_after=self.args.forget_after,
+            copy_splits=self.args.copy_splits,
             offsets_repeat=not reads_kafka,
         )
 

@@ -45,6 +45,7 @@ _RUN = (
     option("--every", "the interval between batches, such as '10 seconds'"),
     option("--until-caught-up", "stop once everything present is done", action="store_true"),
     option("--forget-after", "how long to recognise redeliveries, such as '14 days'"),
+    option("--copy-splits", "tasks that share a flood of copies of one row", type=int, default=1),
 )
 
 

@@ -4,6 +4,10 @@ A window sends all rows of a key to one task. Here the rows are range-partitione
 order into blocks of even size, so a hot key, or a table without any key, spans many blocks.
 Windows run inside the blocks. What a block needs from the others is one summary row for each key
 that crosses its edges: at most two per block, however large the data.
+
+    numbered = in_order(messages, ["partition"], ["offset"]).with_running(
+        position=sum_before(F.lit(1)), before=previous(F.col("offset"))
+    ).df
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.intermediate import checkpointed
-from postmill.operators.skew import has_key_hash
+from postmill.operators.skew import find_hot_keys, has_key_hash
 from postmill.session import shuffle_partitions
 
 _BLOCK = "_block"
@@ -55,30 +59,38 @@ class _Neighbour:
         return F.coalesce(inside, outside)["boxed"]
 
 
+# ``over`` looks along rows or along block summaries, ``of_block`` makes such a summary, and
+# ``combine`` joins what a row sees inside its block with what the block sees outside.
 Running = _Total | _Neighbour
 
 
 def previous(value: Column) -> Running:
+    """The value in the row before; null in a key's first row."""
     return _Neighbour(F.struct(value.alias("boxed")))
 
 
 def following(value: Column) -> Running:
+    """The value in the row after; null in a key's last row."""
     return _Neighbour(F.struct(value.alias("boxed")), after=True)
 
 
 def sum_before(value: Column) -> Running:
+    """The sum over all earlier rows; 0 without any."""
     return _Total(value, F.sum, _add)
 
 
 def sum_after(value: Column) -> Running:
+    """The sum over all later rows; 0 without any."""
     return _Total(value, F.sum, _add, after=True)
 
 
 def max_before(value: Column) -> Running:
+    """The greatest value of all earlier rows; null without any."""
     return _Total(value, F.max, F.greatest)
 
 
 def min_after(value: Column) -> Running:
+    """The least value of all later rows; null without any."""
     return _Total(value, F.min, F.least, after=True)
 
 
@@ -88,57 +100,69 @@ def _add(inside: Column, outside: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into ordered blocks by ``in_order``."""
+    """Rows in order within their keys, each of which fits one task."""
 
-    blocks: DataFrame
+    rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    crosses_blocks: Column
-    is_partitioned_by_block: bool = False
 
     @property
     def df(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.rows.drop(_BLOCK)
 
     def where(self, condition: Column) -> "OrderedRows":
-        return replace(self, blocks=self.blocks.where(condition))
+        return replace(self, rows=self.rows.where(condition))
 
     def with_running(self, **columns: Running) -> "OrderedRows":
         """Add columns that look at the other rows of the same key, never at the row itself."""
+        added = {
+            name: spec.combine(spec.over(spec.value, self.key, self.order), F.lit(None))
+            for name, spec in columns.items()
+        }
+        return replace(self, rows=self.rows.withColumns(added))
+
+
+@dataclass(frozen=True)
+class _Blocks(OrderedRows):
+    """The same for rows that are cut into numbered blocks."""
+
+    crosses_blocks: Column
+    is_partitioned_by_block: bool = False
+
+    def with_running(self, **columns: Running) -> OrderedRows:
         group = [_BLOCK, *self.key]
-        outside = (
-            self.blocks.where(self.crosses_blocks)
-            .groupBy(*group)
-            .agg(*(spec.of_block(self.order).alias(name) for name, spec in columns.items()))
-            .select(
-                F.struct(*group).alias("_group"),
-                F.struct(
-                    *(
-                        spec.over(F.col(name), self.key, [_BLOCK]).alias(name)
-                        for name, spec in columns.items()
-                    )
-                ).alias("_outside"),
-            )
-        )
         inside = {name: spec.over(spec.value, group, self.order) for name, spec in columns.items()}
         combined = {
             name: spec.combine(F.col(name), F.col("_outside")[name])
             for name, spec in columns.items()
         }
-        blocks = (
+        rows = (
             self._partitioned_by_block()
             .withColumns(inside)
-            .join(F.broadcast(outside), F.struct(*group) == F.col("_group"), "left")
+            .join(F.broadcast(self._outside(columns)), F.struct(*group) == F.col("_group"), "left")
             .withColumns(combined)
             .drop("_group", "_outside")
         )
-        return replace(self, blocks=blocks, is_partitioned_by_block=True)
+        return replace(self, rows=rows, is_partitioned_by_block=True)
+
+    def _outside(self, columns: dict[str, Running]) -> DataFrame:
+        """For each block and key that crosses its edges, what the key's other blocks hold."""
+        group = [_BLOCK, *self.key]
+        summaries = (spec.of_block(self.order).alias(name) for name, spec in columns.items())
+        others = (
+            spec.over(F.col(name), self.key, [_BLOCK]).alias(name) for name, spec in columns.items()
+        )
+        return (
+            self.rows.where(self.crosses_blocks)
+            .groupBy(*group)
+            .agg(*summaries)
+            .select(F.struct(*group).alias("_group"), F.struct(*others).alias("_outside"))
+        )
 
     def _partitioned_by_block(self) -> DataFrame:
         if self.is_partitioned_by_block:
-            return self.blocks
-        count = shuffle_partitions(self.blocks.sparkSession)
-        return self.blocks.repartitionById(count, F.col(_BLOCK))
+            return self.rows
+        return self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), F.col(_BLOCK))
 
 
 def in_order(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -154,4 +178,22 @@ def in_order(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered
         # A key that continues from an earlier block is the first key of this one.
         firsts = blocks.groupBy(_BLOCK).agg(F.min_by(F.xxhash64(*key), F.struct(*key)))
         crosses_blocks = has_key_hash(key, (first for _, first in firsts.collect()))
-    return OrderedRows(blocks, key, order, crosses_blocks)
+    return _Blocks(blocks, key, order, crosses_blocks)
+
+
+def along_keys(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[OrderedRows], DataFrame],
+) -> DataFrame:
+    """``compute(in_order(df.distinct(), key, order))``, cheaper where most keys are small.
+
+    Those take one shuffle and a plain window. Only the hot keys, if any, are cut into blocks.
+    """
+    hot = find_hot_keys(df, key)
+    is_hot = has_key_hash(key, hot.hashes)
+    result = compute(OrderedRows(df.where(~is_hot).repartition(*key).distinct(), key, order))
+    if hot.hashes:
+        result = result.unionByName(compute(in_order(df.where(is_hot).distinct(), key, order)))
+    return result

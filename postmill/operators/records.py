@@ -34,8 +34,7 @@ def decode_bodies(df: DataFrame, value: str) -> DataFrame:
     of a rejected record.
     """
     # Filters stop at a generator. Without one they would be rewritten into a parse per field.
-    record = F.explode(F.array(_record_of(value))).alias("_record")
-    return _with_verdict(df.select("*", record).drop(value))
+    return _decoded(df, value, F.explode(F.array(_whole_record())).alias("_record"))
 
 
 def decode_messages(df: DataFrame, value: str, *, keep_empty: bool = False) -> DataFrame:
@@ -45,8 +44,7 @@ def decode_messages(df: DataFrame, value: str, *, keep_empty: bool = False) -> D
     that values can still be counted. It is neither valid nor rejected.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    numbered = explode(_records_of(value)).alias("pos", "_record")
-    return _with_verdict(df.select("*", numbered).drop(value))
+    return _decoded(df, value, explode(_all_records()).alias("pos", "_record"))
 
 
 def is_valid() -> Column:
@@ -67,12 +65,15 @@ def is_first_of_value() -> Column:
     return F.coalesce(F.col("pos"), F.lit(0)) == 0
 
 
-def _with_verdict(df: DataFrame) -> DataFrame:
+def _decoded(df: DataFrame, value: str, records: Column) -> DataFrame:
+    """The expressions below are large, so they are built once, for a column named ``_value``."""
     return (
-        df.select("*", "_record.fields.*")
+        df.withColumnRenamed(value, "_value")
+        .select("*", records)
+        .select("*", "_record.fields.*")
         .withColumn("errors", _errors())
         .withColumn("raw_value", F.when(is_rejected(), F.col("_record.raw")))
-        .drop("_record")
+        .drop("_value", "_record")
     )
 
 
@@ -86,24 +87,23 @@ def _errors() -> Column:
 
 
 @cache
-def _record_of(value: str) -> Column:
-    """The whole value as one record."""
-    return _record(_fields(_text(value)), F.col(value))
+def _whole_record() -> Column:
+    return _record(_fields(_text()), F.col("_value"))
 
 
 @cache
-def _records_of(value: str) -> Column:
+def _all_records() -> Column:
     """The elements of an array, each with its own text only, or else the whole value."""
 
     def element(marked: Column, raw: Column) -> Column:
         fields = F.when(json_text.is_object(marked), _marked_fields(marked))
         return _record(fields, F.coalesce(raw, F.lit("null")))
 
-    text = _text(value)
+    text = _text()
     raw_items = F.from_json(text, "array<string>")
     elements = F.zip_with(json_text.array_items(_marked(text)), raw_items, element)
-    may_be_array = ~F.col(value).cast("string").startswith("{")
-    return F.coalesce(F.when(may_be_array, elements), F.array(_record_of(value)))
+    may_be_array = ~F.col("_value").cast("string").startswith("{")
+    return F.coalesce(F.when(may_be_array, elements), F.array(_whole_record()))
 
 
 def _record(fields: Column, raw: Column) -> Column:
@@ -111,8 +111,8 @@ def _record(fields: Column, raw: Column) -> Column:
     return F.struct(fields.alias("fields"), raw.cast("binary").alias("raw"))
 
 
-def _text(value: str) -> Column:
-    return F.try_validate_utf8(F.col(value).cast("string"))
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("_value").cast("string"))
 
 
 def _marked(text: Column) -> Column:

@@ -11,10 +11,16 @@ from postmill.intermediate import Measured
 from postmill.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-MIN_HOT_ROWS = 1000
+
+# One task is done with fewer rows than this sooner than they could be split.
+MIN_HOT_ROWS = 10_000
 
 _HASH_BYTES = 8
 _MOST_HOT_KEYS = 1000
+_TRACKED_PER_HOT_KEY = 32
+
+# Splits are hashed to partitions, so they must be small for two to share one without harm.
+_SPLITS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -33,18 +39,21 @@ def has_key_hash(key: Sequence[str], hashes: Iterable[int]) -> Column:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the keys that would fill over half a shuffle partition, with a fixed-size sketch."""
+    """Find the keys with more rows than an average shuffle partition, with a fixed-size sketch."""
     partitions = shuffle_partitions(rows.sparkSession)
-    most = min(2 * partitions, _MOST_HOT_KEYS)
+    most = min(partitions, _MOST_HOT_KEYS)
     total, frequent = (
         rows.select(F.xxhash64(*key).alias("hash"))
         .coalesce(partitions)
-        .selectExpr("count(*)", f"approx_top_k(hash, {most}, {10 * _MOST_HOT_KEYS})")
+        .selectExpr("count(*)", f"approx_top_k(hash, {most}, {_TRACKED_PER_HOT_KEY * most})")
         .first()
     )
     limit = max(total / most, MIN_HOT_ROWS)
     counts = {entry["item"]: entry["count"] for entry in frequent if entry["count"] > limit}
-    return HotKeys(tuple(counts), math.ceil(max(counts.values(), default=limit) / limit))
+    if not counts:
+        return HotKeys()
+    partitions_filled = partitions * max(counts.values()) / total
+    return HotKeys(tuple(counts), math.ceil(_SPLITS_PER_PARTITION * partitions_filled))
 
 
 def lookup(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postmill.queries.workspace import Workspace
 from postmill.reports import keys, offsets, operations, quality, reconcile
 from postmill.sinks.tables import publish_result
-from postmill.sources.tables import read_table, read_tables
+from postmill.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why requests were refused on each day, and how often."""
-    return quality.reject_rates(read_table(spark, data_dir, "api_requests"))
+    return quality.reject_rates(read_for_parsing(spark, data_dir, "api_requests"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that clients really send."""
-    return quality.fields_sent(read_table(spark, data_dir, "api_requests"))
+    return quality.fields_sent(read_for_parsing(spark, data_dir, "api_requests"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

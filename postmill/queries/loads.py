@@ -86,7 +86,7 @@ def create_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel posts' follower counts, all the way from the posted requests."""
     work = Workspace(spark, data_dir, "batch-path")
-    return run_batch_path(work.read("api_requests"), work.folder, batch="all")
+    return run_batch_path(work.read_for_parsing("api_requests"), work.folder, batch="all")
 
 
 def daily_partition_load(

@@ -13,7 +13,7 @@ from postmill.plans.ingest import publish_requests, publish_table, read_source_p
 from postmill.plans.validation import VERDICT, readable_records, validate_topic
 from postmill.queries.workspace import Workspace
 from postmill.schema import RAW_POST, REJECTED_MESSAGE, REJECTED_REQUEST
-from postmill.sources.tables import read_table, table_connector
+from postmill.sources.tables import read_for_parsing, read_table, table_connector
 from postmill.sources.topic import FolderTopic
 
 
@@ -22,7 +22,7 @@ def ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "ingest")
     topic = FolderTopic(work.folder / "topic")
     refused = work.append_table("refused", REJECTED_REQUEST)
-    publish_requests(work.read("api_requests"), topic, refused)
+    publish_requests(work.read_for_parsing("api_requests"), topic, refused)
     published = topic.read().withColumnRenamed("origin_id", "request_id")
     return decode_bodies(published, "msg_value").select("request_id", *RAW_POST)
 
@@ -56,7 +56,7 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every landed JSON object under its dotted path."""
-    return flatten_json(read_table(spark, data_dir, "landed_objects"), "object_key", "body")
+    return flatten_json(read_for_parsing(spark, data_dir, "landed_objects"), "object_key", "body")
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ _PLANNED_STOP = "planned stop between writing a batch and recording it"
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic and describe each message as recovered from the landing folder."""
     work = Workspace(spark, data_dir, "land")
+    run = work.run("topic_messages", *MESSAGE_ID)
     topic, landing = work.replay("topic_messages"), landing_table(work.folder / "landing")
-    run_in_waves(lambda: start_landing(topic.stream(), landing, work.run), topic)
+    run_in_waves(lambda: start_landing(topic.stream(), landing, run), topic)
     return landing.read().select(
         *MESSAGE_ID,
         "dt",
@@ -60,9 +61,10 @@ def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append table after the real-time job has consumed the whole topic."""
     work = Workspace(spark, data_dir, "append")
+    run = work.run("topic_messages", *MESSAGE_ID)
     table = work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
-    job = start_clean_append(work.stream("topic_messages"), table, quarantine, work.run)
+    job = start_clean_append(work.stream("topic_messages"), table, quarantine, run)
     job.awaitTermination()
     return table.read()
 
@@ -73,9 +75,10 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The second batch is written but not recorded, and the third wave arrives while the job is down.
     """
     work = Workspace(spark, data_dir, "restart")
+    run = work.run("topic_messages", *MESSAGE_ID)
     topic, table = work.replay("topic_messages"), work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
-    start = partial(start_clean_append, topic.stream(), table, quarantine, work.run)
+    start = partial(start_clean_append, topic.stream(), table, quarantine, run)
 
     def stop(batch: Batch) -> None:
         raise RuntimeError(_PLANNED_STOP)
@@ -101,6 +104,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old append table plus one row for every accepted request."""
     work = Workspace(spark, data_dir, "realtime-path")
+    run = work.run("api_requests")
     table = work.append_table("posts", REQUESTED_POST)
     table.append(work.read("appended_posts"))
     run_realtime_path(
@@ -109,7 +113,7 @@ def realtime_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         table,
         work.append_table("refused", REJECTED_REQUEST),
         work.append_table("quarantine", REJECTED_MESSAGE),
-        work.run,
+        run,
     )
     return table.read().select("request_id", *STORED_POST)
 
@@ -117,33 +121,37 @@ def realtime_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed, written as CSV and read back with its types."""
     work = Workspace(spark, data_dir, "csv")
-    start_csv_export(work.stream("post_events"), work.folder / "csv", work.run).awaitTermination()
+    run = work.run("post_events")
+    start_csv_export(work.stream("post_events"), work.folder / "csv", run).awaitTermination()
     return read_csv(work.folder / "csv", EXPORTED_POST)
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of landed JSON files, each with the object it came from."""
     work = Workspace(spark, data_dir, "landed-files")
+    run = work.run("landed_objects")
     files, table = work.replay("landed_objects"), work.append_table("posts", LANDED_POST)
     quarantine = work.append_table("quarantine", REJECTED_OBJECT)
-    run_in_waves(lambda: start_landed_cleaning(files.stream(), table, quarantine, work.run), files)
+    run_in_waves(lambda: start_landed_cleaning(files.stream(), table, quarantine, run), files)
     return table.read()
 
 
 def stream_upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the whole topic has been upserted, batch by batch."""
     work = Workspace(spark, data_dir, "upsert")
+    run = work.run("topic_messages", *MESSAGE_ID)
     topic, store = work.replay("topic_messages"), work.store_copy()
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
-    run_in_waves(lambda: start_upsert(topic.stream(), store, quarantine, work.run), topic)
+    run_in_waves(lambda: start_upsert(topic.stream(), store, quarantine, run), topic)
     return store.read().select(*STORED_POST)
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What went to each of the three outputs, per partition and day, checked against them."""
     work = Workspace(spark, data_dir, "fanout")
+    run = work.run("topic_messages", *MESSAGE_ID)
     topic, fanout = work.replay("topic_messages"), Fanout.below(work.folder)
-    run_in_waves(lambda: fanout.start(topic.stream(), work.run), topic)
+    run_in_waves(lambda: fanout.start(topic.stream(), run), topic)
     fanout.check()
     return fanout.totals()
 
@@ -151,29 +159,32 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once."""
     work = Workspace(spark, data_dir, "dedupe")
+    run = work.run("post_events", "event_id")
     feed = work.replay("post_events", *dedupe.SENDING)
     table = work.append_table("events", dedupe.SENDING)
-    run_in_waves(lambda: dedupe.start_event_dedupe(feed.stream(), table, work.run), feed)
+    run_in_waves(lambda: dedupe.start_event_dedupe(feed.stream(), table, run), feed)
     return table.read()
 
 
 def stream_watermark_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without re-sends of posts that were still remembered. Every post is in it."""
     work = Workspace(spark, data_dir, "resends")
+    run = work.run("post_events")
     feed = work.replay("post_events", *dedupe.SENDING)
     passed = work.append_table("passed", dedupe.SENDING)
     held = work.append_table("held_back", dedupe.SENDING)
-    run_in_waves(lambda: dedupe.start_resend_filter(feed.stream(), passed, held, work.run), feed)
+    run_in_waves(lambda: dedupe.start_resend_filter(feed.stream(), passed, held, run), feed)
     return dedupe.with_missed_posts(passed.read(), held.read())
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration, rate and offsets of every batch of the real-time job."""
     work = Workspace(spark, data_dir, "progress")
+    run = work.run("topic_messages", *MESSAGE_ID)
     topic, log = work.replay("topic_messages"), ProgressLog(work.folder / "log")
     table = work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
-    start = partial(start_clean_append, topic.stream(), table, quarantine, work.run)
+    start = partial(start_clean_append, topic.stream(), table, quarantine, run)
     for wave in range(topic.waves):
         topic.release(wave)
         log.follow(start(after_write=log.record_offsets))
@@ -183,53 +194,59 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and category, once all late ones are in."""
     work = Workspace(spark, data_dir, "hourly")
+    run = work.run("post_events", "event_id")
     counted = ("category", "is_image_or_video", "downloaded", "follower_count")
     feed = work.replay("post_events", "event_id", "ts", *counted)
     table = hourly_counts_table(work.folder / "counts")
-    run_in_waves(lambda: start_hourly_counts(feed.stream(), table, work.run), feed)
+    run_in_waves(lambda: start_hourly_counts(feed.stream(), table, run), feed)
     return table.read()
 
 
 def stream_sliding_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags with the most posts in every sliding 24-hour window."""
     work = Workspace(spark, data_dir, "sliding-tags")
+    run = work.run("post_events")
     feed = work.replay("post_events", "ts", "unique_id", "tag_list")
     job = SlidingTags(work.folder / "tags")
-    run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
+    run_in_waves(lambda: job.start(feed.stream(), run), feed)
     return job.top()
 
 
 def stream_post_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's bursts of sendings, separated by over half an hour of silence."""
     work = Workspace(spark, data_dir, "sessions")
+    run = work.run("post_events", "event_id")
     feed = work.replay("post_events", "event_id", "ts", "unique_id")
     job = PostSessions(work.folder / "sessions")
-    run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
+    run_in_waves(lambda: job.start(feed.stream(), run), feed)
     return job.read()
 
 
 def stream_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery compared with its post's row in the keyed table."""
     work = Workspace(spark, data_dir, "lookup")
+    run = work.run("post_events")
     table = work.append_table("events", ENRICHED_EVENT)
     read_store = partial(work.read, "post_store")
-    start_store_lookup(work.stream("post_events"), read_store, table, work.run).awaitTermination()
+    start_store_lookup(work.stream("post_events"), read_store, table, run).awaitTermination()
     return table.read()
 
 
 def stream_follower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading whose follower count differs from the post's reading before it."""
     work = Workspace(spark, data_dir, "follower-changes")
+    run = work.run("post_events")
     feed = work.replay("post_events", "event_id", "ts", "unique_id", "follower_count")
     job = FollowerChanges(work.folder / "followers")
-    run_in_waves(lambda: job.start(feed.stream(), work.run), feed)
+    run_in_waves(lambda: job.start(feed.stream(), run), feed)
     return job.read()
 
 
 def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the object that landed it within ten minutes, if there is one."""
     work = Workspace(spark, data_dir, "landing-delay")
+    run = work.run("topic_messages")
     topic, files = work.replay("topic_messages"), work.replay("landed_objects")
     job = LandingDelays(work.folder / "delays")
-    run_in_waves(lambda: job.start(topic.stream(), files.stream(), work.run), topic, files)
+    run_in_waves(lambda: job.start(topic.stream(), files.stream(), run), topic, files)
     return job.read()

@@ -1,9 +1,8 @@
 """The inputs and the output folder of one run of a query."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
+from postmill.operators.skew import find_hot_keys
 from postmill.plans.post_store import post_store
 from postmill.schema import Schema
 from postmill.session import new_work_folder, shuffle_partitions
@@ -12,12 +11,11 @@ from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import JSON_LINES, PARQUET, AppendTable, DayTable
 from postmill.sources.landing import landing_table
 from postmill.sources.replay import Replay
-from postmill.sources.tables import read_table, stream_table, table_path
+from postmill.sources.tables import read_for_parsing, read_table, stream_table, table_size
 from postmill.streaming.run import StreamRun
 
-# The tables that are streamed, each with the column that tells when its rows arrived.
+# The tables that can be replayed, each with the column that tells when its rows arrived.
 _ARRIVAL_TIMES = {
-    "api_requests": "received_at",
     "topic_messages": "msg_ts",
     "landed_objects": "landed_at",
     "post_events": "arrived_at",
@@ -33,22 +31,28 @@ class Workspace:
         self._data_dir = data_dir
         self.folder = Folder(spark, new_work_folder(spark, purpose))
 
-    @cached_property
-    def run(self) -> StreamRun:
-        """A run until caught up, with no more state partitions than the data and cores can use."""
-        paths = (table_path(self._data_dir, table) for table in _ARRIVAL_TIMES)
-        size = max(Folder(self._spark, path).size() for path in paths)
+    def run(self, table: str, *identity: str) -> StreamRun:
+        """A run until caught up whose state is fitted to the table.
+
+        Spark neither merges nor splits state partitions by itself. So their number follows the
+        table's size, and copies are salted if the table has a flood of one ``identity``.
+        """
+        size = table_size(self._spark, self._data_dir, table)
         cores = self._spark.sparkContext.defaultParallelism
         needed = max(size // _INPUT_BYTES_PER_STATE_PARTITION, cores)
         return StreamRun(
             (self.folder / "progress").path,
             until_caught_up=True,
+            copy_splits=find_hot_keys(self.read(table), identity).splits if identity else 1,
             state_partitions=min(needed, shuffle_partitions(self._spark)),
         )
 
     def read(self, table: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, table)
 
+    def read_for_parsing(self, table: str) -> DataFrame:
+        return read_for_parsing(self._spark, self._data_dir, table)
+
     def stream(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table)
 

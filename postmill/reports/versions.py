@@ -10,10 +10,9 @@ from postmill.functions import cleaning
 from postmill.functions.clock import week_of
 from postmill.functions.columns import names_where
 from postmill.operators.clean import clean, is_complete
-from postmill.operators.deliveries import once_per_event
 from postmill.operators.feed import EVENT_ORDER, identified, latest_events
 from postmill.operators.keyed import first_per_key, newest_first
-from postmill.operators.ordered import following, in_order, previous, sum_before
+from postmill.operators.ordered import OrderedRows, along_keys, following, previous, sum_before
 from postmill.schema import CLEAN_POST, CONTENT_FIELDS, RAW_POST, without
 
 TRACKED_FIELDS = ("category", "title", "follower_count", "tag_list", "image_src")
@@ -51,22 +50,23 @@ def pending_changes(store: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def version_history(events: DataFrame, tracked: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:
-    """One validity period for each run of events in which the tracked fields stay the same.
+    """One validity period for each run of events in which the tracked fields stay the same."""
+    sendings = clean(identified(events)).select("unique_id", *EVENT_ORDER, *tracked)
+    return along_keys(sendings, ["unique_id"], EVENT_ORDER, lambda rows: _periods(rows, tracked))
 
-    A version's length is the distance to the post's next boundary: the start of another version,
-    or else its last event.
-    """
+
+def _periods(sendings: OrderedRows, tracked: tuple[str, ...]) -> DataFrame:
+    """A version reaches to its post's next boundary: another version's start, or the last event."""
     state, one = F.struct(*tracked), F.lit(1)
     is_start = ~state.eqNullSafe(F.col("state_before"))
     end = F.when(is_start, F.struct("ts", "position")).otherwise(
         F.struct(F.lit(None).alias("ts"), (F.col("position") + 1).alias("position"))
     )
-    sendings = once_per_event(clean(identified(events)), "unique_id", "ts", *tracked)
-    boundaries = (
-        in_order(sendings, ["unique_id"], EVENT_ORDER)
-        .with_running(state_before=previous(state), position=sum_before(one), more=following(one))
-        .where(is_start | F.col("more").isNull())
-        .with_running(n_earlier=sum_before(one), end=following(end))
+    numbered = sendings.with_running(
+        state_before=previous(state), position=sum_before(one), more=following(one)
+    )
+    boundaries = numbered.where(is_start | F.col("more").isNull()).with_running(
+        n_earlier=sum_before(one), end=following(end)
     )
     return boundaries.df.where(is_start).select(
         "unique_id",

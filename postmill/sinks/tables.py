@@ -46,6 +46,8 @@ class FileFormat:
             folder.spark.readStream.format(self.name)
             .schema(ddl(schema))
             .options(**self.options, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+            # By default, a file that turns up over a week after it was written is skipped.
+            .option("maxFileAge", "36500d")
             .load(folder.pattern)
         )
 

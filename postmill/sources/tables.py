@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill import schema
-from postmill.sinks.folders import literal_pattern
+from postmill.sinks.folders import Folder, literal_pattern
 from postmill.sinks.tables import MAX_BATCH_BYTES
 from postmill.sources.connectors import Connector
 
@@ -18,11 +18,20 @@ TABLES = {
     "consumer_offsets": schema.CONSUMER_BATCH,
 }
 
+# Spark does not cut files into smaller pieces than this.
+_LEAST_SPLIT_BYTES = 4 * 1024**2
+# Compressed posts of this size take about a second to parse.
+_PARSING_TASK_BYTES = 512 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Folder(spark, table_path(data_dir, name)).size()
+
+
 def table_connector(data_dir: str, name: str) -> Connector:
     return Connector("parquet", {"path": literal_pattern(table_path(data_dir, name))})
 
@@ -35,6 +44,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that costs far more than reading, such as parsing JSON.
+
+    A table too small to give half the cores a piece of it is spread out. Larger ones never are.
+    """
+    rows, size = read_table(spark, data_dir, name), table_size(spark, data_dir, name)
+    tasks = min(size // _PARSING_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    pieces = size // _LEAST_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if 2 * pieces <= tasks else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as a stream, in batches of bounded size and without copying them."""
     # The streaming reader takes a single file only if it is written as a pattern.

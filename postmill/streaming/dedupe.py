@@ -47,7 +47,7 @@ def start_resend_filter(
     # An event without an id is a post of its own.
     post = F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))
     # Within one batch, a salted first step thins out a hot post before its events meet in one task.
-    split = F.struct(F.current_timestamp(), F.pmod(F.xxhash64("event_id"), F.lit(_HOT_POST_SPLITS)))
+    split = F.struct(F.current_timestamp(), F.spark_partition_id() % _HOT_POST_SPLITS)
     firsts = (
         sendings.withColumns({"post": post, "split": split, "sent": as_instant(F.col("ts"))})
         .withWatermark("sent", memory)

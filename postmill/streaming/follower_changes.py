@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.intermediate import cached
 from postmill.operators.feed import EVENT_ORDER, follower_readings
 from postmill.operators.keyed import first_per_key, newest_first
-from postmill.operators.ordered import in_order, previous
+from postmill.operators.ordered import OrderedRows, along_keys, previous
 from postmill.operators.skew import narrowed_to
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
@@ -48,33 +49,30 @@ class FollowerChanges:
     def _update(self, batch: Batch) -> None:
         # Changes go first, while the batch's readings can still be told from the stored ones.
         if not self._changes.has(batch.name):
-            verdicts = _verdicts(self._among_stored(batch.rows))
-            self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
+            with cached(self._stored_neighbours(batch.rows)) as stored:
+                new = batch.rows.withColumn("is_new", F.lit(True))
+                readings = stored.withColumn("is_new", F.lit(False)).unionByName(new)
+                # A redelivered reading comes right after its stored twin, and so changes nothing.
+                order = [*EVENT_ORDER, "is_new"]
+                verdicts = along_keys(readings, ["unique_id"], order, _verdicts)
+                self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
         self._readings.append(batch.rows, batch.name)
 
-    def _among_stored(self, new: DataFrame) -> DataFrame:
-        """Each reading of the batch's posts since its earliest, and each post's last one before.
-
-        ``is_new`` is false for stored readings, even if the batch delivers them again.
-        """
-        stored = narrowed_to(self._readings.read(), new, "unique_id")
+    def _stored_neighbours(self, new: DataFrame) -> DataFrame:
+        """For the batch's posts: their readings since its earliest, and the last one before."""
         is_recent = F.col("ts") >= new.agg(F.min("ts")).scalar()
-        readings = (
-            stored.withColumn("is_new", F.lit(False))
-            .unionByName(new.withColumn("is_new", F.lit(True)))
-            .withColumn("recent_event", F.when(is_recent, F.col("event_id")))
-        )
-        order = [*newest_first(*EVENT_ORDER), "is_new"]
-        return first_per_key(readings, ["unique_id", "recent_event"], order).drop("recent_event")
+        stored = narrowed_to(self._readings.read(), new, "unique_id")
+        grouped = stored.withColumn("recent", F.when(is_recent, F.col("event_id")))
+        latest = first_per_key(grouped, ["unique_id", "recent"], newest_first(*EVENT_ORDER))
+        return latest.drop("recent")
 
 
-def _verdicts(readings: DataFrame) -> DataFrame:
+def _verdicts(readings: OrderedRows) -> DataFrame:
     """The changes to report and, marked as deleted, those that may have to be withdrawn."""
     is_new = F.col("is_new")
     old_count, new_count = F.col("before.follower_count"), F.col("follower_count")
     return (
-        in_order(readings, ["unique_id"], EVENT_ORDER)
-        .with_running(before=previous(F.struct(new_count, is_new)))
+        readings.with_running(before=previous(F.struct(new_count, is_new)))
         .df.where(F.when(is_new, old_count != new_count).otherwise(F.col("before.is_new")))
         .withColumns(
             {"old_count": old_count, "new_count": new_count, IS_DELETED: old_count == new_count}

@@ -42,17 +42,24 @@ def batch_name(query_id: str, number: int) -> str:
 class StreamRun:
     """By default a job runs until it is stopped and starts each batch as soon as it can.
 
-    ``progress`` is the job's own folder on shared storage. ``every`` is an interval between
-    batches, such as '10 seconds'. ``until_caught_up`` ends the job once it has processed what was
-    there at its start. ``forget_after``, such as '14 days', bounds the memory for redeliveries.
-    ``state_partitions`` replaces the session's shuffle partitions; the first start fixes it.
-    Turn ``offsets_repeat`` off for a source that delivers each offset once, as Kafka's does.
+    Attributes:
+        progress: The job's own folder on shared storage.
+        every: An interval between batches, such as '10 seconds'.
+        until_caught_up: End the job once it has processed what was there at its start.
+        forget_after: How long to remember identities, such as '14 days'; by default for ever.
+        copy_splits: Over how many tasks to spread the copies of one delivery, for sources that can
+            flood the job with them. Above 1 it costs a second stateful step.
+        state_partitions: Used instead of the session's shuffle partitions.
+        offsets_repeat: False for a source that delivers each offset once, as Kafka's does.
+
+    The last four shape the job's state, so they cannot change after its first start.
     """
 
     progress: str
     every: str | None = None
     until_caught_up: bool = False
     forget_after: str | None = None
+    copy_splits: int = 1
     state_partitions: int | None = None
     offsets_repeat: bool = True
 
@@ -66,14 +73,19 @@ class StreamRun:
         Only identities are kept as state. With ``forget_after`` they expire by the time at which
         they were read, which bounds the state and still lets arbitrarily old rows through.
         """
-        if self.forget_after is None:
-            return stream.dropDuplicates(list(identity))
-        return (
-            stream.withColumn("_read_at", F.current_timestamp())
-            .withWatermark("_read_at", self.forget_after)
-            .dropDuplicatesWithinWatermark(list(identity))
-            .drop("_read_at")
-        )
+
+        def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+            if self.forget_after:
+                return rows.dropDuplicatesWithinWatermark(key)
+            return rows.dropDuplicates(key)
+
+        if self.forget_after:
+            stream = stream.withColumn("_read_at", F.current_timestamp())
+            stream = stream.withWatermark("_read_at", self.forget_after)
+        if self.copy_splits > 1:
+            salted = stream.withColumn("_split", F.spark_partition_id() % self.copy_splits)
+            stream = drop_copies(salted, [*identity, "_split"])
+        return drop_copies(stream, list(identity)).drop("_read_at", "_split")
 
     def once_per_message(self, messages: DataFrame) -> DataFrame:
         """Each partition and offset once. State is kept only if the source can repeat them."""

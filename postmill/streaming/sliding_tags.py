@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.functions.clock import HOUR, slot_of, slot_start, truncated
+from postmill.intermediate import cached
 from postmill.operators.feed import event_tags, identified
 from postmill.operators.keyed import top_per_key
 from postmill.operators.skew import narrowed_to
@@ -24,7 +25,7 @@ from postmill.streaming.run import Batch, StreamRun
 SLIDE = 6 * HOUR
 SLIDES_PER_WINDOW = 4
 
-_SIGHTING = {"slot_start": "timestamp_ntz", "unique_id": "string", "tags": "array<string>"}
+_SIGHTING = {"slot_start": "timestamp_ntz", "unique_id": "string", "tag_list": "string"}
 _INCREMENT = {"window_start": "timestamp_ntz", "tag": "string", "n_posts": "bigint"}
 
 
@@ -33,11 +34,8 @@ class SlidingTags:
     folder: Folder
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
-        sightings = identified(events).select(
-            truncated(F.col("ts"), SLIDE).alias("slot_start"),
-            "unique_id",
-            event_tags().alias("tags"),
-        )
+        slot = truncated(F.col("ts"), SLIDE).alias("slot_start")
+        sightings = identified(events).select(slot, "unique_id", "tag_list")
         return run.for_each_batch(sightings, self._update)
 
     def top(self, count: int = 10, days: Iterable[date] | None = None) -> DataFrame:
@@ -55,19 +53,20 @@ class SlidingTags:
         return DayTable(self.folder / "counts", _INCREMENT, dated_by="window_start")
 
     def _update(self, batch: Batch) -> None:
-        days = self._sightings.days_of(batch.rows)
-        nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
-        old = narrowed_to(self._sightings.read(nearby), batch.rows, "unique_id").drop("dt")
-        # Counts go first: once they are stored, a replay skips them, whatever it would see.
-        self._increments.append(_increments(old, batch.rows), batch.name)
-        self._sightings.append(batch.rows.distinct(), batch.name)
+        with cached(batch.rows.distinct()) as new:
+            days = self._sightings.days_of(new)
+            nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
+            old = narrowed_to(self._sightings.read(nearby), new, "unique_id").drop("dt")
+            # Counts go first: once they are stored, a replay skips them, whatever it would see.
+            self._increments.append(_increments(old, new), batch.name)
+            self._sightings.append(new, batch.name)
 
 
 def _increments(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per window and tag, the posts that ``new`` brings and ``old`` had not."""
 
     def windows(is_wanted: Column) -> Column:
-        slots = F.collect_set(F.when(is_wanted, slot_of(F.col("slot_start"), SLIDE)))
+        slots = F.collect_set(F.when(is_wanted, F.col("slot")))
         covering = F.transform(slots, lambda slot: F.sequence(slot - SLIDES_PER_WINDOW + 1, slot))
         return F.flatten(covering)
 
@@ -75,7 +74,8 @@ def _increments(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("tag", F.explode("tags"))
+        .withColumn("slot", slot_of(F.col("slot_start"), SLIDE))
+        .withColumn("tag", F.explode(event_tags()))
         .groupBy("unique_id", "tag")
         .agg(F.array_except(windows(is_new), windows(~is_new)).alias("windows"))
         .select("tag", F.explode("windows").alias("window"))

@@ -9,7 +9,7 @@ from postmill.sources.tables import TABLES
 from tests.compare import assert_same_table, connect
 from tests.rows import arrow_table
 
-# These choose between a broadcast and a salted join, or cut hot keys into blocks.
+# These salt hot keys or cut them into blocks, once there is enough data.
 SIZE_DEPENDENT = [
     "consumer_lag",
     "follower_percentiles",
@@ -20,6 +20,8 @@ SIZE_DEPENDENT = [
     "reconcile_stores",
     "related_tags",
     "rows_at_offsets",
+    "stream_dedupe_events",
+    "stream_follower_changes",
     "stream_store_lookup",
     "tag_rank",
     "topic_offset_audit",

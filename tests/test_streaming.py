@@ -119,10 +119,10 @@ def test_a_replay_doubles_no_output_of_the_fanout(folder, topic, run):
     assert rows(fanout.totals()) == bag((0, at().date(), 4, 3, 3, 2, 3))
 
 
-@pytest.mark.parametrize("forget_after", [None, "14 days"])
-def test_copies_are_dropped_across_restarts_but_late_events_are_not(folder, events, forget_after):
+@pytest.mark.parametrize("state", [{}, {"forget_after": "14 days", "copy_splits": 4}])
+def test_copies_are_dropped_across_restarts_but_late_events_are_not(folder, events, state):
     table = AppendTable(folder / "once", dedupe.SENDING)
-    run = StreamRun((folder / "progress").path, until_caught_up=True, forget_after=forget_after)
+    run = StreamRun((folder / "progress").path, until_caught_up=True, **state)
     batches = [event(1), event(2, at(days=400))], [event(1), event(3, at(days=-400))]
     deliver(lambda: dedupe.start_event_dedupe(events.stream, table, run), run, events, *batches)
     assert rows(table.read(), "event_id") == bag(1, 2, 3)
