@@ -33,6 +33,7 @@ from postmill.schema import (
     REQUEST,
     STORED_POST,
 )
+from postmill.sinks.stores import cassandra_ddl
 from postmill.sinks.tables import AppendTable, SnapshotTable
 from postmill.sources.landing import read_loose_objects
 
@@ -40,6 +41,8 @@ COMMANDS = Commands()
 
 _REQUESTS = location("--requests", "the posted requests")
 _EVENTS = location("--events", "the feed of raw events")
+_WIDE_ROWS = location("--table", "the wide-row table: a folder, or an HBase connection")
+_LEDGER = folder("--ledger", "the ledger of runs")
 _RUN_DATES = (
     option("--date", "the run date, or a range's first", type=date.fromisoformat, required=True),
     option("--through", "the last run date of a range", type=date.fromisoformat),
@@ -96,12 +99,7 @@ def load_store(given: Settings) -> None:
     load_objects(given.landing().read(), given.upsert_target(), quarantine)
 
 
-@COMMANDS.add(
-    "load-wide-rows",
-    LANDING,
-    location("--table", "the new table: a folder, or an HBase connection"),
-    QUARANTINE,
-)
+@COMMANDS.add("load-wide-rows", LANDING, _WIDE_ROWS, QUARANTINE)
 def load_wide_rows(given: Settings) -> None:
     """Make a wide-row table, keyed by index, of all landed objects. Refuses if it exists."""
     table = wide_rows.wide_row_table(given.spark, given.connector("table"))
@@ -109,14 +107,12 @@ def load_wide_rows(given: Settings) -> None:
     wide_rows.create_wide_rows(given.landing().read(), table, quarantine)
 
 
-@COMMANDS.add(
-    "daily-store", LANDING, STORE, QUARANTINE, folder("--ledger", "the ledger of runs"), *_RUN_DATES
-)
+@COMMANDS.add("daily-store", LANDING, UPSERT_TARGET, QUARANTINE, _LEDGER, *_RUN_DATES)
 def daily_store(given: Settings) -> None:
     """Upsert by unique_id what landed in the 24 hours before 08:00 of the run date."""
     daily.load_keyed_daily(
         given.landing(),
-        post_store(given.folder("store")),
+        given.upsert_target(),
         daily.run_quarantine(given.folder("quarantine")),
         daily.Ledger(given.folder("ledger")),
         given.args.date,
@@ -124,14 +120,12 @@ def daily_store(given: Settings) -> None:
     )
 
 
-@COMMANDS.add(
-    "daily-wide-rows", LANDING, folder("--table", "the wide-row table"), QUARANTINE, *_RUN_DATES
-)
+@COMMANDS.add("daily-wide-rows", LANDING, _WIDE_ROWS, QUARANTINE, *_RUN_DATES)
 def daily_wide_rows(given: Settings) -> None:
     """Upsert by index what landed in the 24 hours before 08:00 of the run date."""
     daily.load_wide_rows_daily(
         given.landing(),
-        wide_rows.daily_wide_row_table(given.folder("table")),
+        given.wide_row_target(),
         daily.run_quarantine(given.folder("quarantine")),
         given.args.date,
         given.args.through,
@@ -161,6 +155,12 @@ def create_table(given: Settings) -> None:
     catalog.rebuild_store_table(posts, given.args.name, given.folder("output"), quarantine)
 
 
+@COMMANDS.add("store-ddl", option("name", "the table's name, with its keyspace"))
+def store_ddl(given: Settings) -> None:
+    """Print the statement that creates the keyed table in Cassandra."""
+    print(cassandra_ddl(given.args.name, STORED_POST, ["unique_id"]))
+
+
 @COMMANDS.add(
     "load-log",
     _EVENTS,

@@ -10,11 +10,12 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.plans.post_store import cassandra_post_store, post_store
+from postmill.plans.wide_rows import HBasePosts, daily_wide_row_table, wide_row_table
 from postmill.schema import Schema
 from postmill.sinks.folders import Folder
 from postmill.sinks.jdbc import JdbcTable
-from postmill.sinks.keyed_table import Upsertable
-from postmill.sinks.stores import CASSANDRA_FORMAT
+from postmill.sinks.keyed_table import KeyedTable, Upsertable
+from postmill.sinks.stores import CASSANDRA_FORMAT, HBASE_FORMAT
 from postmill.sinks.tables import MAX_BATCH_BYTES, PARQUET, Appendable, AppendTable, DayTable
 from postmill.sources.connectors import Connector
 from postmill.sources.landing import landing_table
@@ -92,7 +93,13 @@ class Settings:
         if not self._is_connection("store"):
             return post_store(self.folder("store"))
         options = self._options_of("store", CASSANDRA_FORMAT)
-        return cassandra_post_store(Connector(CASSANDRA_FORMAT, options))
+        return cassandra_post_store(self.spark, Connector(CASSANDRA_FORMAT, options))
+
+    def wide_row_target(self) -> KeyedTable | HBasePosts:
+        if not self._is_connection("table"):
+            return daily_wide_row_table(self.folder("table"))
+        options = self._options_of("table", HBASE_FORMAT)
+        return HBasePosts(wide_row_table(self.spark, Connector(HBASE_FORMAT, options)))
 
     def run(self) -> StreamRun:
         reads_kafka = "topic" in self.args and self._is_connection("topic")

@@ -171,7 +171,7 @@ def in_order(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered
     Range bounds come from a sample, so the blocks are checkpointed: every later pass, and every
     retried task, has to see the same ones.
     """
-    ranges = df.repartitionByRange(*key, *order)
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *key, *order)
     blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     crosses_blocks = F.lit(True)
     if key:

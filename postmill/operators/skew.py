@@ -66,9 +66,9 @@ def lookup(
     """Join ``rows`` to a table of any size that has one row per key.
 
     Rows of a hot key are salted, and only the table's rows for those keys are repeated. The salt
-    is the number of the input partition, which spreads even identical rows and is the same when
-    a task is retried. ``how`` is inner, left, left_semi or left_anti. Finding the hot keys costs
-    one pass over the key column, unless ``hot`` is given.
+    is a hash of the row and of its input partition, which spreads even identical rows and is the
+    same when a task is retried. ``how`` is inner, left, left_semi or left_anti. Finding the hot
+    keys costs one pass over the key column, unless ``hot`` is given.
     """
     hot = hot or find_hot_keys(rows, key)
     if not hot.hashes:
@@ -76,7 +76,8 @@ def lookup(
     if rows.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(key)}")
     splits = F.when(has_key_hash(key, hot.hashes), hot.splits).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), splits))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+    salted = rows.withColumn("_salt", F.when(splits > 1, salt.cast("int")).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 

@@ -13,6 +13,9 @@ REJECTED_SOURCE_ROW = RAW_POST | {"errors": "string"}
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there, and leave its files where they are."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"dropping the managed table {name} would delete its files; do it by hand")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 

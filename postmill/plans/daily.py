@@ -15,9 +15,10 @@ from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.records import is_first_of_value, is_rejected, is_valid
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
+from postmill.plans.wide_rows import HBasePosts
 from postmill.schema import REJECTED_OBJECT
 from postmill.sinks.folders import Folder
-from postmill.sinks.keyed_table import KeyedTable
+from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.tables import AppendTable, DayTable
 
 RUN_HOUR = 8
@@ -65,10 +66,9 @@ class Ledger:
         n_taken = entries.agg(F.sum("n_objects")).first()[0]
         return n_taken is not None and n_taken == lines.count()
 
-    def begin(self, records: DataFrame, store: KeyedTable) -> None:
+    def begin(self, records: DataFrame, store: Upsertable) -> None:
         """Store the figures of ``records``, which are about to be upserted."""
-        stored_keys = store.versions().select("unique_id")
-        self._begun.append_missing(self._figures(records, stored_keys), _ENTRY_ID)
+        self._begun.append_missing(self._figures(records, store.keys()), _ENTRY_ID)
 
     def confirm(self, first: date, last: date) -> None:
         """Show the figures of these dates, now that their records are in the table."""
@@ -115,7 +115,7 @@ class Ledger:
 
 def load_keyed_daily(
     landing: DayTable,
-    store: KeyedTable,
+    store: Upsertable,
     quarantine: DayTable,
     ledger: Ledger,
     first: date,
@@ -135,7 +135,7 @@ def load_keyed_daily(
 
 def load_wide_rows_daily(
     landing: DayTable,
-    table: KeyedTable,
+    table: KeyedTable | HBasePosts,
     quarantine: DayTable,
     first: date,
     last: date | None = None,

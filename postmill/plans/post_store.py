@@ -1,6 +1,6 @@
 """The keyed table of posts, and the jobs that fill it from landed objects or from the feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.intermediate import cached
@@ -31,8 +31,9 @@ def post_store(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, STORED_POST | PROVENANCE, ["unique_id"], _precedence())
 
 
-def cassandra_post_store(connector: Connector) -> CassandraTable:
-    return CassandraTable(connector, STORED_POST, ["unique_id"], _precedence(), PROVENANCE)
+def cassandra_post_store(spark: SparkSession, connector: Connector) -> CassandraTable:
+    """The same table in Cassandra. ``connector`` names its keyspace and table."""
+    return CassandraTable(spark, connector, STORED_POST, ["unique_id"], _precedence(), PROVENANCE)
 
 
 def object_records(lines: DataFrame, *, keep_empty: bool = False) -> DataFrame:

@@ -1,7 +1,11 @@
 """The wide-row table of posts, keyed by the source index instead of by ``unique_id``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postmill.functions.clock import as_instant
 from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
@@ -20,7 +24,12 @@ def _precedence() -> list[Column]:
     return newest_first("landed_at", "object_key", "pos")
 
 
+def _as_wide_rows(posts: DataFrame) -> DataFrame:
+    return first_per_key(posts, ["post_index"], _precedence()).withColumnsRenamed(JSON_NAMES)
+
+
 def wide_row_table(spark: SparkSession, target: Connector) -> WideRowTable:
+    """The wide rows in HBase or in files, with a cell for each field but the index."""
     return WideRowTable(spark, target, WIDE_ROW, key="index")
 
 
@@ -30,12 +39,24 @@ def daily_wide_row_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, schema, ["post_index"], _precedence())
 
 
+@dataclass(frozen=True)
+class HBasePosts:
+    """The wide rows in HBase as a target of daily runs."""
+
+    table: WideRowTable
+
+    def upsert(self, posts: DataFrame) -> None:
+        """Cells get the run's last landing time as their version, so an old run cannot win."""
+        version = posts.agg(F.unix_millis(as_instant(F.max("landed_at")))).first()[0]
+        if version is not None:
+            self.table.put(_as_wide_rows(posts), version)
+
+
 def create_wide_rows(
     lines: DataFrame, table: WideRowTable, quarantine: AppendTable, view: str = "wide_posts"
 ) -> None:
     """Write the last landed record of each index to a new table, and name it ``view`` for SQL."""
     with cached(object_records(lines)) as records:
         quarantine_objects(records, quarantine)
-        winners = first_per_key(landed_posts(records), ["post_index"], _precedence())
-        table.create(winners.withColumnsRenamed(JSON_NAMES))
+        table.create(_as_wide_rows(landed_posts(records)))
     table.read().createOrReplaceTempView(view)

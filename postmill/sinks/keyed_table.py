@@ -24,12 +24,17 @@ IS_DELETED = "is_deleted"
 
 
 class Upsertable(Protocol):
+    """A table with a primary key in which the newest version of a row wins."""
+
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Let a batch of rows compete with the stored ones for their keys."""
 
     def load(self, rows: DataFrame) -> None:
         """The same for a bulk of rows, comparable in size to the table."""
 
+    def keys(self) -> DataFrame:
+        """Every key that was written, perhaps more than once."""
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -64,12 +69,11 @@ class KeyedTable:
 
         ``narrow`` must keep the winner of every key of which it keeps any version.
         """
-        return self._live(self._winners(narrow(self.versions())))
+        return self._live(self._winners(narrow(self._versions())))
 
-    def versions(self) -> DataFrame:
-        """The stored rows without a merge: every key's winner, and perhaps rows that it beats."""
-        generation = self._snapshots.generation()
-        return self._snapshots.read(generation).union(self._changes(generation).read())
+    def keys(self) -> DataFrame:
+        """The key of every stored version, without the cost of a merge."""
+        return self._versions().select(*self.key)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Apply all the rows or none. A batch name that is already stored is skipped."""
@@ -86,7 +90,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Upsert by writing a new snapshot, which spares later readers the merge."""
-        self._publish(self._live(self._winners(self.versions().union(conform(rows, self.schema)))))
+        self._publish(self._live(self._winners(self._versions().union(conform(rows, self.schema)))))
 
     def compact(self) -> None:
         """Fold the stored batches into a new snapshot."""
@@ -110,6 +114,11 @@ class KeyedTable:
         generation = self._snapshots.generation() if generation is None else generation
         return AppendTable(self.folder / "changes" / f"after={generation}", self.schema)
 
+    def _versions(self) -> DataFrame:
+        """The stored rows as they are: every key's winner, and perhaps rows that it beats."""
+        generation = self._snapshots.generation()
+        return self._snapshots.read(generation).union(self._changes(generation).read())
+
     def _sizes(self, generation: int) -> tuple[int, int]:
         """The bytes of a snapshot and of the batches written after it."""
         snapshot = self._snapshots.folder.generation(generation)

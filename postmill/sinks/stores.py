@@ -17,18 +17,28 @@ HBASE_FORMAT = "org.apache.hadoop.hbase.spark"
 # The one column family of the wide-row table.
 COLUMN_FAMILY = "Incoming_Data"
 
-_MAPPING_TYPES = {"string": "STRING", "bigint": "long"}
+# The stores' names for those SQL types that they call differently.
+_CASSANDRA_TYPES = {"string": "text", "timestamp_ntz": "timestamp"}
+_HBASE_TYPES = {"string": "STRING", "bigint": "long"}
+
 _WRITE_TIME = "write_time"
 
 
+def cassandra_ddl(name: str, schema: Schema, key: Sequence[str]) -> str:
+    """The CQL statement that creates a table of these columns."""
+    columns = (f"{column} {_CASSANDRA_TYPES.get(kind, kind)}" for column, kind in schema.items())
+    return f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({', '.join(key)}))"
+
+
 @dataclass(frozen=True)
 class CassandraTable:
     """A store that upserts by itself: writing to an existing key replaces the row.
 
     Rows are written with their ``ts`` as the cells' write time, so a late batch cannot overwrite
-    a newer row.
+    a newer row. Between batches, the store breaks ties of ``ts`` in its own way.
     """
 
+    spark: SparkSession
     connector: Connector
     schema: Schema
     key: Sequence[str]
@@ -36,21 +46,27 @@ class CassandraTable:
     version_schema: Schema
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Send only each key's winner, so that a hot key is written once per batch."""
         versioned = conform(rows, {**self.schema, **self.version_schema})
-        write_time = F.unix_micros(as_instant(F.col("ts"))).alias(_WRITE_TIME)
-        winners = first_per_key(versioned, self.key, self.precedence)
-        connector = self.connector.with_options({"writetime": _WRITE_TIME})
-        connector.write(winners.select(*self.schema, write_time), "append")
+        winners = (
+            first_per_key(versioned, self.key, self.precedence)
+            .withColumn("ts", as_instant(F.col("ts")))
+            .select(*self.schema, F.unix_micros("ts").alias(_WRITE_TIME))
+        )
+        self.connector.with_options({"writetime": _WRITE_TIME}).write(winners, "append")
 
     def load(self, rows: DataFrame) -> None:
         self.upsert(rows)
 
+    def keys(self) -> DataFrame:
+        return self.connector.read_as_stored(self.spark).select(*self.key)
+
 
 def column_mapping(schema: Schema, key: str, family: str = COLUMN_FAMILY) -> str:
     """The text that maps columns to a wide-row table: the row key, then one cell per column."""
     targets = {key: ":key"} | {name: f"{family}:{name}" for name in without(schema, key)}
     return ",".join(
-        f"{name} {_MAPPING_TYPES.get(schema[name], schema[name])} {target}"
+        f"{name} {_HBASE_TYPES.get(schema[name], schema[name])} {target}"
         for name, target in targets.items()
     )
 
@@ -69,6 +85,11 @@ class WideRowTable:
         """Write the table; the connector refuses if it exists."""
         self._mapped().write(conform(rows, self.schema), "errorifexists")
 
+    def put(self, rows: DataFrame, version_millis: int) -> None:
+        """Add rows to a table in HBase, which keeps the greatest version of every cell."""
+        version = {"hbase.spark.query.timestamp": str(version_millis)}
+        self._mapped().with_options(version).write(conform(rows, self.schema), "append")
+
     def read(self) -> DataFrame:
         return self._mapped().read(self.spark, self.schema)
 

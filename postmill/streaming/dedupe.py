@@ -19,8 +19,6 @@ SENDING = {
     "follower_count": "bigint",
 }
 
-_HOT_POST_SPLITS = 64
-
 
 def start_event_dedupe(events: DataFrame, table: Appendable, run: StreamRun) -> StreamingQuery:
     """Write each ``event_id`` once, however late its copies come."""
@@ -34,6 +32,7 @@ def start_resend_filter(
     held_back: Appendable,
     run: StreamRun,
     memory: str = "1 hour",
+    splits: int = 64,
 ) -> StreamingQuery:
     """Let a post through once and suppress it while it is remembered: ``memory`` of event time.
 
@@ -42,19 +41,19 @@ def start_resend_filter(
 
     Events behind the watermark cannot be judged. They go to ``held_back`` along with the re-sends,
     so nothing vanishes, and ``with_missed_posts`` recovers the posts that never got through.
+
+    A hot post is first thinned out in ``splits`` tasks; a feed without one can do with 1.
     """
     sendings = clean(events).select(*SENDING)
     # An event without an id is a post of its own.
     post = F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))
-    # Within one batch, a salted first step thins out a hot post before its events meet in one task.
-    split = F.struct(F.current_timestamp(), F.spark_partition_id() % _HOT_POST_SPLITS)
-    firsts = (
-        sendings.withColumns({"post": post, "split": split, "sent": as_instant(F.col("ts"))})
-        .withWatermark("sent", memory)
-        .dropDuplicatesWithinWatermark(["post", "split"])
-        .dropDuplicatesWithinWatermark(["post"])
-        .select(*SENDING)
-    )
+    timed = sendings.withColumns({"post": post, "sent": as_instant(F.col("ts"))})
+    timed = timed.withWatermark("sent", memory)
+    if splits > 1:
+        # The batch's time is part of the salt, so this step never looks beyond one batch.
+        split = F.struct(F.current_timestamp(), F.spark_partition_id() % splits)
+        timed = timed.withColumn("split", split).dropDuplicatesWithinWatermark(["post", "split"])
+    firsts = timed.dropDuplicatesWithinWatermark(["post"]).select(*SENDING)
 
     def write(batch: Batch) -> None:
         let_through = batch.rows.where("is_first")

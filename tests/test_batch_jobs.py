@@ -123,6 +123,13 @@ def test_nothing_of_a_dropped_table_survives(spark, folder):
     assert not spark.catalog.tableExists("made")
 
 
+def test_a_table_that_owns_its_files_is_not_dropped(spark):
+    spark.range(3).write.saveAsTable("managed")
+    with pytest.raises(ValueError, match="would delete its files"):
+        catalog.drop_table(spark, "managed")
+    assert spark.table("managed").count() == 3
+
+
 def test_the_event_log_holds_each_event_once(spark, folder):
     log, events = EventLog(folder), [event(1), event(1), event(2, title=None)]
     log.load(frame(spark, events, EVENT))

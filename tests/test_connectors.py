@@ -4,17 +4,28 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from postmill.plans.ingest import read_source_posts
-from postmill.plans.post_store import cassandra_post_store, load_objects
-from postmill.plans.wide_rows import WIDE_ROW
+from postmill.plans.post_store import (
+    cassandra_post_store,
+    landed_posts,
+    load_objects,
+    object_records,
+)
+from postmill.plans.wide_rows import WIDE_ROW, HBasePosts, wide_row_table
 from postmill.schema import LANDED_OBJECT, RAW_POST, REJECTED_OBJECT, STORED_POST
 from postmill.sinks.jdbc import JdbcTable
-from postmill.sinks.stores import column_mapping
+from postmill.sinks.stores import HBASE_FORMAT, cassandra_ddl, column_mapping
 from postmill.sinks.tables import AppendTable
 from postmill.sources.connectors import Connector
 from postmill.sources.landing import landed_value, read_loose_objects
-from postmill.sources.topic import PUBLISHED_MESSAGE, from_kafka_records, to_kafka_records
+from postmill.sources.topic import (
+    PUBLISHED_MESSAGE,
+    KafkaTopic,
+    from_kafka_records,
+    to_kafka_records,
+)
 from tests.rows import at, bag, body, frame, landed, message, post, rows
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -67,16 +78,62 @@ def test_origin_and_time_survive_the_broker(spark):
     assert (foreign.origin_id, foreign.msg_ts.isoformat()) == (None, "1970-01-01T00:00:00")
 
 
+def test_the_topic_is_consumed_from_its_earliest_offset(spark):
+    class EchoingBroker(DataSource):
+        """Has the Kafka source's columns, and one message for each option that it is given."""
+
+        def schema(self):
+            return (
+                "value binary, partition int, offset bigint, timestamp timestamp, "
+                "headers array<struct<key: string, value: binary>>"
+            )
+
+        def reader(self, schema):
+            values = [f"{name.lower()}={value}".encode() for name, value in self.options.items()]
+
+            class Reader(DataSourceReader):
+                def read(self, partition):
+                    return ((value, 0, offset, None, None) for offset, value in enumerate(values))
+
+            return Reader()
+
+    spark.dataSource.register(EchoingBroker)
+    topic = KafkaTopic(spark, "posts", {"kafka.bootstrap.servers": "a"}, format="EchoingBroker")
+    expected = {b"subscribe=posts", b"startingoffsets=earliest", b"kafka.bootstrap.servers=a"}
+    assert expected <= rows(topic.read(), "msg_value").keys()
+
+
 def test_a_keyed_store_gets_winners_with_their_version_as_write_time(spark, folder):
     target = Connector("parquet", {"path": (folder / "sent").path})
     objects = [landed("new", body(title="new"), at(seconds=1)), landed("old", body(title="old"))]
     quarantine = AppendTable(folder / "quarantine", REJECTED_OBJECT)
-    load_objects(frame(spark, objects, LANDED_OBJECT), cassandra_post_store(target), quarantine)
+    store = cassandra_post_store(spark, target)
+    load_objects(frame(spark, objects, LANDED_OBJECT), store, quarantine)
+    assert rows(store.keys()) == bag("a")
     sent = target.read_as_stored(spark)
     assert sent.columns == [*STORED_POST, "write_time"]
     assert rows(sent, "title", "write_time") == bag(("new", 1_704_888_001_000_000))
 
 
+def test_the_keyed_store_is_declared_from_the_schema():
+    schema = {"id": "string", "n": "bigint", "ts": "timestamp_ntz"}
+    expected = "CREATE TABLE a.b (id text, n bigint, ts timestamp, PRIMARY KEY (id))"
+    assert cassandra_ddl("a.b", schema, ["id"]) == expected
+
+
+def test_a_daily_run_puts_mapped_and_versioned_cells(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(Connector, "write", lambda *call: writes.append(call))
+    objects = [landed("new", body(title="new"), at(seconds=1)), landed("old", body(title="old"))]
+    posts = landed_posts(object_records(frame(spark, objects, LANDED_OBJECT)))
+    HBasePosts(wide_row_table(spark, Connector(HBASE_FORMAT, {"hbase.table": "p"}))).upsert(posts)
+
+    ((connector, sent, mode),) = writes
+    assert (mode, rows(sent, "index", "title")) == ("append", bag((1, "new")))
+    assert connector.options["hbase.columns.mapping"] == column_mapping(WIDE_ROW, "index")
+    assert connector.options["hbase.spark.query.timestamp"] == "1704888001000"
+
+
 def test_column_mapping_puts_the_key_first_and_takes_types_from_the_schema():
     mapping = column_mapping(WIDE_ROW, "index").split(",")
     assert mapping[:2] == ["index long :key", "category STRING Incoming_Data:category"]

@@ -98,7 +98,7 @@ def test_compaction_changes_nothing_for_old_or_new_readers(spark, keyed):
     old_reader = keyed.read()
     keyed.upsert(versions(spark, (3, 1)), "c")
     assert not keyed.has("a")
-    assert rows(keyed.versions(), "id") == bag(1, 3)
+    assert rows(keyed.keys()) == bag(1, 3)
     assert rows(old_reader, "id") == bag(1)
 
 
