@@ -18,6 +18,7 @@ COMMANDS = [*batch_jobs.COMMANDS, *stream_jobs.COMMANDS, *analysis_jobs.COMMANDS
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="postmill", description=__doc__)
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for command in COMMANDS:

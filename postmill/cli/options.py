@@ -11,18 +11,24 @@ Job = Callable[[Settings], None]
 
 @dataclass(frozen=True)
 class Option:
+    """The arguments of one ``add_argument`` call."""
+
     flag: str
     settings: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Command:
+    """A job with its name and options on the command line."""
+
     name: str
     options: Sequence[Option]
     run: Job
 
 
 class Commands(list[Command]):
+    """The subcommands of one module."""
+
     def add(self, name: str, *options: Option) -> Callable[[Job], Job]:
         """Decorate a job to make it a subcommand. Its docstring becomes the help text."""
 
@@ -39,10 +45,12 @@ def option(flag: str, help: str, **settings: Any) -> Option:
 
 
 def folder(flag: str, help: str, required: bool = True) -> Option:
+    """An option that takes a path."""
     return option(flag, help, metavar="FOLDER", required=required)
 
 
 def location(flag: str, help: str, required: bool = True) -> Option:
+    """An option that takes a path or the name of a connection."""
     return option(flag, help, metavar="LOCATION", required=required)
 
 

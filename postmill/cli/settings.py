@@ -70,6 +70,7 @@ class Settings:
         return PARQUET.read_stream(self.folder(name), schema, MAX_BATCH_BYTES)
 
     def topic(self) -> Topic:
+        """Kafka if ``--topic`` names a connection, else a folder of messages."""
         if not self._is_connection("topic"):
             return FolderTopic(self.folder("topic"))
         options = self._options_of("topic", "kafka")
@@ -90,18 +91,21 @@ class Settings:
         return JdbcTable(self.spark, url, table, schema, key, options)
 
     def upsert_target(self) -> Upsertable:
+        """Cassandra if ``--store`` names a connection, else the keyed table in that folder."""
         if not self._is_connection("store"):
             return post_store(self.folder("store"))
         options = self._options_of("store", CASSANDRA_FORMAT)
         return cassandra_post_store(self.spark, Connector(CASSANDRA_FORMAT, options))
 
     def wide_row_target(self) -> KeyedTable | HBasePosts:
+        """HBase if ``--table`` names a connection, else the wide rows in that folder."""
         if not self._is_connection("table"):
             return daily_wide_row_table(self.folder("table"))
         options = self._options_of("table", HBASE_FORMAT)
         return HBasePosts(wide_row_table(self.spark, Connector(HBASE_FORMAT, options)))
 
     def run(self) -> StreamRun:
+        """How a streaming job was asked to run."""
         reads_kafka = "topic" in self.args and self._is_connection("topic")
         return StreamRun(
             progress=self.args.progress,

@@ -32,6 +32,7 @@ def media_type(raw: Column) -> Column:
 
 
 def is_video(raw: Column) -> Column:
+    """Whether the cleaned media type is exactly 'video'."""
     return media_type(raw) == "video"
 
 

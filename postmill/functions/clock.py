@@ -31,14 +31,17 @@ def slot_of(ts: Column, length: int) -> Column:
 
 
 def slot_start(slot: Column, length: int) -> Column:
+    """When a slot of ``slot_of`` begins."""
     return F.expr(_EPOCH) + seconds(slot * length)
 
 
 def truncated(ts: Column, length: int) -> Column:
+    """``ts`` cut down to a multiple of ``length`` seconds."""
     return slot_start(slot_of(ts, length), length)
 
 
 def day_of(ts: Column | str) -> Column:
+    """The calendar day."""
     return (F.col(ts) if isinstance(ts, str) else ts).cast("date")
 
 
@@ -58,4 +61,5 @@ def as_instant(ts: Column) -> Column:
 
 
 def from_instant(instant: Column) -> Column:
+    """The reverse of ``as_instant``."""
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

@@ -14,8 +14,12 @@ from postmill.sinks.folders import Folder
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
-# Compressing a cache takes longer than the two or three reads that it serves.
-_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# Compressing a cache takes longer than the few reads that it serves, and nearly empty shuffle
+# partitions may be merged before they are cached.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @contextmanager
@@ -56,6 +60,7 @@ class Measured:
     n_bytes: int
 
     def renamed(self, *names: str) -> "Measured":
+        """The same rows under other column names."""
         return replace(self, df=self.df.toDF(*names))
 
 

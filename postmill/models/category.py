@@ -28,6 +28,7 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(posts: DataFrame, folder: Folder) -> None:
+    """Fit and save the model, unless there are no posts."""
     found = posts.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
     categories = sorted(category for (category,) in found)
     if len(categories) > MAX_CATEGORIES:

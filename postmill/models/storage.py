@@ -6,6 +6,7 @@ from postmill.sinks.folders import Folder
 
 
 def save_model(model: PipelineModel, folder: Folder) -> None:
+    """Readers get the new model only once it is completely written."""
     with folder.staging() as staged:
         model.save(staged.path)
         staged.rename_to(folder.next_generation())

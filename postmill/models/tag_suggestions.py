@@ -34,6 +34,7 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(posts: DataFrame, folder: Folder) -> None:
+    """Save, for every cue, the three tags that most often come with it."""
     cued = posts.select(_tags().alias("tags"), _cues().alias("cues")).select(
         "tags", F.explode_outer("cues").alias("cue")
     )

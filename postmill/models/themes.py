@@ -1,8 +1,12 @@
-"""Discover themes among the posts, by k-means on TF-IDF vectors of their words and tags."""
+"""Discover themes among the posts, by spherical k-means on TF-IDF vectors of words and tags.
 
-from pyspark.ml import Pipeline
+Under Euclidean distance the vaguest centre is near to every short text and swallows most posts.
+The cosine ignores a centre's length, which keeps the themes apart.
+"""
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,25 +19,31 @@ from postmill.sinks.tables import publish_result
 
 N_FEATURES = 2**13
 
+# A zero vector has no cosine. So every post has this term, and every term at least this weight.
+_ANY_POST = "*"
+_LEAST_WEIGHT = 1e-6
+
 
 def train(posts: DataFrame, folder: Folder, n_themes: int = 16, seed: int = 100) -> None:
-    stages = [
-        hashed_terms(N_FEATURES, "present"),
-        IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme"),
-    ]
-    with cached(posts.select(post_terms().alias("terms"))) as examples:
-        if not examples.isEmpty():
-            save_model(Pipeline(stages=stages).fit(examples), folder)
+    """Fit and save the model, unless there are no posts."""
+    hashing = hashed_terms(N_FEATURES, "present")
+    clustering = KMeans(
+        k=n_themes, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="theme"
+    )
+    with cached(hashing.transform(_with_terms(posts)).select("present")) as examples:
+        if examples.isEmpty():
+            return
+        weights = IDF(inputCol="present", minDocFreq=2).fit(examples).idf + _LEAST_WEIGHT
+        weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+        centres = clustering.fit(weighting.transform(examples))
+    save_model(PipelineModel([hashing, weighting, centres]), folder)
 
 
 def predict(posts: DataFrame, folder: Folder) -> DataFrame:
     """Each post with its ``terms`` and the nearest ``theme`` of the saved model."""
-    posts = posts.select("unique_id", post_terms().alias("terms"))
-    model = load_model(folder)
+    posts, model = _with_terms(posts), load_model(folder)
     themed = posts.withColumn("theme", F.lit(0)) if model is None else model.transform(posts)
-    return themed.select("unique_id", "terms", "theme")
+    return themed.select("unique_id", F.array_remove("terms", _ANY_POST).alias("terms"), "theme")
 
 
 def describe(themed: DataFrame, n_words: int = 10) -> DataFrame:
@@ -55,3 +65,7 @@ def discover(store: DataFrame, folder: Folder) -> DataFrame:
     themed = publish_result(predict(store, folder / "model"), folder / "posts")
     publish_result(describe(themed), folder / "themes")
     return themed.select("unique_id", "theme")
+
+
+def _with_terms(posts: DataFrame) -> DataFrame:
+    return posts.select("unique_id", F.array_append(post_terms(), _ANY_POST).alias("terms"))

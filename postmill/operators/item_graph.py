@@ -62,6 +62,8 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     # While the scores fit a broadcast, this layout spares every iteration a shuffle and a sort.
     by_basket = members.drop("size").repartition("basket").sortWithinPartitions("basket")
     with cached(by_basket):
+        # The planner knows a cache's layout only once it is filled.
+        by_basket.count()
         for done in range(1, iterations + 1):
             updated = (
                 lookup_by_size(by_basket, scores, ["item"], "inner")

@@ -25,6 +25,7 @@ def top_per_key(
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The whole first row of each key. Safe for hot keys, like ``top_per_key``."""
     return top_per_key(df, key, order, 1).drop("place")
 
 

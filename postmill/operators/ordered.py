@@ -108,9 +108,11 @@ class OrderedRows:
 
     @property
     def df(self) -> DataFrame:
+        """The rows as a plain DataFrame."""
         return self.rows.drop(_BLOCK)
 
     def where(self, condition: Column) -> "OrderedRows":
+        """Keep some rows; later running values see only these."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_running(self, **columns: Running) -> "OrderedRows":

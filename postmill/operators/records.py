@@ -48,10 +48,12 @@ def decode_messages(df: DataFrame, value: str, *, keep_empty: bool = False) -> D
 
 
 def is_valid() -> Column:
+    """Whether a decoded record has no errors."""
     return F.col("errors") == ""
 
 
 def is_rejected() -> Column:
+    """Whether a decoded record belongs in the quarantine."""
     return F.col("errors") != ""
 
 

@@ -15,7 +15,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # One task is done with fewer rows than this sooner than they could be split.
 MIN_HOT_ROWS = 10_000
 
-_HASH_BYTES = 8
+# What one 64-bit hash takes in a broadcast join's table.
+_HASH_BYTES = 48
+
 _MOST_HOT_KEYS = 1000
 _TRACKED_PER_HOT_KEY = 32
 
@@ -91,13 +93,18 @@ def lookup_by_size(
     return lookup(rows, table.df, key, how)
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch, plus rare hash collisions.
+def can_broadcast_hashes(n_rows: int) -> bool:
+    """Whether the key hashes of so many rows fit ``BROADCAST_BYTES``, however long the keys are."""
+    return n_rows * _HASH_BYTES <= BROADCAST_BYTES
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Spare a large table the shuffle of rows whose key is not in a batch of ``n_rows``.
 
-    If the batch's key hashes fit ``BROADCAST_BYTES``, the table is filtered where it is read.
+    The table is filtered where it is read, if the batch's key hashes fit ``BROADCAST_BYTES``. For
+    a larger batch the filter would be a shuffle itself, so the table is returned whole.
     """
-    hashes = batch.select(F.xxhash64(key).alias("_hash")).distinct()
-    if batch.count() * _HASH_BYTES <= BROADCAST_BYTES:
-        return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-    hashed = table.withColumn("_hash", F.xxhash64(key))
-    return lookup(hashed, hashes, ["_hash"], "left_semi").drop("_hash")
+    if not can_broadcast_hashes(n_rows):
+        return table
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")).distinct())
+    return table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -41,6 +41,8 @@ def manifest_of(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive:
+    """The objects as Parquet files by day, and a manifest of what they hold."""
+
     folder: Folder
 
     @property

@@ -43,6 +43,7 @@ def run_date(landed_at: Column) -> Column:
 
 
 def run_quarantine(folder: Folder) -> DayTable:
+    """The rejected records of the daily runs, divided by run date."""
     return DayTable(folder, REJECTED_OBJECT | {"run_date": "date"}, dated_by="run_date")
 
 

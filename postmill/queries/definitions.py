@@ -11,6 +11,7 @@ _SQL = Path(__file__).parent / "sql"
 
 
 def defined_queries() -> list[str]:
+    """The queries that have a statement. Estimates, models and timings have none."""
     return sorted(path.stem for path in _SQL.glob("*.sql"))
 
 

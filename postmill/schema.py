@@ -12,14 +12,17 @@ Schema = Mapping[str, str]
 
 
 def without(schema: Schema, *names: str) -> dict[str, str]:
+    """The schema less some columns."""
     return {name: kind for name, kind in schema.items() if name not in names}
 
 
 def ddl(schema: Schema) -> str:
+    """The schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
 def schema_of(df: DataFrame) -> dict[str, str]:
+    """A DataFrame's columns and types."""
     return dict(df.dtypes)
 
 

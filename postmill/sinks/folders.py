@@ -24,6 +24,8 @@ def literal_pattern(path: str) -> str:
 
 @dataclass(frozen=True)
 class Folder:
+    """A path on one of the session's file systems. ``folder / name`` is a subfolder."""
+
     spark: SparkSession
     path: str
 
@@ -32,6 +34,7 @@ class Folder:
 
     @property
     def pattern(self) -> str:
+        """The path as Spark's readers need it."""
         return literal_pattern(self.path)
 
     def exists(self) -> bool:

@@ -44,6 +44,7 @@ class JdbcTable:
             self._execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
+        """The table through one connection, unless ``options`` name a partition column."""
         options = {"preferTimestampNTZ": "true", **self.options}
         return conform(self.spark.read.jdbc(self.url, self.name, properties=options), self.schema)
 

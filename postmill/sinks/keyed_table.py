@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.operators.keyed import check_primary_key, first_per_key
-from postmill.operators.skew import BROADCAST_BYTES
+from postmill.operators.skew import can_broadcast_hashes
 from postmill.schema import Schema, conform
 from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable, SnapshotTable
@@ -60,7 +60,7 @@ class KeyedTable:
         snapshot_bytes, change_bytes = self._sizes(generation)
         if change_bytes == 0:
             return snapshot
-        if change_bytes <= min(BROADCAST_BYTES, snapshot_bytes / 10):
+        if 10 * change_bytes <= snapshot_bytes and can_broadcast_hashes(changes.count()):
             return self._live(self._patched(snapshot, changes))
         return self._live(self._winners(snapshot.union(changes)))
 

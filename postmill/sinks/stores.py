@@ -56,6 +56,7 @@ class CassandraTable:
         self.connector.with_options({"writetime": _WRITE_TIME}).write(winners, "append")
 
     def load(self, rows: DataFrame) -> None:
+        """The store treats a bulk of rows like any batch."""
         self.upsert(rows)
 
     def keys(self) -> DataFrame:

@@ -23,12 +23,16 @@ MAX_BATCH_BYTES = 64 * 1024**3
 
 
 class Appendable(Protocol):
+    """A table that a job only adds to, in files or in a database."""
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows. Calling again with the same batch name and rows adds nothing."""
 
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark file format with the options that its writers and readers must share."""
+
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -59,6 +63,7 @@ JSON_LINES = FileFormat(
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """What a table that has never been written holds."""
     return conform(spark.range(0).limit(0), schema)
 
 
@@ -91,9 +96,11 @@ class AppendTable:
         self.append(rows.join(self.read(), list(key), "left_anti"))
 
     def has(self, batch: str) -> bool:
+        """Whether the batch is stored, which it only ever is completely."""
         return (self.folder / _batch_folder_name(batch)).exists()
 
     def batches(self) -> list[str]:
+        """The names of the stored batches."""
         return [_value(name) for name in self.folder.names("batch=")]
 
     def read(self, batch: str | None = None) -> DataFrame:
@@ -104,6 +111,7 @@ class AppendTable:
         return self.format.read([folder], self.schema, recursiveFileLookup="true")
 
     def read_stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """The table's rows as they are added, from its first batch on."""
         return self.format.read_stream(self.folder, self.schema, max_batch_bytes)
 
 

@@ -16,6 +16,7 @@ LANDED_LINE = LANDED_OBJECT | {"raw_bytes": "binary", "origin_id": "bigint"} | M
 
 
 def landing_table(folder: Folder) -> DayTable:
+    """The landing folder, divided by the day on which its objects landed."""
     return DayTable(folder, LANDED_LINE, dated_by="landed_at", format=JSON_LINES)
 
 

@@ -45,6 +45,7 @@ class Replay:
         return cls(folder, schema_of(copied.drop("wave")), waves, format)
 
     def stream(self) -> DataFrame:
+        """The rows of the waves that are released."""
         return self.format.read_stream(self.folder / "arrived", self.schema, MAX_BATCH_BYTES)
 
     def release(self, wave: int) -> None:

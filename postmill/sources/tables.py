@@ -29,6 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The bytes of the table's files."""
     return Folder(spark, table_path(data_dir, name)).size()
 
 
@@ -37,6 +38,7 @@ def table_connector(data_dir: str, name: str) -> Connector:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES``, read with its declared schema."""
     return table_connector(data_dir, name).read(spark, TABLES[name])
 
 

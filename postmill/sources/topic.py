@@ -21,6 +21,8 @@ PUBLISHED_MESSAGE = MESSAGE | {"origin_id": "bigint"}
 
 
 class Topic(Protocol):
+    """What producers and consumers need of a topic."""
+
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send the messages. Consumers must expect copies after a retry."""
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.operators.clean import clean
-from postmill.operators.skew import lookup, narrowed_to
+from postmill.operators.skew import lookup
 from postmill.sinks.tables import Appendable
-from postmill.streaming.run import StreamRun
+from postmill.streaming.run import Batch, StreamRun
 
 ENRICHED_EVENT = {
     "event_id": "bigint",
@@ -32,15 +32,16 @@ def enrich(posts: DataFrame, store: DataFrame) -> DataFrame:
         "category_changed": F.when(is_known, ~stored_category.eqNullSafe(F.col("category"))),
         "follower_change": F.when((count > 0) & (stored_count > 0), count - stored_count),
     }
-    matched = lookup(posts, narrowed_to(known, posts, "unique_id"), ["unique_id"])
-    return matched.withColumns(comparisons).select(*ENRICHED_EVENT)
+    return lookup(posts, known, ["unique_id"]).withColumns(comparisons).select(*ENRICHED_EVENT)
 
 
 def start_store_lookup(
     events: DataFrame, read_store: Callable[[], DataFrame], table: Appendable, run: StreamRun
 ) -> StreamingQuery:
     """Append one enriched row per delivery. Every batch sees the keyed table as it is then."""
+
+    def write(batch: Batch) -> None:
+        table.append(enrich(batch.rows, batch.part_of(read_store(), "unique_id")), batch.name)
+
     posts = clean(events).select("event_id", "unique_id", "category", "follower_count")
-    return run.for_each_batch(
-        posts, lambda batch: table.append(enrich(batch.rows, read_store()), batch.name)
-    )
+    return run.for_each_batch(posts, write)

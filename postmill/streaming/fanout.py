@@ -34,6 +34,8 @@ BATCH_COUNTS = (
 
 @dataclass(frozen=True)
 class Fanout:
+    """The three outputs, and a table of what each batch sent to them."""
+
     landing: DayTable
     table: AppendTable
     quarantine: AppendTable
@@ -41,6 +43,7 @@ class Fanout:
 
     @classmethod
     def below(cls, folder: Folder) -> "Fanout":
+        """All four as subfolders of one folder."""
         return cls(
             landing_table(folder / "landing"),
             AppendTable(folder / "posts", STREAMED_POST),

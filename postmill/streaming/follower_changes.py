@@ -10,7 +10,6 @@ from postmill.intermediate import cached
 from postmill.operators.feed import EVENT_ORDER, follower_readings
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.ordered import OrderedRows, along_keys, previous
-from postmill.operators.skew import narrowed_to
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
 from postmill.sinks.tables import AppendTable
@@ -31,6 +30,7 @@ class FollowerChanges:
     folder: Folder
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow a stream of raw events."""
         return run.for_each_batch(follower_readings(events), self._update)
 
     def read(self) -> DataFrame:
@@ -49,7 +49,7 @@ class FollowerChanges:
     def _update(self, batch: Batch) -> None:
         # Changes go first, while the batch's readings can still be told from the stored ones.
         if not self._changes.has(batch.name):
-            with cached(self._stored_neighbours(batch.rows)) as stored:
+            with cached(self._stored_neighbours(batch)) as stored:
                 new = batch.rows.withColumn("is_new", F.lit(True))
                 readings = stored.withColumn("is_new", F.lit(False)).unionByName(new)
                 # A redelivered reading comes right after its stored twin, and so changes nothing.
@@ -58,10 +58,10 @@ class FollowerChanges:
                 self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
         self._readings.append(batch.rows, batch.name)
 
-    def _stored_neighbours(self, new: DataFrame) -> DataFrame:
+    def _stored_neighbours(self, batch: Batch) -> DataFrame:
         """For the batch's posts: their readings since its earliest, and the last one before."""
-        is_recent = F.col("ts") >= new.agg(F.min("ts")).scalar()
-        stored = narrowed_to(self._readings.read(), new, "unique_id")
+        is_recent = F.col("ts") >= batch.rows.agg(F.min("ts")).scalar()
+        stored = batch.part_of(self._readings.read(), "unique_id")
         grouped = stored.withColumn("recent", F.when(is_recent, F.col("event_id")))
         latest = first_per_key(grouped, ["unique_id", "recent"], newest_first(*EVENT_ORDER))
         return latest.drop("recent")

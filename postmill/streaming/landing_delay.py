@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.functions.clock import MINUTE, slot_of, slot_start
-from postmill.operators.skew import lookup, narrowed_to
+from postmill.intermediate import cached
+from postmill.operators.skew import lookup
 from postmill.schema import MESSAGE_ID, conform
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
@@ -33,6 +34,7 @@ class LandingDelays:
     limit: int = 10 * MINUTE
 
     def start(self, messages: DataFrame, lines: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow the topic and the landed objects. Only digests of their contents are kept."""
         sent = messages.where(F.isnotnull("msg_value")).select(
             *_moment(F.col("msg_value"), "msg_ts"), *MESSAGE_ID
         )
@@ -57,12 +59,11 @@ class LandingDelays:
 
     def _update(self, batch: Batch) -> None:
         first, last = batch.rows.agg(F.min("second"), F.max("second")).first()
-        if first is None:
-            return
         in_reach = F.col("second").between(first - self.limit, last + self.limit)
-        earlier = narrowed_to(self._sightings.read().where(in_reach), batch.rows, "digest")
+        earlier = batch.part_of(self._sightings.read().where(in_reach), "digest")
         # The earliest match wins in the table, so judging an old message again does no harm.
-        self._verdicts.put(self._match(earlier.unionByName(batch.rows)), batch.name)
+        with cached(earlier):
+            self._verdicts.put(self._match(earlier.unionByName(batch.rows)), batch.name)
         self._sightings.append(batch.rows, batch.name)
 
     def _match(self, sightings: DataFrame) -> DataFrame:

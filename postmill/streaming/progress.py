@@ -85,10 +85,12 @@ class ProgressLog:
 
     @property
     def partitions(self) -> AppendTable:
+        """Offsets and record counts per batch and topic partition."""
         return AppendTable(self.folder / "partitions", PARTITION_FIGURES)
 
     @property
     def timings(self) -> AppendTable:
+        """Duration, rate and size of state per batch."""
         return AppendTable(self.folder / "timings", BATCH_TIMING)
 
     def _store_timings(self, query: StreamingQuery, after: int) -> int:

@@ -1,5 +1,6 @@
 """How a streaming job runs: where it records progress, when it fires and what it remembers."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postmill.intermediate import cached
+from postmill.operators.skew import narrowed_to
 from postmill.schema import MESSAGE_ID
 from postmill.session import session_settings
 
@@ -23,15 +25,23 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A small batch is handled by few tasks, so that it does not leave a file per state partition.
+_LEAST_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. A replay has the same number, name and rows."""
 
     rows: DataFrame
+    n_rows: int
     number: int
     name: str
 
+    def part_of(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of a large table that share a key with this batch, and perhaps others."""
+        return narrowed_to(table, self.rows, key, self.n_rows)
+
 
 def batch_name(query_id: str, number: int) -> str:
     """With the query's id in it, a job that starts afresh is not mistaken for a replay."""
@@ -106,16 +116,17 @@ class StreamRun:
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``write`` for every batch. Its rows are computed once for all outputs."""
+        """Call ``write`` for every batch that has rows. They are computed once for all outputs."""
 
         def handle(rows: DataFrame, number: int) -> None:
             spark = rows.sparkSession
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Stateful queries turn adaptive execution off, but the batch's own jobs can use it.
             with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
-                # State is committed only when all rows are read, even if a replay writes none.
-                rows.write.format("noop").mode("append").save()
-                write(Batch(rows, number, batch_name(query_id, number)))
+                # Counting also commits the state, which needs all rows read even in a replay.
+                if n_rows := rows.count():
+                    packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+                    write(Batch(packed, n_rows, number, batch_name(query_id, number)))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         return self.start(stream.sparkSession, writer)

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from postmill.functions.clock import MINUTE, seconds, slot_of
 from postmill.operators.feed import identified
 from postmill.operators.keyed import newest_first
-from postmill.operators.skew import narrowed_to
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
 from postmill.streaming.run import Batch, StreamRun
@@ -35,6 +34,7 @@ class PostSessions:
     gap: int = 30 * MINUTE
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow a stream of raw events, each of which counts once."""
         sendings = identified(events).select("event_id", "unique_id", "ts")
         return run.for_each_batch(run.once(sendings, ["event_id"]), self._update)
 
@@ -50,9 +50,6 @@ class PostSessions:
 
     def _update(self, batch: Batch) -> None:
         slot = slot_of(F.col("ts"), self.gap)
-        first_slot = batch.rows.agg(F.min(slot)).first()[0]
-        if first_slot is None:
-            return
         # Events within one slot of the gap's length always share a session. Merging them first
         # leaves even the hottest post with two rows an hour.
         pieces = batch.rows.groupBy("unique_id", slot).agg(
@@ -61,9 +58,9 @@ class PostSessions:
             F.count("*").alias("n_events"),
         )
         # A session's end never moves back, so file statistics can rule out the old ones.
-        in_reach = F.col("last_slot") >= first_slot - 1
+        in_reach = F.col("last_slot") >= batch.rows.agg(F.min(slot)).first()[0] - 1
         stored = self._table.read_part(
-            lambda sessions: narrowed_to(sessions.where(in_reach), batch.rows, "unique_id")
+            lambda sessions: batch.part_of(sessions.where(in_reach), "unique_id")
         ).select(*SESSION, F.col("first_ts").alias("stored_as"))
         spans = stored.unionByName(pieces.select(*SESSION), allowMissingColumns=True)
         stamps = {"last_slot": slot_of(F.col("last_ts"), self.gap), "batch_id": F.lit(batch.number)}

@@ -17,7 +17,6 @@ from postmill.functions.clock import HOUR, slot_of, slot_start, truncated
 from postmill.intermediate import cached
 from postmill.operators.feed import event_tags, identified
 from postmill.operators.keyed import top_per_key
-from postmill.operators.skew import narrowed_to
 from postmill.sinks.folders import Folder
 from postmill.sinks.tables import DayTable
 from postmill.streaming.run import Batch, StreamRun
@@ -31,9 +30,12 @@ _INCREMENT = {"window_start": "timestamp_ntz", "tag": "string", "n_posts": "bigi
 
 @dataclass(frozen=True)
 class SlidingTags:
+    """Keeps the sightings of posts, and what each batch added to each window's counts."""
+
     folder: Folder
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow a stream of raw events."""
         slot = truncated(F.col("ts"), SLIDE).alias("slot_start")
         sightings = identified(events).select(slot, "unique_id", "tag_list")
         return run.for_each_batch(sightings, self._update)
@@ -56,7 +58,7 @@ class SlidingTags:
         with cached(batch.rows.distinct()) as new:
             days = self._sightings.days_of(new)
             nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
-            old = narrowed_to(self._sightings.read(nearby), new, "unique_id").drop("dt")
+            old = batch.part_of(self._sightings.read(nearby), "unique_id").drop("dt")
             # Counts go first: once they are stored, a replay skips them, whatever it would see.
             self._increments.append(_increments(old, new), batch.name)
             self._sightings.append(new, batch.name)

@@ -103,7 +103,8 @@ def test_themes_follow_the_categories_without_seeing_them(spark, store, folder):
     assert len(used) >= 8
     assert used <= set(range(16))
     pure = sum(max(n for (t, _), n in mix.items() if t == theme) for theme in used)
-    assert pure >= max(rows(store, "category").values()) + 0.1 * mix.total()
+    assert pure >= max(rows(store, "category").values()) + 0.2 * mix.total()
+    assert max(rows(themed, "theme").values()) < 0.4 * mix.total()
 
     described = spark.read.parquet((folder / "themes").path)
     assert dict(described.select("theme", "n_posts").collect()) == rows(themed, "theme")

@@ -22,6 +22,9 @@ SIZE_DEPENDENT = [
     "rows_at_offsets",
     "stream_dedupe_events",
     "stream_follower_changes",
+    "stream_landing_delay",
+    "stream_post_sessions",
+    "stream_sliding_tags",
     "stream_store_lookup",
     "tag_rank",
     "topic_offset_audit",
