@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postmill", description=__doc__)
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for command in COMMANDS:
-        purpose = command.run.__doc__
+        purpose = command.job.__doc__
         job = jobs.add_parser(command.name, help=purpose, description=purpose)
         for option in command.options:
             job.add_argument(option.flag, **option.settings)

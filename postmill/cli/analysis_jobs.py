@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from postmill.cli.options import STORE, Commands, folder, location, option
+from postmill.cli.options import STORE, Commands, existing, folder, location, option
 from postmill.cli.settings import Settings
 from postmill.models import category, downloads, followers, tag_suggestions, themes
 from postmill.models.workflow import train_and_predict
@@ -49,7 +49,7 @@ _SUPERVISED = {
 _MODELS = _SUPERVISED | {"themes": themes}
 _MODEL = (
     option("model", "what to learn", choices=_MODELS),
-    STORE,
+    existing(STORE),
     folder("--models", "where this model, its predictions and its quality are kept"),
 )
 _RESULT = (

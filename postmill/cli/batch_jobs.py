@@ -12,6 +12,7 @@ from postmill.cli.options import (
     TOPIC,
     UPSERT_TARGET,
     Commands,
+    existing,
     folder,
     location,
     option,
@@ -72,7 +73,9 @@ def publish_source(given: Settings) -> None:
     ingest.publish_table(posts, given.topic(), args.batch)
 
 
-@COMMANDS.add("validate", TOPIC, folder("--verdicts", "the table of verdicts"), QUARANTINE, BATCH)
+@COMMANDS.add(
+    "validate", existing(TOPIC), folder("--verdicts", "the table of verdicts"), QUARANTINE, BATCH
+)
 def validate(given: Settings) -> None:
     """Give every record in the topic a verdict and quarantine the rejected ones."""
     verdicts = given.file_table("verdicts", validation.VERDICT)
@@ -92,14 +95,14 @@ def import_store(given: Settings) -> None:
     post_store(given.folder("store")).create(given.read("rows", STORED_POST))
 
 
-@COMMANDS.add("load-store", LANDING, UPSERT_TARGET, QUARANTINE)
+@COMMANDS.add("load-store", existing(LANDING), UPSERT_TARGET, QUARANTINE)
 def load_store(given: Settings) -> None:
     """Validate and clean all landed objects and upsert them by unique_id."""
     quarantine = given.file_table("quarantine", REJECTED_OBJECT)
     load_objects(given.landing().read(), given.upsert_target(), quarantine)
 
 
-@COMMANDS.add("load-wide-rows", LANDING, _WIDE_ROWS, QUARANTINE)
+@COMMANDS.add("load-wide-rows", existing(LANDING), _WIDE_ROWS, QUARANTINE)
 def load_wide_rows(given: Settings) -> None:
     """Make a wide-row table, keyed by index, of all landed objects. Refuses if it exists."""
     table = wide_rows.wide_row_table(given.spark, given.connector("table"))
@@ -107,7 +110,7 @@ def load_wide_rows(given: Settings) -> None:
     wide_rows.create_wide_rows(given.landing().read(), table, quarantine)
 
 
-@COMMANDS.add("daily-store", LANDING, UPSERT_TARGET, QUARANTINE, _LEDGER, *_RUN_DATES)
+@COMMANDS.add("daily-store", existing(LANDING), UPSERT_TARGET, QUARANTINE, _LEDGER, *_RUN_DATES)
 def daily_store(given: Settings) -> None:
     """Upsert by unique_id what landed in the 24 hours before 08:00 of the run date."""
     daily.load_keyed_daily(
@@ -120,7 +123,7 @@ def daily_store(given: Settings) -> None:
     )
 
 
-@COMMANDS.add("daily-wide-rows", LANDING, _WIDE_ROWS, QUARANTINE, *_RUN_DATES)
+@COMMANDS.add("daily-wide-rows", existing(LANDING), _WIDE_ROWS, QUARANTINE, *_RUN_DATES)
 def daily_wide_rows(given: Settings) -> None:
     """Upsert by index what landed in the 24 hours before 08:00 of the run date."""
     daily.load_wide_rows_daily(
@@ -178,7 +181,7 @@ def load_log(given: Settings) -> None:
 
 @COMMANDS.add(
     "archive",
-    LANDING,
+    existing(LANDING),
     OUTPUT,
     option("--day", "a day to archive; default: all", type=date.fromisoformat, action="append"),
 )
@@ -187,7 +190,9 @@ def archive(given: Settings) -> None:
     Archive(given.folder("output")).add(given.landing().read(given.args.day))
 
 
-@COMMANDS.add("compact-store", STORE, location("--events", "a feed to fold in", required=False))
+@COMMANDS.add(
+    "compact-store", existing(STORE), location("--events", "a feed to fold in", required=False)
+)
 def compact_store(given: Settings) -> None:
     """Publish a new snapshot of the keyed table beside the old one."""
     store = post_store(given.folder("store"))
@@ -197,7 +202,9 @@ def compact_store(given: Settings) -> None:
         store.compact()
 
 
-@COMMANDS.add("resume", TOPIC, location("--offsets", "the stopped consumers' progress log"), OUTPUT)
+@COMMANDS.add(
+    "resume", existing(TOPIC), location("--offsets", "the stopped consumers' progress log"), OUTPUT
+)
 def resume_consumers(given: Settings) -> None:
     """Write out the messages that stopped consumers left undone, and record the new offsets."""
     output = given.folder("output")
@@ -209,7 +216,7 @@ def resume_consumers(given: Settings) -> None:
     )
 
 
-@COMMANDS.add("redrive", QUARANTINE, SOURCE, folder("--table", "the table of repaired records"))
+@COMMANDS.add("redrive", existing(QUARANTINE), SOURCE, folder("--table", "the repaired records"))
 def redrive(given: Settings) -> None:
     """Complete quarantined messages from the source table and clean them."""
     repair.redrive(

@@ -1,7 +1,7 @@
 """How a job declares its command line, and the options that several jobs share."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from postmill.cli.settings import Settings
@@ -15,6 +15,7 @@ class Option:
 
     flag: str
     settings: Mapping[str, Any]
+    must_exist: bool = False
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,14 @@ class Command:
 
     name: str
     options: Sequence[Option]
-    run: Job
+    job: Job
+
+    def run(self, given: Settings) -> None:
+        """Check the job's inputs and run it."""
+        for each in self.options:
+            if each.must_exist:
+                given.require(each.flag.removeprefix("--"))
+        self.job(given)
 
 
 class Commands(list[Command]):
@@ -54,6 +62,11 @@ def location(flag: str, help: str, required: bool = True) -> Option:
     return option(flag, help, metavar="LOCATION", required=required)
 
 
+def existing(place: Option) -> Option:
+    """An input. A table that was never written reads as empty, which would hide a typing error."""
+    return replace(place, must_exist=True)
+
+
 TOPIC = location("--topic", "the topic: a Kafka connection, or a folder that stands in for one")
 SOURCE = location("--source", "the source table of raw posts")
 LANDING = folder("--landing", "the landing folder")

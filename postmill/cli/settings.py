@@ -46,6 +46,11 @@ class Settings:
     spark: SparkSession
     args: argparse.Namespace
 
+    def require(self, name: str) -> None:
+        """Raise unless the option names a connection or a folder that exists."""
+        if not self._is_connection(name) and not self.folder(name).exists():
+            raise FileNotFoundError(f"--{name}: there is no folder {self.folder(name).path}")
+
     def folder(self, name: str) -> Folder:
         if self._is_connection(name):
             raise ValueError(f"--{name} takes a folder, not a connection")
@@ -113,6 +118,7 @@ class Settings:
             until_caught_up=self.args.until_caught_up,
             forget_after=self.args.forget_after,
             copy_splits=self.args.copy_splits,
+            state_partitions=self.args.state_partitions,
             offsets_repeat=not reads_kafka,
         )
 

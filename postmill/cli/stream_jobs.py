@@ -9,6 +9,7 @@ from postmill.cli.options import (
     TOPIC,
     UPSERT_TARGET,
     Commands,
+    existing,
     folder,
     option,
 )
@@ -46,6 +47,7 @@ _RUN = (
     option("--until-caught-up", "stop once everything present is done", action="store_true"),
     option("--forget-after", "how long to recognise redeliveries, such as '14 days'"),
     option("--copy-splits", "tasks that share a flood of copies of one row", type=int, default=1),
+    option("--state-partitions", "default: spark.sql.shuffle.partitions", type=int),
 )
 
 
@@ -172,7 +174,7 @@ def filter_resends(given: Settings) -> None:
     ).awaitTermination()
 
 
-@COMMANDS.add("enrich", _EVENTS, STORE, OUTPUT, *_RUN)
+@COMMANDS.add("enrich", _EVENTS, existing(STORE), OUTPUT, *_RUN)
 def enrich(given: Settings) -> None:
     """Compare each incoming post with its row in the keyed table."""
     events, store = given.stream("events", EVENT), post_store(given.folder("store"))

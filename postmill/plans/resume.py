@@ -1,6 +1,6 @@
 """Take over from stopped consumers, starting where their progress log ends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postmill.functions.clock import from_instant
@@ -12,19 +12,36 @@ from postmill.sinks.tables import AppendTable
 
 OUTSTANDING_MESSAGE = MESSAGE | {"maybe_written": "boolean"}
 
+# Up to this many partitions, their ranges become a filter that lets the scan skip what is done.
+MAX_PUSHED_RANGES = 128
+
 
 def offset_ranges(messages: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per partition: where to resume (null for its beginning) and where the topic now ends.
+    """Per partition: the offset at which to resume, and the last one that the topic now has.
 
     ``unsure_below`` is the end of the batches that were begun but never recorded as done.
     """
     end, is_committed = F.col("end_offset"), F.col("is_committed")
     logged = progress.groupBy("msg_partition").agg(
-        F.max(F.when(is_committed, end)).alias("from_offset"),
+        F.max(F.when(is_committed, end)).alias("done_below"),
         F.max(F.when(~is_committed, end)).alias("unsure_below"),
     )
-    heads = messages.groupBy("msg_partition").agg(F.max("msg_offset").alias("to_offset"))
-    return heads.join(logged, "msg_partition", "left")
+    present = messages.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("earliest"), F.max("msg_offset").alias("to_offset")
+    )
+    from_offset = F.coalesce("done_below", "earliest").alias("from_offset")
+    return present.join(logged, "msg_partition", "left").select(
+        "msg_partition", from_offset, "to_offset", "unsure_below"
+    )
+
+
+def _in_any(ranges: list[Row]) -> str:
+    conditions = (
+        f"msg_partition = {partition} AND msg_offset >= {first} AND msg_offset <= {last}"
+        for partition, first, last, _ in ranges
+        if first <= last
+    )
+    return " OR ".join(conditions) or "false"
 
 
 def outstanding_messages(messages: DataFrame, progress: DataFrame) -> DataFrame:
@@ -33,10 +50,12 @@ def outstanding_messages(messages: DataFrame, progress: DataFrame) -> DataFrame:
     ``maybe_written`` flags those that the old consumer may have written before it stopped.
     """
     ranges = measured(offset_ranges(messages, progress))
+    if ranges.n_rows <= MAX_PUSHED_RANGES:
+        messages = messages.where(_in_any(ranges.df.collect()))
     offset = F.col("msg_offset")
     return distinct_messages(
         lookup_by_size(messages, ranges, ["msg_partition"], "inner")
-        .where(offset.between(F.coalesce("from_offset", offset), F.col("to_offset")))
+        .where(offset.between(F.col("from_offset"), F.col("to_offset")))
         .withColumn("maybe_written", F.coalesce(offset < F.col("unsure_below"), F.lit(False)))
         .select(*OUTSTANDING_MESSAGE)
     )

@@ -22,6 +22,9 @@ from postmill.sinks.tables import AppendTable, SnapshotTable
 
 IS_DELETED = "is_deleted"
 
+# Opening a batch, however small, costs a reader about as much as scanning this many bytes.
+_BATCH_OPEN_BYTES = 4 * 1024**2
+
 
 class Upsertable(Protocol):
     """A table with a primary key in which the newest version of a row wins."""
@@ -125,13 +128,13 @@ class KeyedTable:
         return snapshot.size(), self._changes(generation).folder.size()
 
     def _needs_compaction(self) -> bool:
-        """Wait for a quarter of the snapshot's size, so that rewriting stays proportional."""
+        """Wait until the batches cost a quarter of the snapshot, so that rewriting pays off."""
         generation = self._snapshots.generation()
         count = self._changes(generation).folder.n_entries()
         if count == 0 or count % self.compact_every:
             return False
         snapshot_bytes, change_bytes = self._sizes(generation)
-        return 4 * change_bytes >= snapshot_bytes
+        return 4 * (change_bytes + count * _BATCH_OPEN_BYTES) >= snapshot_bytes
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, self.precedence)

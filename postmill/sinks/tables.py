@@ -9,7 +9,7 @@ one writer at a time and any number of readers.
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -171,6 +171,13 @@ class DayTable:
         stored = self.format.read(folders, schema | layout, basePath=self.folder.path)
         return stored.where(self._is_current()).select(*schema)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days of ``rows`` and of the days just before and after them."""
+        if not self.folder.exists():
+            return no_rows(self.folder.spark, self.schema)
+        days = (day + timedelta(days=shift) for day in self.days_of(rows) for shift in (-1, 0, 1))
+        return self.read(days).drop("dt")
+
     def read_stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """All rows ever written, as they are added. For tables whose days are not replaced."""
         return self.format.read_stream(self.folder, self.schema, max_batch_bytes)
@@ -204,10 +211,11 @@ class SnapshotTable:
         """Write a snapshot beside the old ones; switch to it unless ``check`` raises on it."""
         target = self.folder.next_generation()
         with self.folder.staging() as staged:
-            PARQUET.writer(conform(rows, self.schema)).save(staged.path)
+            candidate = staged / "snapshot"
+            PARQUET.writer(conform(rows, self.schema)).save(candidate.path)
             if check:
-                check(PARQUET.read([staged], self.schema))
-            staged.rename_to(target)
+                check(PARQUET.read([candidate], self.schema))
+            candidate.rename_to(target)
 
     def read(self, generation: int | None = None) -> DataFrame:
         """The current snapshot, or an earlier one."""

@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.functions.clock import MINUTE, slot_of, slot_start
+from postmill.functions.clock import DAY, MINUTE, day_of, slot_of, slot_start
 from postmill.intermediate import cached
 from postmill.operators.skew import lookup
 from postmill.schema import MESSAGE_ID, conform
 from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
-from postmill.sinks.tables import AppendTable
+from postmill.sinks.tables import DayTable
 from postmill.sources.landing import LANDED_LINE, landed_value
 from postmill.streaming.run import Batch, StreamRun
 
 _MOMENT = {"digest": "binary", "second": "bigint"}
 _MATCH = {"landed_at": "timestamp_ntz", "object_key": "string"}
-_SIGHTING = _MOMENT | MESSAGE_ID | _MATCH
+_SIGHTING = _MOMENT | {"day": "date"} | MESSAGE_ID | _MATCH
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,10 @@ class LandingDelays:
     folder: Folder
     limit: int = 10 * MINUTE
 
+    def __post_init__(self) -> None:
+        if not 0 < self.limit <= DAY:
+            raise ValueError("the limit must lie between one second and one day")
+
     def start(self, messages: DataFrame, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow the topic and the landed objects. Only digests of their contents are kept."""
         sent = messages.where(F.isnotnull("msg_value")).select(
@@ -47,9 +51,9 @@ class LandingDelays:
         return self._verdicts.read().select(*MESSAGE_ID, "object_key", "landed_at", is_overdue)
 
     @property
-    def _sightings(self) -> AppendTable:
-        """Digests of all messages and objects. Batches follow time, so file statistics prune it."""
-        return AppendTable(self.folder / "sightings", _SIGHTING)
+    def _sightings(self) -> DayTable:
+        """Digests of all messages and objects."""
+        return DayTable(self.folder / "sightings", _SIGHTING, dated_by="day")
 
     @property
     def _verdicts(self) -> KeyedTable:
@@ -60,7 +64,7 @@ class LandingDelays:
     def _update(self, batch: Batch) -> None:
         first, last = batch.rows.agg(F.min("second"), F.max("second")).first()
         in_reach = F.col("second").between(first - self.limit, last + self.limit)
-        earlier = batch.part_of(self._sightings.read().where(in_reach), "digest")
+        earlier = batch.part_of(self._sightings.read_around(batch.rows).where(in_reach), "digest")
         # The earliest match wins in the table, so judging an old message again does no harm.
         with cached(earlier):
             self._verdicts.put(self._match(earlier.unionByName(batch.rows)), batch.name)
@@ -90,4 +94,8 @@ class LandingDelays:
 
 
 def _moment(value: Column, time: str) -> list[Column]:
-    return [F.unhex(F.sha2(value, 256)).alias("digest"), slot_of(F.col(time), 1).alias("second")]
+    return [
+        F.unhex(F.sha2(value, 256)).alias("digest"),
+        slot_of(F.col(time), 1).alias("second"),
+        day_of(time).alias("day"),
+    ]

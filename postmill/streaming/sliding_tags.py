@@ -7,7 +7,7 @@ only for its own posts, to learn in which windows a post is new for a tag.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +56,7 @@ class SlidingTags:
 
     def _update(self, batch: Batch) -> None:
         with cached(batch.rows.distinct()) as new:
-            days = self._sightings.days_of(new)
-            nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
-            old = batch.part_of(self._sightings.read(nearby), "unique_id").drop("dt")
+            old = batch.part_of(self._sightings.read_around(new), "unique_id")
             # Counts go first: once they are stored, a replay skips them, whatever it would see.
             self._increments.append(_increments(old, new), batch.name)
             self._sightings.append(new, batch.name)

@@ -49,7 +49,7 @@ def test_every_job_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:
         main([command.name, "--help"])
     assert stopped.value.code == 0
-    assert command.run.__doc__.split()[0] in capsys.readouterr().out
+    assert command.job.__doc__.split()[0] in capsys.readouterr().out
 
 
 def test_the_batch_path_job_by_job(postmill):
@@ -90,6 +90,12 @@ def test_a_ready_made_query_is_written_whole_and_never_over_old_output(postmill,
         postmill(command)
 
 
+def test_a_mistyped_input_is_an_error_and_not_an_empty_load(postmill, tmp_path):
+    with pytest.raises(FileNotFoundError, match="--landing"):
+        postmill("load-store --landing ~/nowhere --store ~/store --quarantine ~/bad")
+    assert not (tmp_path / "store").exists()
+
+
 def test_a_missing_secret_or_connection_is_an_error(postmill, tmp_path):
     file = tmp_path / "connections.toml"
     file.write_text('[posts]\nformat = "jdbc"\npassword = "${NOT_SET_ANYWHERE}"')
