@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from postmill.cli.options import STORE, Commands, existing, folder, location, option
 from postmill.cli.settings import Settings
+from postmill.folders import Folder
 from postmill.models import category, downloads, followers, tag_suggestions, themes
 from postmill.models.workflow import train_and_predict
 from postmill.plans.adhoc import preview, run_sql
@@ -16,7 +17,6 @@ from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import post_store
 from postmill.plans.wide_rows import daily_wide_row_table
 from postmill.queries.registry import QUERIES
-from postmill.sinks.folders import Folder
 from postmill.streaming.follower_changes import FollowerChanges
 from postmill.streaming.hourly_counts import hourly_counts_table
 from postmill.streaming.landing_delay import LandingDelays

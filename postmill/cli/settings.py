@@ -9,10 +9,10 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postmill.folders import Folder
 from postmill.plans.post_store import cassandra_post_store, post_store
 from postmill.plans.wide_rows import HBasePosts, daily_wide_row_table, wide_row_table
 from postmill.schema import Schema
-from postmill.sinks.folders import Folder
 from postmill.sinks.jdbc import JdbcTable
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.stores import CASSANDRA_FORMAT, HBASE_FORMAT

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from postmill.folders import Folder
 from postmill.session import session_settings, shared_folder
-from postmill.sinks.folders import Folder
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8

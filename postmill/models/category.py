@@ -10,13 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.text import is_filled
 from postmill.models.features import TERM_FEATURES, hashed_terms, is_held_out, post_terms
 from postmill.models.storage import load_model, save_model
-from postmill.sinks.folders import Folder
 
 # The model has a weight per feature and category and goes to every executor. With many categories
-# it gets fewer features, and beyond MAX_CATEGORIES the column is not a classification any more.
+# it gets fewer features, and only the MAX_CATEGORIES commonest can be predicted.
 MAX_WEIGHTS = 2**22
 MAX_CATEGORIES = 2**12
 
@@ -29,14 +29,14 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def train(posts: DataFrame, folder: Folder) -> None:
     """Fit and save the model, unless there are no posts."""
-    found = posts.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    categories = sorted(category for (category,) in found)
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"the posts have more than {MAX_CATEGORIES} categories")
+    commonest = posts.groupBy("category").count().orderBy(F.desc("count"), "category")
+    categories = [row["category"] for row in commonest.take(MAX_CATEGORIES)]
     if not categories:
         return
     hashing = hashed_terms(min(TERM_FEATURES, MAX_WEIGHTS // len(categories)))
-    numbering = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
+    numbering = StringIndexerModel.from_labels(
+        categories, inputCol="category", outputCol="label", handleInvalid="skip"
+    )
     examples = numbering.transform(hashing.transform(posts.withColumn("terms", post_terms())))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     save_model(PipelineModel([hashing, NaiveBayes(smoothing=0.1).fit(examples), naming]), folder)

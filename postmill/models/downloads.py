@@ -6,11 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.intermediate import checkpointed
 from postmill.models.features import hashed_terms, is_held_out, labelled
 from postmill.models.storage import load_model, save_model
 from postmill.operators.ordered import in_order, sum_before
-from postmill.sinks.folders import Folder
 
 N_FEATURES = 2**12
 

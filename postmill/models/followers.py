@@ -5,10 +5,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.intermediate import cached
 from postmill.models.features import hashed_terms, is_held_out, labelled, post_terms
 from postmill.models.storage import load_model, save_model
-from postmill.sinks.folders import Folder
 
 # A term seen in this many posts gets half the weight that it would get without any penalty.
 PRIOR_POSTS = 5.0

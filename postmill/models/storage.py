@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 
-from postmill.sinks.folders import Folder
+from postmill.folders import Folder
 
 
 def save_model(model: PipelineModel, folder: Folder) -> None:

@@ -8,12 +8,12 @@ per cue loses nothing. The model is a table and is joined, never collected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.text import tags
 from postmill.intermediate import measured
 from postmill.models.features import is_held_out, labelled, text_words
 from postmill.operators.keyed import top_per_key
 from postmill.operators.skew import lookup_by_size
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import SnapshotTable
 
 SUGGESTIONS = 3

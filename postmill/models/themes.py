@@ -10,11 +10,11 @@ from pyspark.ml.feature import IDF, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.intermediate import cached
 from postmill.models.features import hashed_terms, post_terms
 from postmill.models.storage import load_model, save_model
 from postmill.operators.keyed import top_per_key
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import publish_result
 
 N_FEATURES = 2**13

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from postmill.sinks.folders import Folder
+from postmill.folders import Folder
 from postmill.sinks.tables import publish_result
 
 _log = logging.getLogger(__name__)

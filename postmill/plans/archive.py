@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.operators.keyed import CheckFailed
 from postmill.schema import conform
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import DayTable, SnapshotTable
 from postmill.sources.landing import LANDED_LINE, key_folder, landed_value
 

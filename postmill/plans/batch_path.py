@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.operators.deliveries import distinct_messages
 from postmill.plans.adhoc import follower_counts
 from postmill.plans.ingest import publish_requests
 from postmill.plans.post_store import load_objects, post_store
 from postmill.schema import REJECTED_OBJECT, REJECTED_REQUEST
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable
 from postmill.sources.landing import landing_table, messages_as_lines
 from postmill.sources.topic import FolderTopic, Topic

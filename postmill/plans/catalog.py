@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postmill.folders import Folder
 from postmill.operators.clean import clean, is_complete, missing_fields
 from postmill.operators.keyed import CheckFailed, check_primary_key, first_per_key, newest_first
 from postmill.schema import KEYED_POST, RAW_POST, Schema, conform, ddl
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import SnapshotTable
 
 REJECTED_SOURCE_ROW = RAW_POST | {"errors": "string"}

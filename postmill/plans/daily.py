@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import HOUR, day_of, seconds
 from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
@@ -17,7 +18,6 @@ from postmill.operators.records import is_first_of_value, is_rejected, is_valid
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
 from postmill.plans.wide_rows import HBasePosts
 from postmill.schema import REJECTED_OBJECT
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.tables import AppendTable, DayTable
 

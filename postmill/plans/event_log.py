@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.operators.clean import clean, is_complete, missing_fields
 from postmill.schema import CLEAN_POST, EVENT
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import DayTable
 
 CLEAN_EVENT = {"event_id": "bigint", "ts": "timestamp_ntz"} | CLEAN_POST

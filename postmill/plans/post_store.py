@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.intermediate import cached
 from postmill.operators.clean import clean, is_complete
 from postmill.operators.keyed import newest_first
 from postmill.operators.records import decode_messages, is_rejected, is_valid
 from postmill.schema import RECORD_ID, STORED_POST, conform
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.stores import CassandraTable
 from postmill.sinks.tables import AppendTable, DayTable

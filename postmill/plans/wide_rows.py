@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import as_instant
 from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
 from postmill.schema import CLEAN_POST, JSON_NAMES
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.stores import WideRowTable
 from postmill.sinks.tables import AppendTable

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postmill.folders import Folder
 from postmill.operators.skew import find_hot_keys
 from postmill.plans.post_store import post_store
 from postmill.schema import Schema
 from postmill.session import new_work_folder, shuffle_partitions
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import JSON_LINES, PARQUET, AppendTable, DayTable
 from postmill.sources.landing import landing_table

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from postmill.folders import Folder
 from postmill.schema import Schema
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import FileFormat
 
 LOSSLESS_CSV = FileFormat(

@@ -14,10 +14,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.operators.keyed import check_primary_key, first_per_key
 from postmill.operators.skew import can_broadcast_hashes
 from postmill.schema import Schema, conform
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable, SnapshotTable
 
 IS_DELETED = "is_deleted"

@@ -15,9 +15,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.schema import Schema, conform, ddl, schema_of
-from postmill.sinks.folders import Folder
 
 MAX_BATCH_BYTES = 64 * 1024**3
 

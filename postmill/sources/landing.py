@@ -7,9 +7,9 @@ A line holds an object's key, its time and its unparsed body. A body that is not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import from_instant
 from postmill.schema import LANDED_OBJECT, MESSAGE_ID, conform
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import JSON_LINES, DayTable
 
 LANDED_LINE = LANDED_OBJECT | {"raw_bytes": "binary", "origin_id": "bigint"} | MESSAGE_ID

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.functions.clock import slot_of
 from postmill.schema import Schema, schema_of
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import MAX_BATCH_BYTES, PARQUET, FileFormat
 
 

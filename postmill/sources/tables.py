@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill import schema
-from postmill.sinks.folders import Folder, literal_pattern
+from postmill.folders import Folder, literal_pattern
 from postmill.sinks.tables import MAX_BATCH_BYTES
 from postmill.sources.connectors import Connector
 

@@ -12,9 +12,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmill.folders import Folder
 from postmill.functions.clock import as_instant, from_instant
 from postmill.schema import MESSAGE
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import MAX_BATCH_BYTES, AppendTable
 
 PUBLISHED_MESSAGE = MESSAGE | {"origin_id": "bigint"}

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.operators.clean import clean
 from postmill.schema import STORED_POST
 from postmill.sinks.csv_files import LOSSLESS_CSV
-from postmill.sinks.folders import Folder
 from postmill.streaming.run import StreamRun
 
 EXPORTED_POST = {"event_id": "bigint"} | STORED_POST

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.intermediate import cached
 from postmill.operators.keyed import CheckFailed
@@ -18,7 +19,6 @@ from postmill.operators.records import (
     is_valid,
 )
 from postmill.schema import REJECTED_MESSAGE
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable, DayTable
 from postmill.sources.landing import landing_table, messages_as_lines
 from postmill.streaming.append import STREAMED_POST, streamed_posts

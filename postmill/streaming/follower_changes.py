@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.intermediate import cached
 from postmill.operators.feed import EVENT_ORDER, follower_readings
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.ordered import OrderedRows, along_keys, previous
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
 from postmill.sinks.tables import AppendTable
 from postmill.streaming.run import Batch, StreamRun

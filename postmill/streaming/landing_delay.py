@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.functions.clock import DAY, MINUTE, day_of, slot_of, slot_start
 from postmill.intermediate import cached
 from postmill.operators.skew import lookup
 from postmill.schema import MESSAGE_ID, conform
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import DayTable
 from postmill.sources.landing import LANDED_LINE, landed_value

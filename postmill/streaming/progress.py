@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from postmill.folders import Folder
 from postmill.operators.records import is_rejected, is_valid
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import AppendTable
 from postmill.streaming.run import Batch, batch_name
 

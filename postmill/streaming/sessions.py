@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.functions.clock import MINUTE, seconds, slot_of
 from postmill.operators.feed import identified
 from postmill.operators.keyed import newest_first
-from postmill.sinks.folders import Folder
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
 from postmill.streaming.run import Batch, StreamRun
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmill.folders import Folder
 from postmill.functions.clock import HOUR, slot_of, slot_start, truncated
 from postmill.intermediate import cached
 from postmill.operators.feed import event_tags, identified
 from postmill.operators.keyed import top_per_key
-from postmill.sinks.folders import Folder
 from postmill.sinks.tables import DayTable
 from postmill.streaming.run import Batch, StreamRun
 

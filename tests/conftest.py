@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from postmill.folders import Folder
 from postmill.operators import skew
 from postmill.session import session_settings
-from postmill.sinks.folders import Folder
 from tests.awkward_data import write_awkward_tables
 
 

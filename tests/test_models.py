@@ -55,6 +55,14 @@ def test_categories_beat_the_commonest(store, folder):
     assert (quality.accuracy, quality.baseline_accuracy) == pytest.approx((accuracy, baseline))
 
 
+def test_every_post_gets_a_category_however_many_there_are(store, folder, monkeypatch):
+    monkeypatch.setattr(category, "MAX_CATEGORIES", 3)
+    category.train(store, folder)
+    predicted = rows(category.predict(store, folder), "predicted_category")
+    assert len(predicted) == 3
+    assert predicted.total() == store.count()
+
+
 def test_follower_counts_beat_the_mean(store, folder):
     found = train_and_predict(followers, store, folder).collect()
     assert all(1 <= row.predicted_count < math.inf for row in found)

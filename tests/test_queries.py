@@ -2,9 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postmill.queries.definitions import defined_queries, sql_for
 from postmill.queries.registry import QUERIES
+from postmill.sources import replay
 from postmill.sources.tables import TABLES
 from tests.compare import assert_same_table, connect
 from tests.rows import arrow_table
@@ -56,6 +58,13 @@ def test_routes_for_large_data_give_the_same_rows(spark, awkward_data, name):
     assert_matches_definition(spark, name, awkward_data)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", [name for name in defined_queries() if name.startswith("stream")])
+def test_streams_do_not_depend_on_the_order_of_arrival(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(replay, "slot_of", lambda time, length: F.hash(time))
+    assert_matches_definition(spark, name, awkward_data)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_data, name):

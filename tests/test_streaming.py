@@ -102,6 +102,20 @@ def test_the_real_time_job_runs_until_it_is_stopped(folder, topic, quarantine):
     assert rows(table.read(), "follower_count") == bag(10_000, 10)
 
 
+def test_losing_cached_rows_between_two_outputs_loses_no_record(folder, topic, run):
+    class LosingExecutors(AppendTable):
+        def append(self, rows, batch=None):
+            super().append(rows, batch)
+            rows.sparkSession.catalog.clearCache()
+
+    table = AppendTable(folder / "posts", STREAMED_POST)
+    quarantine = LosingExecutors(folder / "quarantine", REJECTED_MESSAGE)
+    batches = [message(0, body())], [message(0, body()), message(1, body()), message(2, "?")]
+    deliver(lambda: start_clean_append(topic.stream, table, quarantine, run), run, topic, *batches)
+    assert rows(table.read(), "msg_offset") == bag(0, 1)
+    assert rows(quarantine.read(), "msg_offset") == bag(2)
+
+
 def test_a_late_message_does_not_overwrite_a_newer_row(folder, topic, run, quarantine):
     store = post_store(folder / "store")
     late = [message(1, body(title="old"), at(days=-9)), message(2, "{}")]
