@@ -37,6 +37,9 @@ class Folder:
         """The path as Spark's readers need it."""
         return literal_pattern(self.path)
 
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -20,8 +20,8 @@ TABLES = {
 
 # Spark does not cut files into smaller pieces than this.
 _LEAST_SPLIT_BYTES = 4 * 1024**2
-# Compressed posts of this size take about a second to parse.
-_PARSING_TASK_BYTES = 512 * 1024
+# Compressed posts of this size take a few tenths of a second to parse.
+_PARSING_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postmill.folders import Folder
 from postmill.intermediate import cached
 from postmill.operators.skew import narrowed_to
 from postmill.schema import MESSAGE_ID
@@ -25,6 +26,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a local disk, the default way of recording progress starts several processes for each file.
+_LOCAL_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # A small batch is handled by few tasks, so that it does not leave a file per state partition.
 _LEAST_ROWS_PER_TASK = 10_000
 
@@ -107,7 +116,9 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         elif self.every:
             writer = writer.trigger(processingTime=self.every)
-        settings = {name: spark.conf.get(name, value) for name, value in _STREAM_DEFAULTS.items()}
+        is_local = Folder(spark, self.progress).is_local()
+        defaults = _STREAM_DEFAULTS | (_LOCAL_PROGRESS if is_local else {})
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(spark, settings):
@@ -120,13 +131,16 @@ class StreamRun:
 
         def handle(rows: DataFrame, number: int) -> None:
             spark = rows.sparkSession
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Stateful queries turn adaptive execution off, but the batch's own jobs can use it.
-            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
+            name = batch_name(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            with cached(rows):
                 # Counting also commits the state, which needs all rows read even in a replay.
-                if n_rows := rows.count():
-                    packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
-                    write(Batch(packed, n_rows, number, batch_name(query_id, number)))
+                n_rows = rows.count()
+                if n_rows == 0:
+                    return
+                packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+                # Stateful queries turn adaptive execution off, but the batch's own jobs can use it.
+                with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                    write(Batch(packed, n_rows, number, name))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         return self.start(stream.sparkSession, writer)
