@@ -17,6 +17,7 @@ from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import post_store
 from postmill.plans.wide_rows import daily_wide_row_table
 from postmill.queries.registry import QUERIES
+from postmill.streaming.dedupe import resend_tables, with_recovered
 from postmill.streaming.follower_changes import FollowerChanges
 from postmill.streaming.hourly_counts import hourly_counts_table
 from postmill.streaming.landing_delay import LandingDelays
@@ -33,6 +34,7 @@ _READERS: dict[str, Callable[[Folder], DataFrame]] = {
     "ledger": lambda at: Ledger(at).read(),
     "log": lambda at: EventLog(at).table.read(),
     "monitor": lambda at: ProgressLog(at).report(),
+    "filter-resends": lambda at: with_recovered(*resend_tables(at)),
     "hourly-counts": lambda at: hourly_counts_table(at).read(),
     "sliding-tags": lambda at: SlidingTags(at).top(),
     "sessions": lambda at: PostSessions(at).read(),

@@ -14,6 +14,7 @@ from postmill.cli.options import (
     option,
 )
 from postmill.cli.settings import Settings
+from postmill.functions.clock import HOUR
 from postmill.plans.post_store import OBJECT_RECORD_ID, post_store
 from postmill.schema import (
     EVENT,
@@ -158,20 +159,14 @@ def dedupe_events(given: Settings) -> None:
 @COMMANDS.add(
     "filter-resends",
     _EVENTS,
-    APPEND_TARGET,
-    folder("--held-back", "where suppressed and late events are kept"),
-    option("--memory", "how long a post is remembered, in event time", default="1 hour"),
+    OUTPUT,
+    option("--memory", "seconds of event time for which a post is kept", type=int, default=HOUR),
     *_RUN,
 )
 def filter_resends(given: Settings) -> None:
     """Let a post through once and suppress it while it is remembered."""
-    dedupe.start_resend_filter(
-        given.stream("events", EVENT),
-        given.append_target(dedupe.SENDING, ["event_id"]),
-        given.file_table("held_back", dedupe.SENDING),
-        given.run(),
-        given.args.memory,
-    ).awaitTermination()
+    events, tables = given.stream("events", EVENT), dedupe.resend_tables(given.folder("output"))
+    dedupe.start_resend_filter(events, *tables, given.run(), given.args.memory).awaitTermination()
 
 
 @COMMANDS.add("enrich", _EVENTS, existing(STORE), OUTPUT, *_RUN)

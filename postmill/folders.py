@@ -57,21 +57,21 @@ class Folder:
 
     def generation(self, number: int) -> "Folder":
         """What is replaced whole is kept in numbered subfolders; the highest is current."""
-        return self / f"{_GENERATION}{number}"
+        return self / f"{_GENERATION}{number:09d}"
 
     def last_generation(self) -> int:
         """The highest number in use; 0 if there is none."""
-        names = self.names(_GENERATION)
-        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+        # Matches come sorted, so only the last has to be fetched from the JVM.
+        found = self._glob(f"{_GENERATION}*")
+        return int(found[-1].getPath().getName().removeprefix(_GENERATION)) if found else 0
 
     def next_generation(self) -> "Folder":
         return self.generation(self.last_generation() + 1)
 
     def matches(self, pattern: str) -> list[list[str]]:
         """The paths below the folder that match a glob pattern, each as its list of names."""
-        found = self._file_system.globStatus(self._to_hadoop_path(f"{self.pattern}/{pattern}"))
         depth = pattern.count("/") + 1
-        return [status.getPath().toString().split("/")[-depth:] for status in found or ()]
+        return [status.getPath().toString().split("/")[-depth:] for status in self._glob(pattern)]
 
     def size(self) -> int:
         """The bytes of all files in and below the folder; 0 if it is missing."""
@@ -108,6 +108,9 @@ class Folder:
         finally:
             scratch._file_system.deleteOnExit(scratch._hadoop_path)
 
+    def _glob(self, pattern: str):
+        return self._file_system.globStatus(self._to_hadoop_path(f"{self.pattern}/{pattern}")) or ()
+
     def _to_hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

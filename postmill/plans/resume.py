@@ -35,15 +35,6 @@ def offset_ranges(messages: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def _in_any(ranges: list[Row]) -> str:
-    conditions = (
-        f"msg_partition = {partition} AND msg_offset >= {first} AND msg_offset <= {last}"
-        for partition, first, last, _ in ranges
-        if first <= last
-    )
-    return " OR ".join(conditions) or "false"
-
-
 def outstanding_messages(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """The distinct messages that the log does not show as done.
 
@@ -84,3 +75,12 @@ def resume_consumers(
         .withColumn("is_committed", F.lit(True))
     )
     new_progress.append(entries, batch)
+
+
+def _in_any(ranges: list[Row]) -> str:
+    conditions = (
+        f"msg_partition = {partition} AND msg_offset >= {first} AND msg_offset <= {last}"
+        for partition, first, last, _ in ranges
+        if first <= last
+    )
+    return " OR ".join(conditions) or "false"

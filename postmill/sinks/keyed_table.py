@@ -25,6 +25,9 @@ IS_DELETED = "is_deleted"
 # Opening a batch, however small, costs a reader about as much as scanning this many bytes.
 _BATCH_OPEN_BYTES = 4 * 1024**2
 
+# Patching reads the snapshot twice, which pays off if it has this many bytes for each change.
+_PATCH_BYTES_PER_CHANGE = 1024
+
 
 class Upsertable(Protocol):
     """A table with a primary key in which the newest version of a row wins."""
@@ -59,11 +62,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now. The result stays valid whatever is written later."""
         generation = self._snapshots.generation()
-        snapshot, changes = self._snapshots.read(generation), self._changes(generation).read()
-        snapshot_bytes, change_bytes = self._sizes(generation)
-        if change_bytes == 0:
+        snapshot, batches = self._snapshots.read(generation), self._changes(generation)
+        if not batches.folder.exists():
             return snapshot
-        if 10 * change_bytes <= snapshot_bytes and can_broadcast_hashes(changes.count()):
+        changes = batches.read()
+        if generation and self._are_few(changes.count(), generation):
             return self._live(self._patched(snapshot, changes))
         return self._live(self._winners(snapshot.union(changes)))
 
@@ -122,19 +125,21 @@ class KeyedTable:
         generation = self._snapshots.generation()
         return self._snapshots.read(generation).union(self._changes(generation).read())
 
-    def _sizes(self, generation: int) -> tuple[int, int]:
-        """The bytes of a snapshot and of the batches written after it."""
-        snapshot = self._snapshots.folder.generation(generation)
-        return snapshot.size(), self._changes(generation).folder.size()
+    def _snapshot_bytes(self, generation: int) -> int:
+        return self._snapshots.folder.generation(generation).size()
+
+    def _are_few(self, n_changes: int, generation: int) -> bool:
+        is_worth_it = n_changes * _PATCH_BYTES_PER_CHANGE <= self._snapshot_bytes(generation)
+        return is_worth_it and can_broadcast_hashes(n_changes)
 
     def _needs_compaction(self) -> bool:
         """Wait until the batches cost a quarter of the snapshot, so that rewriting pays off."""
         generation = self._snapshots.generation()
-        count = self._changes(generation).folder.n_entries()
+        batches = self._changes(generation).folder
+        count = batches.n_entries()
         if count == 0 or count % self.compact_every:
             return False
-        snapshot_bytes, change_bytes = self._sizes(generation)
-        return 4 * (change_bytes + count * _BATCH_OPEN_BYTES) >= snapshot_bytes
+        return 4 * (batches.size() + count * _BATCH_OPEN_BYTES) >= self._snapshot_bytes(generation)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, self.precedence)

@@ -184,7 +184,7 @@ class DayTable:
 
     def _generations(self) -> dict[str, int]:
         """The current generation of each day that has been replaced."""
-        replaced = self.folder.matches("dt=*/generation=[1-9]*")
+        replaced = self.folder.matches("dt=*/generation=*[1-9]*")
         return dict(sorted((day, int(_value(generation))) for day, generation in replaced))
 
     def _is_current(self) -> Column:

@@ -1,14 +1,14 @@
 """Two ways to thin out the feed: exactly by event, or by post within a span of time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.functions.clock import as_instant
+from postmill.folders import Folder
+from postmill.functions.clock import HOUR, as_instant, seconds, slot_of
 from postmill.operators.clean import clean
 from postmill.operators.feed import EVENT_ORDER
-from postmill.operators.keyed import first_per_key
-from postmill.sinks.tables import Appendable
+from postmill.sinks.tables import Appendable, AppendTable
 from postmill.streaming.run import Batch, StreamRun
 
 SENDING = {
@@ -26,29 +26,31 @@ def start_event_dedupe(events: DataFrame, table: Appendable, run: StreamRun) ->
     return run.for_each_batch(sendings, lambda batch: table.append(batch.rows, batch.name))
 
 
+def resend_tables(folder: Folder) -> tuple[AppendTable, AppendTable]:
+    """The two outputs of the resend filter: what passed and what was held back."""
+    return AppendTable(folder / "passed", SENDING), AppendTable(folder / "held_back", SENDING)
+
+
 def start_resend_filter(
     events: DataFrame,
     passed: Appendable,
     held_back: Appendable,
     run: StreamRun,
-    memory: str = "1 hour",
+    memory: int = HOUR,
     splits: int = 64,
 ) -> StreamingQuery:
-    """Let a post through once and suppress it while it is remembered: ``memory`` of event time.
+    """Let a post through and then suppress it for ``memory`` seconds of event time.
 
-    State is bounded by the posts of that span. Spark forgets only between batches, so a batch
-    that covers more time, as when catching up, still lets each post through just once.
-
-    Events behind the watermark cannot be judged. They go to ``held_back`` along with the re-sends,
-    so nothing vanishes, and ``with_missed_posts`` recovers the posts that never got through.
+    State is bounded by the posts of that span. The price is that some events are suppressed
+    without being re-sends: those behind the watermark, and, as Spark forgets only between batches,
+    some of a batch that covers more time. So everything suppressed goes to ``held_back``, from
+    where ``with_recovered`` takes them.
 
     A hot post is first thinned out in ``splits`` tasks; a feed without one can do with 1.
     """
     sendings = clean(events).select(*SENDING)
-    # An event without an id is a post of its own.
-    post = F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))
-    timed = sendings.withColumns({"post": post, "sent": as_instant(F.col("ts"))})
-    timed = timed.withWatermark("sent", memory)
+    timed = sendings.withColumns({"post": _post(), "sent": as_instant(F.col("ts"))})
+    timed = timed.withWatermark("sent", f"{memory} seconds")
     if splits > 1:
         # The batch's time is part of the salt, so this step never looks beyond one batch.
         split = F.struct(F.current_timestamp(), F.spark_partition_id() % splits)
@@ -64,15 +66,33 @@ def start_resend_filter(
     return run.for_each_batch(flagged.union(sendings.withColumn("is_first", F.lit(False))), write)
 
 
-def with_missed_posts(passed: DataFrame, held_back: DataFrame) -> DataFrame:
-    """The events let through, plus, as ``was_late``, the first of each post that never was."""
-    missed = first_per_key(held_back.dropna(subset="unique_id"), ["unique_id"], EVENT_ORDER).join(
-        passed.select("unique_id").distinct(), "unique_id", "left_anti"
-    )
-    missed_without_id = (
-        held_back.where(F.isnull("unique_id"))
-        .distinct()
-        .join(passed.where(F.isnull("unique_id")), "event_id", "left_anti")
+def with_recovered(passed: DataFrame, held_back: DataFrame, memory: int = HOUR) -> DataFrame:
+    """The events let through and, as ``is_recovered``, those held back that were no re-sends.
+
+    Such an event follows a silence of over ``memory`` seconds, and its post was not let through
+    in the ``memory`` after it. Only the first event in a slot of that length can qualify, so even
+    the hottest post brings one row per slot to the window.
+    """
+    in_time = Window.partitionBy("post").orderBy("slot")
+    sent = F.col("first.ts")
+    since_last_sent = sent - F.lag("last_ts").over(in_time)
+    until_passed = F.coalesce("passed_ts", F.lead("passed_ts").over(in_time)) - sent
+    recovered = (
+        passed.withColumn("passed_ts", F.col("ts"))
+        .unionByName(held_back, allowMissingColumns=True)
+        .groupBy(_post().alias("post"), slot_of(F.col("ts"), memory).alias("slot"))
+        .agg(
+            F.min_by(F.struct(*SENDING), F.struct(*EVENT_ORDER)).alias("first"),
+            F.max("ts").alias("last_ts"),
+            F.min("passed_ts").alias("passed_ts"),
+        )
+        .withColumn("distance", F.least(since_last_sent, until_passed))
+        .where(F.isnull("distance") | (F.col("distance") > seconds(memory)))
+        .select("first.*", F.lit(True).alias("is_recovered"))
     )
-    late = missed.unionByName(missed_without_id).withColumn("was_late", F.lit(True))
-    return passed.withColumn("was_late", F.lit(False)).unionByName(late)
+    return passed.withColumn("is_recovered", F.lit(False)).unionByName(recovered)
+
+
+def _post() -> Column:
+    """An event without an id is a post of its own."""
+    return F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))

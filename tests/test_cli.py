@@ -150,7 +150,7 @@ def test_a_missing_secret_or_connection_is_an_error(postmill, tmp_path):
             1,
         ),
         ([f"dedupe --events ~/events --table ~/o {CATCH_UP}"], "", 2),
-        ([f"filter-resends --events ~/events --table ~/o --held-back ~/h {CATCH_UP}"], "", 1),
+        ([f"filter-resends --events ~/events --output ~/o {CATCH_UP}"], "filter-resends ~/o", 2),
         ([ADOPT, f"enrich --events ~/events --store ~/store --output ~/o {CATCH_UP}"], "", 3),
         ([f"hourly-counts --events ~/events --output ~/o {CATCH_UP}"], "hourly-counts ~/o", 2),
         ([f"sliding-tags --events ~/events --output ~/o {CATCH_UP}"], "sliding-tags ~/o", 8),

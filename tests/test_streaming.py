@@ -1,5 +1,8 @@
 """The streaming jobs batch by batch: late rows, redeliveries, restarts and replayed batches."""
 
+from collections import defaultdict
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -143,7 +146,7 @@ def test_copies_are_dropped_across_restarts_but_late_events_are_not(folder, even
 
 
 def test_a_post_is_suppressed_for_an_hour_and_then_forgotten(folder, events, run):
-    passed, held = (AppendTable(folder / name, dedupe.SENDING) for name in ("passed", "held"))
+    passed, held = dedupe.resend_tables(folder)
     deliver(
         lambda: dedupe.start_resend_filter(events.stream, passed, held, run),
         run,
@@ -155,15 +158,27 @@ def test_a_post_is_suppressed_for_an_hour_and_then_forgotten(folder, events, run
     )
     assert rows(passed.read(), "event_id") == bag(1, 2, 3, 5, 6, 7)
     assert rows(held.read(), "event_id") == bag(4, 8)
-    recovered = dedupe.with_missed_posts(passed.read(), held.read()).where("was_late")
+    recovered = dedupe.with_recovered(passed.read(), held.read()).where("is_recovered")
     assert rows(recovered, "event_id") == bag(8)
 
 
-def test_the_resend_filter_loses_no_post(spark, small_data):
-    sent = read_table(spark, small_data, "post_events")
-    kept = streams.stream_watermark_dedupe(spark, small_data)
-    assert rows(kept, "unique_id").keys() == rows(sent, "unique_id").keys()
-    assert kept.count() == len(rows(kept, "event_id")) < sent.count()
+def test_only_resends_are_missing_from_the_filtered_feed(spark, awkward_data):
+    def times_by_post(events):
+        times = defaultdict(list)
+        for row in events.select("event_id", "unique_id", "ts").orderBy("ts").collect():
+            times[row.event_id if row.unique_id is None else row.unique_id].append(row.ts)
+        return times
+
+    hour = timedelta(hours=1)
+    sent = times_by_post(read_table(spark, awkward_data, "post_events"))
+    kept = times_by_post(streams.stream_watermark_dedupe(spark, awkward_data))
+    assert kept.keys() == sent.keys()
+    for post, times in sent.items():
+        assert set(kept[post]) <= set(times)
+        assert all(later - earlier >= hour for earlier, later in pairwise(kept[post]))
+        for earlier, time in pairwise([datetime.min, *times]):
+            if time - earlier > hour:
+                assert any(time <= passed <= time + hour for passed in kept[post])
 
 
 def test_progress_is_recorded_for_every_batch(folder, topic, run, quarantine):

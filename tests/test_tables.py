@@ -34,6 +34,13 @@ def keyed(folder):
     return KeyedTable(folder, VERSIONED, ["id"], newest_first("version"))
 
 
+def test_the_highest_generation_is_current(folder):
+    assert folder.last_generation() == 0
+    for number in (9, 100, 10):
+        folder.generation(number).create()
+    assert folder.last_generation() == 100
+
+
 def test_a_named_batch_is_appended_once(spark, folder):
     table = AppendTable(folder, {"id": "int"})
     for batch in ("first", "first", "second"):
