@@ -17,7 +17,7 @@ from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import post_store
 from postmill.plans.wide_rows import daily_wide_row_table
 from postmill.queries.registry import QUERIES
-from postmill.streaming.dedupe import resend_tables, with_recovered
+from postmill.streaming.dedupe import read_without_resends
 from postmill.streaming.follower_changes import FollowerChanges
 from postmill.streaming.hourly_counts import hourly_counts_table
 from postmill.streaming.landing_delay import LandingDelays
@@ -28,13 +28,13 @@ from postmill.streaming.sliding_tags import SlidingTags
 COMMANDS = Commands()
 
 # The outputs whose folders also hold superseded rows, and how to read what is current in them.
-_READERS: dict[str, Callable[[Folder], DataFrame]] = {
+READERS: dict[str, Callable[[Folder], DataFrame]] = {
     "store": lambda at: post_store(at).read(),
     "wide-rows": lambda at: daily_wide_row_table(at).read(),
     "ledger": lambda at: Ledger(at).read(),
     "log": lambda at: EventLog(at).table.read(),
     "monitor": lambda at: ProgressLog(at).report(),
-    "filter-resends": lambda at: with_recovered(*resend_tables(at)),
+    "filter-resends": read_without_resends,
     "hourly-counts": lambda at: hourly_counts_table(at).read(),
     "sliding-tags": lambda at: SlidingTags(at).top(),
     "sessions": lambda at: PostSessions(at).read(),
@@ -65,7 +65,7 @@ _RESULT = (
     option("text", "a Spark SQL statement; :name stands for a parameter"),
     option(
         "--view",
-        f"name a table for the statement; KIND is plain, or one of {', '.join(_READERS)}",
+        f"name a table for the statement; KIND is plain, or one of {', '.join(READERS)}",
         nargs=3,
         metavar=("NAME", "KIND", "LOCATION"),
         action="append",
@@ -121,12 +121,12 @@ def predict(given: Settings) -> None:
 def _view(given: Settings, kind: str, place: str) -> DataFrame:
     if kind == "plain":
         return given.connector_at(place).read_as_stored(given.spark)
-    if kind not in _READERS:
-        raise ValueError(f"{kind} is not a kind of table; use plain, {', '.join(_READERS)}")
+    if kind not in READERS:
+        raise ValueError(f"{kind} is not a kind of table; use plain, {', '.join(READERS)}")
     table = Folder(given.spark, place)
     if not table.exists():
         raise FileNotFoundError(place)
-    return _READERS[kind](table)
+    return READERS[kind](table)
 
 
 def _parameter(text: str) -> Any:

@@ -18,6 +18,7 @@ from postmill.cli.options import (
     option,
 )
 from postmill.cli.settings import Settings
+from postmill.operators.picking import hash_sample
 from postmill.plans import catalog, daily, ingest, repair, resume, validation, wide_rows
 from postmill.plans.archive import Archive
 from postmill.plans.batch_path import run_batch_path
@@ -27,7 +28,6 @@ from postmill.schema import (
     APPENDED_POST,
     CONSUMER_BATCH,
     EVENT,
-    RAW_POST,
     REJECTED_MESSAGE,
     REJECTED_OBJECT,
     REJECTED_REQUEST,
@@ -45,7 +45,7 @@ _EVENTS = location("--events", "the feed of raw events")
 _WIDE_ROWS = location("--table", "the wide-row table: a folder, or an HBase connection")
 _LEDGER = folder("--ledger", "the ledger of runs")
 _RUN_DATES = (
-    option("--date", "the run date, or a range's first", type=date.fromisoformat, required=True),
+    option("--date", "the (first) run date; default: the last one due", type=date.fromisoformat),
     option("--through", "the last run date of a range", type=date.fromisoformat),
 )
 
@@ -60,17 +60,19 @@ def publish_requests(given: Settings) -> None:
 
 @COMMANDS.add(
     "publish-source",
-    SOURCE,
+    *SOURCE,
     TOPIC,
     BATCH,
-    option("--index-column", "the source's name for the post index", default="post_index"),
-    option("--readers", "how many connections read a database at once", type=int, default=8),
+    option("--sample", "publish only this share of the rows, such as 0.1", type=float),
+    option("--seed", "which sample to draw", type=int, default=100),
 )
 def publish_source(given: Settings) -> None:
-    """Publish every row of the source table, unchecked."""
-    args, source = given.args, given.connector("source")
-    posts = ingest.read_source_posts(given.spark, source, args.index_column, args.readers)
-    ingest.publish_table(posts, given.topic(), args.batch)
+    """Publish the rows of the source table, unchecked."""
+    args, posts = given.args, given.source_posts()
+    if args.sample is not None:
+        posts = hash_sample(posts, "post_index", args.sample, args.seed)
+    # Every publication uses the same indexes again, so each is a producer of its own.
+    ingest.publish_table(posts, given.topic(producer=f"source {args.batch}"), args.batch)
 
 
 @COMMANDS.add(
@@ -86,7 +88,8 @@ def validate(given: Settings) -> None:
 @COMMANDS.add("import-objects", folder("--objects", "files that hold one message each"), LANDING)
 def import_objects(given: Settings) -> None:
     """Copy a store with one message per file into the landing folder."""
-    given.landing().append_missing(read_loose_objects(given.folder("objects")), ["object_key"])
+    landing, lines = given.landing(), read_loose_objects(given.folder("objects"))
+    landing.append_missing(lines, ["object_key"], landing.days_of(lines))
 
 
 @COMMANDS.add("import-store", location("--rows", "cleaned posts, one row per unique_id"), STORE)
@@ -118,8 +121,7 @@ def daily_store(given: Settings) -> None:
         given.upsert_target(),
         daily.run_quarantine(given.folder("quarantine")),
         daily.Ledger(given.folder("ledger")),
-        given.args.date,
-        given.args.through,
+        *given.run_dates(),
     )
 
 
@@ -130,8 +132,7 @@ def daily_wide_rows(given: Settings) -> None:
         given.landing(),
         given.wide_row_target(),
         daily.run_quarantine(given.folder("quarantine")),
-        given.args.date,
-        given.args.through,
+        *given.run_dates(),
     )
 
 
@@ -150,11 +151,11 @@ def batch_path(given: Settings) -> None:
     run_batch_path(requests, given.folder("output"), args.batch, args.category, topic).show()
 
 
-@COMMANDS.add("create-table", option("name", "its name in the catalog"), SOURCE, OUTPUT, QUARANTINE)
+@COMMANDS.add("create-table", option("name", "its catalog name"), *SOURCE, OUTPUT, QUARANTINE)
 def create_table(given: Settings) -> None:
     """Replace a catalog table by one with the declared columns, filled from the source table."""
     quarantine = SnapshotTable(given.folder("quarantine"), catalog.REJECTED_SOURCE_ROW)
-    posts = ingest.read_source_posts(given.spark, given.connector("source"))
+    posts = given.source_posts()
     catalog.rebuild_store_table(posts, given.args.name, given.folder("output"), quarantine)
 
 
@@ -216,23 +217,23 @@ def resume_consumers(given: Settings) -> None:
     )
 
 
-@COMMANDS.add("redrive", existing(QUARANTINE), SOURCE, folder("--table", "the repaired records"))
+@COMMANDS.add("redrive", existing(QUARANTINE), *SOURCE, folder("--table", "the repaired records"))
 def redrive(given: Settings) -> None:
     """Complete quarantined messages from the source table and clean them."""
     repair.redrive(
         given.file_table("quarantine", REJECTED_MESSAGE),
-        given.read("source", RAW_POST),
+        given.source_posts(),
         given.file_table("table", repair.REPAIRED_RECORD),
     )
 
 
-@COMMANDS.add("repair-appended", location("--table", "the damaged append table"), SOURCE, OUTPUT)
+@COMMANDS.add("repair-appended", location("--table", "the damaged append table"), *SOURCE, OUTPUT)
 def repair_appended(given: Settings) -> None:
     """Write a copy of an append table with lost counts restored and replayed rows merged."""
     output = given.folder("output")
     repair.rewrite_append_table(
         given.read("table", APPENDED_POST),
-        given.read("source", RAW_POST),
+        given.source_posts(),
         SnapshotTable(output / "posts", repair.REPAIRED_POST),
         SnapshotTable(output / "quarantine", APPENDED_POST),
     )

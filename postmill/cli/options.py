@@ -68,7 +68,11 @@ def existing(place: Option) -> Option:
 
 
 TOPIC = location("--topic", "the topic: a Kafka connection, or a folder that stands in for one")
-SOURCE = location("--source", "the source table of raw posts")
+SOURCE = (
+    location("--source", "the source table of raw posts"),
+    option("--index-column", "the source's name for the post index", default="post_index"),
+    option("--readers", "how many connections read a database at once", type=int, default=8),
+)
 LANDING = folder("--landing", "the landing folder")
 STORE = folder("--store", "the keyed table")
 UPSERT_TARGET = location("--store", "the keyed table: a folder, or a Cassandra connection")

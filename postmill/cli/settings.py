@@ -4,12 +4,15 @@ import argparse
 import os
 import tomllib
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from pathlib import Path
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.folders import Folder
+from postmill.plans.daily import last_due_date
+from postmill.plans.ingest import read_source_posts
 from postmill.plans.post_store import cassandra_post_store, post_store
 from postmill.plans.wide_rows import HBasePosts, daily_wide_row_table, wide_row_table
 from postmill.schema import Schema
@@ -74,10 +77,22 @@ class Settings:
         """The Parquet files of a folder, as they appear."""
         return PARQUET.read_stream(self.folder(name), schema, MAX_BATCH_BYTES)
 
-    def topic(self) -> Topic:
+    def source_posts(self) -> DataFrame:
+        """The table that ``--source`` names."""
+        source = self.connector("source")
+        return read_source_posts(self.spark, source, self.args.index_column, self.args.readers)
+
+    def run_dates(self) -> tuple[date, date]:
+        """The first and last date of a daily job; by default, the one that was due last."""
+        if self.args.through and not self.args.date:
+            raise ValueError("--through needs --date")
+        first = self.args.date or last_due_date(datetime.now(UTC))
+        return first, self.args.through or first
+
+    def topic(self, producer: str = "") -> Topic:
         """Kafka if ``--topic`` names a connection, else a folder of messages."""
         if not self._is_connection("topic"):
-            return FolderTopic(self.folder("topic"))
+            return FolderTopic(self.folder("topic"), producer)
         options = self._options_of("topic", "kafka")
         return KafkaTopic(self.spark, options.pop("topic"), options)
 

@@ -4,14 +4,20 @@
 fall into a daylight-saving gap. These expressions give the same answer in every session.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postmill.functions.columns import quotient
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def seconds(count: int | Column) -> Column:
@@ -25,14 +31,13 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def slot_of(ts: Column, length: int) -> Column:
-    """The number of the slot of ``length`` seconds that holds ``ts``, counted from 1970."""
-    whole_seconds = F.floor(seconds_between(F.expr(_EPOCH), ts)).cast("bigint")
-    return F.floor(whole_seconds / length)
+    """The number of the slot of ``length`` seconds that holds ``ts``, counted from year 1."""
+    return quotient(ts - F.expr(_EARLIEST), seconds(length))
 
 
 def slot_start(slot: Column, length: int) -> Column:
     """When a slot of ``slot_of`` begins."""
-    return F.expr(_EPOCH) + seconds(slot * length)
+    return F.expr(_EARLIEST) + seconds(slot * length)
 
 
 def truncated(ts: Column, length: int) -> Column:
@@ -45,6 +50,13 @@ def day_of(ts: Column | str) -> Column:
     return (F.col(ts) if isinstance(ts, str) else ts).cast("date")
 
 
+def is_on_days(ts: Column | str, days: Sequence[date]) -> Column:
+    """Whether ``ts`` lies on one of the days. Their range is added, as only that reaches a scan."""
+    if not days:
+        return F.lit(False)
+    return day_of(ts).between(min(days), max(days)) & day_of(ts).isin(*days)
+
+
 def week_of(ts: Column | str) -> Column:
     """The Monday that starts the week."""
     return F.trunc(day_of(ts), "week")

@@ -23,6 +23,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """How many whole times one integer, or interval, fits into another. Exact, unlike ``/``."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` evaluated once however often it is used."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

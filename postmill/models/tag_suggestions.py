@@ -5,7 +5,7 @@ post's three best tags are always among the three best of one of its cues, so ke
 per cue loses nothing. The model is a table and is joined, never collected.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
@@ -21,10 +21,13 @@ SUGGESTIONS = 3
 # Added to a cue's posts when computing confidence, so that rare cues cannot be sure of anything.
 PRIOR_POSTS = 5
 
-_RULES = {"cue": "string", "rules": "array<struct<tag:string,confidence:double>>"}
+# A rule's doubt is one minus its confidence, so the best rules sort first.
+_RULES = {"cue": "string", "rules": "array<struct<doubt:double,tag:string>>"}
 
 # The cue that every post has. Its rules are the commonest tags.
 _ANY_POST = "*"
+# Added to every post's tags, so that the same pass also counts the posts of each cue.
+_ANY_TAG = ""
 
 
 def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,16 +38,20 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def train(posts: DataFrame, folder: Folder) -> None:
     """Save, for every cue, the three tags that most often come with it."""
-    cued = posts.select(_tags().alias("tags"), _cues().alias("cues")).select(
-        "tags", F.explode_outer("cues").alias("cue")
+    pairs = (
+        posts.select(F.array_append(_tags(), _ANY_TAG).alias("tags"), _cues().alias("cues"))
+        .select("tags", F.explode_outer("cues").alias("cue"))
+        .select("cue", F.explode_outer("tags").alias("tag"))
+        .groupBy("cue", "tag")
+        .count()
     )
-    pairs = cued.select("cue", F.explode_outer("tags").alias("tag")).groupBy("cue", "tag").count()
-    confidence = F.col("count") / (F.col("n_posts") + PRIOR_POSTS)
+    n_posts_with_cue = F.max("count").over(Window.partitionBy("cue"))
     rules = (
-        top_per_key(pairs, ["cue"], [F.desc("count"), "tag"], SUGGESTIONS)
-        .join(cued.groupBy("cue").agg(F.count("*").alias("n_posts")), "cue")
+        top_per_key(pairs, ["cue"], [F.desc("count"), "tag"], SUGGESTIONS + 1)
+        .withColumn("doubt", 1 - F.col("count") / (n_posts_with_cue + PRIOR_POSTS))
+        .where(F.col("tag") != _ANY_TAG)
         .groupBy("cue")
-        .agg(F.collect_list(F.struct("tag", confidence)).alias("rules"))
+        .agg(F.collect_list(F.struct("doubt", "tag")).alias("rules"))
     )
     SnapshotTable(folder, _RULES).publish(rules)
 
@@ -52,14 +59,14 @@ def train(posts: DataFrame, folder: Folder) -> None:
 def predict(posts: DataFrame, folder: Folder) -> DataFrame:
     """Three different tags for each post under the saved rules, the best in ``place`` 1."""
     cues = posts.select("unique_id", F.explode(_cues()).alias("cue"))
-    scores = (
+    ranked = F.array_distinct(F.sort_array(F.flatten(F.collect_list("rules")))["tag"])
+    return (
         lookup_by_size(cues, measured(SnapshotTable(folder, _RULES).read()), ["cue"], "inner")
-        .select("unique_id", F.inline("rules"))
-        .groupBy("unique_id", "tag")
-        .agg(F.max("confidence").alias("score"))
+        .groupBy("unique_id")
+        .agg(F.slice(ranked, 1, SUGGESTIONS).alias("best"))
+        .select("unique_id", F.posexplode_outer("best").alias("place", "tag"))
+        .withColumn("place", F.col("place") + 1)
     )
-    best = top_per_key(scores, ["unique_id"], [F.desc("score"), "tag"], SUGGESTIONS)
-    return best.select("unique_id", "place", "tag")
 
 
 def evaluate(store: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -1,15 +1,23 @@
 """Removing redelivered rows from a batch.
 
-Rows with the same identity are copies in every column. Comparing whole rows therefore gives the
-same result as comparing identities, and lets Spark use a hash aggregate instead of a sort.
+Rows with the same identity are copies in every column, so any one of them will do. Each task
+drops its own copies before the shuffle, which keeps a flood of them from reaching one task.
 """
 
 from pyspark.sql import Column, DataFrame
 
+from postmill.operators.keyed import first_per_key
+from postmill.schema import MESSAGE_ID
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per partition and offset."""
-    return messages.distinct()
+    """One row per partition and offset. A join on these two needs no further shuffle."""
+    return first_per_key(messages, list(MESSAGE_ID), ["msg_ts"])
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per ``event_id``. A join on it needs no further shuffle."""
+    return first_per_key(events, ["event_id"], ["ts"])
 
 
 def once_per_message(messages: DataFrame, *columns: Column | str) -> DataFrame:

@@ -61,7 +61,7 @@ class Archive:
         """
         lines = conform(lines, LANDED_LINE)
         days = self.objects.days_of(lines)
-        self.objects.append_missing(lines, ["object_key"])
+        self.objects.append_missing(lines, ["object_key"], days)
         in_days = F.col("dt").isin(days)
 
         def check(written: DataFrame) -> None:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from postmill.folders import Folder
-from postmill.functions.clock import day_of
+from postmill.functions.clock import is_on_days
 from postmill.operators.deliveries import distinct_messages
 from postmill.plans.adhoc import follower_counts
 from postmill.plans.ingest import publish_requests
 from postmill.plans.post_store import load_objects, post_store
-from postmill.schema import REJECTED_OBJECT, REJECTED_REQUEST
+from postmill.schema import MESSAGE_ID, REJECTED_OBJECT, REJECTED_REQUEST
 from postmill.sinks.tables import AppendTable
 from postmill.sources.landing import landing_table, messages_as_lines
 from postmill.sources.topic import FolderTopic, Topic
@@ -31,7 +31,7 @@ def run_batch_path(
 
     publish_requests(requests, topic, AppendTable(folder / "refused", REJECTED_REQUEST), batch)
     days = landing.days_of(requests.withColumnRenamed("received_at", "landed_at"))
-    messages = distinct_messages(topic.read().where(day_of("msg_ts").isin(days)))
-    landing.append_missing(messages_as_lines(messages), ["object_key"])
+    messages = distinct_messages(topic.read().where(is_on_days("msg_ts", days)))
+    landing.append_missing(messages_as_lines(messages), list(MESSAGE_ID), days)
     load_objects(landing.read(days), store, AppendTable(folder / "quarantine", REJECTED_OBJECT))
     return follower_counts(store.read(), category)

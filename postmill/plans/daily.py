@@ -4,8 +4,9 @@ Any scheduler can start them. A date can be run again, and a range of dates can
 one pass, with the same outcome as running its dates one by one.
 """
 
+import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from postmill.functions.clock import HOUR, day_of, seconds
 from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.records import is_first_of_value, is_rejected, is_valid
-from postmill.plans.post_store import landed_posts, object_records, quarantine_objects
+from postmill.plans.post_store import OBJECT_RECORD_ID, landed_posts, object_records
 from postmill.plans.wide_rows import HBasePosts
 from postmill.schema import REJECTED_OBJECT
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.tables import AppendTable, DayTable
 
+_log = logging.getLogger(__name__)
+
 RUN_HOUR = 8
 
 LEDGER_ROW = {
@@ -42,6 +45,11 @@ def run_date(landed_at: Column) -> Column:
     return day_of(landed_at + seconds((24 - RUN_HOUR) * HOUR))
 
 
+def last_due_date(now: datetime) -> date:
+    """The latest run date whose 24 hours are over."""
+    return (now.astimezone(UTC) - timedelta(hours=RUN_HOUR)).date()
+
+
 def run_quarantine(folder: Folder) -> DayTable:
     """The rejected records of the daily runs, divided by run date."""
     return DayTable(folder, REJECTED_OBJECT | {"run_date": "date"}, dated_by="run_date")
@@ -126,9 +134,10 @@ def load_keyed_daily(
     last = last or first
     lines = _objects_of_runs(landing, first, last)
     if ledger.covers(lines, first, last):
+        _log.info("the runs of %s to %s have already taken all their objects", first, last)
         return
     with cached(_dated_records(lines)) as records:
-        quarantine_objects(records, quarantine)
+        _keep_rejects(records, quarantine, first, last)
         ledger.begin(records, store)
         store.upsert(landed_posts(records))
     ledger.confirm(first, last)
@@ -142,19 +151,25 @@ def load_wide_rows_daily(
     last: date | None = None,
 ) -> None:
     """Upsert the objects of the run dates by index. The first run creates the table."""
-    with cached(_dated_records(_objects_of_runs(landing, first, last or first))) as records:
-        quarantine_objects(records, quarantine)
+    last = last or first
+    with cached(_dated_records(_objects_of_runs(landing, first, last))) as records:
+        _keep_rejects(records, quarantine, first, last)
         table.upsert(landed_posts(records))
 
 
 def _objects_of_runs(landing: DayTable, first: date, last: date) -> DataFrame:
-    """Only the day folders that these runs overlap are listed and read."""
+    """Only the day folders that these runs overlap are opened."""
     if last < first:
         raise ValueError(f"the last run date, {last}, lies before the first, {first}")
-    days = [first + timedelta(days=offset) for offset in range(-1, (last - first).days + 1)]
+    days = landing.days_between(first - timedelta(days=1), last)
     return landing.read(days).where(run_date(F.col("landed_at")).between(first, last))
 
 
 def _dated_records(lines: DataFrame) -> DataFrame:
     records = object_records(lines, keep_empty=True)
     return records.withColumn("run_date", run_date(F.col("landed_at")))
+
+
+def _keep_rejects(records: DataFrame, quarantine: DayTable, first: date, last: date) -> None:
+    dates_run_before = quarantine.days_between(first, last)
+    quarantine.append_missing(records.where(is_rejected()), OBJECT_RECORD_ID, dates_run_before)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.operators.clean import clean, is_complete, missing_fields
+from postmill.operators.deliveries import distinct_events
 from postmill.schema import CLEAN_POST, EVENT
 from postmill.sinks.tables import DayTable
 
@@ -31,19 +32,21 @@ class EventLog:
 
     def load(self, events: DataFrame) -> None:
         """Add the events that are not in the log yet. Late ones join their day as new files."""
-        self._quarantine(events)
-        self.table.append_missing(_accepted(events), ["event_id"])
+        days = self.table.days_of(events)
+        self._keep_rejects(events, days)
+        self.table.append_missing(_accepted(events), ["event_id"], days)
 
     def reload_day(self, events: DataFrame, day: date) -> None:
         """Rebuild one day from ``events``, as after a change of rules. Other days are untouched."""
         of_day = events.where(day_of("ts") == F.lit(day))
-        self._quarantine(of_day)
+        self._keep_rejects(of_day, [day])
         self.table.replace_day(day, _accepted(of_day))
 
-    def _quarantine(self, events: DataFrame) -> None:
-        rejected = events.where(~is_complete()).distinct().withColumn("errors", missing_fields())
-        self.quarantine.append_missing(rejected, ["event_id"])
+    def _keep_rejects(self, events: DataFrame, days: list[date]) -> None:
+        rejected = distinct_events(events.where(~is_complete()))
+        with_reasons = rejected.withColumn("errors", missing_fields())
+        self.quarantine.append_missing(with_reasons, ["event_id"], days)
 
 
 def _accepted(events: DataFrame) -> DataFrame:
-    return clean(events.where(is_complete())).select(*CLEAN_EVENT).distinct()
+    return clean(distinct_events(events.where(is_complete())))

@@ -7,9 +7,10 @@ from postmill.functions.clock import from_instant
 from postmill.functions.wire import post_message
 from postmill.intermediate import cached
 from postmill.operators.records import decode_bodies, is_rejected, is_valid
-from postmill.schema import RAW_POST
+from postmill.schema import RAW_POST, conform
 from postmill.sinks.tables import Appendable
-from postmill.sources.connectors import Connector, split_jdbc_source
+from postmill.sources.connectors import Connector
+from postmill.sources.jdbc import read_in_ranges
 from postmill.sources.topic import Topic
 
 
@@ -39,10 +40,12 @@ def read_source_posts(
     spark: SparkSession, source: Connector, index_column: str = "post_index", connections: int = 8
 ) -> DataFrame:
     """All rows of the source table. A database is read through several connections at once."""
-    if source.format == "jdbc":
-        source = split_jdbc_source(spark, source, index_column, connections)
     stored = {index_column if name == "post_index" else name: RAW_POST[name] for name in RAW_POST}
-    return source.read(spark, stored).toDF(*RAW_POST)
+    if source.format == "jdbc":
+        posts = conform(read_in_ranges(spark, source, index_column, connections), stored)
+    else:
+        posts = source.read(spark, stored)
+    return posts.toDF(*RAW_POST)
 
 
 def publish_table(posts: DataFrame, topic: Topic, batch: str | None = None) -> None:

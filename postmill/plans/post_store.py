@@ -11,7 +11,7 @@ from postmill.operators.records import decode_messages, is_rejected, is_valid
 from postmill.schema import RECORD_ID, STORED_POST, conform
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.stores import CassandraTable
-from postmill.sinks.tables import AppendTable, DayTable
+from postmill.sinks.tables import AppendTable
 from postmill.sources.connectors import Connector
 from postmill.sources.landing import LANDED_LINE, landed_value
 
@@ -49,7 +49,7 @@ def landed_posts(records: DataFrame) -> DataFrame:
     return clean(records.where(is_valid())).withColumn("ts", F.col("landed_at"))
 
 
-def quarantine_objects(records: DataFrame, quarantine: AppendTable | DayTable) -> None:
+def quarantine_objects(records: DataFrame, quarantine: AppendTable) -> None:
     """Keep the rejected records; those that an earlier run has kept are not added again."""
     quarantine.append_missing(records.where(is_rejected()), OBJECT_RECORD_ID)
 

@@ -93,3 +93,8 @@ def request_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of over an hour in which a consumer landed nothing."""
     return operations.landing_silences(read_table(spark, data_dir, "landed_objects"))
+
+
+def region_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen index ranges of equal size, into which to split a wide-row table before its load."""
+    return operations.even_key_ranges(read_table(spark, data_dir, "source_posts"))

@@ -167,14 +167,14 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermark_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without re-sends. A post that returns after over an hour of silence is new again."""
+    """The feed without re-sends: a post gets through again once an hour of event time is over."""
     work = Workspace(spark, data_dir, "resends")
     run = work.run("post_events", "unique_id")
     feed = work.replay("post_events", *dedupe.SENDING)
     passed, held = dedupe.resend_tables(work.folder)
     start = partial(dedupe.start_resend_filter, feed.stream(), passed, held, run)
     run_in_waves(partial(start, splits=run.copy_splits), feed)
-    return dedupe.with_recovered(passed.read(), held.read())
+    return dedupe.read_without_resends(work.folder)
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:

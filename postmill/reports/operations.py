@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.functions.clock import HOUR, day_of, seconds, seconds_between, slot_of
+from postmill.functions.columns import quotient
 from postmill.operators.feed import identified
 from postmill.operators.keyed import top_per_key
+from postmill.operators.ordered import in_order, sum_after, sum_before
 from postmill.operators.union import stack
-from postmill.schema import APPENDED_POST
+from postmill.schema import APPENDED_POST, RAW_POST
 from postmill.sources.landing import key_folder
 
 
@@ -90,3 +92,23 @@ def landing_silences(lines: DataFrame, longer_than: int = HOUR) -> DataFrame:
         .where(silent_until - silent_from > seconds(longer_than))
         .select("folder", silent_from, silent_until, length.alias("n_seconds"))
     )
+
+
+def even_key_ranges(posts: DataFrame, count: int = 16) -> DataFrame:
+    """Cut posts with unique indexes into at most ``count`` index ranges of about equal bytes.
+
+    A new wide-row table takes all writes in one region unless it is split beforehand, and indexes
+    have too many gaps for evenly spaced splits. Each ``first_index`` is a place to split it.
+    """
+    size = F.col("size")
+    sized = posts.select("post_index", F.octet_length(F.concat_ws("", *RAW_POST)).alias("size"))
+    placed = in_order(sized, [], ["post_index"]).with_running(
+        before=sum_before(size), after=sum_after(size)
+    )
+    region = quotient(F.col("before") * count, F.col("before") + size + F.col("after"))
+    return placed.df.groupBy(region.alias("region")).agg(
+        F.min("post_index").alias("first_index"),
+        F.max("post_index").alias("last_index"),
+        F.count("*").alias("n_rows"),
+        F.sum(size).alias("n_bytes"),
+    )

@@ -1,5 +1,6 @@
 """A relational table that receives each row once, however often a batch is replayed."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -8,7 +9,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.schema import Schema, conform
-from postmill.sources.connectors import jdbc_quoting
+from postmill.sources.jdbc import jdbc_quoting
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,10 @@ class JdbcTable:
         self._write(rows.limit(0), staging, "errorifexists")
         try:
             self._write(rows, staging, "append")
-            self._execute(self._copy_new_rows(staging))
+            n_added = self._execute(self._copy_new_rows(staging))
         finally:
             self._execute(f"DROP TABLE {staging}")
+        _log.info("added %d rows to %s", n_added, self.name)
 
     def read(self) -> DataFrame:
         """The table through one connection, unless ``options`` name a partition column."""
@@ -60,10 +64,11 @@ class JdbcTable:
             f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})"
         )
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, statement: str) -> int:
+        """Run a statement in the database and return how many rows it changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            return connection.createStatement().executeUpdate(statement)

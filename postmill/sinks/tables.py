@@ -6,6 +6,7 @@ A write that carries a batch name happens at most once, which turns the at-least
 one writer at a time and any number of readers.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from postmill.folders import Folder
 from postmill.functions.clock import day_of
 from postmill.schema import Schema, conform, ddl, schema_of
 
+_log = logging.getLogger(__name__)
+
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
@@ -86,10 +89,13 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add all the rows or none. A batch name that is already stored is skipped."""
         target = self.folder / _batch_folder_name(batch)
-        if not target.exists():
-            with self.folder.staging() as staged:
-                self.format.writer(conform(rows, self.schema)).save(staged.path)
-                staged.rename_to(target)
+        if target.exists():
+            _log.info("skipped %s, which is already stored", target.path)
+            return
+        with self.folder.staging() as staged:
+            self.format.writer(conform(rows, self.schema)).save(staged.path)
+            staged.rename_to(target)
+        _log.info("wrote %s", target.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet."""
@@ -135,17 +141,16 @@ class DayTable:
         with self.folder.staging() as staged:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             self.format.writer(dated.hint("rebalance", "dt")).partitionBy("dt").save(staged.path)
-            generations = self._generations()
-            for day in staged.names("dt="):
+            generations, days = self._generations(), staged.names("dt=")
+            for day in days:
                 target = (self.folder / day).generation(generations.get(day, 0)) / name
                 if not target.exists():
                     (staged / day).rename_to(target)
+        _log.info("wrote %s to %d days of %s", name, len(days), self.folder.path)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Only the days of ``rows`` are searched."""
-        if self.folder.exists():
-            rows = rows.join(self.read(self.days_of(rows)).select(*key), list(key), "left_anti")
-        self.append(rows)
+    def append_missing(self, rows: DataFrame, key: Sequence[str], days: Iterable[date]) -> None:
+        """Add the rows whose key is not stored yet. Only ``days`` are searched for it."""
+        self.append(rows.join(self.read(days).select(*key), list(key), "left_anti"))
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make the day hold just its share of ``rows``, in one step."""
@@ -155,11 +160,17 @@ class DayTable:
         with self.folder.staging() as staged:
             self.format.writer(of_day).save((staged / _batch_folder_name(None)).path)
             staged.rename_to((self.folder / day_name).generation(generation))
+        _log.info("replaced %s of %s", day_name, self.folder.path)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which ``rows`` would go."""
         return [day for (day,) in rows.select(day_of(self.dated_by)).distinct().collect()]
 
+    def days_between(self, first: date, last: date) -> list[date]:
+        """The stored days from ``first`` to ``last``."""
+        stored = (date.fromisoformat(_value(name)) for name in self.folder.names("dt="))
+        return [day for day in stored if first <= day <= last]
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The table with its ``dt`` column. Given ``days``, the others are not even listed."""
         schema = {**self.schema, "dt": "date"}
@@ -216,6 +227,7 @@ class SnapshotTable:
             if check:
                 check(PARQUET.read([candidate], self.schema))
             candidate.rename_to(target)
+        _log.info("published %s", target.path)
 
     def read(self, generation: int | None = None) -> DataFrame:
         """The current snapshot, or an earlier one."""

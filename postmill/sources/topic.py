@@ -5,6 +5,7 @@ Producers hand over ``origin_id``, ``msg_ts`` and ``msg_value``. Consumers also
 request or source row that a message was made from; it travels beside the value, never in it.
 """
 
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -35,18 +36,19 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. Each producer uses its own ``partition``.
+    """Messages as Parquet files. The name of the ``producer`` decides their partition.
 
-    A message's offset is its ``origin_id``, so one that is published twice is recognised as a
-    redelivery.
+    A message's offset is its ``origin_id``, so one that a producer publishes twice is recognised
+    as a redelivery. Producers whose ids overlap therefore need different names.
     """
 
     folder: Folder
-    partition: int = 0
+    producer: str = ""
     max_batch_bytes: int = MAX_BATCH_BYTES
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        position = {"msg_partition": F.lit(self.partition), "msg_offset": F.col("origin_id")}
+        partition = zlib.crc32(self.producer.encode())
+        position = {"msg_partition": F.lit(partition), "msg_offset": F.col("origin_id")}
         self._table.append(messages.withColumns(position), batch)
 
     def read(self) -> DataFrame:

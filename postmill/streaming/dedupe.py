@@ -8,6 +8,7 @@ from postmill.folders import Folder
 from postmill.functions.clock import HOUR, as_instant, seconds, slot_of
 from postmill.operators.clean import clean
 from postmill.operators.feed import EVENT_ORDER
+from postmill.schema import without
 from postmill.sinks.tables import Appendable, AppendTable
 from postmill.streaming.run import Batch, StreamRun
 
@@ -19,6 +20,9 @@ SENDING = {
     "follower_count": "bigint",
 }
 
+# Events are recovered at this many points within the memory's span: for an hour, every minute.
+_SLOTS_PER_MEMORY = 60
+
 
 def start_event_dedupe(events: DataFrame, table: Appendable, run: StreamRun) -> StreamingQuery:
     """Write each ``event_id`` once, however late its copies come."""
@@ -31,9 +35,15 @@ def resend_tables(folder: Folder) -> tuple[AppendTable, AppendTable]:
     return AppendTable(folder / "passed", SENDING), AppendTable(folder / "held_back", SENDING)
 
 
+def read_without_resends(folder: Folder, memory: int = HOUR) -> DataFrame:
+    """The filtered feed, from the outputs of a resend filter that ran with this ``memory``."""
+    passed, held_back = resend_tables(folder)
+    return with_recovered(passed.read(), held_back.read(), memory)
+
+
 def start_resend_filter(
     events: DataFrame,
-    passed: Appendable,
+    passed: AppendTable,
     held_back: Appendable,
     run: StreamRun,
     memory: int = HOUR,
@@ -58,8 +68,9 @@ def start_resend_filter(
     firsts = timed.dropDuplicatesWithinWatermark(["post"]).select(*SENDING)
 
     def write(batch: Batch) -> None:
-        let_through = batch.rows.where("is_first")
-        passed.append(let_through, batch.name)
+        passed.append(batch.rows.where("is_first"), batch.name)
+        # A replay may pick other events of the same posts, so the stored choice is what counts.
+        let_through = passed.read(batch.name)
         held_back.append(batch.rows.join(let_through, "event_id", "left_anti"), batch.name)
 
     flagged = firsts.withColumn("is_first", F.lit(True))
@@ -69,30 +80,39 @@ def start_resend_filter(
 def with_recovered(passed: DataFrame, held_back: DataFrame, memory: int = HOUR) -> DataFrame:
     """The events let through and, as ``is_recovered``, those held back that were no re-sends.
 
-    Such an event follows a silence of over ``memory`` seconds, and its post was not let through
-    in the ``memory`` after it. Only the first event in a slot of that length can qualify, so even
-    the hottest post brings one row per slot to the window.
+    A recovered event is over ``memory`` seconds away from every other event kept of its post, and
+    no event that stays out is further than that, plus one slot, from the nearest one kept. Only a
+    slot's first event is a candidate, so even the hottest post brings just one row per slot.
     """
-    in_time = Window.partitionBy("post").orderBy("slot")
-    sent = F.col("first.ts")
-    since_last_sent = sent - F.lag("last_ts").over(in_time)
-    until_passed = F.coalesce("passed_ts", F.lead("passed_ts").over(in_time)) - sent
+    of_post, sent = Window.partitionBy("post"), F.col("first.ts")
+    since_passed = sent - F.max("passed_ts").over(of_post.orderBy("slot"))
+    until_passed = F.min("passed_ts").over(of_post.orderBy(F.desc("slot"))) - sent
+    slot = slot_of(F.col("ts"), max(memory // _SLOTS_PER_MEMORY, 1))
+    sending = F.struct(*EVENT_ORDER, *without(SENDING, *EVENT_ORDER))
     recovered = (
         passed.withColumn("passed_ts", F.col("ts"))
         .unionByName(held_back, allowMissingColumns=True)
-        .groupBy(_post().alias("post"), slot_of(F.col("ts"), memory).alias("slot"))
-        .agg(
-            F.min_by(F.struct(*SENDING), F.struct(*EVENT_ORDER)).alias("first"),
-            F.max("ts").alias("last_ts"),
-            F.min("passed_ts").alias("passed_ts"),
-        )
-        .withColumn("distance", F.least(since_last_sent, until_passed))
+        .groupBy(_post().alias("post"), slot.alias("slot"))
+        .agg(F.min(sending).alias("first"), F.min("passed_ts").alias("passed_ts"))
+        .withColumn("distance", F.least(F.abs(since_passed), until_passed))
         .where(F.isnull("distance") | (F.col("distance") > seconds(memory)))
-        .select("first.*", F.lit(True).alias("is_recovered"))
+        .groupBy("post")
+        .agg(F.sort_array(F.collect_list("first")).alias("candidates"))
+        .select(F.inline(_spaced(F.col("candidates"), memory)), F.lit(True).alias("is_recovered"))
     )
     return passed.withColumn("is_recovered", F.lit(False)).unionByName(recovered)
 
 
+def _spaced(sendings: Column, gap: int) -> Column:
+    """Of sendings in time order, the first and then each that is over ``gap`` after the last kept."""
+
+    def keep_if_due(kept: Column, sending: Column) -> Column:
+        is_due = sending["ts"] - F.element_at(kept, -1)["ts"] > seconds(gap)
+        return F.when(is_due, F.array_append(kept, sending)).otherwise(kept)
+
+    return F.aggregate(sendings, F.slice(sendings, 1, 1), keep_if_due)
+
+
 def _post() -> Column:
     """An event without an id is a post of its own."""
     return F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))

@@ -32,7 +32,8 @@ def start_consuming(
     """Append one cleaned row per request.
 
     A broker stores a retried publication again under a new offset, so messages are told apart by
-    their request. Only those of other producers, which have none, go by their offset.
+    their request: by its id and, as a source row may have the same number, by its time. Only those
+    of other producers, which have no id, go by their offset.
     """
 
     def write(batch: Batch) -> None:
@@ -41,7 +42,7 @@ def start_consuming(
 
     place = F.when(F.col("request_id").isNull(), F.struct(*MESSAGE_ID))
     messages = topic.read_stream().withColumnRenamed("origin_id", "request_id")
-    new_messages = run.once(messages.withColumn("place", place), ["request_id", "place"])
+    new_messages = run.once(messages.withColumn("place", place), ["request_id", "msg_ts", "place"])
     return run.for_each_batch(decode_messages(new_messages.drop("place"), "msg_value"), write)
 
 

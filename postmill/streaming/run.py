@@ -1,5 +1,6 @@
 """How a streaming job runs: where it records progress, when it fires and what it remembers."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -14,6 +15,8 @@ from postmill.operators.skew import narrowed_to
 from postmill.schema import MESSAGE_ID
 from postmill.session import session_settings
 
+_log = logging.getLogger(__name__)
+
 # Used unless the session says otherwise. State lives on the executors' disks instead of their
 # heaps, only its changes are uploaded, and its rows are not counted, which costs a read per write.
 # No job here emits anything when time merely passes, so there are no batches without data.
@@ -135,6 +138,7 @@ class StreamRun:
             with cached(rows):
                 # Counting also commits the state, which needs all rows read even in a replay.
                 n_rows = rows.count()
+                _log.info("batch %d of %s has %d rows", number, self.progress, n_rows)
                 if n_rows == 0:
                     return
                 packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))

@@ -70,19 +70,19 @@ class PostSessions:
         """The sessions that hold a new piece, and a deletion for each stored one they swallow."""
         in_time = Window.partitionBy("unique_id").orderBy("first_ts")
         reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        first_ts, key = F.col("first_ts"), F.col("key")
+        first_ts, start = F.col("first_ts"), F.col("start")
+        new_start = F.when(reached.isNull() | (first_ts - reached > seconds(self.gap)), first_ts)
+        # A span counts for its session and, if it was stored under another key, deletes that.
+        keys = F.array_distinct(F.array(start, F.coalesce("stored_as", start)))
         return (
-            spans.withColumn("follows_silence", first_ts - reached > seconds(self.gap))
-            .withColumn("session", F.count_if("follows_silence").over(in_time))
-            .groupBy("unique_id", "session")
+            spans.withColumn("start", new_start)
+            .withColumn("start", F.max(start).over(in_time))
+            .withColumn("first_ts", F.explode(keys))
+            .groupBy("unique_id", "first_ts", (first_ts != start).alias(IS_DELETED))
             .agg(
-                F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.sum("n_events").alias("n_events"),
-                F.collect_list("stored_as").alias("stored_as"),
-                F.bool_or(F.isnull("stored_as")).alias("is_changed"),
+                F.bool_or(F.isnull("stored_as")).alias("has_new_piece"),
             )
-            .where("is_changed")
-            .withColumn("key", F.explode(F.array_union(F.array(first_ts), "stored_as")))
-            .withColumns({IS_DELETED: key != first_ts, "first_ts": key})
+            .where(F.col("has_new_piece") | F.col(IS_DELETED))
         )

@@ -9,12 +9,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.folders import Folder
 from postmill.functions.clock import HOUR, slot_of, slot_start, truncated
+from postmill.functions.columns import quotient
 from postmill.intermediate import cached
 from postmill.operators.feed import event_tags, identified
 from postmill.operators.keyed import top_per_key
@@ -24,6 +25,8 @@ from postmill.streaming.run import Batch, StreamRun
 SLIDE = 6 * HOUR
 SLIDES_PER_WINDOW = 4
 
+_WINDOWS_PER_MASK = 32
+
 _SIGHTING = {"slot_start": "timestamp_ntz", "unique_id": "string", "tag_list": "string"}
 _INCREMENT = {"window_start": "timestamp_ntz", "tag": "string", "n_posts": "bigint"}
 
@@ -64,22 +67,32 @@ class SlidingTags:
 
 def _increments(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per window and tag, the posts that ``new`` brings and ``old`` had not."""
+    mask = F.col("mask")
+    sightings = _with_window_masks(old).withColumn("old_mask", mask)
+    sightings = sightings.unionByName(_with_window_masks(new).withColumn("old_mask", F.lit(0)))
+    window = F.col("run") * _WINDOWS_PER_MASK + F.col("bit")
+    return (
+        sightings.withColumn("tag", F.explode(event_tags()))
+        .groupBy("unique_id", "tag", "run")
+        .agg(F.bit_or(mask).bitwiseXOR(F.bit_or("old_mask")).alias("gained"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_MASK - 1))))
+        .where(F.getbit("gained", "bit") == 1)
+        .groupBy(slot_start(window, SLIDE).alias("window_start"), "tag")
+        .agg(F.count("*").alias("n_posts"))
+    )
+
 
-    def windows(is_wanted: Column) -> Column:
-        slots = F.collect_set(F.when(is_wanted, F.col("slot")))
-        covering = F.transform(slots, lambda slot: F.sequence(slot - SLIDES_PER_WINDOW + 1, slot))
-        return F.flatten(covering)
+def _with_window_masks(sightings: DataFrame) -> DataFrame:
+    """Add the windows that hold each sighting as bits, which are far cheaper to unite than sets.
 
-    is_new = F.col("is_new")
+    A ``mask`` covers one ``run`` of consecutive windows, so a sighting at its edge gives two rows.
+    """
+    last = slot_of(F.col("slot_start"), SLIDE)
+    first = last - SLIDES_PER_WINDOW + 1
+    runs = F.sequence(quotient(first, _WINDOWS_PER_MASK), quotient(last, _WINDOWS_PER_MASK))
+    bits_ending_at = f"shiftleft({2**SLIDES_PER_WINDOW - 1}L, last_bit) >> {SLIDES_PER_WINDOW - 1}"
     return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("slot", slot_of(F.col("slot_start"), SLIDE))
-        .withColumn("tag", F.explode(event_tags()))
-        .groupBy("unique_id", "tag")
-        .agg(F.array_except(windows(is_new), windows(~is_new)).alias("windows"))
-        .select("tag", F.explode("windows").alias("window"))
-        .groupBy("window", "tag")
-        .agg(F.count("*").alias("n_posts"))
-        .withColumn("window_start", slot_start(F.col("window"), SLIDE))
+        sightings.withColumn("run", F.explode(runs))
+        .withColumn("last_bit", (last - F.col("run") * _WINDOWS_PER_MASK).cast("int"))
+        .withColumn("mask", F.expr(bits_ending_at))
     )

@@ -1,6 +1,6 @@
 """What the batch jobs promise about retries, quarantines and the data that they leave alone."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -83,6 +83,20 @@ def test_catching_up_gives_the_same_ledger_and_reads_only_its_dates(folder, land
     assert rows(ledger.read()) == LEDGER
 
 
+@pytest.mark.parametrize(
+    ("now", "day"), [("07:59:59+00:00", 9), ("08:00:00+00:00", 10), ("09:00:00+02:00", 9)]
+)
+def test_a_run_is_due_from_eight_in_utc(now, day):
+    assert daily.last_due_date(datetime.fromisoformat(f"2024-01-10T{now}")) == date(2024, 1, day)
+
+
+def test_a_range_of_dates_costs_only_its_stored_days(folder, landing):
+    table, quarantine = wide_rows.daily_wide_row_table(folder / "rows"), folder / "bad"
+    all_time = date(1970, 1, 1), date.max
+    daily.load_wide_rows_daily(landing, table, daily.run_quarantine(quarantine), *all_time)
+    assert rows(table.read(), "post_index") == bag(1, 2)
+
+
 def test_an_old_date_never_brings_back_an_old_wide_row(folder, landing):
     table = wide_rows.daily_wide_row_table(folder / "rows")
     for run_date in reversed(RUN_DATES):

@@ -2,11 +2,14 @@
 
 import shlex
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow.parquet as pq
 import pytest
 
 from postmill.cli import COMMANDS, main
+from postmill.cli.analysis_jobs import READERS
 from postmill.cli.settings import read_connection
 from postmill.schema import APPENDED_POST, CONSUMER_BATCH, EVENT, RAW_POST, REQUEST, STORED_POST
 from postmill.streaming.append import STREAMED_POST
@@ -26,6 +29,10 @@ CATCH_UP = "--progress ~/progress --until-caught-up"
 PUBLISH = "publish-source --source ~/source --topic ~/topic --batch all"
 IMPORT = "import-objects --objects ~/objects --landing ~/landing"
 ADOPT = "import-store --rows ~/stored --store ~/store"
+REALTIME = (
+    "realtime-path --requests ~/requests --topic ~/topic --table ~/out --refused ~/refused "
+    f"--quarantine ~/bad {CATCH_UP}"
+)
 
 
 @pytest.fixture
@@ -82,6 +89,19 @@ def test_the_real_time_job_appends_to_a_database(postmill, tmp_path, monkeypatch
     assert shown == ["follower_count", "1500"]
 
 
+def test_source_rows_and_requests_with_equal_numbers_all_arrive(postmill):
+    for batch in ("monday", "monday", "tuesday"):
+        postmill(f"publish-source --source ~/source --topic ~/topic --batch {batch}")
+    postmill(REALTIME)
+    assert postmill("sql 'SELECT count(*) n FROM p' --view p plain ~/out") == ["n", "3"]
+
+
+@pytest.mark.parametrize("kind", READERS)
+def test_every_kind_of_table_can_be_queried_before_its_first_write(postmill, tmp_path, kind):
+    (tmp_path / "new").mkdir()
+    assert postmill(f"sql 'SELECT count(*) n FROM t' --view t {kind} ~/new") == ["n", "0"]
+
+
 def test_a_ready_made_query_is_written_whole_and_never_over_old_output(postmill, small_data):
     command = f"query store_health --data {small_data} --output ~/result"
     postmill(command)
@@ -107,77 +127,60 @@ def test_a_missing_secret_or_connection_is_an_error(postmill, tmp_path):
         postmill("sql 'SELECT 1' --view p plain @posts")
 
 
+@dataclass(frozen=True)
+class Case:
+    """A command, how many rows it leaves in ``view``, and the commands that prepare its input."""
+
+    command: str
+    n_rows: int
+    view: str = "plain ~/out"
+    after: Sequence[str] = ()
+
+
+FROM_LANDING = "--landing ~/landing --quarantine ~/bad"
+FROM_TOPIC = "--topic ~/topic --quarantine ~/bad"
+FROM_FEED = f"--events ~/events --output ~/out {CATCH_UP}"
+APPEND = f"append {FROM_TOPIC} --table ~/posts --monitor ~/monitor {CATCH_UP}"
+TRAIN = "train tags --store ~/store --models ~/models"
+CASES = [
+    Case(f"{PUBLISH} --sample 0", 0, "plain ~/topic"),
+    Case(f"validate {FROM_TOPIC} --verdicts ~/out --batch a", 2, after=[PUBLISH]),
+    Case(f"load-store {FROM_LANDING} --store ~/out", 1, "store ~/out", after=[IMPORT]),
+    Case(f"load-wide-rows {FROM_LANDING} --table ~/out", 1, after=[IMPORT]),
+    Case("archive --landing ~/landing --output ~/out", 1, "plain ~/out/manifest", after=[IMPORT]),
+    Case("batch-path --requests ~/requests --output ~/out --batch a", 1, "store ~/out/store"),
+    Case("create-table listed --source ~/source --output ~/out --quarantine ~/bad", 1),
+    Case("load-log --events ~/events --output ~/out --reload-day 2024-01-10", 2, "log ~/out"),
+    Case("compact-store --store ~/store --events ~/events", 2, "store ~/store", after=[ADOPT]),
+    Case("resume --topic ~/topic --offsets ~/offsets --output ~", 2, "plain ~/messages", [PUBLISH]),
+    Case("repair-appended --table ~/appended --source ~/source --output ~", 1, "plain ~/posts"),
+    Case("redrive --quarantine ~/bad --source ~/mended --table ~/out", 1, after=[PUBLISH, APPEND]),
+    Case(APPEND, 1, "monitor ~/monitor", after=[PUBLISH]),
+    Case(REALTIME, 1),
+    Case(f"upsert {FROM_TOPIC} --store ~/out {CATCH_UP}", 1, "store ~/out", after=[PUBLISH]),
+    Case(f"fanout --topic ~/topic --output ~ --check {CATCH_UP}", 1, "plain ~/posts", [PUBLISH]),
+    Case(f"clean-landed {FROM_LANDING} --table ~/out {CATCH_UP}", 1, after=[IMPORT]),
+    Case(f"dedupe --events ~/events --table ~/out {CATCH_UP}", 2),
+    Case(f"filter-resends {FROM_FEED}", 2, "filter-resends ~/out"),
+    Case(f"enrich {FROM_FEED} --store ~/store", 3, after=[ADOPT]),
+    Case(f"hourly-counts {FROM_FEED}", 2, "hourly-counts ~/out"),
+    Case(f"sliding-tags {FROM_FEED}", 8, "sliding-tags ~/out"),
+    Case(f"sessions {FROM_FEED}", 2, "sessions ~/out"),
+    Case(f"follower-changes {FROM_FEED}", 1, "follower-changes ~/out"),
+    Case(
+        f"landing-delays --topic ~/topic --landing ~/landing --output ~/out {CATCH_UP}",
+        2,
+        "landing-delays ~/out",
+        after=[PUBLISH],
+    ),
+    Case("predict tags --store ~/store --models ~/models --output ~/out", 2, after=[ADOPT, TRAIN]),
+]
+
+
 @pytest.mark.exhaustive
-@pytest.mark.parametrize(
-    ("commands", "result", "n_rows"),
-    [
-        ([PUBLISH, "validate --topic ~/topic --verdicts ~/o --quarantine ~/q --batch a"], "", 2),
-        ([IMPORT, "load-store --landing ~/landing --store ~/o --quarantine ~/q"], "store ~/o", 1),
-        ([IMPORT, "load-wide-rows --landing ~/landing --table ~/o --quarantine ~/q"], "", 1),
-        ([IMPORT, "archive --landing ~/landing --output ~/o"], "plain ~/o/manifest", 1),
-        (["batch-path --requests ~/requests --output ~/o --batch a"], "store ~/o/store", 1),
-        (["create-table listed --source ~/source --output ~/o --quarantine ~/q"], "", 1),
-        (["load-log --events ~/events --output ~/o --reload-day 2024-01-10"], "log ~/o", 2),
-        ([ADOPT, "compact-store --store ~/store --events ~/events"], "store ~/store", 2),
-        ([PUBLISH, "resume --topic ~/topic --offsets ~/offsets --output ~"], "plain ~/messages", 2),
-        (["repair-appended --table ~/appended --source ~/source --output ~"], "plain ~/posts", 1),
-        (
-            [
-                PUBLISH,
-                f"append --topic ~/topic --table ~/t --quarantine ~/q --monitor ~/m {CATCH_UP}",
-                "redrive --quarantine ~/q --source ~/mended --table ~/o",
-            ],
-            "",
-            1,
-        ),
-        (
-            [
-                "realtime-path --requests ~/requests --topic ~/topic --table ~/o "
-                f"--refused ~/r --quarantine ~/q {CATCH_UP}"
-            ],
-            "",
-            1,
-        ),
-        (
-            [PUBLISH, f"upsert --topic ~/topic --store ~/o --quarantine ~/q {CATCH_UP}"],
-            "store ~/o",
-            1,
-        ),
-        ([PUBLISH, f"fanout --topic ~/topic --output ~ --check {CATCH_UP}"], "plain ~/posts", 1),
-        (
-            [IMPORT, f"clean-landed --landing ~/landing --table ~/o --quarantine ~/q {CATCH_UP}"],
-            "",
-            1,
-        ),
-        ([f"dedupe --events ~/events --table ~/o {CATCH_UP}"], "", 2),
-        ([f"filter-resends --events ~/events --output ~/o {CATCH_UP}"], "filter-resends ~/o", 2),
-        ([ADOPT, f"enrich --events ~/events --store ~/store --output ~/o {CATCH_UP}"], "", 3),
-        ([f"hourly-counts --events ~/events --output ~/o {CATCH_UP}"], "hourly-counts ~/o", 2),
-        ([f"sliding-tags --events ~/events --output ~/o {CATCH_UP}"], "sliding-tags ~/o", 8),
-        ([f"sessions --events ~/events --output ~/o {CATCH_UP}"], "sessions ~/o", 2),
-        (
-            [f"follower-changes --events ~/events --output ~/o {CATCH_UP}"],
-            "follower-changes ~/o",
-            1,
-        ),
-        (
-            [PUBLISH, f"landing-delays --topic ~/topic --landing ~/l --output ~/o {CATCH_UP}"],
-            "landing-delays ~/o",
-            2,
-        ),
-        (
-            [
-                ADOPT,
-                "train tags --store ~/store --models ~/m",
-                "predict tags --store ~/store --models ~/m --output ~/o",
-            ],
-            "",
-            2,
-        ),
-    ],
-)
-def test_each_job_writes_its_output(postmill, commands, result, n_rows):
-    for command in commands:
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.command.split()[0])
+def test_each_job_writes_its_output(postmill, case):
+    for command in (*case.after, case.command):
         postmill(command)
-    shown = postmill(f"sql 'SELECT count(*) n FROM r' --view r {result or 'plain ~/o'}")
-    assert shown == ["n", str(n_rows)]
+    shown = postmill(f"sql 'SELECT count(*) n FROM r' --view r {case.view}")
+    assert shown == ["n", str(case.n_rows)]

@@ -45,6 +45,22 @@ def test_a_database_is_read_through_several_connections(spark, url):
     assert len(rows(read.select(F.spark_partition_id()))) == 4
 
 
+def test_gaps_in_the_index_do_not_leave_one_connection_with_all_rows(spark, url):
+    indexes = [None, -(2**63), *range(200), 2**32, 2**63 - 1]
+    posts = frame(spark, [post(post_index=index) for index in indexes], RAW_POST)
+    source = Connector("jdbc", {"url": url, "dbtable": "posts", **DERBY})
+    source.write(posts, "errorifexists")
+    read = read_source_posts(spark, source, connections=4)
+    assert rows(read, "post_index") == bag(*indexes)
+    assert max(rows(read.select(F.spark_partition_id())).values()) <= len(indexes) / 2
+
+
+def test_an_empty_source_table_gives_no_posts(spark, url):
+    source = Connector("jdbc", {"url": url, "dbtable": "posts", **DERBY})
+    source.write(frame(spark, [], RAW_POST), "errorifexists")
+    assert read_source_posts(spark, source).isEmpty()
+
+
 def test_replayed_batches_and_tasks_add_nothing_to_a_database(spark, url):
     options = DERBY | {"createTableColumnTypes": "name VARCHAR(20)"}
     table = JdbcTable(spark, url, "posts", {"id": "bigint", "name": "string"}, ["id"], options)
@@ -142,7 +158,7 @@ def test_column_mapping_puts_the_key_first_and_takes_types_from_the_schema():
 
 
 def test_loose_objects_are_read_byte_for_byte(folder, tmp_path):
-    contents = {"a.json": b'{\n"a": 1}', "deep/b.json": b"\xff"}
+    contents = {"a": b'{\n"a": 1}', "deep/b.json": b"\xff", "2024-01-05 17:49:11.json": b"7"}
     (tmp_path / "deep").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)

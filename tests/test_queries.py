@@ -20,6 +20,7 @@ SIZE_DEPENDENT = [
     "late_arrivals",
     "post_history",
     "reconcile_stores",
+    "region_splits",
     "related_tags",
     "rows_at_offsets",
     "stream_dedupe_events",

@@ -28,7 +28,7 @@ from postmill.streaming.run import StreamRun
 from postmill.streaming.sessions import PostSessions
 from postmill.streaming.sliding_tags import SlidingTags
 from postmill.streaming.upsert import start_upsert
-from tests.rows import arrow_table, at, bag, body, event, landed, message, rows
+from tests.rows import arrow_table, at, bag, body, event, frame, landed, message, rows
 
 
 class Feed:
@@ -162,6 +162,13 @@ def test_a_post_is_suppressed_for_an_hour_and_then_forgotten(folder, events, run
     assert rows(recovered, "event_id") == bag(8)
 
 
+def test_a_post_that_is_never_silent_is_recovered_once_an_hour(spark):
+    sendings = [event(n, at(minutes=25 * n), follower_count=1) for n in range(12)]
+    passed = frame(spark, [sendings.pop(7)], dedupe.SENDING)
+    kept = dedupe.with_recovered(passed, frame(spark, sendings * 2, dedupe.SENDING))
+    assert rows(kept, "event_id") == bag(0, 3, 7, 10)
+
+
 def test_only_resends_are_missing_from_the_filtered_feed(spark, awkward_data):
     def times_by_post(events):
         times = defaultdict(list)
@@ -169,7 +176,7 @@ def test_only_resends_are_missing_from_the_filtered_feed(spark, awkward_data):
             times[row.event_id if row.unique_id is None else row.unique_id].append(row.ts)
         return times
 
-    hour = timedelta(hours=1)
+    hour, minute = timedelta(hours=1), timedelta(minutes=1)
     sent = times_by_post(read_table(spark, awkward_data, "post_events"))
     kept = times_by_post(streams.stream_watermark_dedupe(spark, awkward_data))
     assert kept.keys() == sent.keys()
@@ -177,6 +184,7 @@ def test_only_resends_are_missing_from_the_filtered_feed(spark, awkward_data):
         assert set(kept[post]) <= set(times)
         assert all(later - earlier >= hour for earlier, later in pairwise(kept[post]))
         for earlier, time in pairwise([datetime.min, *times]):
+            assert min(abs(time - passed) for passed in kept[post]) <= hour + minute
             if time - earlier > hour:
                 assert any(time <= passed <= time + hour for passed in kept[post])
 
