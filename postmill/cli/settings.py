@@ -55,11 +55,13 @@ class Settings:
             raise FileNotFoundError(f"--{name}: there is no folder {self.folder(name).path}")
 
     def folder(self, name: str) -> Folder:
+        """The path that an option gives."""
         if self._is_connection(name):
             raise ValueError(f"--{name} takes a folder, not a connection")
         return Folder(self.spark, getattr(self.args, name))
 
     def connector(self, name: str) -> Connector:
+        """The data source that an option gives."""
         return self.connector_at(getattr(self.args, name))
 
     def connector_at(self, location: str) -> Connector:
@@ -71,6 +73,7 @@ class Settings:
         return read_connection(self.args.connections, location.removeprefix(CONNECTION_PREFIX))
 
     def read(self, name: str, schema: Schema) -> DataFrame:
+        """All rows of that data source."""
         return self.connector(name).read(self.spark, schema)
 
     def stream(self, name: str, schema: Schema) -> DataFrame:
@@ -97,9 +100,11 @@ class Settings:
         return KafkaTopic(self.spark, options.pop("topic"), options)
 
     def landing(self) -> DayTable:
+        """The table that ``--landing`` names."""
         return landing_table(self.folder("landing"))
 
     def file_table(self, name: str, schema: Schema) -> AppendTable:
+        """An append table in the option's folder."""
         return AppendTable(self.folder(name), schema)
 
     def append_target(self, schema: Schema, key: list[str]) -> Appendable:

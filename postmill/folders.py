@@ -38,6 +38,7 @@ class Folder:
         return literal_pattern(self.path)
 
     def is_local(self) -> bool:
+        """Whether the path is on this machine's own file system."""
         return self._file_system.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
@@ -66,6 +67,7 @@ class Folder:
         return int(found[-1].getPath().getName().removeprefix(_GENERATION)) if found else 0
 
     def next_generation(self) -> "Folder":
+        """The subfolder that would replace the current one."""
         return self.generation(self.last_generation() + 1)
 
     def matches(self, pattern: str) -> list[list[str]]:

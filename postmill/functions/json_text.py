@@ -88,10 +88,12 @@ def is_ambiguous(value: Column) -> Column:
 
 
 def is_string(marked: Column) -> Column:
+    """Whether a marked value is a JSON string."""
     return marked.startswith(_MARK)
 
 
 def is_object(marked: Column) -> Column:
+    """Whether a marked value is a JSON object."""
     return marked.startswith("{")
 
 

@@ -168,13 +168,8 @@ class _Blocks(OrderedRows):
 
 
 def in_order(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Arrange the rows of each key by ``order``, which must tell them apart. Null is a key too.
-
-    Range bounds come from a sample, so the blocks are checkpointed: every later pass, and every
-    retried task, has to see the same ones.
-    """
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *key, *order)
-    blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+    """Arrange the rows of each key by ``order``, which must tell them apart. Null is a key too."""
+    blocks = _cut_into_blocks(df, key, order)
     crosses_blocks = F.lit(True)
     if key:
         # A key that continues from an earlier block is the first key of this one.
@@ -197,5 +192,17 @@ def along_keys(
     is_hot = has_key_hash(key, hot.hashes)
     result = compute(OrderedRows(df.where(~is_hot).repartition(*key).distinct(), key, order))
     if hot.hashes:
-        result = result.unionByName(compute(in_order(df.where(is_hot).distinct(), key, order)))
+        # Hot keys are few, so all can be taken to cross blocks without looking.
+        blocks = _cut_into_blocks(df.where(is_hot).distinct(), key, order)
+        result = result.unionByName(compute(_Blocks(blocks, key, order, F.lit(True))))
     return result
+
+
+def _cut_into_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows' ranges of key and order.
+
+    Range bounds come from a sample, so the blocks are checkpointed: every later pass, and every
+    retried task, has to see the same ones.
+    """
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *key, *order)
+    return checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))

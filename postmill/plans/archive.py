@@ -47,10 +47,12 @@ class Archive:
 
     @property
     def objects(self) -> DayTable:
+        """Every archived object with its key, time and unparsed body."""
         return DayTable(self.folder / "objects", LANDED_LINE, dated_by="landed_at")
 
     @property
     def manifest(self) -> SnapshotTable:
+        """The ``manifest_of`` all archived days."""
         return SnapshotTable(self.folder / "manifest", MANIFEST_ROW)
 
     def add(self, lines: DataFrame) -> None:

@@ -24,10 +24,12 @@ class EventLog:
 
     @property
     def table(self) -> DayTable:
+        """The cleaned events."""
         return DayTable(self.folder / "events", CLEAN_EVENT, dated_by="ts")
 
     @property
     def quarantine(self) -> DayTable:
+        """The incomplete events, uncleaned, with the names of their missing fields."""
         return DayTable(self.folder / "quarantine", EVENT | {"errors": "string"}, dated_by="ts")
 
     def load(self, events: DataFrame) -> None:

@@ -48,12 +48,15 @@ class Workspace:
         )
 
     def read(self, table: str) -> DataFrame:
+        """A table of the data folder."""
         return read_table(self._spark, self._data_dir, table)
 
     def read_for_parsing(self, table: str) -> DataFrame:
+        """The same, spread over all cores even if it is small."""
         return read_for_parsing(self._spark, self._data_dir, table)
 
     def stream(self, table: str) -> DataFrame:
+        """The same as a stream, in batches of bounded size."""
         return stream_table(self._spark, self._data_dir, table)
 
     def replay(self, table: str, *columns: str) -> Replay:
@@ -63,6 +66,7 @@ class Workspace:
         return Replay.of(rows, self.folder / table, arrival, columns, format=files)
 
     def append_table(self, name: str, schema: Schema) -> AppendTable:
+        """An output table of this run."""
         return AppendTable(self.folder / name, schema)
 
     def landing(self) -> DayTable:

@@ -9,20 +9,25 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Without this, a long-running job would keep every checkpoint that it ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Large enough for all the generated code of a micro-batch, so that the next can reuse it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every expression slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "postmill") -> SparkSession:
     """A session for the command line. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -40,9 +40,11 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that still needs its path."""
         return rows.write.format(self.name).options(**self.options)
 
     def read(self, folders: Sequence[Folder], schema: Schema, **options: str) -> DataFrame:
+        """The files of one or more folders. ``options`` are for this reader alone."""
         reader = folders[0].spark.read.format(self.name).schema(ddl(schema))
         return reader.options(**self.options, **options).load([each.pattern for each in folders])
 
@@ -141,7 +143,8 @@ class DayTable:
         with self.folder.staging() as staged:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             self.format.writer(dated.hint("rebalance", "dt")).partitionBy("dt").save(staged.path)
-            generations, days = self._generations(), staged.names("dt=")
+            days = staged.names("dt=")
+            generations = self._generations(days)
             for day in days:
                 target = (self.folder / day).generation(generations.get(day, 0)) / name
                 if not target.exists():
@@ -155,7 +158,7 @@ class DayTable:
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make the day hold just its share of ``rows``, in one step."""
         day_name = f"dt={day}"
-        generation = self._generations().get(day_name, 0) + 1
+        generation = self._generations([day_name]).get(day_name, 0) + 1
         of_day = conform(rows, self.schema).where(day_of(self.dated_by) == F.lit(day))
         with self.folder.staging() as staged:
             self.format.writer(of_day).save((staged / _batch_folder_name(None)).path)
@@ -174,13 +177,14 @@ class DayTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The table with its ``dt`` column. Given ``days``, the others are not even listed."""
         schema = {**self.schema, "dt": "date"}
-        folders = [self.folder] if days is None else [self.folder / f"dt={day}" for day in {*days}]
+        names = ["dt=*"] if days is None else [f"dt={day}" for day in {*days}]
+        folders = [self.folder] if days is None else [self.folder / name for name in names]
         folders = [folder for folder in folders if folder.exists()]
         if not folders:
             return no_rows(self.folder.spark, schema)
         layout = {"generation": "int", "batch": "string"}
         stored = self.format.read(folders, schema | layout, basePath=self.folder.path)
-        return stored.where(self._is_current()).select(*schema)
+        return stored.where(self._is_current(names)).select(*schema)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days of ``rows`` and of the days just before and after them."""
@@ -193,13 +197,15 @@ class DayTable:
         """All rows ever written, as they are added. For tables whose days are not replaced."""
         return self.format.read_stream(self.folder, self.schema, max_batch_bytes)
 
-    def _generations(self) -> dict[str, int]:
-        """The current generation of each day that has been replaced."""
-        replaced = self.folder.matches("dt=*/generation=*[1-9]*")
+    def _generations(self, day_names: Sequence[str]) -> dict[str, int]:
+        """The current generation of those of the day folders that have been replaced."""
+        if not day_names:
+            return {}
+        replaced = self.folder.matches("{" + ",".join(day_names) + "}/generation=*[1-9]*")
         return dict(sorted((day, int(_value(generation))) for day, generation in replaced))
 
-    def _is_current(self) -> Column:
-        generations = self._generations()
+    def _is_current(self, day_names: Sequence[str]) -> Column:
+        generations = self._generations(day_names)
         if not generations:
             return F.col("generation") == 0
         days = F.lit([_value(day) for day in generations])

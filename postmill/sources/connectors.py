@@ -33,4 +33,5 @@ class Connector:
         return spark.read.format(self.format).options(**self.options).load()
 
     def write(self, rows: DataFrame, mode: str) -> None:
+        """Write with one of Spark's save modes, such as 'append' or 'errorifexists'."""
         rows.write.format(self.format).options(**self.options).mode(mode).save()

@@ -34,6 +34,7 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def table_connector(data_dir: str, name: str) -> Connector:
+    """The table as a data source, for jobs that can also read from a database."""
     return Connector("parquet", {"path": literal_pattern(table_path(data_dir, name))})
 
 
@@ -43,6 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of ``TABLES``, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

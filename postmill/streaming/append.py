@@ -20,6 +20,13 @@ def streamed_posts(records: DataFrame) -> DataFrame:
     return clean(records.where(is_valid())).withColumn("ts", F.col("msg_ts"))
 
 
+def quarantine_rejects(records: Batch, quarantine: Appendable) -> None:
+    """Keep a batch's rejected records. A batch without any leaves no empty files behind."""
+    rejects = records.rows.where(is_rejected())
+    if not rejects.isEmpty():
+        quarantine.append(rejects, records.name)
+
+
 def start_clean_append(
     messages: DataFrame,
     table: Appendable,
@@ -34,7 +41,7 @@ def start_clean_append(
     """
 
     def write(batch: Batch) -> None:
-        quarantine.append(batch.rows.where(is_rejected()), batch.name)
+        quarantine_rejects(batch, quarantine)
         table.append(streamed_posts(batch.rows), batch.name)
         if after_write:
             after_write(batch)

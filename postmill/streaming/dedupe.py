@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postmill.folders import Folder
 from postmill.functions.clock import HOUR, as_instant, seconds, slot_of
 from postmill.operators.clean import clean
+from postmill.operators.deliveries import distinct_events
 from postmill.operators.feed import EVENT_ORDER
 from postmill.schema import without
 from postmill.sinks.tables import Appendable, AppendTable
@@ -63,15 +64,16 @@ def start_resend_filter(
     timed = timed.withWatermark("sent", f"{memory} seconds")
     if splits > 1:
         # The batch's time is part of the salt, so this step never looks beyond one batch.
-        split = F.struct(F.current_timestamp(), F.spark_partition_id() % splits)
+        salt = F.pmod(F.xxhash64("event_id", F.spark_partition_id()), F.lit(splits))
+        split = F.struct(F.current_timestamp(), salt)
         timed = timed.withColumn("split", split).dropDuplicatesWithinWatermark(["post", "split"])
     firsts = timed.dropDuplicatesWithinWatermark(["post"]).select(*SENDING)
 
     def write(batch: Batch) -> None:
         passed.append(batch.rows.where("is_first"), batch.name)
         # A replay may pick other events of the same posts, so the stored choice is what counts.
-        let_through = passed.read(batch.name)
-        held_back.append(batch.rows.join(let_through, "event_id", "left_anti"), batch.name)
+        others = distinct_events(batch.rows).join(passed.read(batch.name), "event_id", "left_anti")
+        held_back.append(others, batch.name)
 
     flagged = firsts.withColumn("is_first", F.lit(True))
     return run.for_each_batch(flagged.union(sendings.withColumn("is_first", F.lit(False))), write)
@@ -104,7 +106,7 @@ def with_recovered(passed: DataFrame, held_back: DataFrame, memory: int = HOUR)
 
 
 def _spaced(sendings: Column, gap: int) -> Column:
-    """Of sendings in time order, the first and then each that is over ``gap`` after the last kept."""
+    """Of sendings in time order, the first and each that is over ``gap`` after the last kept."""
 
     def keep_if_due(kept: Column, sending: Column) -> Column:
         is_due = sending["ts"] - F.element_at(kept, -1)["ts"] > seconds(gap)

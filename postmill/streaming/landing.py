@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.operators.records import is_rejected
 from postmill.plans.post_store import landed_posts, object_records
 from postmill.schema import CLEAN_POST
 from postmill.sinks.tables import Appendable, DayTable
 from postmill.sources.landing import messages_as_lines
+from postmill.streaming.append import quarantine_rejects
 from postmill.streaming.run import Batch, StreamRun
 
 LANDED_POST = {"object_key": "string", "pos": "int", "landed_at": "timestamp_ntz"} | CLEAN_POST
@@ -25,7 +25,7 @@ def start_landed_cleaning(
     """Append the valid records of each new file, cleaned, with the object they came from."""
 
     def write(batch: Batch) -> None:
-        quarantine.append(batch.rows.where(is_rejected()), batch.name)
+        quarantine_rejects(batch, quarantine)
         table.append(landed_posts(batch.rows), batch.name)
 
     return run.for_each_batch(object_records(lines), write)

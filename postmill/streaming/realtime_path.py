@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.operators.records import decode_messages, is_rejected
+from postmill.operators.records import decode_messages
 from postmill.plans.ingest import judge_requests, publish_judged
 from postmill.schema import MESSAGE_ID, RECORD_ID, STORED_POST
 from postmill.sinks.tables import Appendable
 from postmill.sources.topic import Topic
-from postmill.streaming.append import streamed_posts
+from postmill.streaming.append import quarantine_rejects, streamed_posts
 from postmill.streaming.run import Batch, StreamRun
 
 REQUESTED_POST = {"request_id": "bigint"} | STORED_POST | RECORD_ID
@@ -37,7 +37,7 @@ def start_consuming(
     """
 
     def write(batch: Batch) -> None:
-        quarantine.append(batch.rows.where(is_rejected()), batch.name)
+        quarantine_rejects(batch, quarantine)
         table.append(streamed_posts(batch.rows), batch.name)
 
     place = F.when(F.col("request_id").isNull(), F.struct(*MESSAGE_ID))

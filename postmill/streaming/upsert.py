@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.operators.records import decode_messages, is_rejected
+from postmill.operators.records import decode_messages
 from postmill.sinks.keyed_table import Upsertable
 from postmill.sinks.tables import Appendable
-from postmill.streaming.append import streamed_posts
+from postmill.streaming.append import quarantine_rejects, streamed_posts
 from postmill.streaming.run import Batch, StreamRun
 
 
@@ -16,7 +16,7 @@ def start_upsert(
     """Upsert every batch. Versions decide, so a late message never overwrites a newer row."""
 
     def write(batch: Batch) -> None:
-        quarantine.append(batch.rows.where(is_rejected()), batch.name)
+        quarantine_rejects(batch, quarantine)
         store.upsert(streamed_posts(batch.rows), batch.name)
 
     new_messages = run.once_per_message(messages.drop("origin_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from postmill.folders import Folder
 from postmill.operators import skew
-from postmill.session import session_settings
+from postmill.session import SESSION_SETTINGS, session_settings
 from tests.awkward_data import write_awkward_tables
 
 
@@ -18,13 +18,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     java_options = f"-XX:TieredStopAtLevel=1 -Dderby.stream.error.file={scratch}/derby.log"
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{java_options} -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -6,6 +6,7 @@ import pytest
 
 from postmill.intermediate import measured
 from postmill.operators import skew
+from postmill.operators.deliveries import distinct_events
 from postmill.operators.records import decode_bodies, decode_messages, is_valid
 from postmill.queries.registry import QUERIES
 from postmill.session import CHECKPOINT_SETTING, shared_folder
@@ -58,6 +59,13 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, explain, monkeypatch):
         assert ("Broadcast" in plan) == is_broadcast
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_new_events_are_found_with_one_shuffle_of_the_feed(spark, small_data, explain):
+    events = distinct_events(read_table(spark, small_data, "post_events"))
+    plan = explain(events.join(spark.range(9).toDF("event_id"), "event_id", "left_anti"))
+    assert len(re.findall(r"Exchange\nInput .*description", plan)) == 1
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared_folder(spark) in path for path in measured(spark.range(9)).df.inputFiles())

@@ -103,6 +103,7 @@ def test_the_real_time_job_runs_until_it_is_stopped(folder, topic, quarantine):
     finally:
         query.stop()
     assert rows(table.read(), "follower_count") == bag(10_000, 10)
+    assert quarantine.batches() == []
 
 
 def test_losing_cached_rows_between_two_outputs_loses_no_record(folder, topic, run):

@@ -74,6 +74,7 @@ def test_replacing_a_day_leaves_the_files_of_other_days_untouched(spark, folder)
         table.replace_day(at().date(), dated(spark, (number, 0), (99, 1)))
     table.append(dated(spark, (3, 0)))
     assert rows(table.read(), "id") == bag(20, 3, 2)
+    assert rows(table.read([at().date(), at(days=5).date()]), "id") == bag(20, 3)
     assert table.read([at(days=1).date()]).inputFiles() == other_files
 
 
