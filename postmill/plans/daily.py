@@ -133,6 +133,8 @@ def load_keyed_daily(
     """Upsert the objects of run date ``first``, or of ``first`` to ``last``, by ``unique_id``."""
     last = last or first
     lines = _objects_of_runs(landing, first, last)
+    if _nothing_landed(lines, first, last):
+        return
     if ledger.covers(lines, first, last):
         _log.info("the runs of %s to %s have already taken all their objects", first, last)
         return
@@ -152,7 +154,10 @@ def load_wide_rows_daily(
 ) -> None:
     """Upsert the objects of the run dates by index. The first run creates the table."""
     last = last or first
-    with cached(_dated_records(_objects_of_runs(landing, first, last))) as records:
+    lines = _objects_of_runs(landing, first, last)
+    if _nothing_landed(lines, first, last):
+        return
+    with cached(_dated_records(lines)) as records:
         _keep_rejects(records, quarantine, first, last)
         table.upsert(landed_posts(records))
 
@@ -165,6 +170,14 @@ def _objects_of_runs(landing: DayTable, first: date, last: date) -> DataFrame:
     return landing.read(days).where(run_date(F.col("landed_at")).between(first, last))
 
 
+def _nothing_landed(lines: DataFrame, first: date, last: date) -> bool:
+    """An empty run is no error, but usually means that the landing job is down."""
+    is_empty = lines.isEmpty()
+    if is_empty:
+        _log.warning("no objects have landed for the runs of %s to %s", first, last)
+    return is_empty
+
+
 def _dated_records(lines: DataFrame) -> DataFrame:
     records = object_records(lines, keep_empty=True)
     return records.withColumn("run_date", run_date(F.col("landed_at")))

@@ -12,6 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Without this, a long-running job would keep every checkpoint that it ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Large enough for all the generated code of a micro-batch, so that the next can reuse it.

@@ -8,14 +8,13 @@ replayed batches do no harm.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
-from postmill.operators.keyed import check_primary_key, first_per_key
+from postmill.operators.keyed import CheckFailed, check_primary_key, first_per_key
 from postmill.operators.skew import can_broadcast_hashes
 from postmill.schema import Schema, conform
 from postmill.sinks.tables import AppendTable, SnapshotTable
@@ -96,17 +95,21 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Upsert by writing a new snapshot, which spares later readers the merge."""
-        self._publish(self._live(self._winners(self._versions().union(conform(rows, self.schema)))))
+        basis = self._contents()
+        versions = self._versions().union(conform(rows, self.schema))
+        self._publish(self._live(self._winners(versions)), basis)
 
     def compact(self) -> None:
         """Fold the stored batches into a new snapshot."""
-        self._publish(self.read())
+        basis = self._contents()
+        self._publish(self.read(), basis)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows that already have a primary key."""
-        if self._snapshots.generation() or self._changes().batches():
+        basis = self._contents()
+        if any(basis):
             raise FileExistsError(f"table {self.folder.path} already exists")
-        self._publish(rows)
+        self._publish(rows, basis)
 
     def has(self, batch: str) -> bool:
         """Whether the batch was written since the last compaction."""
@@ -120,6 +123,11 @@ class KeyedTable:
         generation = self._snapshots.generation() if generation is None else generation
         return AppendTable(self.folder / "changes" / f"after={generation}", self.schema)
 
+    def _contents(self) -> tuple[int, list[str]]:
+        """The number of the current snapshot and the names of the batches written since."""
+        generation = self._snapshots.generation()
+        return generation, self._changes(generation).batches()
+
     def _versions(self) -> DataFrame:
         """The stored rows as they are: every key's winner, and perhaps rows that it beats."""
         generation = self._snapshots.generation()
@@ -147,9 +155,18 @@ class KeyedTable:
     def _live(self, winners: DataFrame) -> DataFrame:
         return winners.where(~F.col(IS_DELETED)) if IS_DELETED in self.schema else winners
 
-    def _publish(self, rows: DataFrame) -> None:
-        """Readers switch over only when the snapshot is complete and has passed the key check."""
-        check = partial(check_primary_key, key=self.key, nullable=self.nullable_key)
+    def _publish(self, rows: DataFrame, basis: tuple[int, list[str]]) -> None:
+        """Readers switch over only when the snapshot is complete and has passed the key check.
+
+        It is refused if the table has changed since ``basis``, as it would hide those changes.
+        That catches a second writer in most cases, but it is not a lock.
+        """
+
+        def check(written: DataFrame) -> None:
+            check_primary_key(written, self.key, self.nullable_key)
+            if self._contents() != basis:
+                raise CheckFailed(f"another job wrote to {self.folder.path} in the meantime")
+
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         self._snapshots.publish(rows, check)

@@ -24,6 +24,8 @@ SENDING = {
 # Events are recovered at this many points within the memory's span: for an hour, every minute.
 _SLOTS_PER_MEMORY = 60
 
+_POST_KEY = ["unique_id", "unidentified"]
+
 
 def start_event_dedupe(events: DataFrame, table: Appendable, run: StreamRun) -> StreamingQuery:
     """Write each ``event_id`` once, however late its copies come."""
@@ -60,14 +62,14 @@ def start_resend_filter(
     A hot post is first thinned out in ``splits`` tasks; a feed without one can do with 1.
     """
     sendings = clean(events).select(*SENDING)
-    timed = sendings.withColumns({"post": _post(), "sent": as_instant(F.col("ts"))})
+    timed = _with_post_key(sendings).withColumn("sent", as_instant(F.col("ts")))
     timed = timed.withWatermark("sent", f"{memory} seconds")
     if splits > 1:
         # The batch's time is part of the salt, so this step never looks beyond one batch.
-        salt = F.pmod(F.xxhash64("event_id", F.spark_partition_id()), F.lit(splits))
-        split = F.struct(F.current_timestamp(), salt)
-        timed = timed.withColumn("split", split).dropDuplicatesWithinWatermark(["post", "split"])
-    firsts = timed.dropDuplicatesWithinWatermark(["post"]).select(*SENDING)
+        split = (F.spark_partition_id() + slot_of(F.col("ts"), memory)) % splits
+        salted = timed.withColumn("salt", F.struct(F.current_timestamp(), split))
+        timed = salted.dropDuplicatesWithinWatermark([*_POST_KEY, "salt"])
+    firsts = timed.dropDuplicatesWithinWatermark(_POST_KEY).select(*SENDING)
 
     def write(batch: Batch) -> None:
         passed.append(batch.rows.where("is_first"), batch.name)
@@ -86,19 +88,20 @@ def with_recovered(passed: DataFrame, held_back: DataFrame, memory: int = HOUR)
     no event that stays out is further than that, plus one slot, from the nearest one kept. Only a
     slot's first event is a candidate, so even the hottest post brings just one row per slot.
     """
-    of_post, sent = Window.partitionBy("post"), F.col("first.ts")
-    since_passed = sent - F.max("passed_ts").over(of_post.orderBy("slot"))
-    until_passed = F.min("passed_ts").over(of_post.orderBy(F.desc("slot"))) - sent
+    in_time, sent = Window.partitionBy(*_POST_KEY).orderBy("slot"), F.col("first.ts")
+    since_passed = sent - F.max("passed_ts").over(in_time)
+    until_passed = F.expr("lead(passed_ts) IGNORE NULLS").over(in_time) - sent
     slot = slot_of(F.col("ts"), max(memory // _SLOTS_PER_MEMORY, 1))
     sending = F.struct(*EVENT_ORDER, *without(SENDING, *EVENT_ORDER))
     recovered = (
         passed.withColumn("passed_ts", F.col("ts"))
         .unionByName(held_back, allowMissingColumns=True)
-        .groupBy(_post().alias("post"), slot.alias("slot"))
+        .transform(_with_post_key)
+        .groupBy(*_POST_KEY, slot.alias("slot"))
         .agg(F.min(sending).alias("first"), F.min("passed_ts").alias("passed_ts"))
         .withColumn("distance", F.least(F.abs(since_passed), until_passed))
         .where(F.isnull("distance") | (F.col("distance") > seconds(memory)))
-        .groupBy("post")
+        .groupBy(*_POST_KEY)
         .agg(F.sort_array(F.collect_list("first")).alias("candidates"))
         .select(F.inline(_spaced(F.col("candidates"), memory)), F.lit(True).alias("is_recovered"))
     )
@@ -115,6 +118,6 @@ def _spaced(sendings: Column, gap: int) -> Column:
     return F.aggregate(sendings, F.slice(sendings, 1, 1), keep_if_due)
 
 
-def _post() -> Column:
+def _with_post_key(sendings: DataFrame) -> DataFrame:
     """An event without an id is a post of its own."""
-    return F.struct("unique_id", F.when(F.isnull("unique_id"), F.col("event_id")).alias("alone"))
+    return sendings.withColumn("unidentified", F.when(F.isnull("unique_id"), F.col("event_id")))

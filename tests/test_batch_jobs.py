@@ -90,6 +90,14 @@ def test_a_run_is_due_from_eight_in_utc(now, day):
     assert daily.last_due_date(datetime.fromisoformat(f"2024-01-10T{now}")) == date(2024, 1, day)
 
 
+def test_a_run_without_objects_warns_and_writes_nothing(folder, landing, caplog):
+    store, ledger = post_store(folder / "store"), daily.Ledger(folder / "ledger")
+    quarantine = daily.run_quarantine(folder / "bad")
+    daily.load_keyed_daily(landing, store, quarantine, ledger, date(2024, 2, 1))
+    assert "no objects have landed" in caplog.text
+    assert folder.names() == ["landing"]
+
+
 def test_a_range_of_dates_costs_only_its_stored_days(folder, landing):
     table, quarantine = wide_rows.daily_wide_row_table(folder / "rows"), folder / "bad"
     all_time = date(1970, 1, 1), date.max

@@ -117,6 +117,19 @@ def test_a_failed_load_leaves_the_previous_table(spark, keyed):
     assert rows(keyed.read(), "id") == bag(1)
 
 
+def test_a_snapshot_that_would_hide_another_jobs_batch_is_refused(spark, keyed):
+    class Overtaken(KeyedTable):
+        def read(self):
+            before = super().read()
+            keyed.upsert(versions(spark, (2, 1)))
+            return before
+
+    keyed.create(versions(spark, (1, 1)))
+    with pytest.raises(CheckFailed, match="another job"):
+        Overtaken(**vars(keyed)).compact()
+    assert rows(keyed.read(), "id") == bag(1, 2)
+
+
 def test_a_table_is_created_once_and_only_with_a_unique_key(spark, keyed):
     with pytest.raises(CheckFailed):
         keyed.create(versions(spark, (1, 1), (1, 2)))
