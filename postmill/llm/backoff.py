@@ -118,7 +118,8 @@ def _score(blocks: DataFrame, counts: NgramCounts, penalty: float, leave_out: bo
     n_lanes = max(1, _total_words(blocks) // (counts.n_partitions * WORDS_PER_PARTITION))
     matches = []
     for order, table in enumerate(counts.tables, start=1):
-        joined = _join(_exploded(blocks, order, counts.n_partitions), table, counts.n_partitions, n_lanes)
+        ngrams = _exploded(blocks, order, counts.n_partitions).drop("counts")
+        joined = _join(ngrams, table, counts.n_partitions, n_lanes)
         matches.append(materialized(joined).withColumn("order", F.lit(order)))
 
     scorer = _Scorer(len(counts.tables), penalty, counts.n_words, leave_out)
@@ -132,14 +133,12 @@ def _score(blocks: DataFrame, counts: NgramCounts, penalty: float, leave_out: bo
 
 
 def _join(ngrams: DataFrame, table: DataFrame, n_partitions: int, n_lanes: int) -> DataFrame:
-    first_lane = F.col("partition") * n_lanes
+    first_lane, n_tasks = F.col("partition") * n_lanes, n_partitions * n_lanes
     sides = (
-        ngrams.drop("counts").withColumn("lane", first_lane + F.pmod(F.hash("block"), F.lit(n_lanes))),
+        ngrams.withColumn("lane", first_lane + F.pmod(F.hash("block"), F.lit(n_lanes))),
         table.withColumn("lane", F.explode(F.sequence(first_lane, first_lane + n_lanes - 1))),
     )
-    asked, known = (
-        side.repartitionById(n_partitions * n_lanes, F.col("lane")).groupBy("lane") for side in sides
-    )
+    asked, known = (side.repartitionById(n_tasks, F.col("lane")).groupBy("lane") for side in sides)
     return asked.cogroup(known).applyInArrow(_look_up, _MATCHES)
 
 

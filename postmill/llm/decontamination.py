@@ -8,7 +8,7 @@ All of it runs on Spark's built-in functions.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -117,7 +117,7 @@ def _least(*values: Column) -> Column:
     return F.least(*values) if len(values) > 1 else values[0]
 
 
-def _sliding(values: Column, size: int, combine) -> Column:
+def _sliding(values: Column, size: int, combine: Callable[..., Column]) -> Column:
     """``combine`` of every ``size`` consecutive elements."""
     firsts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
     return F.transform(
@@ -140,7 +140,7 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _sieves(items: DataFrame, window: int) -> list[_Sieve]:
     """One sieve for full windows, and a finer one for each power of two that short items need."""
-    short = sorted(size for (size,) in items.where(F.col("size") < window).select("size").distinct().collect())
+    short = sorted({size for (size,) in items.select("size").distinct().collect()} - {window})
     by_guarantee = groupby(short, lambda size: 1 << (size.bit_length() - 1))
     return [_Sieve(window, (window,)), *(_Sieve(t, tuple(sizes)) for t, sizes in by_guarantee)]
 
@@ -159,7 +159,8 @@ def _candidate_windows(texts: DataFrame, items: DataFrame, sieves: Sequence[_Sie
     """Per document that shares a fingerprint with an item, the windows around those hits."""
     key = ["sieve", "fingerprint"]
     sizes = F.array(*(F.lit(list(sieve.sizes)) for sieve in sieves))[F.col("sieve")]
-    wanted = _fingerprints(items, F.col("words"), sieves).where(F.array_contains(sizes, F.col("size")))
+    is_own_sieve = F.array_contains(sizes, F.col("size"))
+    wanted = _fingerprints(items, F.col("words"), sieves).where(is_own_sieve)
     offered = _fingerprints(texts, _words(F.col("text")), sieves).select(*DOCUMENT, "span", *key)
     hits = lookup_by_size(offered, measured(wanted.select(*key).distinct()), key, "left_semi")
 

@@ -10,7 +10,7 @@ searched in waves, and a query is sent only to the blocks that can still improve
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postmill.intermediate import materialized
@@ -119,7 +119,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.withColumn("length", F.sqrt(squares)).dropna(subset=["vec_id", "length"])
 
 
-def _extent(vectors: DataFrame):
+def _extent(vectors: DataFrame) -> Row:
     return vectors.agg(
         F.count("*").alias("n_rows"),
         F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("dimension"),
@@ -143,12 +143,15 @@ def _with_floor(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame
     return queries.join(kth, "query", "left").withColumn("floor", F.coalesce("score", unknown))
 
 
-def _search_wave(queries: DataFrame, blocks: DataFrame, n_groups: int, search) -> DataFrame:
+def _search_wave(
+    queries: DataFrame, blocks: DataFrame, n_groups: int, search: Callable[..., pa.Table]
+) -> DataFrame:
     """Each task takes one group of queries through one block of candidates."""
     longest = blocks.groupBy("block").agg(F.max("length")).collect()
     listed = [F.struct(F.lit(b).alias("block"), F.lit(top).alias("longest")) for b, top in longest]
+    extents = F.array(*listed).cast("array<struct<block: int, longest: double>>")
     visits = (
-        queries.select("*", F.inline(F.array(*listed).cast("array<struct<block: int, longest: double>>")))
+        queries.select("*", F.inline(extents))
         .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor"))
         .withColumn("group", F.pmod(F.hash("query"), F.lit(n_groups)))
     )

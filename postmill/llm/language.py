@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postmill.intermediate import materialized
 from postmill.llm.rows import readable_text, unpacked, whole_row
 from postmill.llm.words import mixed, sliced, slices
+from postmill.session import shuffle_partitions
 
 UNDETERMINED = "und"
 
@@ -136,7 +137,7 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     # One row per language.
     shares = F.broadcast(materialized(texts.groupBy("lang").agg(share.alias("share"))))
     sample = texts.join(shares, "lang").where("draw <= share").select("lang", "text").distinct()
-    return sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "text").sortWithinPartitions("lang")
+    return sample.repartition(shuffle_partitions(labelled.sparkSession), "text")
 
 
 def _usual_ngrams(counts: DataFrame) -> DataFrame:
@@ -152,9 +153,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         languages = batch["lang"].dictionary_encode()
         for text, ngrams in _ngrams(batch["text"].to_pylist()):
             table = pa.table({"lang": languages.indices.take(text), "ngram": ngrams.view(np.int64)})
-            counted = table.group_by(["lang", "ngram"], use_threads=False).aggregate([([], "count_all")])
-            columns = [languages.dictionary.take(counted["lang"]), counted["ngram"], counted["count_all"]]
-            yield from pa.table(columns, ["lang", "ngram", "n"]).to_batches()
+            groups = table.group_by(["lang", "ngram"], use_threads=False)
+            lang, ngram, n = groups.aggregate([([], "count_all")]).columns
+            counted = pa.table({"lang": languages.dictionary.take(lang), "ngram": ngram, "n": n})
+            yield from counted.to_batches()
 
 
 def _filter_bits(
@@ -189,8 +191,8 @@ def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     symbols = folded[points]
     text = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in texts])
     is_letter = symbols != ord(" ")
-    counts = np.r_[True, is_letter[1:] | is_letter[:-1] | (text[1:] != text[:-1])]
-    return symbols[counts], text[counts]
+    is_kept = np.r_[True, is_letter[1:] | is_letter[:-1] | (text[1:] != text[:-1])]
+    return symbols[is_kept], text[is_kept]
 
 
 def _probes(ngrams: np.ndarray, n_cells: int) -> list[np.ndarray]:

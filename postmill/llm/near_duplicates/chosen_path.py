@@ -84,8 +84,8 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
         compared = materialized(_brute_force(chunks, texts, search.min_agreement()))
         ties.append(compared.select(F.inline("ties")))
 
-        is_final = F.col("is_alike") | F.lit(level == search.max_levels)
-        verdicts = measured(compared.where("path IS NOT NULL").select("path", is_final.alias("is_final")))
+        is_final = (F.col("is_alike") | F.lit(level == search.max_levels)).alias("is_final")
+        verdicts = measured(compared.where("path IS NOT NULL").select("path", is_final))
         if not verdicts.n_rows:
             break
         large = lookup_by_size(chunks, verdicts, ["path"], "inner")
@@ -123,7 +123,8 @@ def _brute_force(chunks: DataFrame, texts: DataFrame, min_agreement: int) -> Dat
         .distinct()
     )
     return (
-        distinct.select("path", F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
+        distinct.withColumn("bucket", F.xxhash64("nodes"))
+        .select("path", "bucket", F.explode("nodes").alias("node"))
         .join(texts, "node")
         .groupBy("path", "bucket")
         .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
@@ -146,7 +147,8 @@ def _split(batches: Iterator[pa.RecordBatch], fan_out: float) -> Iterator[pa.Rec
                 draw = mixed(path + 1)
                 n_children = (fan_out + draw / 2.0**64).astype(np.int64)
                 child = ranges(np.ones_like(n_children), n_children).view(np.uint64)
-                text, choice = np.repeat(text, n_children), mixed(np.repeat(draw, n_children) + child)
+                text = np.repeat(text, n_children)
+                choice = mixed(np.repeat(draw, n_children) + child)
                 path = mixed(choice + tokens[text, choice % SKETCH_SIZE])
             yield pa.record_batch({"path": path.view(np.int64), "node": part["node"].take(text)})
 

@@ -59,7 +59,8 @@ def _with_digests(documents: DataFrame) -> DataFrame:
 
 def _linked_texts(rows: DataFrame, n: int, search: ChosenPath) -> Measured:
     """(digest, copies, class_id, n_links, is_first_text) for each distinct text with a link."""
-    worded = rows.select("id", "digest", readable_text("row.text")).where(F.col("text").rlike(r"\S"))
+    has_words = F.col("text").rlike(r"\S")
+    worded = rows.select("id", "digest", readable_text("row.text")).where(has_words)
     with releasing_shuffles(rows.sparkSession):
         texts = _distinct_texts(worded, n)
         groups = connected_components(candidate_ties(texts.select("node", "sketch"), search))

@@ -56,7 +56,8 @@ def least_connected(nodes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
 def _compare_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     nodes, block, facing = (tile[name].to_numpy() for name in ("node", "block", "facing"))
     sizes, shared = _overlaps(*shingle_hashes(tile["text"], n))
-    is_linked = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (facing[:, None] == block)
+    similarity = shared / (sizes[:, None] + sizes - shared)
+    is_linked = (similarity >= threshold) & (facing[:, None] == block)
     np.fill_diagonal(is_linked, False)
     n_links = is_linked @ tile["copies"].to_numpy()
     columns = {"node": nodes, "n_links": n_links, "other": least_connected(nodes, is_linked)}
@@ -72,7 +73,8 @@ def _overlaps(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     sizes = np.bincount(owner, minlength=n_sets)
 
     is_shared = np.bincount(shingle) > 1
-    column, owner = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]], owner[is_shared[shingle]]
+    shingle, owner = shingle[is_shared[shingle]], owner[is_shared[shingle]]
+    column = (np.cumsum(is_shared) - 1)[shingle]
     n_columns, shared = is_shared.sum(), np.zeros((n_sets, n_sets))
     for first in range(0, n_columns, _SHINGLES_PER_PRODUCT):
         end = min(first + _SHINGLES_PER_PRODUCT, n_columns)

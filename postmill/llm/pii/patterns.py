@@ -19,7 +19,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Deliberately loose: labelers and classifier sort out the dates, versions and titles among them.
 _CANDIDATES = {
-    "email": r"\b[\w.%+-]{1,64}(?:@| ?[\[(]at[\])] ?)[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}){1,8}"
+    "email": r"\b[\w.%+-]{1,64}(?:@| ?[\[(]at[\])] ?)[\w-]{1,63}"
+    r"(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}){1,8}"
     r"|\b[\w.]{1,64} at [\w-]{1,63}(?: dot [\w-]{1,63}){1,8}",
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b|\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
@@ -67,8 +68,8 @@ def base_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     for kind, pattern, is_valid in (
         ("ip", _IP, is_ipv4),
-        ("card", _DIGIT_GROUPS, lambda found: 12 <= len(digits(found)) <= 19 and passes_luhn(found)),
-        ("phone", _PHONE, lambda found: 9 <= len(digits(found)) <= 15),
+        ("card", _DIGIT_GROUPS, lambda hit: 12 <= len(digits(hit)) <= 19 and passes_luhn(hit)),
+        ("phone", _PHONE, lambda hit: 9 <= len(digits(hit)) <= 15),
     ):
         spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0])]
     return in_text_order(spans)

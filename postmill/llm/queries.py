@@ -83,7 +83,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links, by five-word shingles and a similarity of 0.8 or more."""
-    return find_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+    classes = find_near_duplicates(read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,6 @@ from postmill.operators.skew import lookup_by_size
 
 _RUNS = "id long, variant long, minimizer long, first int, end int"
 _VISITS = "walk long, step int, node long, turn long"
-_SPAN = [*DOCUMENT, "first", "end"]
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -49,7 +48,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         # A walk that is a copy as a whole adds nothing to the graph.
         walks = _with_verdict(walks)
         unitigs = _with_verdict(_unitigs(walks.where(~F.col("is_repeat")), window))
-        repeats = walks.where("is_repeat").select(_SPAN).union(unitigs.where("is_repeat").select(_SPAN))
+        repeats = walks.unionByName(unitigs, allowMissingColumns=True).where("is_repeat")
         spans = F.sort_array(F.collect_set(F.struct("first", "end")))
         removed = measured(repeats.groupBy(*DOCUMENT).agg(spans.alias("removed")))
     return _cut(lookup_by_size(rows, removed, DOCUMENT))
@@ -76,9 +75,8 @@ def _shared_walks(texts: DataFrame, window: int) -> DataFrame:
     walks = lookup_by_size(texts, measured(stretches), DOCUMENT, "inner").select(
         *DOCUMENT, F.inline(_paths(words, F.col("firsts"), F.col("ends"), window))
     )
-    return materialized(
-        walks.withColumns({"digest": digest(F.col("text")), "walk": F.monotonically_increasing_id()})
-    )
+    names = {"digest": digest(F.col("text")), "walk": F.monotonically_increasing_id()}
+    return materialized(walks.withColumns(names))
 
 
 def _unitigs(walks: DataFrame, window: int) -> DataFrame:
@@ -146,10 +144,10 @@ def _cut(rows: DataFrame) -> DataFrame:
         )
         return F.concat_ws("", F.flatten(gaps))
 
-    newly_covered = F.transform(
-        "removed", lambda span, i: span["end"] - F.greatest(span["first"], F.get("removed", i - 1)["end"])
-    )
-    n_removed = F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more)
+    def newly_covered(span: Column, i: Column) -> Column:
+        return span["end"] - F.greatest(span["first"], F.get("removed", i - 1)["end"])
+
+    n_removed = F.aggregate(F.transform("removed", newly_covered), F.lit(0), lambda a, b: a + b)
     shortened = let(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), kept)
     return unpacked(
         rows,

@@ -84,7 +84,9 @@ class WordEncoder(TextEncoder):
         """Runs of letters go through in one text, unless normalising breaks one of them up."""
         ids = np.array(self._ids([" ".join(words.to_pylist())])[0], np.uint32)
         ends = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else super().encode(words)
+        if len(ends) != len(words):
+            return super().encode(words)
+        return ids, np.diff(ends, prepend=-1)
 
 
 def _concatenated(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,12 @@ from postmill.operators.skew import lookup_by_size
 ACTIONS = ("remove", "allow", "block")
 
 _RULE = ["host", "path", "list_name"]
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_DECIDED_BY = ["list_name", "rule", "valid_from", "valid_to"]
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*"  # host and port
+    r"([^?#\s]*)"  # path
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return unpacked(
         lookup_by_size(rows, measured(decided), ["address", "at"]),
         verdict=F.coalesce("decision.action", F.when(is_valid, "unlisted").otherwise("invalid")),
-        **{name: F.col("decision")[name] for name in ("list_name", "rule", "valid_from", "valid_to")},
+        **{name: F.col("decision")[name] for name in _DECIDED_BY},
     )
 
 
