@@ -25,8 +25,6 @@ MAX_MATRIX_CELLS = 2**21
 
 # A monotonically increasing id holds the row's number in its partition in so many low bits.
 _RANK_BITS = 33
-# An outcome this much less likely than the likeliest is below the resolution of a double.
-_NEGLIGIBLE = 2.0**-60
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -74,20 +72,33 @@ def communication_matrix(
 
 
 def _hypergeometric(good: int, bad: int, draws: int, generator: random.Random) -> int:
-    """The good balls among ``draws`` taken from an urn, which may hold billions."""
-
-    def next_over_this(k: int) -> float:
-        return (good - k) * (draws - k) / ((k + 1) * (bad - draws + k + 1))
-
-    low = high = (draws + 1) * (good + 1) // (good + bad + 2)
-    weights = {low: 1.0}
-    while high < min(good, draws) and weights[high] > _NEGLIGIBLE:
-        weights[high + 1] = weights[high] * next_over_this(high)
-        high += 1
-    while low > max(0, draws - bad) and weights[low] > _NEGLIGIBLE:
-        weights[low - 1] = weights[low] / next_over_this(low - 1)
-        low -= 1
-    return generator.choices(list(weights), list(weights.values()))[0]
+    """The good balls among ``draws`` taken from an urn, which may hold billions.
+
+    The ratio-of-uniforms method (Stadlober, 1990) takes a few tries, whatever the numbers.
+    """
+    total, least, most = good + bad, max(0, draws - bad), min(good, draws)
+    if least == most:
+        return least
+    mean, mode = draws * good / total, (draws + 1) * (good + 1) // (total + 2)
+    variance = mean * bad / total * (total - draws) / (total - 1)
+    width = 2 * math.sqrt(2 / math.e * (variance + 0.5)) + 3 - 2 * math.sqrt(3 / math.e)
+
+    def cells(k: int) -> tuple[int, ...]:
+        return k, good - k, draws - k, bad - draws + k
+
+    while True:
+        height = 1 - generator.random()
+        k = math.floor(mean + 0.5 + width * (generator.random() - 0.5) / height)
+        if least <= k <= most:
+            if 2 * math.log(height) <= sum(map(_log_factorial_ratio, cells(mode), cells(k))):
+                return k
+
+
+def _log_factorial_ratio(a: int, b: int) -> float:
+    """log(a! / b!). For large numbers Stirling's series keeps the digits that would cancel."""
+    if min(a, b) < 1000:
+        return math.lgamma(a + 1) - math.lgamma(b + 1)
+    return (a + 0.5) * math.log1p((a - b) / b) + (a - b) * (math.log(b) - 1 - 1 / (12 * a * b))
 
 
 def _permute_partitions(rows: DataFrame, generator: random.Random) -> DataFrame:
