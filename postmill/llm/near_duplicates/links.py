@@ -1,46 +1,53 @@
 """The exact check of groups of candidates. It counts their links and never lists the pairs.
 
 A large group is cut into blocks, and each task compares two blocks, so that no task holds more.
+
+A flood of near copies is not compared with itself at all. Jaccard distance is a metric, so the
+texts within half the allowed distance of one centre, the group's core, are all linked with each
+other. Counting them is enough, and only the others have to be compared with anything.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import measured
+from postmill.intermediate import Measured, measured
 from postmill.llm.near_duplicates.shingles import shingle_hashes
+from postmill.llm.words import slices
+from postmill.operators.keyed import top_per_key
 from postmill.operators.skew import lookup_by_size
 from postmill.session import shuffle_partitions
 
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 BLOCK_BYTES = 4 * 1024**2
 
+# A centre is the shingles that most of so many texts have. Any centre gives the same links.
+_CENTRE_TEXTS = 9
 _SHINGLES_PER_PRODUCT = 4096
 
 
 def exact_links(members: DataFrame, n: int, threshold: float) -> DataFrame:
-    """From (group, node, copies, text) to (node, n_links, other), a row per text and tile.
+    """From (group, node, copies, text) to (node, n_links, other), a row per text and tile or core.
 
-    ``n_links`` adds up the copies of the text's partners in the tile. ``other`` is the least node
-    that it is connected with there. Every pair of a group lies in exactly one tile.
+    ``n_links`` adds up the copies of the text's partners there, and ``other`` is the least node
+    that it is connected with there. Every pair of a group lies in exactly one tile or core.
     """
-    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    large = members.groupBy("group").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tile = ["group", "low", "high"]
-    compare = partial(_compare_tile, n=n, threshold=threshold)
-    return (
-        lookup_by_size(members, measured(large), ["group"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: compare(rows), "node long, n_links long, other long")
-    )
+    loads = members.groupBy("group").agg(_n_blocks(F.col("text")).alias("n_blocks"))
+    large = measured(loads.where("n_blocks > 1").select("group"))
+    small = lookup_by_size(members, large, ["group"], "left_anti")
+    placed = small.withColumns({"block": F.lit(0), "facing": F.lit(0)})
+    if not large.n_rows:
+        return _compare_tiles(placed, n, threshold)
+
+    crowded = lookup_by_size(members, large, ["group"], "left_semi")
+    cores = measured(_cores(crowded, n, threshold))
+    placed = placed.unionByName(_in_blocks(crowded, cores))
+    return _compare_tiles(placed, n, threshold).unionByName(_links_within(cores.df))
 
 
 def least_connected(nodes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
@@ -53,6 +60,80 @@ def least_connected(nodes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
         least = np.minimum(least, nearby)
 
 
+def _n_blocks(text: Column) -> Column:
+    load = F.greatest(F.count(text) / BLOCK_TEXTS, F.sum(F.octet_length(text)) / BLOCK_BYTES)
+    return F.ceil(load)
+
+
+def _cores(members: DataFrame, n: int, threshold: float) -> DataFrame:
+    """(group, node, copies) of the texts that are close to their group's centre."""
+
+    def centre_of(sample: pa.Table) -> pa.Table:
+        sets = _shingle_sets(sample["text"].combine_chunks(), n)
+        shingles, counts = np.unique(np.concatenate(list(sets)), return_counts=True)
+        centre = shingles[2 * counts > len(sample)].tobytes()
+        return pa.table({"group": sample["group"][:1], "centre": [centre]})
+
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        found = []
+        for own, packed in zip(_shingle_sets(texts, n), centres):
+            centre = np.frombuffer(packed.as_py(), np.uint64)
+            shared = len(np.intersect1d(own, centre, assume_unique=True))
+            found.append(shared / (len(own) + len(centre) - shared))
+        return pa.array(found, pa.float64())
+
+    samples = top_per_key(members, ["group"], [F.xxhash64("node")], _CENTRE_TEXTS)
+    centres = samples.groupBy("group").applyInArrow(centre_of, "group long, centre binary")
+    # The margin leaves cases that rounding could decide to the tiles.
+    is_close = similarity("text", "centre") > (1 + threshold) / 2 + 1e-9
+    centred = lookup_by_size(members, measured(centres), ["group"], "inner")
+    return centred.where(is_close).select("group", "node", "copies")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    sizes = cores.groupBy("group").agg(F.sum("copies").alias("size"), F.min("node").alias("other"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    sized = lookup_by_size(cores, measured(sizes), ["group"])
+    return sized.select("node", n_links, "other").where("n_links > 0")
+
+
+def _in_blocks(members: DataFrame, cores: Measured) -> DataFrame:
+    """Each text with its ``block``, once for each block it is ``facing``. The core's come last."""
+    in_core, n_outer, n_core = F.isnotnull("core"), F.col("n_outer"), F.col("n_core")
+    marked = lookup_by_size(members, cores.renamed("core", "node", "core_copies"), ["node"])
+    layouts = marked.groupBy("group").agg(
+        _n_blocks(F.when(~in_core, F.col("text"))).alias("n_outer"),
+        _n_blocks(F.when(in_core, F.col("text"))).alias("n_core"),
+    )
+    draw = F.xxhash64("node")
+    block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
+    n_faced = F.when(in_core, n_outer).otherwise(n_outer + n_core)
+    facing = F.explode(F.when(n_faced > 0, F.sequence(F.lit(0), n_faced - 1)))
+    laid_out = lookup_by_size(marked, measured(layouts), ["group"])
+    return laid_out.select(*members.columns, block.alias("block"), facing.alias("facing"))
+
+
+def _compare_tiles(placed: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The tiles of a group take turns at the tasks, so that large ones do not meet in one."""
+    low, high = F.least("block", "facing"), F.greatest("block", "facing")
+    n_tasks = shuffle_partitions(placed.sparkSession)
+    compare = partial(_compare_tile, n=n, threshold=threshold)
+    return (
+        placed.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .withColumn("task", F.pmod(F.col("tile") + F.hash("group"), F.lit(n_tasks)).cast("int"))
+        .repartitionById(n_tasks, F.col("task"))
+        .groupBy("task", "group", "tile")
+        .applyInArrow(lambda rows: compare(rows), "node long, n_links long, other long")
+    )
+
+
+def _shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    for part in slices(texts):
+        hashes, bounds = shingle_hashes(texts[part], n)
+        yield from (np.unique(hashes[first:end]) for first, end in pairwise(bounds))
+
+
 def _compare_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     nodes, block, facing = (tile[name].to_numpy() for name in ("node", "block", "facing"))
     sizes, shared = _overlaps(*shingle_hashes(tile["text"], n))

@@ -67,6 +67,23 @@ def test_hot_groups_and_boilerplate_lose_no_link(spark, monkeypatch):
     assert classes(spark, rows, small_bucket=8) == brute_force(rows)
 
 
+def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    placed, compare_tiles = [], links._compare_tiles
+
+    def counting(rows, *settings):
+        placed.append(rows.count())
+        return compare_tiles(rows, *settings)
+
+    monkeypatch.setattr(links, "_compare_tiles", counting)
+    template = " ".join(prose(random.Random(4), 100))
+    members = spark.range(5000).selectExpr(
+        "0L AS group", "id AS node", "2L AS copies", f"concat(id, ' {template}') AS text"
+    )
+    found = links.exact_links(members, 5, 0.8).groupBy("n_links", "other").count()
+    assert found.collect() == [(2 * 4999, 0, 5000)]
+    assert placed == [0]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rng, rows, expected = random.Random(3), [], Counter()
     for n in range(0, 3000, 2):
