@@ -24,13 +24,19 @@ from postmill.functions.columns import let
 
 _MARK = " "
 _TOKEN = secrets.token_hex(8)
-_STRICT = {
+# By default the parser takes deep nesting, long numbers and long strings for malformed text.
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = _NO_LIMITS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
 _UP_TO_NUMBER = r'(?:[^"0-9-]++|"[^"]*+")*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_THROUGH_BRACKET = r'\G(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+[{}\[\]]'
+
+# The parser reads any depth, but fails to return a value as text if it is nested deeper than this.
+_MAX_WRITTEN_DEPTH = 1000
 
 # How the parser spells objects, arrays and booleans, and the numbers that it does not return as
 # they were written: fractions, -0, and those beyond a double, which become a quoted word.
@@ -70,7 +76,7 @@ def object_entries(marked: Column) -> Column:
     Of members with the same name only the last is kept.
     """
     kind = MapType(StringType(), StringType())
-    members = _one_value(marked, kind, f'{{"end":"{_TOKEN}"}}', lambda closer: closer["end"])
+    members = _with_nested(marked, kind, f'{{"end":"{_TOKEN}"}}', lambda closer: closer["end"])
     return F.transform(
         let(F.reverse(F.map_entries(members)), _first_of_each_name),
         lambda entry: F.struct(unmarked(entry["key"]).alias("name"), entry["value"].alias("value")),
@@ -79,7 +85,7 @@ def object_entries(marked: Column) -> Column:
 
 def array_items(text: Column) -> Column:
     """The elements of a JSON array; null for any other text."""
-    return _one_value(text, ArrayType(StringType()), f'["{_TOKEN}"]', lambda end: F.get(end, 0))
+    return _with_nested(text, ArrayType(StringType()), f'["{_TOKEN}"]', lambda end: F.get(end, 0))
 
 
 def is_ambiguous(value: Column) -> Column:
@@ -139,6 +145,42 @@ def _one_value(
     return let(F.from_json(wrapped, envelope, _STRICT), first_of_pair)
 
 
+def _with_nested(
+    text: Column, kind: DataType, closer: str, read_closer: Callable[[Column], Column]
+) -> Column:
+    """``_one_value`` for a ``kind`` that returns nested values as text, however deep they are."""
+    is_valid = object_fields(F.concat(F.lit('{"":'), text, F.lit("}")), []).isNotNull()
+    is_too_deep = (F.octet_length(text) > _MAX_WRITTEN_DEPTH) & is_valid
+    return F.coalesce(
+        _one_value(text, kind, closer, read_closer),
+        F.when(is_too_deep, _one_value(_nested_as_strings(text), kind, closer, read_closer)),
+    )
+
+
+def _nested_as_strings(text: Column) -> Column:
+    """Valid JSON with each object or array inside the outermost one replaced by its quoted text."""
+
+    def scanned(depth: Column, end: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def past_bracket(before: Column, run: Column) -> Column:
+        opens = F.right(run, F.lit(1)).isin("{", "[").cast("int")
+        depth, end, cuts = before["depth"], before["end"] + F.length(run), before["cuts"]
+        cuts = F.when(depth + opens == 2, F.array_append(cuts, end - opens)).otherwise(cuts)
+        return scanned(depth + 2 * opens - 1, end, cuts)
+
+    def pieces(cuts: Column) -> Column:
+        def piece(start: Column, i: Column) -> Column:
+            raw = F.substr(text, start + 1, F.coalesce(F.get(cuts, i + 1), F.length(text)) - start)
+            return F.when(i % 2 == 0, raw).otherwise(F.btrim(F.to_json(F.array(raw)), F.lit("[]")))
+
+        return F.array_join(F.transform(cuts, piece), "")
+
+    runs = F.regexp_extract_all(text, F.lit(_THROUGH_BRACKET), 0)
+    start = scanned(F.lit(0), F.lit(0), F.array(F.lit(0)))
+    return let(F.aggregate(runs, start, past_bracket)["cuts"], pieces)
+
+
 def _first_of_each_name(entries: Column) -> Column:
     def keep_first(names: Column) -> Column:
         firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)

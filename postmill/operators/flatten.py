@@ -39,7 +39,7 @@ def flatten_json(df: DataFrame, key: str, body: str) -> DataFrame:
             {
                 "text_value": F.when(kind == "boolean", value).otherwise(json_text.unmarked(value)),
                 "number_value": F.when(kind == "number", json_text.number(value)),
-                "n_items": F.when(kind == "array", F.json_array_length(value)),
+                "n_items": F.when(kind == "array", F.size(json_text.array_items(value))),
             }
         )
         .drop("value")

@@ -102,7 +102,7 @@ def _all_records() -> Column:
         return _record(fields, F.coalesce(raw, F.lit("null")))
 
     text = _text()
-    raw_items = F.from_json(text, "array<string>")
+    raw_items = json_text.array_items(text)
     elements = F.zip_with(json_text.array_items(_marked(text)), raw_items, element)
     may_be_array = ~F.col("_value").cast("string").startswith("{")
     return F.coalesce(F.when(may_be_array, elements), F.array(_whole_record()))

@@ -159,6 +159,17 @@ def test_flattening_finds_every_leaf(spark, documents):
     assert rows(flatten_json(bodies, "id", "value")) == expected
 
 
+def test_deep_nesting_and_long_numbers_are_ordinary_json(spark):
+    deep, digits = '{"a":' * 1100 + "[[1], 2]" + "}" * 1100, "7" * 1200
+    record = body(title="NUMBER", extra="DEEP").replace('"NUMBER"', digits).replace('"DEEP"', deep)
+    values = as_frame(spark, [record.encode(), f"[{record}, {deep}]".encode()])
+    assert rows(decode_messages(values, "value"), "title") == bag(digits, digits, None)
+
+    leaves = flatten_json(values.withColumn("value", F.col("value").cast("string")), "id", "value")
+    assert leaves.count() == len(RAW_POST) + 1
+    assert rows(leaves.where("n_items = 2"), "field_path") == bag("extra" + ".a" * 1100)
+
+
 def test_structs_flatten_to_dotted_columns(spark):
     nested = spark.sql("SELECT 1 AS `a.b`, named_struct('app', named_struct('v', 2)) AS client")
     assert flatten_structs(nested).first().asDict() == {"a.b": 1, "client.app.v": 2}
