@@ -1,24 +1,32 @@
 """Learn a post's category from its words and tags, to fill gaps and spot misfiled posts.
 
-Naive Bayes trains in a single aggregation and puts up well with wrong labels.
+Naive Bayes trains in a single aggregation and puts up well with wrong labels. The model is a table
+with a row for each term and category that were seen together. It is joined, never collected, so
+neither the terms nor the categories are limited in number.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
 from postmill.functions.text import is_filled
-from postmill.models.features import TERM_FEATURES, hashed_terms, is_held_out, post_terms
-from postmill.models.storage import load_model, save_model
+from postmill.intermediate import materialized, measured
+from postmill.models.features import is_held_out, post_terms
+from postmill.operators.skew import lookup_by_size
+from postmill.sinks.tables import SnapshotTable
 
-# The model has a weight per feature and category and goes to every executor. With many categories
-# it gets fewer features, and only the MAX_CATEGORIES commonest can be predicted.
-MAX_WEIGHTS = 2**22
-MAX_CATEGORIES = 2**12
+# Every category gets this many extra counts per known term, spread as terms are over all posts.
+# Spreading them evenly would let common words outweigh all that a rare category has of its own.
+SMOOTHING = 0.1
+
+# A category scores its prior, plus ``unseen`` for each known term of the post, plus the weights of
+# the terms that it has. A row without a category says that the term is known.
+_MODEL = {"term": "string", "guess": "string"} | dict.fromkeys(
+    ["weight", "prior", "unseen"], "double"
+)
+
+# The term that every post has. It counts the posts, and makes the commonest category a candidate.
+_ANY_POST = "*"
 
 
 def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,34 +36,53 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(posts: DataFrame, folder: Folder) -> None:
-    """Fit and save the model, unless there are no posts."""
-    commonest = posts.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row["category"] for row in commonest.take(MAX_CATEGORIES)]
-    if not categories:
-        return
-    hashing = hashed_terms(min(TERM_FEATURES, MAX_WEIGHTS // len(categories)))
-    numbering = StringIndexerModel.from_labels(
-        categories, inputCol="category", outputCol="label", handleInvalid="skip"
+    """Count the terms of each category and save their log weights."""
+    terms = posts.select(F.col("category").alias("guess"), _terms())
+    counts = materialized(terms.groupBy("term", "guess").count())
+    is_term = F.col("term") != _ANY_POST
+    vocabulary = measured(counts.where(is_term).groupBy("term").agg(F.sum("count").alias("total")))
+    mean_total = vocabulary.df.agg(F.avg("total")).scalar()
+    weight = F.log1p(F.col("count") / (SMOOTHING * F.col("total") / mean_total))
+
+    n_terms = F.sum(F.when(is_term, F.col("count")).otherwise(0))
+    categories = measured(
+        counts.groupBy("guess").agg(
+            F.log(F.max("count")).alias("prior"),
+            (-F.log(n_terms / SMOOTHING + max(vocabulary.n_rows, 1))).alias("unseen"),
+        )
+    )
+    commonest = categories.df.agg(F.min(F.struct(-F.col("prior"), "guess"))["guess"]).scalar()
+    pairs = counts.where(is_term | (F.col("guess") == commonest))
+    weights = (
+        lookup_by_size(lookup_by_size(pairs, vocabulary, ["term"]), categories, ["guess"])
+        .withColumn("weight", F.when(is_term, weight).otherwise(0))
+        .unionByName(vocabulary.df.withColumn("weight", F.lit(1)), allowMissingColumns=True)
     )
-    examples = numbering.transform(hashing.transform(posts.withColumn("terms", post_terms())))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    save_model(PipelineModel([hashing, NaiveBayes(smoothing=0.1).fit(examples), naming]), folder)
+    SnapshotTable(folder, _MODEL).publish(weights)
 
 
 def predict(posts: DataFrame, folder: Folder) -> DataFrame:
-    """Each post's likeliest category under the saved model, and how likely it is."""
-    model = load_model(folder)
-    if model is None:
-        category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    else:
-        posts = model.transform(posts.withColumn("terms", post_terms()))
-        category = F.col("predicted_category")
-        confidence = F.array_max(vector_to_array("probability"))
-    return posts.select(
-        "unique_id",
-        "category",
-        category.alias("predicted_category"),
-        confidence.alias("confidence"),
+    """Each post's likeliest category under the saved model, and how likely it is.
+
+    The candidates are the commonest category and all that share a term with the post.
+    """
+    post = ["unique_id", "category"]
+    of_post = Window.partitionBy(*post)
+    model = measured(SnapshotTable(folder, _MODEL).read())
+    n_known = F.max("n_shared").over(of_post)
+    is_known = F.col("weight") > 0
+    score = F.col("score")
+    return (
+        lookup_by_size(posts.select(*post, _terms()), model, ["term"])
+        .groupBy(*post, "guess", "prior", "unseen")
+        .agg(F.sum("weight").alias("weight"), F.count_if(is_known).alias("n_shared"))
+        .withColumn("score", F.col("prior") + n_known * F.col("unseen") + F.col("weight"))
+        .withColumn("odds", F.exp(score - F.max(score).over(of_post)))
+        .groupBy(*post)
+        .agg(
+            F.min(F.when(F.col("odds") == 1, F.col("guess"))).alias("predicted_category"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )
 
 
@@ -73,3 +100,7 @@ def evaluate(store: DataFrame, predictions: DataFrame) -> DataFrame:
             F.avg((category == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
         )
     )
+
+
+def _terms() -> Column:
+    return F.explode_outer(F.array_append(post_terms(), _ANY_POST)).alias("term")

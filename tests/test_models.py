@@ -55,12 +55,18 @@ def test_categories_beat_the_commonest(store, folder):
     assert (quality.accuracy, quality.baseline_accuracy) == pytest.approx((accuracy, baseline))
 
 
-def test_every_post_gets_a_category_however_many_there_are(store, folder, monkeypatch):
-    monkeypatch.setattr(category, "MAX_CATEGORIES", 3)
-    category.train(store, folder)
-    predicted = rows(category.predict(store, folder), "predicted_category")
-    assert len(predicted) == 3
-    assert predicted.total() == store.count()
+def test_the_rarest_of_thousands_of_categories_is_predicted_from_its_words(spark, folder):
+    def titled(**titles):
+        return [{"unique_id": key, "title": title} for key, title in titles.items()]
+
+    rare = [{"category": f"c{n}", "title": f"about word{n} other{n}"} for n in range(5000)]
+    common = [{"category": "travel", "title": "about the sea"}] * 20
+    category.train(frame(spark, rare + common, STORED_POST), folder)
+    asked = titled(a="about word4999, other4999", b="word17 other17 new", c="new", d="about")
+    found = category.predict(frame(spark, asked, STORED_POST), folder)
+    assert rows(found, "unique_id", "predicted_category") == bag(
+        ("a", "c4999"), ("b", "c17"), ("c", "travel"), ("d", "travel")
+    )
 
 
 def test_follower_counts_beat_the_mean(store, folder):
