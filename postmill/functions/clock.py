@@ -5,7 +5,7 @@ fall into a daylight-saving gap. These expressions give the same answer in every
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
+def as_ntz(time: datetime) -> Column:
+    """A Python time that means UTC. ``F.lit`` would read it in the machine's own time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def seconds(count: int | Column) -> Column:
     """An interval of so many seconds."""
     return F.expr("INTERVAL 1 SECOND") * count

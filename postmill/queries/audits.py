@@ -91,7 +91,7 @@ def request_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of over an hour in which a consumer landed nothing."""
+    """The spans of over an hour in which a consumer landed nothing, ended or not."""
     return operations.landing_silences(read_table(spark, data_dir, "landed_objects"))
 
 

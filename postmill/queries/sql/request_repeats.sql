@@ -1,8 +1,7 @@
-SELECT dt, count(*) AS n_requests, count(DISTINCT body) AS n_bodies, max(copies) AS most_copies,
-       1 - n_bodies / n_requests AS repeat_share
+SELECT dt, count(*) AS n_requests, count(DISTINCT body) + count(*) - count(body) AS n_bodies,
+       greatest(max(copies), 1) AS most_copies, 1 - n_bodies / n_requests AS repeat_share
 FROM (
-    SELECT received_at::DATE AS dt, body, count(*) OVER (PARTITION BY dt, body) AS copies
+    SELECT received_at::DATE AS dt, body, count(body) OVER (PARTITION BY dt, body) AS copies
     FROM api_requests
-    WHERE body IS NOT NULL
 )
 GROUP BY dt

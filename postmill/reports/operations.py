@@ -1,11 +1,12 @@
 """What the people who run the stores and the ingest service watch."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmill.functions.clock import HOUR, day_of, seconds, seconds_between, slot_of
+from postmill.functions.clock import HOUR, as_ntz, day_of, seconds, seconds_between, slot_of
 from postmill.functions.columns import quotient
 from postmill.operators.feed import identified
 from postmill.operators.keyed import top_per_key
@@ -59,12 +60,11 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
     """Per day, how many requests only repeated a body that was also posted before on that day.
 
     Repeats are published again, so this is the load that an idempotency key would save. Only
-    digests of the bodies are shuffled.
+    digests of the bodies are shuffled. A request without a body counts, but is never a repeat.
     """
-    digest = F.unhex(F.sha2("body", 256))
+    digest, bodiless = F.unhex(F.sha2("body", 256)), F.when(F.isnull("body"), F.col("request_id"))
     return (
-        requests.dropna(subset="body")
-        .groupBy(day_of("received_at").alias("dt"), digest)
+        requests.groupBy(day_of("received_at").alias("dt"), digest, bodiless)
         .count()
         .groupBy("dt")
         .agg(
@@ -76,21 +76,29 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def landing_silences(lines: DataFrame, longer_than: int = HOUR) -> DataFrame:
+def landing_silences(
+    lines: DataFrame, longer_than: int = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """The spans of over ``longer_than`` seconds in which a consumer's folder received nothing.
 
+    The span after a folder's last object ``is_ongoing``. It is measured up to ``as_of``, a time in
+    UTC, or by default up to the last landing in any folder.
+
     No such span fits inside a slot of that length, so only each slot's first and last landing are
     sorted, however busy the folder is.
     """
     slot = slot_of(F.col("landed_at"), longer_than)
+    now = as_ntz(as_of) if as_of else lines.agg(F.max("landed_at")).scalar()
+    resumed = F.lead("first").over(Window.partitionBy("folder").orderBy("first"))
     silent_from, silent_until = F.col("silent_from"), F.col("silent_until")
     length = seconds_between(silent_from, silent_until).cast("double")
     return (
         lines.groupBy(key_folder().alias("folder"), slot)
-        .agg(F.min("landed_at").alias("silent_until"), F.max("landed_at").alias("last"))
-        .withColumn("silent_from", F.lag("last").over(Window.partitionBy("folder").orderBy("last")))
+        .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("silent_from"))
+        .withColumn("silent_until", F.coalesce(resumed, now))
+        .withColumn("is_ongoing", resumed.isNull())
         .where(silent_until - silent_from > seconds(longer_than))
-        .select("folder", silent_from, silent_until, length.alias("n_seconds"))
+        .select("folder", silent_from, silent_until, length.alias("n_seconds"), "is_ongoing")
     )
 
 
