@@ -4,13 +4,14 @@ Scores and distances travel from items to baskets and back. That costs one row p
 where the graph's own edges would cost one per pair.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmill.intermediate import cached, materialized, measured
+from postmill.intermediate import Measured, cached, materialized, measured
 from postmill.operators.baskets import item_counts, memberships, pair_counts
 from postmill.operators.skew import lookup_by_size
 
@@ -80,25 +81,37 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
 def hops_from(baskets: DataFrame, start: str) -> DataFrame:
     """(item, hops, via) for every item: a breadth-first search that runs until nothing is new.
 
-    ``via`` is the least neighbour that is one hop closer. A basket is dropped once it has been
-    reached, so every step works on less, and no step needs the list of visited items.
+    ``via`` is the least neighbour that is one hop closer. A hop scans the memberships, but shuffles
+    and writes only the baskets that its frontier touches. The neighbours of one layer lie in that
+    layer or the two beside it, so no hop needs the list of all visited items. Spent baskets are
+    dropped once they are half of all.
     """
-    item, via = F.col("item"), F.col("via")
-    nowhere = F.lit(None).cast("string").alias("via")
-    on_frontier = F.col("hops").isNotNull()
-    per_basket = [
-        F.min(F.when(on_frontier, item)).alias("via"),
-        F.collect_list(F.when(~on_frontier, item)).alias("items"),
-    ]
-
+    item, nowhere = F.col("item"), F.lit(None).cast("string").alias("via")
     members = memberships(baskets).select("basket", "item")
     origin = members.where(item == start).select("item", F.lit(0).alias("hops"), nowhere)
-    layers = [measured(origin.distinct())]
+    layers, spent, n_open = [measured(origin.distinct())], [], baskets.count()
     while layers[-1].n_rows:
-        flagged = lookup_by_size(members, layers[-1], ["item"])
-        visited = memberships(materialized(flagged.groupBy("basket").agg(*per_basket)))
-        members = visited.where(via.isNull()).drop("via")
-        reached = visited.where(via.isNotNull()).groupBy("item", F.lit(len(layers)).alias("hops"))
-        layers.append(measured(reached.agg(F.min(via).alias("via"))))
-    unreached = members.select("item", F.lit(None).cast("int").alias("hops"), nowhere).distinct()
-    return reduce(DataFrame.union, (layer.df for layer in layers), unreached)
+        on_frontier = lookup_by_size(members, layers[-1], ["item"], "left_semi")
+        spent.append(measured(on_frontier.groupBy("basket").agg(F.min(item).alias("via"))))
+        neighbours = (
+            lookup_by_size(members, spent[-1], ["basket"], "inner")
+            .groupBy("item", F.lit(len(layers)).alias("hops"))
+            .agg(F.min("via").alias("via"))
+        )
+        layers.append(measured(_without(neighbours, layers[-2:], "item")))
+        # A basket is touched by two frontiers at most.
+        if layers[-1].n_rows and sum(touched.n_rows for touched in spent) >= n_open:
+            rest = measured(_without(baskets, spent, "basket"))
+            baskets, spent, n_open = rest.df, [], rest.n_rows
+            members = memberships(baskets).select("basket", "item")
+    unreached = _without(members.select("item").distinct(), layers, "item")
+    return _together(layers).df.unionByName(unreached, allowMissingColumns=True)
+
+
+def _together(parts: Sequence[Measured]) -> Measured:
+    dfs, n_rows, n_bytes = zip(*((part.df, part.n_rows, part.n_bytes) for part in parts))
+    return Measured(reduce(DataFrame.union, dfs), sum(n_rows), sum(n_bytes))
+
+
+def _without(rows: DataFrame, parts: Sequence[Measured], key: str) -> DataFrame:
+    return lookup_by_size(rows, _together(parts), [key], "left_anti")

@@ -129,6 +129,21 @@ def test_hops_go_through_the_least_neighbour(spark):
     )
 
 
+def test_a_long_chain_does_not_rewrite_what_it_never_reaches(spark, monkeypatch):
+    written, measured = [], item_graph.measured
+
+    def recorded(df):
+        written.append(measured(df))
+        return written[-1]
+
+    monkeypatch.setattr(item_graph, "measured", recorded)
+    chain = [[f"c{n}", f"c{n + 1}"] for n in range(30)]
+    elsewhere = [["hub", f"x{n}"] for n in range(1000)]
+    hops = rows(item_graph.hops_from(as_baskets(spark, chain + elsewhere), "c0"), "hops")
+    assert hops == Counter([*range(31), *[None] * 1001])
+    assert sum(table.n_rows for table in written) < 100
+
+
 @pytest.mark.parametrize("keys", [["a", "a"], ["a", None]])
 def test_primary_key_check_refuses_repeats_and_nulls(spark, keys):
     with pytest.raises(CheckFailed):
