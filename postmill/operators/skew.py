@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -78,7 +79,8 @@ def lookup(
     if rows.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(key)}")
     splits = F.when(has_key_hash(key, hot.hashes), hot.splits).otherwise(1)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"map<|variant\b(?!:)", kind))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), splits)
     salted = rows.withColumn("_salt", F.when(splits > 1, salt.cast("int")).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
