@@ -14,18 +14,19 @@ from postmill.session import session_settings, shared_folder
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
-# Compressing a cache takes longer than the few reads that it serves, and nearly empty shuffle
-# partitions may be merged before they are cached.
-_SHORT_LIVED_CACHE = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` while several outputs read it. Lost partitions are recomputed."""
-    with session_settings(df.sparkSession, _SHORT_LIVED_CACHE):
+def cached(df: DataFrame, compressed: bool = True) -> Iterator[DataFrame]:
+    """Keep ``df`` while several outputs read it. Lost partitions are recomputed.
+
+    For a micro-batch, compressing takes longer than the few reads that it serves.
+    """
+    settings = {
+        "spark.sql.inMemoryColumnarStorage.compressed": str(compressed).lower(),
+        # Nearly empty shuffle partitions may be merged before they are cached.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with session_settings(df.sparkSession, settings):
         df.persist()
     try:
         yield df

@@ -16,6 +16,7 @@ from postmill.functions.clock import HOUR, day_of, seconds
 from postmill.intermediate import cached
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.records import is_first_of_value, is_rejected, is_valid
+from postmill.operators.skew import narrowed_to
 from postmill.plans.post_store import OBJECT_RECORD_ID, landed_posts, object_records
 from postmill.plans.wide_rows import HBasePosts
 from postmill.schema import REJECTED_OBJECT
@@ -77,50 +78,43 @@ class Ledger:
 
     def begin(self, records: DataFrame, store: Upsertable) -> None:
         """Store the figures of ``records``, which are about to be upserted."""
-        self._begun.append_missing(self._figures(records, store.keys()), _ENTRY_ID)
+        self._begun.append_missing(self.figures(records, store), _ENTRY_ID)
 
     def confirm(self, first: date, last: date) -> None:
         """Show the figures of these dates, now that their records are in the table."""
         entries = self._begun.read().where(F.col("run_date").between(first, last))
         self._finished.append_missing(entries, _ENTRY_ID)
 
-    @property
-    def _begun(self) -> AppendTable:
-        return AppendTable(self.folder / "begun", LEDGER_ROW)
-
-    @property
-    def _finished(self) -> AppendTable:
-        return AppendTable(self.folder / "finished", LEDGER_ROW)
-
-    def _figures(self, records: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    def figures(self, records: DataFrame, store: Upsertable) -> DataFrame:
+        """The entries that upserting ``records`` would add. Other stored keys are only scanned."""
         counts = records.groupBy("run_date").agg(
             F.count_if(is_first_of_value()).alias("n_objects"),
             F.count_if(is_valid()).alias("n_valid"),
             F.count_if(is_rejected()).alias("n_rejected"),
             F.count_distinct(F.when(is_valid(), F.col("unique_id"))).alias("n_keys"),
         )
-        # Keys that are stored already count under a null date, which sorts before all runs.
-        is_new = F.bool_and(F.isnotnull("run_date"))
-        added = (
-            records.where(is_valid())
-            .select("unique_id", "run_date")
-            .unionByName(stored_keys, allowMissingColumns=True)
-            .groupBy("unique_id")
-            .agg(F.when(is_new, F.min("run_date")).alias("run_date"))
-            .groupBy("run_date")
-            .agg(F.count("*").alias("added"))
-        )
+        valid = records.where(is_valid())
+        debuts = valid.groupBy("unique_id").agg(F.min("run_date").alias("run_date"))
+        known = narrowed_to(store.keys(), debuts, "unique_id", debuts.count())
+        added = debuts.join(known, "unique_id", "left_anti").groupBy("run_date").count()
         earlier = self.read().select("run_date", F.col("n_new_keys").alias("earlier"))
         # This window has one row per date.
-        added_so_far = F.sum("added").over(Window.orderBy("run_date"))
+        table_rows = store.count() + F.sum("count").over(Window.orderBy("run_date"))
         return (
-            counts.join(added, "run_date", "full")
+            counts.join(added, "run_date", "left")
             .join(earlier, "run_date", "left")
-            .fillna(0, ["added", "earlier"])
-            .withColumns({"n_new_keys": F.expr("added + earlier"), "table_rows": added_so_far})
-            .dropna(subset="run_date")
+            .fillna(0, ["count", "earlier"])
+            .withColumns({"n_new_keys": F.expr("count + earlier"), "table_rows": table_rows})
         )
 
+    @property
+    def _begun(self) -> AppendTable:
+        return AppendTable(self.folder / "begun", LEDGER_ROW)
+
+    @property
+    def _finished(self) -> AppendTable:
+        return AppendTable(self.folder / "finished", LEDGER_ROW)
+
 
 def load_keyed_daily(
     landing: DayTable,

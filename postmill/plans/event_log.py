@@ -42,7 +42,7 @@ class EventLog:
         """Rebuild one day from ``events``, as after a change of rules. Other days are untouched."""
         of_day = events.where(day_of("ts") == F.lit(day))
         self._keep_rejects(of_day, [day])
-        self.table.replace_day(day, _accepted(of_day))
+        self.table.replace_days([day], _accepted(of_day))
 
     def _keep_rejects(self, events: DataFrame, days: list[date]) -> None:
         rejected = distinct_events(events.where(~is_complete()))

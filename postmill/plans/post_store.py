@@ -26,9 +26,9 @@ def _precedence() -> list[Column]:
     return newest_first("ts", *PROVENANCE)
 
 
-def post_store(folder: Folder) -> KeyedTable:
+def post_store(folder: Folder, origin: DataFrame | None = None) -> KeyedTable:
     """One row per ``unique_id``: the one with the greatest ``ts``, whichever job wrote it."""
-    return KeyedTable(folder, STORED_POST | PROVENANCE, ["unique_id"], _precedence())
+    return KeyedTable(folder, STORED_POST | PROVENANCE, ["unique_id"], _precedence(), origin=origin)
 
 
 def cassandra_post_store(spark: SparkSession, connector: Connector) -> CassandraTable:

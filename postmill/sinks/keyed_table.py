@@ -4,6 +4,9 @@ The table is a snapshot plus the batches written since, and reading it picks the
 each key. An upsert therefore costs as much as its batch, not as much as the table. The winner is
 decided by the rows' own version columns, never by the order of writes, so late, repeated and
 replayed batches do no harm.
+
+The batches are folded into a new snapshot as soon as their keys are too many to broadcast. So a
+reader shuffles only the rows that changed, and its filters reach the scan of all others.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,9 +27,6 @@ IS_DELETED = "is_deleted"
 # Opening a batch, however small, costs a reader about as much as scanning this many bytes.
 _BATCH_OPEN_BYTES = 4 * 1024**2
 
-# Patching reads the snapshot twice, which pays off if it has this many bytes for each change.
-_PATCH_BYTES_PER_CHANGE = 1024
-
 
 class Upsertable(Protocol):
     """A table with a primary key in which the newest version of a row wins."""
@@ -40,6 +40,9 @@ class Upsertable(Protocol):
     def keys(self) -> DataFrame:
         """Every key that was written, perhaps more than once."""
 
+    def count(self) -> int:
+        """How many rows the table has."""
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -48,6 +51,8 @@ class KeyedTable:
     If the schema has an ``is_deleted`` column, a winner in which it is true removes its key.
     ``nullable_key`` is for tables of aggregates, where null is a group like any other.
     Snapshot files are sorted by ``sort_by``, so that filters on it skip most of their content.
+    ``origin`` is an existing table with this key that never changes. It serves as the first
+    snapshot where it lies, so that a job can work on a copy of it without making one.
     """
 
     folder: Folder
@@ -57,17 +62,15 @@ class KeyedTable:
     nullable_key: bool = False
     sort_by: Sequence[str] = ()
     compact_every: int = 32
+    origin: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. The result stays valid whatever is written later."""
         generation = self._snapshots.generation()
-        snapshot, batches = self._snapshots.read(generation), self._changes(generation)
+        batches = self._changes(generation)
         if not batches.folder.exists():
-            return snapshot
-        changes = batches.read()
-        if generation and self._are_few(changes.count(), generation):
-            return self._live(self._patched(snapshot, changes))
-        return self._live(self._winners(snapshot.union(changes)))
+            return self._snapshot(generation)
+        return self._merged(generation, batches.read())
 
     def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``narrow(self.read())``, but filtering first, so that only this part is shuffled.
@@ -80,24 +83,32 @@ class KeyedTable:
         """The key of every stored version, without the cost of a merge."""
         return self._versions().select(*self.key)
 
+    def count(self) -> int:
+        """How many rows ``read`` gives."""
+        return self.read().count()
+
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Apply all the rows or none. A batch name that is already stored is skipped."""
-        self.put(self._winners(conform(rows, self.schema)), batch)
+        """Apply all the rows or none. Applying them again changes nothing."""
+        if self._is_blank():
+            self.load(rows)
+        else:
+            self.put(self._winners(conform(rows, self.schema)), batch)
 
     def put(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Like ``upsert``, without its shuffle, for a batch in which keys hardly ever repeat."""
-        if batch and self.has(batch):
-            return
-        # Compacting forgets batch names, so it waits until the next batch proves the last done.
+        """Like ``upsert``, without its shuffle, for a batch in which keys hardly ever repeat.
+
+        A replay of the last batch is skipped, so the rows may be derived from the table itself.
+        """
+        if not (batch and self.has(batch)):
+            self._changes().append(rows, batch)
         if self._needs_compaction():
             self.compact()
-        self._changes().append(rows, batch)
 
     def load(self, rows: DataFrame) -> None:
         """Upsert by writing a new snapshot, which spares later readers the merge."""
-        basis = self._contents()
-        versions = self._versions().union(conform(rows, self.schema))
-        self._publish(self._live(self._winners(versions)), basis)
+        basis = generation, _ = self._contents()
+        changes = self._changes(generation).read().union(conform(rows, self.schema))
+        self._publish(self._merged(generation, changes), basis)
 
     def compact(self) -> None:
         """Fold the stored batches into a new snapshot."""
@@ -106,14 +117,23 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows that already have a primary key."""
-        basis = self._contents()
-        if any(basis):
+        if not self._is_blank():
             raise FileExistsError(f"table {self.folder.path} already exists")
-        self._publish(rows, basis)
+        self.publish(rows)
+
+    def publish(self, rows: DataFrame) -> None:
+        """Replace all of the table by rows that have a primary key."""
+        self._publish(rows, self._contents())
+
+    def version(self) -> str:
+        """A name that changes with every write."""
+        generation, batches = self._contents()
+        return f"{generation}.{len(batches)}"
 
     def has(self, batch: str) -> bool:
-        """Whether the batch was written since the last compaction."""
-        return self._changes().has(batch)
+        """Whether the batch was written since the last compaction but one."""
+        generation = self._snapshots.generation()
+        return self._changes(generation).has(batch) or self._changes(generation - 1).has(batch)
 
     @property
     def _snapshots(self) -> SnapshotTable:
@@ -131,23 +151,37 @@ class KeyedTable:
     def _versions(self) -> DataFrame:
         """The stored rows as they are: every key's winner, and perhaps rows that it beats."""
         generation = self._snapshots.generation()
-        return self._snapshots.read(generation).union(self._changes(generation).read())
+        return self._snapshot(generation).union(self._changes(generation).read())
 
-    def _snapshot_bytes(self, generation: int) -> int:
-        return self._snapshots.folder.generation(generation).size()
+    def _snapshot(self, generation: int) -> DataFrame:
+        if generation == 0 and self.origin is not None:
+            return conform(self.origin, self.schema)
+        return self._snapshots.read(generation)
 
-    def _are_few(self, n_changes: int, generation: int) -> bool:
-        is_worth_it = n_changes * _PATCH_BYTES_PER_CHANGE <= self._snapshot_bytes(generation)
-        return is_worth_it and can_broadcast_hashes(n_changes)
+    def _has_snapshot(self, generation: int) -> bool:
+        return generation > 0 or self.origin is not None
+
+    def _is_blank(self) -> bool:
+        return not (self._has_snapshot(self._snapshots.generation()) or self._changes().batches())
+
+    def _merged(self, generation: int, changes: DataFrame) -> DataFrame:
+        snapshot = self._snapshot(generation)
+        if self._has_snapshot(generation) and can_broadcast_hashes(changes.count()):
+            return self._live(self._patched(snapshot, changes))
+        return self._live(self._winners(snapshot.union(changes)))
 
     def _needs_compaction(self) -> bool:
-        """Wait until the batches cost a quarter of the snapshot, so that rewriting pays off."""
+        """Too many rows to patch, or so many small batches that they cost a quarter of a scan."""
         generation = self._snapshots.generation()
-        batches = self._changes(generation).folder
-        count = batches.n_entries()
-        if count == 0 or count % self.compact_every:
+        batches = self._changes(generation)
+        n_batches, n_bytes = batches.folder.n_entries(), batches.folder.size()
+        # A row with a key of its own takes over a byte, so small batches need not be counted.
+        if not can_broadcast_hashes(n_bytes) and not can_broadcast_hashes(batches.read().count()):
+            return True
+        if n_batches == 0 or n_batches % self.compact_every:
             return False
-        return 4 * (batches.size() + count * _BATCH_OPEN_BYTES) >= self._snapshot_bytes(generation)
+        snapshot_bytes = self._snapshots.folder.generation(generation).size()
+        return 4 * (n_bytes + n_batches * _BATCH_OPEN_BYTES) >= snapshot_bytes
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, self.precedence)

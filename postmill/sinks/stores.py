@@ -62,6 +62,9 @@ class CassandraTable:
     def keys(self) -> DataFrame:
         return self.connector.read_as_stored(self.spark).select(*self.key)
 
+    def count(self) -> int:
+        return self.keys().count()
+
 
 def column_mapping(schema: Schema, key: str, family: str = COLUMN_FAMILY) -> str:
     """The text that maps columns to a wide-row table: the row key, then one cell per column."""

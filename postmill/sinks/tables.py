@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
-from postmill.functions.clock import day_of
+from postmill.functions.clock import day_of, is_on_days
 from postmill.schema import Schema, conform, ddl, schema_of
 
 _log = logging.getLogger(__name__)
@@ -103,9 +103,13 @@ class AppendTable:
         """Add the rows whose key is not stored yet."""
         self.append(rows.join(self.read(), list(key), "left_anti"))
 
+    def folder_of(self, batch: str) -> Folder:
+        """Where the batch's files lie."""
+        return self.folder / _batch_folder_name(batch)
+
     def has(self, batch: str) -> bool:
         """Whether the batch is stored, which it only ever is completely."""
-        return (self.folder / _batch_folder_name(batch)).exists()
+        return self.folder_of(batch).exists()
 
     def batches(self) -> list[str]:
         """The names of the stored batches."""
@@ -113,7 +117,7 @@ class AppendTable:
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The whole table, or one batch of it."""
-        folder = self.folder / _batch_folder_name(batch) if batch else self.folder
+        folder = self.folder_of(batch) if batch else self.folder
         if not folder.exists():
             return no_rows(folder.spark, self.schema)
         return self.format.read([folder], self.schema, recursiveFileLookup="true")
@@ -136,13 +140,11 @@ class DayTable:
     dated_by: str
     format: FileFormat = PARQUET
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add the rows to their days. Days that already hold the batch are skipped."""
+    def append(self, rows: DataFrame, batch: str | None = None) -> list[date]:
+        """Add the rows to their days and return those. Days that hold the batch are skipped."""
         name = _batch_folder_name(batch)
-        dated = conform(rows, self.schema).withColumn("dt", day_of(self.dated_by))
         with self.folder.staging() as staged:
-            # Rebalancing gives a small day one file and splits a large day over many tasks.
-            self.format.writer(dated.hint("rebalance", "dt")).partitionBy("dt").save(staged.path)
+            self._write_by_day(rows, staged)
             days = staged.names("dt=")
             generations = self._generations(days)
             for day in days:
@@ -150,26 +152,29 @@ class DayTable:
                 if not target.exists():
                     (staged / day).rename_to(target)
         _log.info("wrote %s to %d days of %s", name, len(days), self.folder.path)
+        return [date.fromisoformat(_value(day)) for day in days]
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], days: Iterable[date]) -> None:
         """Add the rows whose key is not stored yet. Only ``days`` are searched for it."""
         self.append(rows.join(self.read(days).select(*key), list(key), "left_anti"))
 
-    def replace_day(self, day: date, rows: DataFrame) -> None:
-        """Make the day hold just its share of ``rows``, in one step."""
-        day_name = f"dt={day}"
-        generation = self._generations([day_name]).get(day_name, 0) + 1
-        of_day = conform(rows, self.schema).where(day_of(self.dated_by) == F.lit(day))
+    def replace_days(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Make each of the days hold just its share of ``rows``. A day changes in one step."""
         with self.folder.staging() as staged:
-            self.format.writer(of_day).save((staged / _batch_folder_name(None)).path)
-            staged.rename_to((self.folder / day_name).generation(generation))
-        _log.info("replaced %s of %s", day_name, self.folder.path)
+            self._write_by_day(rows.where(is_on_days(self.dated_by, days)), staged / "rows")
+            for name in (f"dt={day}" for day in days):
+                written, generation = staged / "rows" / name, staged / name
+                generation.create()
+                if written.exists():
+                    written.rename_to(generation / _batch_folder_name(None))
+                generation.rename_to((self.folder / name).next_generation())
+        _log.info("replaced %d days of %s", len(days), self.folder.path)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which ``rows`` would go."""
         return [day for (day,) in rows.select(day_of(self.dated_by)).distinct().collect()]
 
-    def days_between(self, first: date, last: date) -> list[date]:
+    def days_between(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The stored days from ``first`` to ``last``."""
         stored = (date.fromisoformat(_value(name)) for name in self.folder.names("dt="))
         return [day for day in stored if first <= day <= last]
@@ -197,6 +202,11 @@ class DayTable:
         """All rows ever written, as they are added. For tables whose days are not replaced."""
         return self.format.read_stream(self.folder, self.schema, max_batch_bytes)
 
+    def _write_by_day(self, rows: DataFrame, folder: Folder) -> None:
+        """Rebalancing gives a small day one file and splits a large day over many tasks."""
+        dated = conform(rows, self.schema).withColumn("dt", day_of(self.dated_by))
+        self.format.writer(dated.hint("rebalance", "dt")).partitionBy("dt").save(folder.path)
+
     def _generations(self, day_names: Sequence[str]) -> dict[str, int]:
         """The current generation of those of the day folders that have been replaced."""
         if not day_names:
@@ -224,6 +234,10 @@ class SnapshotTable:
         """The number of the current snapshot; 0 before the first."""
         return self.folder.last_generation()
 
+    def version(self) -> str:
+        """A name that changes with every write."""
+        return str(self.generation())
+
     def publish(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Write a snapshot beside the old ones; switch to it unless ``check`` raises on it."""
         target = self.folder.next_generation()

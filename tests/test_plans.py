@@ -8,6 +8,9 @@ from postmill.intermediate import measured
 from postmill.operators import skew
 from postmill.operators.deliveries import distinct_events
 from postmill.operators.records import decode_bodies, decode_messages, is_valid
+from postmill.plans.adhoc import follower_counts
+from postmill.plans.daily import Ledger
+from postmill.plans.post_store import post_store
 from postmill.queries.registry import QUERIES
 from postmill.session import CHECKPOINT_SETTING, shared_folder
 from postmill.sources.tables import read_table
@@ -66,6 +69,37 @@ def test_new_events_are_found_with_one_shuffle_of_the_feed(spark, small_data, ex
     assert len(re.findall(r"Exchange\nInput .*description", plan)) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_upsert_leaves_readers_no_merge(spark, folder, explain, monkeypatch):
+    def posts(count):
+        return spark.range(count).selectExpr("id AS unique_id", "'travel' AS category")
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 5000)
+    store = post_store(folder)
+    for _ in range(2):
+        store.upsert(posts(2000))
+        plan = explain(follower_counts(store.read()))
+        assert "EqualTo(category,travel)" in plan
+        assert "Exchange" not in plan
+
+    store.upsert(posts(9))
+    plan = explain(follower_counts(store.read()))
+    assert "EqualTo(category,travel)" in plan
+    assert re.findall(r"\w+Join (Left\w+)", plan) == ["LeftAnti", "LeftSemi"]
+    assert "SortMergeJoin" not in plan
+
+
+def test_the_ledger_filters_the_stored_keys_where_it_reads_them(spark, folder, explain):
+    store = post_store(folder / "store")
+    store.create(spark.range(1000).toDF("unique_id"))
+    columns = "string(id) unique_id", "'' errors", "0 pos", "DATE '2024-01-01' run_date"
+    records = spark.range(998, 1001).selectExpr(*columns)
+    figures = Ledger(folder / "ledger").figures(records, store)
+    above_the_scan = explain(figures).split("Scan parquet")[0].split("Exchange")[-1]
+    assert "BroadcastHashJoin LeftSemi" in above_the_scan
+    assert figures.select("n_new_keys", "table_rows").first() == (1, 1001)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared_folder(spark) in path for path in measured(spark.range(9)).df.inputFiles())

@@ -71,7 +71,7 @@ def test_replacing_a_day_leaves_the_files_of_other_days_untouched(spark, folder)
     table.append(dated(spark, (1, 0), (2, 1)))
     other_files = table.read([at(days=1).date()]).inputFiles()
     for number in range(10, 21):
-        table.replace_day(at().date(), dated(spark, (number, 0), (99, 1)))
+        table.replace_days([at().date()], dated(spark, (number, 0), (99, 1)))
     table.append(dated(spark, (3, 0)))
     assert rows(table.read(), "id") == bag(20, 3, 2)
     assert rows(table.read([at().date(), at(days=5).date()]), "id") == bag(20, 3)
@@ -105,6 +105,7 @@ def test_compaction_changes_nothing_for_old_or_new_readers(spark, keyed):
     keyed.upsert(versions(spark, (2, 2, True)), "b")
     old_reader = keyed.read()
     keyed.upsert(versions(spark, (3, 1)), "c")
+    keyed.put(versions(spark, (4, 1)), "c")
     assert not keyed.has("a")
     assert rows(keyed.keys()) == bag(1, 3)
     assert rows(old_reader, "id") == bag(1)
