@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored tables until they have caught up.
 
-Jobs that carry something from batch to batch get their input in three waves and are restarted
-between them.
+Jobs that carry something from batch to batch get their input in at least three batches. A table
+with too few files for that is copied into waves, between which the job is restarted.
 """
 
 from functools import partial
@@ -9,10 +9,13 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postmill.functions.clock import second_text
+from postmill.operators.keyed import CheckFailed
 from postmill.queries.workspace import Workspace
 from postmill.schema import (
+    APPENDED_POST,
     MESSAGE_ID,
     RECORD_ID,
     REJECTED_MESSAGE,
@@ -21,11 +24,12 @@ from postmill.schema import (
     STORED_POST,
 )
 from postmill.sinks.csv_files import read_csv
+from postmill.sinks.existing_files import ExistingFiles
 from postmill.sources.landing import landed_value, landing_table
 from postmill.sources.replay import run_in_waves
 from postmill.sources.topic import FolderTopic
 from postmill.streaming import dedupe
-from postmill.streaming.append import STREAMED_POST, start_clean_append
+from postmill.streaming.append import STREAMED_POST, start_append_to_existing, start_clean_append
 from postmill.streaming.enrich import ENRICHED_EVENT, start_store_lookup
 from postmill.streaming.export import EXPORTED_POST, start_csv_export
 from postmill.streaming.fanout import Fanout
@@ -35,6 +39,7 @@ from postmill.streaming.landing import LANDED_POST, start_landed_cleaning, start
 from postmill.streaming.landing_delay import LandingDelays
 from postmill.streaming.progress import ProgressLog
 from postmill.streaming.realtime_path import REQUESTED_POST, run_realtime_path
+from postmill.streaming.resends import ResendFilter
 from postmill.streaming.run import Batch
 from postmill.streaming.sessions import PostSessions
 from postmill.streaming.sliding_tags import SlidingTags
@@ -46,9 +51,9 @@ _PLANNED_STOP = "planned stop between writing a batch and recording it"
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic and describe each message as recovered from the landing folder."""
     work = Workspace(spark, data_dir, "land")
-    run = work.run("topic_messages", *MESSAGE_ID)
-    topic, landing = work.replay("topic_messages"), landing_table(work.folder / "landing")
-    run_in_waves(lambda: start_landing(topic.stream(), landing, run), topic)
+    run = work.run("topic_messages")
+    landing = landing_table(work.folder / "landing")
+    start_landing(work.stream("topic_messages"), landing, run).awaitTermination()
     return landing.read().select(
         *MESSAGE_ID,
         "dt",
@@ -61,7 +66,7 @@ def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append table after the real-time job has consumed the whole topic."""
     work = Workspace(spark, data_dir, "append")
-    run = work.run("topic_messages", *MESSAGE_ID)
+    run = work.run("topic_messages")
     table = work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
     job = start_clean_append(work.stream("topic_messages"), table, quarantine, run)
@@ -69,29 +74,38 @@ def stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain copy of the old ten-column table after the topic has been appended to it."""
+    work = Workspace(spark, data_dir, "append-existing")
+    run, table = work.run("topic_messages"), ExistingFiles(work.folder / "posts", APPENDED_POST)
+    work.read("appended_posts").write.parquet(table.folder.path)
+    quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
+    job = start_append_to_existing(work.stream("topic_messages"), table, quarantine, run)
+    job.awaitTermination()
+    return table.read()
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of the real-time job after it has been stopped at the worst moment.
 
-    The second batch is written but not recorded, and the third wave arrives while the job is down.
+    The first batch with messages is written but not recorded, and the other waves arrive while the
+    job is down.
     """
     work = Workspace(spark, data_dir, "restart")
-    run = work.run("topic_messages", *MESSAGE_ID)
-    topic, table = work.replay("topic_messages"), work.append_table("posts", STREAMED_POST)
+    run = work.run("topic_messages")
+    topic, table = work.waves("topic_messages"), work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
     start = partial(start_clean_append, topic.stream(), table, quarantine, run)
 
     def stop(batch: Batch) -> None:
         raise RuntimeError(_PLANNED_STOP)
 
-    topic.release(0)
-    start().awaitTermination()
-    topic.release(1)
-    try:
-        start(after_write=stop).awaitTermination()
-    except StreamingQueryException as failure:
-        if _PLANNED_STOP not in str(failure):
-            raise
-    topic.release(2)
+    has_stopped = False
+    for wave in range(topic.waves):
+        topic.release(wave)
+        has_stopped = has_stopped or _stops_as_planned(start(after_write=stop))
+    if not has_stopped and not work.read("topic_messages").isEmpty():
+        raise CheckFailed("the job consumed messages without stopping")
     start().awaitTermination()
 
     appended = table.read().select(
@@ -130,7 +144,7 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of landed JSON files, each with the object it came from."""
     work = Workspace(spark, data_dir, "landed-files")
     run = work.run("landed_objects")
-    files, table = work.replay("landed_objects"), work.append_table("posts", LANDED_POST)
+    files, table = work.waves("landed_objects"), work.append_table("posts", LANDED_POST)
     quarantine = work.append_table("quarantine", REJECTED_OBJECT)
     run_in_waves(lambda: start_landed_cleaning(files.stream(), table, quarantine, run), files)
     return table.read()
@@ -139,7 +153,7 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the whole topic has been upserted, batch by batch."""
     work = Workspace(spark, data_dir, "upsert")
-    run = work.run("topic_messages", *MESSAGE_ID)
+    run = work.run("topic_messages")
     topic, store = work.replay("topic_messages"), work.store_copy()
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
     run_in_waves(lambda: start_upsert(topic.stream(), store, quarantine, run), topic)
@@ -149,7 +163,7 @@ def stream_upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What went to each of the three outputs, per partition and day, checked against them."""
     work = Workspace(spark, data_dir, "fanout")
-    run = work.run("topic_messages", *MESSAGE_ID)
+    run = work.run("topic_messages")
     topic, fanout = work.replay("topic_messages"), Fanout.below(work.folder)
     run_in_waves(lambda: fanout.start(topic.stream(), run), topic)
     fanout.check()
@@ -159,7 +173,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once."""
     work = Workspace(spark, data_dir, "dedupe")
-    run = work.run("post_events", "event_id")
+    run = work.run("post_events")
     feed = work.replay("post_events", *dedupe.SENDING)
     table = work.append_table("events", dedupe.SENDING)
     run_in_waves(lambda: dedupe.start_event_dedupe(feed.stream(), table, run), feed)
@@ -169,18 +183,17 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without re-sends: a post gets through again once an hour of event time is over."""
     work = Workspace(spark, data_dir, "resends")
-    run = work.run("post_events", "unique_id")
+    run = work.run("post_events")
     feed = work.replay("post_events", *dedupe.SENDING)
-    passed, held = dedupe.resend_tables(work.folder)
-    start = partial(dedupe.start_resend_filter, feed.stream(), passed, held, run)
-    run_in_waves(partial(start, splits=run.copy_splits), feed)
-    return dedupe.read_without_resends(work.folder)
+    job = ResendFilter(work.folder / "passed")
+    run_in_waves(lambda: job.start(feed.stream(), run), feed)
+    return job.read()
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration, rate and offsets of every batch of the real-time job."""
     work = Workspace(spark, data_dir, "progress")
-    run = work.run("topic_messages", *MESSAGE_ID)
+    run = work.run("topic_messages")
     topic, log = work.replay("topic_messages"), ProgressLog(work.folder / "log")
     table = work.append_table("posts", STREAMED_POST)
     quarantine = work.append_table("quarantine", REJECTED_MESSAGE)
@@ -194,7 +207,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and category, once all late ones are in."""
     work = Workspace(spark, data_dir, "hourly")
-    run = work.run("post_events", "event_id")
+    run = work.run("post_events")
     counted = ("category", "is_image_or_video", "downloaded", "follower_count")
     feed = work.replay("post_events", "event_id", "ts", *counted)
     table = hourly_counts_table(work.folder / "counts")
@@ -215,7 +228,7 @@ def stream_sliding_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's bursts of sendings, separated by over half an hour of silence."""
     work = Workspace(spark, data_dir, "sessions")
-    run = work.run("post_events", "event_id")
+    run = work.run("post_events")
     feed = work.replay("post_events", "event_id", "ts", "unique_id")
     job = PostSessions(work.folder / "sessions")
     run_in_waves(lambda: job.start(feed.stream(), run), feed)
@@ -250,3 +263,13 @@ def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LandingDelays(work.folder / "delays")
     run_in_waves(lambda: job.start(topic.stream(), files.stream(), run), topic, files)
     return job.read()
+
+
+def _stops_as_planned(job: StreamingQuery) -> bool:
+    try:
+        job.awaitTermination()
+    except StreamingQueryException as failure:
+        if _PLANNED_STOP not in str(failure):
+            raise
+        return True
+    return False

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postmill.folders import Folder
-from postmill.operators.skew import find_hot_keys
 from postmill.plans.post_store import post_store
 from postmill.schema import Schema
 from postmill.session import new_work_folder, shuffle_partitions
 from postmill.sinks.keyed_table import KeyedTable
 from postmill.sinks.tables import JSON_LINES, PARQUET, AppendTable, DayTable
 from postmill.sources.landing import landing_table
-from postmill.sources.replay import Replay
+from postmill.sources.replay import InPlace, Replay
 from postmill.sources.tables import read_for_parsing, read_table, stream_table, table_size
 from postmill.streaming.run import StreamRun
 
-# The tables that can be replayed, each with the column that tells when its rows arrived.
+# The tables that can be replayed, each with the column in whose order its rows arrived.
 _ARRIVAL_TIMES = {
-    "topic_messages": "msg_ts",
+    "topic_messages": "msg_offset",
     "landed_objects": "landed_at",
     "post_events": "arrived_at",
 }
-_INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024**2
+_WAVES = 3
+_INPUT_BYTES_PER_PARTITION = 64 * 1024**2
 
 
 class Workspace:
@@ -31,19 +31,14 @@ class Workspace:
         self._data_dir = data_dir
         self.folder = Folder(spark, new_work_folder(spark, purpose))
 
-    def run(self, table: str, *identity: str) -> StreamRun:
-        """A run until caught up whose state is fitted to the table.
-
-        Spark neither merges nor splits state partitions by itself. So their number follows the
-        table's size, and copies are salted if the table has a flood of one ``identity``.
-        """
+    def run(self, table: str) -> StreamRun:
+        """A run until caught up, with no more shuffle partitions than the table's size needs."""
         size = table_size(self._spark, self._data_dir, table)
         cores = self._spark.sparkContext.defaultParallelism
-        needed = max(size // _INPUT_BYTES_PER_STATE_PARTITION, cores)
+        needed = max(size // _INPUT_BYTES_PER_PARTITION, cores)
         return StreamRun(
             (self.folder / "progress").path,
             until_caught_up=True,
-            copy_splits=find_hot_keys(self.read(table), identity).splits if identity else 1,
             state_partitions=min(needed, shuffle_partitions(self._spark)),
         )
 
@@ -59,11 +54,19 @@ class Workspace:
         """The same as a stream, in batches of bounded size."""
         return stream_table(self._spark, self._data_dir, table)
 
-    def replay(self, table: str, *columns: str) -> Replay:
+    def replay(self, table: str, *columns: str) -> Replay | InPlace:
+        """The table in at least three batches. It is copied only if it has fewer files."""
+        if len(self.read(table).inputFiles()) < _WAVES:
+            return self.waves(table, *columns)
+        share = table_size(self._spark, self._data_dir, table) // _WAVES
+        stream = stream_table(self._spark, self._data_dir, table, share)
+        return InPlace(stream.select(*(columns or stream.columns)))
+
+    def waves(self, table: str, *columns: str) -> Replay:
         """The table, or just the columns that a job reads, in three waves in order of arrival."""
         files = JSON_LINES if table == "landed_objects" else PARQUET
         rows, arrival = self.read(table), _ARRIVAL_TIMES[table]
-        return Replay.of(rows, self.folder / table, arrival, columns, format=files)
+        return Replay.of(rows, self.folder / table, arrival, columns, _WAVES, files)
 
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         """An output table of this run."""
@@ -76,7 +79,5 @@ class Workspace:
         return landing
 
     def store_copy(self) -> KeyedTable:
-        """A keyed table that starts with the rows of ``post_store``."""
-        store = post_store(self.folder / "store")
-        store.create(self.read("post_store"))
-        return store
+        """A keyed table that starts with the rows of ``post_store``, which it only reads."""
+        return post_store(self.folder / "store", origin=self.read("post_store"))

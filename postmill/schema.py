@@ -35,6 +35,17 @@ def conform(df: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def check_columns(table: str, found: Schema, needed: Schema) -> None:
+    """Raise a ``ValueError`` that names every needed column that is missing or mistyped."""
+    faults = [
+        f"{name} is {found[name]}, not {kind}" if name in found else f"{name} ({kind}) is missing"
+        for name, kind in needed.items()
+        if found.get(name) != kind
+    ]
+    if faults:
+        raise ValueError(f"table {table} cannot take the rows: {'; '.join(faults)}")
+
+
 RAW_POST = {
     "category": "string",
     "post_index": "bigint",

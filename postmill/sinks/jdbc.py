@@ -1,14 +1,20 @@
-"""A relational table that receives each row once, however often a batch is replayed."""
+"""Relational tables that receive each row once, however often a batch is replayed.
+
+Executors load a staging table in parallel. One transaction then copies it into the target, so
+readers see the whole batch or none of it, and a task that ran twice leaves no copies.
+"""
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postmill.schema import Schema, conform
+from postmill.schema import Schema, check_columns, conform, schema_of
+from postmill.sinks.tables import no_rows
 from postmill.sources.jdbc import jdbc_quoting
 
 _log = logging.getLogger(__name__)
@@ -16,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """``key`` identifies a delivery, such as partition, offset and position; index it.
+    """``key`` are those of its columns that identify a delivery, such as partition and offset.
 
     ``options`` are Spark's JDBC options, credentials included. ``numPartitions`` among them
     limits the connections that a write opens.
@@ -29,46 +35,111 @@ class JdbcTable:
     key: Sequence[str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add the rows whose key is not there yet, creating the table if need be.
+    def check(self) -> None:
+        """Create the table, with an index on its key, or raise unless it has the columns."""
+        if self._columns_of(self.name) is None:
+            self._write(no_rows(self.spark, self.schema), self.name, "errorifexists")
+            index = f"{self.name.rpartition('.')[2]}_key"
+            self._execute(f"CREATE INDEX {index} ON {self.name} ({self._listed(self.key)})")
+        self._check_columns()
 
-        Executors load a staging table in parallel. One statement then copies it into the target,
-        so readers see the whole batch or none of it, and a task that ran twice leaves no copies.
-        The key makes replays harmless, so the batch name is not needed.
-        """
-        rows = conform(rows, self.schema)
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add the rows that are not there yet, matching columns by name."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.limit(0), self.name, "append")
+        statements = self.copy_statements(staging, batch or uuid.uuid4().hex)
+        rows = conform(rows, schema_of(rows.select(*self.key)) | dict(self.schema))
         self._write(rows.limit(0), staging, "errorifexists")
         try:
             self._write(rows, staging, "append")
-            n_added = self._execute(self._copy_new_rows(staging))
+            n_added = self._execute(*statements)
         finally:
             self._execute(f"DROP TABLE {staging}")
         _log.info("added %d rows to %s", n_added, self.name)
 
+    def copy_statements(self, staging: str, batch: str) -> list[str]:
+        """The key makes replays harmless, so the batch name is not needed."""
+        quoted = jdbc_quoting(self.spark, self.url)
+        same_key = (f"t.{quoted(self._spelling[name])} = s.{quoted(name)}" for name in self.key)
+        return [
+            f"{self._insert()} SELECT DISTINCT {self._listed(self.schema)} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {' AND '.join(same_key)})"
+        ]
+
     def read(self) -> DataFrame:
         """The table through one connection, unless ``options`` name a partition column."""
+        return conform(self._read(self.name), self.schema)
+
+    @cached_property
+    def _spelling(self) -> dict[str, str]:
+        """How the table, once it is checked, capitalises each of its columns."""
+        self.check()
+        return {name.lower(): name for name in self._columns_of(self.name)}
+
+    def _insert(self) -> str:
+        return f"INSERT INTO {self.name} ({self._listed(map(self._spelling.get, self.schema))})"
+
+    def _listed(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(jdbc_quoting(self.spark, self.url), columns))
+
+    def _check_columns(self) -> None:
+        found = {name.lower(): kind for name, kind in (self._columns_of(self.name) or {}).items()}
+        check_columns(self.name, found, self.schema)
+
+    def _columns_of(self, table: str) -> Schema | None:
+        """None if there is no such table."""
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        settings = self.spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        target = jdbc.JdbcOptionsInWrite(self.url, table, settings)
+        with closing(self._connect()) as connection:
+            exists = jdbc.JdbcUtils.tableExists(connection, target)
+        return schema_of(self._read(table)) if exists else None
+
+    def _read(self, table: str) -> DataFrame:
         options = {"preferTimestampNTZ": "true", **self.options}
-        return conform(self.spark.read.jdbc(self.url, self.name, properties=options), self.schema)
+        return self.spark.read.jdbc(self.url, table, properties=options)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.jdbc(self.url, table, mode, dict(self.options))
 
-    def _copy_new_rows(self, staging: str) -> str:
-        quoted = jdbc_quoting(self.spark, self.url)
-        columns = ", ".join(map(quoted, self.schema))
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(quoted, self.key))
-        return (
-            f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})"
-        )
-
-    def _execute(self, statement: str) -> int:
-        """Run a statement in the database and return how many rows it changed."""
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            return connection.createStatement().executeUpdate(statement)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _execute(self, *statements: str) -> int:
+        """Run the statements as one transaction and return how many rows the first changed."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = [connection.createStatement().executeUpdate(sql) for sql in statements]
+                connection.commit()
+            finally:
+                connection.rollback()
+        return changed[0]
+
+
+@dataclass(frozen=True)
+class KeylessJdbcTable(JdbcTable):
+    """A table that the user already has and that gains no column.
+
+    ``key`` goes to the staging table only, where it tells equal rows from those of a repeated task.
+    The names of the batches that were written are kept beside the table, in ``<name>_batches``.
+    """
+
+    def check(self) -> None:
+        """Raise unless the table exists and has the columns."""
+        self._check_columns()
+        if self._columns_of(f"{self.name}_batches") is None:
+            self._execute(f"CREATE TABLE {self.name}_batches (batch VARCHAR(200) PRIMARY KEY)")
+
+    def copy_statements(self, staging: str, batch: str) -> list[str]:
+        """Both do nothing if the batch is recorded already."""
+        name, ledger = "'" + batch.replace("'", "''") + "'", f"{self.name}_batches"
+        if_new = f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE batch = {name})"
+        once = f"(SELECT DISTINCT {self._listed([*self.key, *self.schema])} FROM {staging}) s"
+        return [
+            f"{self._insert()} SELECT {self._listed(self.schema)} FROM {once} {if_new}",
+            f"INSERT INTO {ledger} (batch) SELECT DISTINCT {name} FROM {staging} {if_new}",
+        ]

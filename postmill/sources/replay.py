@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,14 +32,14 @@ class Replay:
         waves: int = 3,
         format: FileFormat = PARQUET,
     ) -> "Replay":
-        """Cut the rows into waves of about equal size in the order of the time column ``by``.
+        """Cut the rows into waves of about equal size in the order of ``by``, a time or a number.
 
         Given ``columns``, only these are copied.
         """
-        second = slot_of(F.col(by), 1)
+        arrival = arrival_number(rows, by)
         shares = [wave / waves for wave in range(1, waves)]
-        starts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-        wave = sum(((second > start).cast("int") for start in starts), F.lit(0))
+        starts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+        wave = sum(((arrival > start).cast("int") for start in starts), F.lit(0))
         copied = rows.select(*(columns or rows.columns), wave.alias("wave"))
         format.writer(copied).partitionBy("wave").save((folder / "waiting").path)
         return cls(folder, schema_of(copied.drop("wave")), waves, format)
@@ -55,7 +55,27 @@ class Replay:
             waiting.rename_to(self.folder / "arrived" / str(wave))
 
 
-def run_in_waves(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
+@dataclass(frozen=True)
+class InPlace:
+    """A table whose own files make several batches, so that it need not be cut and copied."""
+
+    rows: DataFrame
+    waves: int = 1
+
+    def stream(self) -> DataFrame:
+        """All rows, in several batches."""
+        return self.rows
+
+    def release(self, wave: int) -> None:
+        """All files have arrived already."""
+
+
+def arrival_number(rows: DataFrame, by: str) -> Column:
+    """A number that grows with the column ``by``."""
+    return slot_of(F.col(by), 1) if schema_of(rows)[by] == "timestamp_ntz" else F.col(by)
+
+
+def run_in_waves(start: Callable[[], StreamingQuery], *replays: Replay | InPlace) -> None:
     """For each wave, restart the job from its recorded progress and wait until it has caught up."""
     for wave in range(max(replay.waves for replay in replays)):
         for replay in replays:

@@ -59,9 +59,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(tasks) if 2 * pieces <= tasks else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The table's files as a stream, in batches of bounded size and without copying them."""
     # The streaming reader takes a single file only if it is written as a pattern.
     pattern = f"{literal_pattern(str(data_dir))}/{{{name}.parquet}}"
     reader = spark.readStream.schema(schema.ddl(TABLES[name]))
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", min(batch_bytes, MAX_BATCH_BYTES)).parquet(pattern)

@@ -9,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from postmill.operators.clean import clean
 from postmill.operators.records import decode_messages, is_rejected, is_valid
 from postmill.schema import RECORD_ID, STORED_POST
+from postmill.sinks.existing_files import ExistingFiles
+from postmill.sinks.jdbc import KeylessJdbcTable
 from postmill.sinks.tables import Appendable
 from postmill.streaming.run import Batch, StreamRun
 
 STREAMED_POST = RECORD_ID | STORED_POST
 
 
+def message_records(messages: DataFrame) -> DataFrame:
+    """The decoded records. An empty array leaves a row too, so that its offset is accounted for."""
+    return decode_messages(messages, "msg_value", keep_empty=True)
+
+
 def streamed_posts(records: DataFrame) -> DataFrame:
     """The valid records, cleaned, with their message's time as their version."""
     return clean(records.where(is_valid())).withColumn("ts", F.col("msg_ts"))
@@ -27,6 +34,26 @@ def quarantine_rejects(records: Batch, quarantine: Appendable) -> None:
         quarantine.append(rejects, records.name)
 
 
+def start_append_to_existing(
+    messages: DataFrame,
+    table: ExistingFiles | KeylessJdbcTable,
+    quarantine: Appendable,
+    run: StreamRun,
+) -> StreamingQuery:
+    """The real-time job for a table of the ten ``APPENDED_POST`` columns that must stay as it is.
+
+    The table is checked before the stream starts. A count that does not fit it is stored as null.
+    """
+
+    def write(batch: Batch) -> None:
+        quarantine_rejects(batch, quarantine)
+        count = F.col("follower_count").try_cast(table.schema["follower_count"])
+        table.append(streamed_posts(batch.rows).withColumn("follower_count", count), batch.name)
+
+    table.check()
+    return run.for_each_new_message(messages, write, message_records)
+
+
 def start_clean_append(
     messages: DataFrame,
     table: Appendable,
@@ -46,4 +73,4 @@ def start_clean_append(
         if after_write:
             after_write(batch)
 
-    return run.for_each_batch(decode_messages(run.once_per_message(messages), "msg_value"), write)
+    return run.for_each_new_message(messages, write, message_records)

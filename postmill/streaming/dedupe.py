@@ -1,16 +1,10 @@
-"""Two ways to thin out the feed: exactly by event, or by post within a span of time."""
+"""Drop redelivered events from the feed."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.folders import Folder
-from postmill.functions.clock import HOUR, as_instant, seconds, slot_of
 from postmill.operators.clean import clean
-from postmill.operators.deliveries import distinct_events
-from postmill.operators.feed import EVENT_ORDER
-from postmill.schema import without
-from postmill.sinks.tables import Appendable, AppendTable
+from postmill.sinks.tables import Appendable
 from postmill.streaming.run import Batch, StreamRun
 
 SENDING = {
@@ -21,103 +15,11 @@ SENDING = {
     "follower_count": "bigint",
 }
 
-# Events are recovered at this many points within the memory's span: for an hour, every minute.
-_SLOTS_PER_MEMORY = 60
-
-_POST_KEY = ["unique_id", "unidentified"]
-
 
 def start_event_dedupe(events: DataFrame, table: Appendable, run: StreamRun) -> StreamingQuery:
     """Write each ``event_id`` once, however late its copies come."""
-    sendings = run.once(clean(events).select(*SENDING), ["event_id"])
-    return run.for_each_batch(sendings, lambda batch: table.append(batch.rows, batch.name))
-
-
-def resend_tables(folder: Folder) -> tuple[AppendTable, AppendTable]:
-    """The two outputs of the resend filter: what passed and what was held back."""
-    return AppendTable(folder / "passed", SENDING), AppendTable(folder / "held_back", SENDING)
-
-
-def read_without_resends(folder: Folder, memory: int = HOUR) -> DataFrame:
-    """The filtered feed, from the outputs of a resend filter that ran with this ``memory``."""
-    passed, held_back = resend_tables(folder)
-    return with_recovered(passed.read(), held_back.read(), memory)
-
-
-def start_resend_filter(
-    events: DataFrame,
-    passed: AppendTable,
-    held_back: Appendable,
-    run: StreamRun,
-    memory: int = HOUR,
-    splits: int = 64,
-) -> StreamingQuery:
-    """Let a post through and then suppress it for ``memory`` seconds of event time.
-
-    State is bounded by the posts of that span. The price is that some events are suppressed
-    without being re-sends: those behind the watermark, and, as Spark forgets only between batches,
-    some of a batch that covers more time. So everything suppressed goes to ``held_back``, from
-    where ``with_recovered`` takes them.
-
-    A hot post is first thinned out in ``splits`` tasks; a feed without one can do with 1.
-    """
-    sendings = clean(events).select(*SENDING)
-    timed = _with_post_key(sendings).withColumn("sent", as_instant(F.col("ts")))
-    timed = timed.withWatermark("sent", f"{memory} seconds")
-    if splits > 1:
-        # The batch's time is part of the salt, so this step never looks beyond one batch.
-        split = (F.spark_partition_id() + slot_of(F.col("ts"), memory)) % splits
-        salted = timed.withColumn("salt", F.struct(F.current_timestamp(), split))
-        timed = salted.dropDuplicatesWithinWatermark([*_POST_KEY, "salt"])
-    firsts = timed.dropDuplicatesWithinWatermark(_POST_KEY).select(*SENDING)
 
     def write(batch: Batch) -> None:
-        passed.append(batch.rows.where("is_first"), batch.name)
-        # A replay may pick other events of the same posts, so the stored choice is what counts.
-        others = distinct_events(batch.rows).join(passed.read(batch.name), "event_id", "left_anti")
-        held_back.append(others, batch.name)
-
-    flagged = firsts.withColumn("is_first", F.lit(True))
-    return run.for_each_batch(flagged.union(sendings.withColumn("is_first", F.lit(False))), write)
-
-
-def with_recovered(passed: DataFrame, held_back: DataFrame, memory: int = HOUR) -> DataFrame:
-    """The events let through and, as ``is_recovered``, those held back that were no re-sends.
-
-    A recovered event is over ``memory`` seconds away from every other event kept of its post, and
-    no event that stays out is further than that, plus one slot, from the nearest one kept. Only a
-    slot's first event is a candidate, so even the hottest post brings just one row per slot.
-    """
-    in_time, sent = Window.partitionBy(*_POST_KEY).orderBy("slot"), F.col("first.ts")
-    since_passed = sent - F.max("passed_ts").over(in_time)
-    until_passed = F.expr("lead(passed_ts) IGNORE NULLS").over(in_time) - sent
-    slot = slot_of(F.col("ts"), max(memory // _SLOTS_PER_MEMORY, 1))
-    sending = F.struct(*EVENT_ORDER, *without(SENDING, *EVENT_ORDER))
-    recovered = (
-        passed.withColumn("passed_ts", F.col("ts"))
-        .unionByName(held_back, allowMissingColumns=True)
-        .transform(_with_post_key)
-        .groupBy(*_POST_KEY, slot.alias("slot"))
-        .agg(F.min(sending).alias("first"), F.min("passed_ts").alias("passed_ts"))
-        .withColumn("distance", F.least(F.abs(since_passed), until_passed))
-        .where(F.isnull("distance") | (F.col("distance") > seconds(memory)))
-        .groupBy(*_POST_KEY)
-        .agg(F.sort_array(F.collect_list("first")).alias("candidates"))
-        .select(F.inline(_spaced(F.col("candidates"), memory)), F.lit(True).alias("is_recovered"))
-    )
-    return passed.withColumn("is_recovered", F.lit(False)).unionByName(recovered)
-
-
-def _spaced(sendings: Column, gap: int) -> Column:
-    """Of sendings in time order, the first and each that is over ``gap`` after the last kept."""
-
-    def keep_if_due(kept: Column, sending: Column) -> Column:
-        is_due = sending["ts"] - F.element_at(kept, -1)["ts"] > seconds(gap)
-        return F.when(is_due, F.array_append(kept, sending)).otherwise(kept)
-
-    return F.aggregate(sendings, F.slice(sendings, 1, 1), keep_if_due)
-
+        table.append(batch.rows, batch.name)
 
-def _with_post_key(sendings: DataFrame) -> DataFrame:
-    """An event without an id is a post of its own."""
-    return sendings.withColumn("unidentified", F.when(F.isnull("unique_id"), F.col("event_id")))
+    return run.for_each_new(clean(events).select(*SENDING), ["event_id"], "ts", write)

@@ -53,7 +53,7 @@ class Fanout:
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Each output skips a batch that it already holds, so a replay doubles none of them."""
-        return run.for_each_batch(run.once_per_message(messages), self._write)
+        return run.for_each_new_message(messages, self._write)
 
     def totals(self) -> DataFrame:
         """The counts of all batches, per partition and day."""

@@ -7,74 +7,104 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmill.folders import Folder
+from postmill.functions.clock import day_of, seconds
 from postmill.intermediate import cached
 from postmill.operators.feed import EVENT_ORDER, follower_readings
 from postmill.operators.keyed import first_per_key, newest_first
 from postmill.operators.ordered import OrderedRows, along_keys, previous
+from postmill.operators.skew import narrowed_to
 from postmill.sinks.keyed_table import IS_DELETED, KeyedTable
-from postmill.sinks.tables import AppendTable
+from postmill.sinks.tables import DayTable
 from postmill.streaming.run import Batch, StreamRun
 
 _EVENT = {"event_id": "bigint", "unique_id": "string", "ts": "timestamp_ntz"}
-_READING = _EVENT | {"follower_count": "bigint"}
+_READING = _EVENT | {"new_count": "bigint"}
 CHANGE = _EVENT | {"old_count": "bigint", "new_count": "bigint"}
+_VERSION = CHANGE | {"batch_id": "bigint"}
 
 
 @dataclass(frozen=True)
 class FollowerChanges:
-    """A late reading can fall between any two earlier ones, so all readings are kept, in a table.
+    """A reading that comes in order needs only its post's latest one, which a keyed table holds.
 
-    A batch decides anew only about its own readings and the ones that directly follow them.
+    A late reading can fall between any two earlier ones, so all readings are kept as well, by day
+    and each with the count before it. Only late readings open those days, and only from their own.
     """
 
     folder: Folder
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow a stream of raw events."""
-        return run.for_each_batch(follower_readings(events), self._update)
+        readings = follower_readings(events).withColumnRenamed("follower_count", "new_count")
+        return run.for_each_batch(readings, self._update)
 
     def read(self) -> DataFrame:
         """The changes as of now."""
         return self._changes.read().select(*CHANGE)
 
     @property
-    def _readings(self) -> AppendTable:
-        return AppendTable(self.folder / "readings", _READING)
+    def _latest(self) -> KeyedTable:
+        order = newest_first(*EVENT_ORDER)
+        return KeyedTable(self.folder / "latest", _READING, ["unique_id"], order)
+
+    @property
+    def _history(self) -> DayTable:
+        return DayTable(self.folder / "history", _VERSION, dated_by="ts")
 
     @property
     def _changes(self) -> KeyedTable:
-        schema = CHANGE | {"batch_id": "bigint", IS_DELETED: "boolean"}
+        schema = _VERSION | {IS_DELETED: "boolean"}
         return KeyedTable(self.folder / "changes", schema, ["event_id"], newest_first("batch_id"))
 
     def _update(self, batch: Batch) -> None:
-        # Changes go first, while the batch's readings can still be told from the stored ones.
-        if not self._changes.has(batch.name):
-            with cached(self._stored_neighbours(batch)) as stored:
-                new = batch.rows.withColumn("is_new", F.lit(True))
-                readings = stored.withColumn("is_new", F.lit(False)).unionByName(new)
-                # A redelivered reading comes right after its stored twin, and so changes nothing.
-                order = [*EVENT_ORDER, "is_new"]
-                verdicts = along_keys(readings, ["unique_id"], order, _verdicts)
-                self._changes.put(verdicts.withColumn("batch_id", F.lit(batch.number)), batch.name)
-        self._readings.append(batch.rows, batch.name)
-
-    def _stored_neighbours(self, batch: Batch) -> DataFrame:
-        """For the batch's posts: their readings since its earliest, and the last one before."""
-        is_recent = F.col("ts") >= batch.rows.agg(F.min("ts")).scalar()
-        stored = batch.part_of(self._readings.read(), "unique_id")
-        grouped = stored.withColumn("recent", F.when(is_recent, F.col("event_id")))
-        latest = first_per_key(grouped, ["unique_id", "recent"], newest_first(*EVENT_ORDER))
-        return latest.drop("recent")
-
-
-def _verdicts(readings: OrderedRows) -> DataFrame:
-    """The changes to report and, marked as deleted, those that may have to be withdrawn."""
-    is_new = F.col("is_new")
-    old_count, new_count = F.col("before.follower_count"), F.col("follower_count")
-    return (
-        readings.with_running(before=previous(F.struct(new_count, is_new)))
-        .df.where(F.when(is_new, old_count != new_count).otherwise(F.col("before.is_new")))
-        .withColumns(
-            {"old_count": old_count, "new_count": new_count, IS_DELETED: old_count == new_count}
+        """The latest readings are written last, so a replay decides as the failed attempt did."""
+        if self._latest.has(batch.name):
+            return
+        latest = self._latest.read_part(lambda posts: batch.part_of(posts, "unique_id"))
+        with cached(latest), cached(self._stored_neighbours(batch, latest)) as stored:
+            new = batch.rows.withColumn("is_new", F.lit(True))
+            readings = stored.withColumn("is_new", F.lit(False)).unionByName(new)
+            revised = along_keys(readings, ["unique_id"], [*EVENT_ORDER, "is_new"], _revised)
+            with cached(revised.withColumn("batch_id", F.lit(batch.number))) as versions:
+                is_unchanged = F.col("old_count") == F.col("new_count")
+                verdicts = versions.where(~(F.col("is_new") & is_unchanged))
+                self._changes.put(verdicts.withColumn(IS_DELETED, is_unchanged), batch.name)
+                self._history.append(versions, batch.name)
+        newest = first_per_key(batch.rows, ["unique_id"], newest_first(*EVENT_ORDER))
+        self._latest.put(newest, batch.name)
+
+    def _stored_neighbours(self, batch: Batch, latest: DataFrame) -> DataFrame:
+        """The latest readings, and for posts with late ones all since the day of the earliest.
+
+        The count before those is stood in for by a reading just ahead of that day.
+        """
+        earliest = F.min(F.struct(*EVENT_ORDER)).alias("earliest")
+        compared = batch.rows.groupBy("unique_id").agg(earliest).join(latest, "unique_id")
+        late = compared.where(F.col("earliest") <= F.struct(*EVENT_ORDER))
+        n_late, since = late.agg(F.count("*"), F.min(day_of("earliest.ts"))).first()
+        if not n_late:
+            return latest.select(*_READING)
+
+        days = self._history.read(self._history.days_between(since))
+        earlier = narrowed_to(days.where(days.batch_id < batch.number), late, "unique_id", n_late)
+        openers = (
+            first_per_key(earlier, ["unique_id"], [*EVENT_ORDER, F.desc("batch_id")])
+            .dropna(subset="old_count")
+            .withColumn("ts", F.lit(since).cast("timestamp_ntz") - seconds(1))
+            .withColumns({"new_count": F.col("old_count"), "event_id": F.lit(None).cast("bigint")})
         )
+        return latest.unionByName(earlier.union(openers).select(*_READING))
+
+
+def _revised(readings: OrderedRows) -> DataFrame:
+    """The new readings and the stored ones right after them, each with the count before it."""
+    is_new, event_id = F.col("is_new"), F.col("event_id")
+    # A redelivered reading comes right after its stored twin.
+    distinct = readings.with_running(twin=previous(event_id)).where(
+        ~(is_new & event_id.eqNullSafe(F.col("twin")))
+    )
+    return (
+        distinct.with_running(before=previous(F.struct("new_count", is_new)))
+        .df.where(is_new | F.col("before.is_new"))
+        .select(*_READING, is_new, F.col("before.new_count").alias("old_count"))
     )

@@ -9,7 +9,7 @@ from postmill.functions.clock import HOUR, truncated
 from postmill.operators.clean import clean
 from postmill.operators.keyed import newest_first
 from postmill.sinks.keyed_table import KeyedTable
-from postmill.streaming.run import StreamRun
+from postmill.streaming.run import Batch, StreamRun
 
 HOURLY_COUNTS = {
     "hour_start": "timestamp_ntz",
@@ -28,23 +28,32 @@ def hourly_counts_table(folder: Folder) -> KeyedTable:
 
 
 def start_hourly_counts(events: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Upsert the hours that each batch changes.
+    """Add each batch's new events to the stored counts of their hours.
 
-    There is no watermark, so no hour is ever closed. That costs one small row of state per hour
-    and category, whatever the traffic.
+    The table is the only memory. There is no watermark, so no hour is ever closed.
     """
-    hour_start = truncated(F.col("ts"), HOUR).alias("hour_start")
+    hour_start, sums = F.col("hour_start"), ["n_events", "n_videos", "n_downloaded"]
     facts = clean(events).select(
-        "event_id", hour_start, "category", "is_video", "downloaded", "follower_count"
+        "event_id",
+        truncated(F.col("ts"), HOUR).alias("hour_start"),
+        "category",
+        F.lit(1).alias("n_events"),
+        F.col("is_video").eqNullSafe(True).cast("int").alias("n_videos"),
+        F.col("downloaded").eqNullSafe(1).cast("int").alias("n_downloaded"),
+        F.col("follower_count").alias("max_followers"),
     )
-    counts = (
-        run.once(facts, ["event_id"])
-        .groupBy("hour_start", "category")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if("is_video").alias("n_videos"),
-            F.count_if(F.col("downloaded") == 1).alias("n_downloaded"),
-            F.max("follower_count").alias("max_followers"),
+
+    def write(batch: Batch) -> None:
+        in_reach = hour_start >= batch.rows.agg(F.min(hour_start)).scalar()
+        counts = (
+            batch.rows.unionByName(table.read_part(lambda hours: hours.where(in_reach)), True)
+            .groupBy("hour_start", "category")
+            .agg(
+                *(F.sum(name).alias(name) for name in sums),
+                F.max("max_followers").alias("max_followers"),
+                F.count("event_id").alias("n_new"),
+            )
         )
-    )
-    return run.for_each_batch(counts, lambda batch: table.put(batch.rows, batch.name), "update")
+        table.put(counts.where("n_new > 0"), batch.name)
+
+    return run.for_each_new(facts, ["event_id"], "hour_start", write)

@@ -15,8 +15,9 @@ LANDED_POST = {"object_key": "string", "pos": "int", "landed_at": "timestamp_ntz
 
 def start_landing(messages: DataFrame, landing: DayTable, run: StreamRun) -> StreamingQuery:
     """Land every message that has a value exactly once, unparsed."""
-    lines = messages_as_lines(run.once_per_message(messages))
-    return run.for_each_batch(lines, lambda batch: landing.append(batch.rows, batch.name))
+    return run.for_each_new_message(
+        messages, lambda batch: landing.append(messages_as_lines(batch.rows), batch.name)
+    )
 
 
 def start_landed_cleaning(

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.operators.records import decode_messages
 from postmill.plans.ingest import judge_requests, publish_judged
 from postmill.schema import MESSAGE_ID, RECORD_ID, STORED_POST
 from postmill.sinks.tables import Appendable
 from postmill.sources.topic import Topic
-from postmill.streaming.append import quarantine_rejects, streamed_posts
+from postmill.streaming.append import message_records, quarantine_rejects, streamed_posts
 from postmill.streaming.run import Batch, StreamRun
 
 REQUESTED_POST = {"request_id": "bigint"} | STORED_POST | RECORD_ID
@@ -42,8 +41,8 @@ def start_consuming(
 
     place = F.when(F.col("request_id").isNull(), F.struct(*MESSAGE_ID))
     messages = topic.read_stream().withColumnRenamed("origin_id", "request_id")
-    new_messages = run.once(messages.withColumn("place", place), ["request_id", "msg_ts", "place"])
-    return run.for_each_batch(decode_messages(new_messages.drop("place"), "msg_value"), write)
+    named = messages.withColumn("identity", F.struct("request_id", "msg_ts", place.alias("place")))
+    return run.for_each_new(named, ["identity"], "msg_ts", write, message_records)
 
 
 def run_realtime_path(

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postmill.folders import Folder
 from postmill.intermediate import cached
+from postmill.operators.keyed import first_per_key
 from postmill.operators.skew import narrowed_to
-from postmill.schema import MESSAGE_ID
+from postmill.schema import MESSAGE_ID, schema_of
 from postmill.session import session_settings
+from postmill.sinks.tables import DayTable
 
 _log = logging.getLogger(__name__)
 
@@ -37,9 +39,11 @@ _LOCAL_PROGRESS = {
     )
 }
 
-# A small batch is handled by few tasks, so that it does not leave a file per state partition.
+# A small batch is handled by few tasks, so that it does not leave a file per partition.
 _LEAST_ROWS_PER_TASK = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -68,51 +72,25 @@ class StreamRun:
         progress: The job's own folder on shared storage.
         every: An interval between batches, such as '10 seconds'.
         until_caught_up: End the job once it has processed what was there at its start.
-        forget_after: How long to remember identities, such as '14 days'; by default for ever.
-        copy_splits: Over how many tasks to spread the copies of one delivery, for sources that can
-            flood the job with them. Above 1 it costs a second stateful step.
-        state_partitions: Used instead of the session's shuffle partitions.
         offsets_repeat: False for a source that delivers each offset once, as Kafka's does.
-
-    The last four shape the job's state, so they cannot change after its first start.
+        forget_after: Recognise redeliveries only for so long, such as '14 days'. See
+            ``for_each_new``. This and the next two cannot change after a job's first start.
+        copy_splits: With ``forget_after``, over how many tasks the copies of one row are spread.
+        state_partitions: Used instead of the session's shuffle partitions.
     """
 
     progress: str
     every: str | None = None
     until_caught_up: bool = False
+    offsets_repeat: bool = True
     forget_after: str | None = None
-    copy_splits: int = 1
+    copy_splits: int = 64
     state_partitions: int | None = None
-    offsets_repeat: bool = True
 
     def stage(self, name: str) -> "StreamRun":
         """The same settings with a progress location of its own, for one of several queries."""
         return replace(self, progress=f"{self.progress.rstrip('/')}/{name}")
 
-    def once(self, stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Drop redeliveries, whichever batch they come in. No row is dropped for being late.
-
-        Only identities are kept as state. With ``forget_after`` they expire by the time at which
-        they were read, which bounds the state and still lets arbitrarily old rows through.
-        """
-
-        def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-            if self.forget_after:
-                return rows.dropDuplicatesWithinWatermark(key)
-            return rows.dropDuplicates(key)
-
-        if self.forget_after:
-            stream = stream.withColumn("_read_at", F.current_timestamp())
-            stream = stream.withWatermark("_read_at", self.forget_after)
-        if self.copy_splits > 1:
-            salted = stream.withColumn("_split", F.spark_partition_id() % self.copy_splits)
-            stream = drop_copies(salted, [*identity, "_split"])
-        return drop_copies(stream, list(identity)).drop("_read_at", "_split")
-
-    def once_per_message(self, messages: DataFrame) -> DataFrame:
-        """Each partition and offset once. State is kept only if the source can repeat them."""
-        return self.once(messages, list(MESSAGE_ID)) if self.offsets_repeat else messages
-
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's trigger, progress location and state settings."""
         if self.until_caught_up:
@@ -127,24 +105,74 @@ class StreamRun:
         with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.progress).start()
 
-    def for_each_batch(
-        self, stream: DataFrame, write: Callable[[Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, write: Callable[[Batch], None]) -> StreamingQuery:
         """Call ``write`` for every batch that has rows. They are computed once for all outputs."""
+        return self._start_calling(stream, lambda rows, number: self._deliver(rows, number, write))
+
+    def for_each_new(
+        self,
+        stream: DataFrame,
+        identity: Sequence[str],
+        dated_by: str,
+        write: Callable[[Batch], None],
+        prepare: Transform = lambda rows: rows,
+    ) -> StreamingQuery:
+        """``for_each_batch`` without redeliveries, whichever batch they come in.
+
+        Copies have the same ``identity`` and the same time ``dated_by``. Identities are therefore
+        logged by day beside the job's progress, and a batch looks only at its own days. That is
+        exact for any lateness and keeps no state. With ``forget_after`` they are kept in Spark's
+        state store instead, which suits frequent small batches, and expire by the time of reading.
+        Either way no row is dropped for being late. ``prepare`` is applied to the new rows only.
+        """
+        if self.forget_after:
+            return self.for_each_batch(prepare(self._drop_recent_copies(stream, identity)), write)
+        logged = schema_of(stream.select(*identity, dated_by)) | {"batch_id": "bigint"}
 
         def handle(rows: DataFrame, number: int) -> None:
-            spark = rows.sparkSession
-            name = batch_name(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-            with cached(rows):
-                # Counting also commits the state, which needs all rows read even in a replay.
-                n_rows = rows.count()
-                _log.info("batch %d of %s has %d rows", number, self.progress, n_rows)
-                if n_rows == 0:
-                    return
-                packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
-                # Stateful queries turn adaptive execution off, but the batch's own jobs can use it.
-                with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                    write(Batch(packed, n_rows, number, name))
-
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-        return self.start(stream.sparkSession, writer)
+            log = DayTable(Folder(rows.sparkSession, self.progress) / "delivered", logged, dated_by)
+            with cached(first_per_key(rows, identity, [dated_by]), compressed=False) as distinct:
+                entries = distinct.withColumn("batch_id", F.lit(number))
+                earlier = log.read(log.append(entries, str(number))).where(f"batch_id < {number}")
+                new = distinct.join(earlier, list(identity), "left_anti") if number else distinct
+                self._deliver(prepare(new), number, write)
+
+        return self._start_calling(stream, handle)
+
+    def for_each_new_message(
+        self,
+        messages: DataFrame,
+        write: Callable[[Batch], None],
+        prepare: Transform = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Each partition and offset once. Nothing is logged unless the source can repeat them."""
+        if not self.offsets_repeat:
+            return self.for_each_batch(prepare(messages), write)
+        return self.for_each_new(messages, list(MESSAGE_ID), "msg_ts", write, prepare)
+
+    def _start_calling(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
+
+    def _drop_recent_copies(self, stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+        stream = stream.withColumn("_read_at", F.current_timestamp())
+        stream = stream.withWatermark("_read_at", self.forget_after)
+        if self.copy_splits > 1:
+            salted = stream.withColumn("_split", F.spark_partition_id() % self.copy_splits)
+            stream = salted.dropDuplicatesWithinWatermark([*identity, "_split"])
+        return stream.dropDuplicatesWithinWatermark(list(identity)).drop("_read_at", "_split")
+
+    def _deliver(self, rows: DataFrame, number: int, write: Callable[[Batch], None]) -> None:
+        spark = rows.sparkSession
+        name = batch_name(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        with cached(rows, compressed=False):
+            # Counting also commits any state, which needs all rows read even in a replay.
+            n_rows = rows.count()
+            _log.info("batch %d of %s has %d rows", number, self.progress, n_rows)
+            if n_rows == 0:
+                return
+            packed = rows.coalesce(math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+            # Stateful queries turn adaptive execution off, but the batch's own jobs can use it.
+            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                write(Batch(packed, n_rows, number, name))

@@ -36,7 +36,7 @@ class PostSessions:
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow a stream of raw events, each of which counts once."""
         sendings = identified(events).select("event_id", "unique_id", "ts")
-        return run.for_each_batch(run.once(sendings, ["event_id"]), self._update)
+        return run.for_each_new(sendings, ["event_id"], "ts", self._update)
 
     def read(self) -> DataFrame:
         """All sessions as of now, the open ones included."""

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postmill.operators.records import decode_messages
 from postmill.sinks.keyed_table import Upsertable
 from postmill.sinks.tables import Appendable
-from postmill.streaming.append import quarantine_rejects, streamed_posts
+from postmill.streaming.append import message_records, quarantine_rejects, streamed_posts
 from postmill.streaming.run import Batch, StreamRun
 
 
@@ -19,5 +18,4 @@ def start_upsert(
         quarantine_rejects(batch, quarantine)
         store.upsert(streamed_posts(batch.rows), batch.name)
 
-    new_messages = run.once_per_message(messages.drop("origin_id"))
-    return run.for_each_batch(decode_messages(new_messages, "msg_value"), write)
+    return run.for_each_new_message(messages.drop("origin_id"), write, message_records)

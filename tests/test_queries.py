@@ -59,14 +59,31 @@ def test_routes_for_large_data_give_the_same_rows(spark, awkward_data, name):
     assert_matches_definition(spark, name, awkward_data)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", [name for name in defined_queries() if name.startswith("stream")])
+def some_by_default(names, *always):
+    marks = dict.fromkeys(always, ())
+    return [pytest.param(name, marks=marks.get(name, pytest.mark.exhaustive)) for name in names]
+
+
+STREAMS = [name for name in defined_queries() if name.startswith("stream")]
+ONE_OF_EACH_KIND = ["load_keyed_store", "stream_restart", "tag_hops", "predict_category"]
+
+
+@pytest.mark.parametrize(
+    "name", some_by_default(STREAMS, "stream_follower_changes", "stream_hourly_counts")
+)
 def test_streams_do_not_depend_on_the_order_of_arrival(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(replay, "slot_of", lambda time, length: F.hash(time))
+    """Even the copies of one row come in different waves."""
+    monkeypatch.setattr(replay, "arrival_number", lambda *_: F.hash(F.col("_metadata.row_index")))
     assert_matches_definition(spark, name, awkward_data)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, small_data, tmp_path):
+    events = spark.read.parquet(f"{small_data}/post_events.parquet")
+    events.union(events).repartition(4).write.parquet(f"{tmp_path}/post_events.parquet")
+    expected = connect(small_data).sql(sql_for("stream_dedupe_events")).to_arrow_table()
+    assert_same_table(QUERIES["stream_dedupe_events"](spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("name", some_by_default(QUERIES, *ONE_OF_EACH_KIND))
 def test_empty_tables_give_an_empty_result(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).isEmpty()
