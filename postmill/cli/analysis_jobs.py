@@ -17,11 +17,11 @@ from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import post_store
 from postmill.plans.wide_rows import daily_wide_row_table
 from postmill.queries.registry import QUERIES
-from postmill.streaming.dedupe import read_without_resends
 from postmill.streaming.follower_changes import FollowerChanges
 from postmill.streaming.hourly_counts import hourly_counts_table
 from postmill.streaming.landing_delay import LandingDelays
 from postmill.streaming.progress import ProgressLog
+from postmill.streaming.resends import ResendFilter
 from postmill.streaming.sessions import PostSessions
 from postmill.streaming.sliding_tags import SlidingTags
 
@@ -34,7 +34,7 @@ READERS: dict[str, Callable[[Folder], DataFrame]] = {
     "ledger": lambda at: Ledger(at).read(),
     "log": lambda at: EventLog(at).table.read(),
     "monitor": lambda at: ProgressLog(at).report(),
-    "filter-resends": read_without_resends,
+    "filter-resends": lambda at: ResendFilter(at).read(),
     "hourly-counts": lambda at: hourly_counts_table(at).read(),
     "sliding-tags": lambda at: SlidingTags(at).top(),
     "sessions": lambda at: PostSessions(at).read(),

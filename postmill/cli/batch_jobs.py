@@ -1,6 +1,6 @@
 """The batch jobs as subcommands. Each can be retried after a failure."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from postmill.cli.options import (
     BATCH,
@@ -22,8 +22,11 @@ from postmill.operators.picking import hash_sample
 from postmill.plans import catalog, daily, ingest, repair, resume, validation, wide_rows
 from postmill.plans.archive import Archive
 from postmill.plans.batch_path import run_batch_path
+from postmill.plans.bucket_import import import_bucket
 from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import fold_events, load_objects, post_store
+from postmill.plans.purge import purge_deleted
+from postmill.plans.retention import expire_objects
 from postmill.schema import (
     APPENDED_POST,
     CONSUMER_BATCH,
@@ -36,7 +39,6 @@ from postmill.schema import (
 )
 from postmill.sinks.stores import cassandra_ddl
 from postmill.sinks.tables import AppendTable, SnapshotTable
-from postmill.sources.landing import read_loose_objects
 
 COMMANDS = Commands()
 
@@ -71,8 +73,7 @@ def publish_source(given: Settings) -> None:
     args, posts = given.args, given.source_posts()
     if args.sample is not None:
         posts = hash_sample(posts, "post_index", args.sample, args.seed)
-    # Every publication uses the same indexes again, so each is a producer of its own.
-    ingest.publish_table(posts, given.topic(producer=f"source {args.batch}"), args.batch)
+    ingest.publish_table(posts, given.topic(), args.batch)
 
 
 @COMMANDS.add(
@@ -88,8 +89,35 @@ def validate(given: Settings) -> None:
 @COMMANDS.add("import-objects", folder("--objects", "files that hold one message each"), LANDING)
 def import_objects(given: Settings) -> None:
     """Copy a store with one message per file into the landing folder."""
-    landing, lines = given.landing(), read_loose_objects(given.folder("objects"))
-    landing.append_missing(lines, ["object_key"], landing.days_of(lines))
+    import_bucket(given.folder("objects"), given.landing())
+
+
+@COMMANDS.add(
+    "expire-landing",
+    existing(LANDING),
+    option("--keep-days", "for how long every object is kept", type=float, default=7),
+)
+def expire_landing(given: Settings) -> None:
+    """Drop the old objects that neither a load nor a repair needs."""
+    expire_objects(given.landing(), timedelta(days=given.args.keep_days))
+
+
+@COMMANDS.add(
+    "purge",
+    *SOURCE,
+    existing(STORE),
+    folder("--appended", "the snapshots of a ten-column append table", required=False),
+    OUTPUT,
+)
+def purge(given: Settings) -> None:
+    """Move the posts that the source table no longer has from the stores to an archive."""
+    tables = {"store": post_store(given.folder("store"))}
+    if given.args.appended:
+        given.require("appended")
+        tables["appended"] = SnapshotTable(given.folder("appended"), APPENDED_POST)
+    for name, table in tables.items():
+        archive = AppendTable(given.folder("output") / name, table.schema)
+        purge_deleted(given.source_posts(), table, archive)
 
 
 @COMMANDS.add("import-store", location("--rows", "cleaned posts, one row per unique_id"), STORE)
@@ -151,12 +179,19 @@ def batch_path(given: Settings) -> None:
     run_batch_path(requests, given.folder("output"), args.batch, args.category, topic).show()
 
 
-@COMMANDS.add("create-table", option("name", "its catalog name"), *SOURCE, OUTPUT, QUARANTINE)
+@COMMANDS.add(
+    "create-table",
+    option("name", "its catalog name"),
+    *SOURCE,
+    OUTPUT,
+    QUARANTINE,
+    option("--replace-managed", "also drop a table that owns its files", action="store_true"),
+)
 def create_table(given: Settings) -> None:
     """Replace a catalog table by one with the declared columns, filled from the source table."""
     quarantine = SnapshotTable(given.folder("quarantine"), catalog.REJECTED_SOURCE_ROW)
-    posts = given.source_posts()
-    catalog.rebuild_store_table(posts, given.args.name, given.folder("output"), quarantine)
+    args, posts, output = given.args, given.source_posts(), given.folder("output")
+    catalog.rebuild_store_table(posts, args.name, output, quarantine, args.replace_managed)
 
 
 @COMMANDS.add("store-ddl", option("name", "the table's name, with its keyspace"))

@@ -16,7 +16,8 @@ from postmill.plans.ingest import read_source_posts
 from postmill.plans.post_store import cassandra_post_store, post_store
 from postmill.plans.wide_rows import HBasePosts, daily_wide_row_table, wide_row_table
 from postmill.schema import Schema
-from postmill.sinks.jdbc import JdbcTable
+from postmill.sinks.existing_files import ExistingFiles
+from postmill.sinks.jdbc import JdbcTable, KeylessJdbcTable
 from postmill.sinks.keyed_table import KeyedTable, Upsertable
 from postmill.sinks.stores import CASSANDRA_FORMAT, HBASE_FORMAT
 from postmill.sinks.tables import MAX_BATCH_BYTES, PARQUET, Appendable, AppendTable, DayTable
@@ -92,10 +93,10 @@ class Settings:
         first = self.args.date or last_due_date(datetime.now(UTC))
         return first, self.args.through or first
 
-    def topic(self, producer: str = "") -> Topic:
+    def topic(self) -> Topic:
         """Kafka if ``--topic`` names a connection, else a folder of messages."""
         if not self._is_connection("topic"):
-            return FolderTopic(self.folder("topic"), producer)
+            return FolderTopic(self.folder("topic"))
         options = self._options_of("topic", "kafka")
         return KafkaTopic(self.spark, options.pop("topic"), options)
 
@@ -108,12 +109,18 @@ class Settings:
         return AppendTable(self.folder(name), schema)
 
     def append_target(self, schema: Schema, key: list[str]) -> Appendable:
-        """``key`` tells a replayed row from a new one in a relational table."""
+        """``key`` tells a replayed row from a new one in a relational table, which is checked."""
         if not self._is_connection("table"):
             return self.file_table("table", schema)
-        options = self._options_of("table", "jdbc")
-        url, table = options.pop("url"), options.pop("dbtable")
-        return JdbcTable(self.spark, url, table, schema, key, options)
+        table = self._database_table(JdbcTable, schema, key)
+        table.check()
+        return table
+
+    def existing_target(self, schema: Schema, key: list[str]) -> ExistingFiles | KeylessJdbcTable:
+        """The user's own table that ``--table`` names. It does not store ``key``."""
+        if not self._is_connection("table"):
+            return ExistingFiles(self.folder("table"), schema)
+        return self._database_table(KeylessJdbcTable, schema, key)
 
     def upsert_target(self) -> Upsertable:
         """Cassandra if ``--store`` names a connection, else the keyed table in that folder."""
@@ -142,6 +149,11 @@ class Settings:
             offsets_repeat=not reads_kafka,
         )
 
+    def _database_table(self, kind: type[JdbcTable], schema: Schema, key: list[str]) -> JdbcTable:
+        options = self._options_of("table", "jdbc")
+        url, table = options.pop("url"), options.pop("dbtable")
+        return kind(self.spark, url, table, schema, key, options)
+
     def _is_connection(self, name: str) -> bool:
         return getattr(self.args, name).startswith(CONNECTION_PREFIX)
 

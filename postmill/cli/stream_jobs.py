@@ -17,6 +17,7 @@ from postmill.cli.settings import Settings
 from postmill.functions.clock import HOUR
 from postmill.plans.post_store import OBJECT_RECORD_ID, post_store
 from postmill.schema import (
+    APPENDED_POST,
     EVENT,
     RECORD_ID,
     REJECTED_MESSAGE,
@@ -25,7 +26,7 @@ from postmill.schema import (
     REQUEST,
 )
 from postmill.streaming import dedupe
-from postmill.streaming.append import STREAMED_POST, start_clean_append
+from postmill.streaming.append import STREAMED_POST, start_append_to_existing, start_clean_append
 from postmill.streaming.enrich import ENRICHED_EVENT, start_store_lookup
 from postmill.streaming.export import start_console_preview, start_csv_export
 from postmill.streaming.fanout import Fanout
@@ -35,6 +36,7 @@ from postmill.streaming.landing import LANDED_POST, start_landed_cleaning, start
 from postmill.streaming.landing_delay import LandingDelays
 from postmill.streaming.progress import ProgressLog
 from postmill.streaming.realtime_path import REQUESTED_POST, run_realtime_path
+from postmill.streaming.resends import ResendFilter
 from postmill.streaming.sessions import PostSessions
 from postmill.streaming.sliding_tags import SlidingTags
 from postmill.streaming.upsert import start_upsert
@@ -46,8 +48,8 @@ _RUN = (
     folder("--progress", "where this job, and no other, records its progress"),
     option("--every", "the interval between batches, such as '10 seconds'"),
     option("--until-caught-up", "stop once everything present is done", action="store_true"),
-    option("--forget-after", "how long to recognise redeliveries, such as '14 days'"),
-    option("--copy-splits", "tasks that share a flood of copies of one row", type=int, default=1),
+    option("--forget-after", "keep identities as state for so long, such as '14 days'"),
+    option("--copy-splits", "state partitions that share one row's copies", type=int, default=64),
     option("--state-partitions", "default: spark.sql.shuffle.partitions", type=int),
 )
 
@@ -81,6 +83,17 @@ def append(given: Settings) -> None:
     query.awaitTermination()
 
 
+@COMMANDS.add("append-existing", TOPIC, existing(APPEND_TARGET), QUARANTINE, *_RUN)
+def append_existing(given: Settings) -> None:
+    """Append the topic's cleaned records to an existing ten-column table without a key."""
+    start_append_to_existing(
+        given.topic().read_stream(),
+        given.existing_target(APPENDED_POST, list(RECORD_ID)),
+        given.file_table("quarantine", REJECTED_MESSAGE),
+        given.run(),
+    ).awaitTermination()
+
+
 @COMMANDS.add(
     "realtime-path",
     folder("--requests", "the folder in which Parquet files of requests appear"),
@@ -165,8 +178,8 @@ def dedupe_events(given: Settings) -> None:
 )
 def filter_resends(given: Settings) -> None:
     """Let a post through once and suppress it while it is remembered."""
-    events, tables = given.stream("events", EVENT), dedupe.resend_tables(given.folder("output"))
-    dedupe.start_resend_filter(events, *tables, given.run(), given.args.memory).awaitTermination()
+    job = ResendFilter(given.folder("output"), given.args.memory)
+    job.start(given.stream("events", EVENT), given.run()).awaitTermination()
 
 
 @COMMANDS.add("enrich", _EVENTS, existing(STORE), OUTPUT, *_RUN)

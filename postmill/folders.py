@@ -41,6 +41,11 @@ class Folder:
         """Whether the path is on this machine's own file system."""
         return self._file_system.getUri().getScheme() == "file"
 
+    def absolute_path(self) -> str:
+        """The path for readers other than Spark's: a full URI, or a plain path if it is local."""
+        qualified = self._file_system.makeQualified(self._hadoop_path)
+        return qualified.toUri().getPath() if self.is_local() else qualified.toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -30,8 +30,12 @@ def run_batch_path(
     landing, store = landing_table(folder / "landing"), post_store(folder / "store")
 
     publish_requests(requests, topic, AppendTable(folder / "refused", REJECTED_REQUEST), batch)
-    days = landing.days_of(requests.withColumnRenamed("received_at", "landed_at"))
-    messages = distinct_messages(topic.read().where(is_on_days("msg_ts", days)))
-    landing.append_missing(messages_as_lines(messages), list(MESSAGE_ID), days)
+    if isinstance(topic, FolderTopic):
+        days = landing.append(messages_as_lines(topic.read(batch)), batch)
+    else:
+        # A broker knows no batch names, so its messages are found by day and landed by offset.
+        days = landing.days_of(requests.withColumnRenamed("received_at", "landed_at"))
+        messages = distinct_messages(topic.read().where(is_on_days("msg_ts", days)))
+        landing.append_missing(messages_as_lines(messages), list(MESSAGE_ID), days)
     load_objects(landing.read(days), store, AppendTable(folder / "quarantine", REJECTED_OBJECT))
     return follower_counts(store.read(), category)

@@ -12,10 +12,15 @@ from postmill.sinks.tables import SnapshotTable
 REJECTED_SOURCE_ROW = RAW_POST | {"errors": "string"}
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a table out of the catalog, if it is there, and leave its files where they are."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"dropping the managed table {name} would delete its files; do it by hand")
+def drop_table(spark: SparkSession, name: str, replace_managed: bool = False) -> None:
+    """Take a table out of the catalog, if it is there.
+
+    An external table's files stay. The catalog deletes those of a managed table along with it, so
+    that needs ``replace_managed``.
+    """
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED" and not replace_managed:
+        raise ValueError(f"dropping the managed table {name} would delete its files")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
@@ -33,12 +38,16 @@ def create_table(name: str, schema: Schema, key: str, folder: Folder) -> None:
 
 
 def rebuild_store_table(
-    source_posts: DataFrame, name: str, folder: Folder, quarantine: SnapshotTable
+    source_posts: DataFrame,
+    name: str,
+    folder: Folder,
+    quarantine: SnapshotTable,
+    replace_managed: bool = False,
 ) -> None:
     """Drop and create the table, and fill it with the last complete source row of each post."""
     spark = source_posts.sparkSession
     quarantine.publish(source_posts.where(~is_complete()).withColumn("errors", missing_fields()))
-    drop_table(spark, name)
+    drop_table(spark, name, replace_managed)
     create_table(name, KEYED_POST, "unique_id", folder)
     complete = source_posts.where(is_complete())
     posts = clean(first_per_key(complete, ["unique_id"], newest_first("post_index")))

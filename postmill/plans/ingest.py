@@ -1,5 +1,7 @@
 """Producers: put posted requests, or a whole source table, on the topic."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,12 @@ def read_source_posts(
 
 
 def publish_table(posts: DataFrame, topic: Topic, batch: str | None = None) -> None:
-    """Publish every source row as it is, unchecked and uncleaned."""
-    now = from_instant(F.current_timestamp())
-    topic.publish(_messages(posts, F.col("post_index"), now), batch)
+    """Publish every source row as it is, unchecked and uncleaned.
+
+    Every publication uses the same indexes again, so each is a series of its own.
+    """
+    messages = _messages(posts, F.col("post_index"), from_instant(F.current_timestamp()))
+    topic.publish(messages, batch, series=f"source {batch or uuid.uuid4().hex}")
 
 
 def _messages(posts: DataFrame, origin_id: Column, sent_at: Column) -> DataFrame:

@@ -16,8 +16,12 @@ def defined_queries() -> list[str]:
 
 
 def sql_for(query: str) -> str:
-    """One self-contained statement, with the views that it needs as common table expressions."""
-    body = _read(_SQL / f"{query}.sql")
+    """The query's statement, made self-contained."""
+    return with_views(_read(_SQL / f"{query}.sql"))
+
+
+def with_views(body: str) -> str:
+    """A statement with the views that it needs as common table expressions."""
     views = _views_used_by(body, {})
     if views:
         named = ",\n".join(f"{name} AS (\n{text})" for name, text in views.items())

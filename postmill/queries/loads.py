@@ -1,6 +1,7 @@
 """The batch jobs that fill and maintain tables."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from postmill.plans.batch_path import run_batch_path
 from postmill.plans.catalog import REJECTED_SOURCE_ROW, rebuild_store_table
 from postmill.plans.event_log import EventLog
 from postmill.plans.post_store import fold_events, load_objects
+from postmill.plans.purge import purge_deleted
 from postmill.plans.resume import OUTSTANDING_MESSAGE, resume_consumers
+from postmill.plans.retention import expire_objects
 from postmill.plans.validation import topic_records
 from postmill.plans.wide_rows import (
     DAILY_WIDE_ROW,
@@ -26,6 +29,7 @@ from postmill.schema import (
     APPENDED_POST,
     CLEAN_POST,
     CONSUMER_BATCH,
+    LANDED_OBJECT,
     MESSAGE_ID,
     REJECTED_MESSAGE,
     REJECTED_OBJECT,
@@ -78,8 +82,8 @@ def create_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table ``postmill_store``, made anew from the source table."""
     work = Workspace(spark, data_dir, "create-store")
     quarantine = SnapshotTable(work.folder / "quarantine", REJECTED_SOURCE_ROW)
-    name = "postmill_store"
-    rebuild_store_table(work.read("source_posts"), name, work.folder / "store", quarantine)
+    name, source = "postmill_store", work.read("source_posts")
+    rebuild_store_table(source, name, work.folder / "store", quarantine, replace_managed=True)
     return spark.table(name)
 
 
@@ -110,6 +114,35 @@ def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.manifest.read()
 
 
+def expire_landing(
+    spark: SparkSession, data_dir: str, retention: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """The objects that are left after expiry, each with the reason why it is kept."""
+    landing = Workspace(spark, data_dir, "expiry").landing()
+    reasons = expire_objects(landing, retention)
+    return landing.read().select(*LANDED_OBJECT).join(reasons, "object_key", "left")
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and post, the rows kept and the rows archived as deleted from the source."""
+    work = Workspace(spark, data_dir, "purge")
+    appended = SnapshotTable(work.folder / "appended", APPENDED_POST)
+    appended.publish(work.read("appended_posts"))
+    found = []
+    for name, table in (("post_store", work.store_copy()), ("appended_posts", appended)):
+        archive = work.append_table(f"archived_{name}", table.schema)
+        purge_deleted(work.read("source_posts"), table, archive)
+        for part in (table, archive):
+            found.append(part.read().select(F.lit(name), "unique_id", F.lit(part is table)))
+    is_kept = F.col("is_kept")
+    return (
+        reduce(DataFrame.union, found)
+        .toDF("table_name", "unique_id", "is_kept")
+        .groupBy("table_name", "unique_id")
+        .agg(F.count_if(is_kept).alias("n_kept"), F.count_if(~is_kept).alias("n_archived"))
+    )
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next snapshot of the keyed table, with the whole feed folded in."""
     work = Workspace(spark, data_dir, "compact-store")

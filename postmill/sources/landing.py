@@ -8,19 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
-from postmill.functions.clock import from_instant
 from postmill.schema import LANDED_OBJECT, MESSAGE_ID, conform
 from postmill.sinks.tables import JSON_LINES, DayTable
 
 LANDED_LINE = LANDED_OBJECT | {"raw_bytes": "binary", "origin_id": "bigint"} | MESSAGE_ID
 
-# Objects are often named after a clock time. On a local disk, Hadoop fails on the colons in such a
-# name when it looks for the file's checksum, so they are read without that step.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def landing_table(folder: Folder) -> DayTable:
     """The landing folder, divided by the day on which its objects landed."""
@@ -44,24 +36,12 @@ def messages_as_lines(messages: DataFrame) -> DataFrame:
     the message's own, so landing it again gives the same line.
     """
     key = F.format_string("p%05d/%019d.json", "msg_partition", "msg_offset")
-    columns = {"object_key": key, "landed_at": F.col("msg_ts")} | _body(F.col("msg_value"))
+    columns = {"object_key": key, "landed_at": F.col("msg_ts"), **body_columns(F.col("msg_value"))}
     return conform(messages.where(F.col("msg_value").isNotNull()).withColumns(columns), LANDED_LINE)
 
 
-def read_loose_objects(folder: Folder) -> DataFrame:
-    """Read a store with one message per file, in parallel, as landed lines.
-
-    The key is the file's path and the time is when the file was last modified. Spark's readers
-    pass over files that are empty or whose names start with a dot or an underscore.
-    """
-    reader = folder.spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, **_WITHOUT_CHECKSUM_FILES)
-    columns = {"object_key": F.col("path"), "landed_at": from_instant(F.col("modificationTime"))}
-    files = reader.load(folder.pattern).withColumns(columns | _body(F.col("content")))
-    return conform(files, LANDED_LINE)
-
-
-def _body(value: Column) -> dict[str, Column]:
+def body_columns(value: Column) -> dict[str, Column]:
+    """The two columns of a line, one of which holds these bytes."""
     text = value.cast("string")
     is_text = F.is_valid_utf8(text)
     return {"body": F.when(is_text, text), "raw_bytes": F.when(~is_text, value)}

@@ -24,8 +24,11 @@ PUBLISHED_MESSAGE = MESSAGE | {"origin_id": "bigint"}
 class Topic(Protocol):
     """What producers and consumers need of a topic."""
 
-    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Send the messages. Consumers must expect copies after a retry."""
+    def publish(self, messages: DataFrame, batch: str | None = None, series: str = "") -> None:
+        """Send the messages. Consumers must expect copies after a retry.
+
+        Within one ``series``, messages with the same ``origin_id`` must be copies.
+        """
 
     def read(self) -> DataFrame:
         """All messages up to now."""
@@ -36,23 +39,23 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. The name of the ``producer`` decides their partition.
+    """Messages as Parquet files.
 
-    A message's offset is its ``origin_id``, so one that a producer publishes twice is recognised
-    as a redelivery. Producers whose ids overlap therefore need different names.
+    A message's series decides its partition and its ``origin_id`` is its offset, so one that is
+    published twice is recognised as a redelivery.
     """
 
     folder: Folder
-    producer: str = ""
     max_batch_bytes: int = MAX_BATCH_BYTES
 
-    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        partition = zlib.crc32(self.producer.encode())
+    def publish(self, messages: DataFrame, batch: str | None = None, series: str = "") -> None:
+        partition = zlib.crc32(series.encode())
         position = {"msg_partition": F.lit(partition), "msg_offset": F.col("origin_id")}
         self._table.append(messages.withColumns(position), batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All messages, or those that were published under one batch name."""
+        return self._table.read(batch)
 
     def read_stream(self) -> DataFrame:
         return self._table.read_stream(self.max_batch_bytes)
@@ -72,7 +75,7 @@ class KafkaTopic:
     max_batch_messages: int = 100_000_000
     format: str = "kafka"
 
-    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+    def publish(self, messages: DataFrame, batch: str | None = None, series: str = "") -> None:
         writer = to_kafka_records(messages).write.format(self.format).mode("append")
         writer.options(**self.options).option("topic", self.name).save()
 

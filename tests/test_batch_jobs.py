@@ -145,12 +145,17 @@ def test_nothing_of_a_dropped_table_survives(spark, folder):
     assert not spark.catalog.tableExists("made")
 
 
-def test_a_table_that_owns_its_files_is_not_dropped(spark):
+def test_a_table_that_owns_its_files_is_dropped_only_on_request(spark, folder):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="would delete its files"):
         catalog.drop_table(spark, "managed")
     assert spark.table("managed").count() == 3
 
+    source = frame(spark, [post()], RAW_POST)
+    quarantine = SnapshotTable(folder / "bad", catalog.REJECTED_SOURCE_ROW)
+    catalog.rebuild_store_table(source, "managed", folder, quarantine, replace_managed=True)
+    assert rows(spark.table("managed"), "unique_id") == bag("a")
+
 
 def test_the_event_log_holds_each_event_once(spark, folder):
     log, events = EventLog(folder), [event(1), event(1), event(2, title=None)]

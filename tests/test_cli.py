@@ -28,6 +28,7 @@ INPUTS = {
 CATCH_UP = "--progress ~/progress --until-caught-up"
 PUBLISH = "publish-source --source ~/source --topic ~/topic --batch all"
 IMPORT = "import-objects --objects ~/objects --landing ~/landing"
+EXPIRE = "expire-landing --landing ~/landing --keep-days 0"
 ADOPT = "import-store --rows ~/stored --store ~/store"
 REALTIME = (
     "realtime-path --requests ~/requests --topic ~/topic --table ~/out --refused ~/refused "
@@ -142,10 +143,20 @@ FROM_TOPIC = "--topic ~/topic --quarantine ~/bad"
 FROM_FEED = f"--events ~/events --output ~/out {CATCH_UP}"
 APPEND = f"append {FROM_TOPIC} --table ~/posts --monitor ~/monitor {CATCH_UP}"
 TRAIN = "train tags --store ~/store --models ~/models"
+ALWAYS_RUN = [
+    Case(f"load-store {FROM_LANDING} --store ~/out", 1, "store ~/out", after=[IMPORT, EXPIRE]),
+    Case("purge --source ~/source --store ~/store --output ~/out", 0, "store ~/store", [ADOPT]),
+    Case(
+        f"append-existing {FROM_TOPIC} --table ~/appended {CATCH_UP}",
+        3,
+        "plain ~/appended",
+        after=[PUBLISH],
+    ),
+    Case(f"filter-resends {FROM_FEED}", 2, "filter-resends ~/out"),
+]
 CASES = [
     Case(f"{PUBLISH} --sample 0", 0, "plain ~/topic"),
     Case(f"validate {FROM_TOPIC} --verdicts ~/out --batch a", 2, after=[PUBLISH]),
-    Case(f"load-store {FROM_LANDING} --store ~/out", 1, "store ~/out", after=[IMPORT]),
     Case(f"load-wide-rows {FROM_LANDING} --table ~/out", 1, after=[IMPORT]),
     Case("archive --landing ~/landing --output ~/out", 1, "plain ~/out/manifest", after=[IMPORT]),
     Case("batch-path --requests ~/requests --output ~/out --batch a", 1, "store ~/out/store"),
@@ -161,7 +172,6 @@ CASES = [
     Case(f"fanout --topic ~/topic --output ~ --check {CATCH_UP}", 1, "plain ~/posts", [PUBLISH]),
     Case(f"clean-landed {FROM_LANDING} --table ~/out {CATCH_UP}", 1, after=[IMPORT]),
     Case(f"dedupe --events ~/events --table ~/out {CATCH_UP}", 2),
-    Case(f"filter-resends {FROM_FEED}", 2, "filter-resends ~/out"),
     Case(f"enrich {FROM_FEED} --store ~/store", 3, after=[ADOPT]),
     Case(f"hourly-counts {FROM_FEED}", 2, "hourly-counts ~/out"),
     Case(f"sliding-tags {FROM_FEED}", 8, "sliding-tags ~/out"),
@@ -177,8 +187,11 @@ CASES = [
 ]
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.command.split()[0])
+@pytest.mark.parametrize(
+    "case",
+    [*ALWAYS_RUN, *(pytest.param(case, marks=pytest.mark.exhaustive) for case in CASES)],
+    ids=lambda case: case.command.split()[0],
+)
 def test_each_job_writes_its_output(postmill, case):
     for command in (*case.after, case.command):
         postmill(command)

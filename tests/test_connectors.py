@@ -19,7 +19,6 @@ from postmill.sinks.jdbc import JdbcTable
 from postmill.sinks.stores import HBASE_FORMAT, cassandra_ddl, column_mapping
 from postmill.sinks.tables import AppendTable
 from postmill.sources.connectors import Connector
-from postmill.sources.landing import landed_value, read_loose_objects
 from postmill.sources.topic import (
     PUBLISHED_MESSAGE,
     KafkaTopic,
@@ -155,11 +154,3 @@ def test_column_mapping_puts_the_key_first_and_takes_types_from_the_schema():
     assert mapping[:2] == ["index long :key", "category STRING Incoming_Data:category"]
     assert "downloaded int Incoming_Data:downloaded" in mapping
     assert len(mapping) == len(RAW_POST)
-
-
-def test_loose_objects_are_read_byte_for_byte(folder, tmp_path):
-    contents = {"a": b'{\n"a": 1}', "deep/b.json": b"\xff", "2024-01-05 17:49:11.json": b"7"}
-    (tmp_path / "deep").mkdir()
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    assert rows(read_loose_objects(folder).select(landed_value())) == bag(*contents.values())

@@ -1,22 +1,24 @@
 """The streaming jobs batch by batch: late rows, redeliveries, restarts and replayed batches."""
 
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from postmill.plans.ingest import publish_table
 from postmill.plans.post_store import post_store
-from postmill.queries import streams
-from postmill.schema import EVENT, LANDED_OBJECT, MESSAGE, REJECTED_MESSAGE
+from postmill.schema import APPENDED_POST, EVENT, LANDED_OBJECT, MESSAGE, RAW_POST, REJECTED_MESSAGE
 from postmill.sinks.csv_files import read_csv
+from postmill.sinks.existing_files import ExistingFiles
 from postmill.sinks.tables import MAX_BATCH_BYTES, PARQUET, AppendTable
 from postmill.sources.landing import landed_value, landing_table
-from postmill.sources.tables import read_table
+from postmill.sources.topic import FolderTopic
 from postmill.streaming import dedupe
-from postmill.streaming.append import STREAMED_POST, start_clean_append
+from postmill.streaming.append import STREAMED_POST, start_append_to_existing, start_clean_append
 from postmill.streaming.export import EXPORTED_POST, start_console_preview, start_csv_export
 from postmill.streaming.fanout import Fanout
 from postmill.streaming.follower_changes import FollowerChanges
@@ -24,11 +26,12 @@ from postmill.streaming.hourly_counts import hourly_counts_table, start_hourly_c
 from postmill.streaming.landing import start_landing
 from postmill.streaming.landing_delay import LandingDelays
 from postmill.streaming.progress import ProgressLog
+from postmill.streaming.resends import ResendFilter
 from postmill.streaming.run import StreamRun
 from postmill.streaming.sessions import PostSessions
 from postmill.streaming.sliding_tags import SlidingTags
 from postmill.streaming.upsert import start_upsert
-from tests.rows import arrow_table, at, bag, body, event, frame, landed, message, rows
+from tests.rows import arrow_table, at, bag, body, event, frame, landed, message, post, rows
 
 
 class Feed:
@@ -71,6 +74,12 @@ def forget_last_commit(run):
     (commits / f".{last}.crc").unlink()
 
 
+def spoil(folder):
+    """Deliberately corrupt the test's own files, so that a job fails if it opens them again."""
+    for file in folder.rglob("*.parquet"):
+        file.write_bytes(b"spoilt")
+
+
 def deliver(start, run, feed, *batches):
     """Restart the job for each batch, and make it process the last one twice."""
     for batch in batches:
@@ -120,6 +129,18 @@ def test_losing_cached_rows_between_two_outputs_loses_no_record(folder, topic, r
     assert rows(quarantine.read(), "msg_offset") == bag(2)
 
 
+def test_an_existing_table_gains_equal_records_but_no_replayed_ones(folder, topic, run, quarantine):
+    table, columns = ExistingFiles(folder / "posts", APPENDED_POST), sorted(APPENDED_POST)
+    frame(folder.spark, [{}], APPENDED_POST).select(columns).write.parquet(table.folder.path)
+    first, twice = message(0, body(follower_count="3000M")), message(1, f"[{body()}, {body()}]")
+    start = partial(start_append_to_existing, topic.stream, table, quarantine, run)
+    deliver(start, run, topic, [first], [first, twice])
+    assert table.read().columns == columns
+    assert rows(table.read(), "unique_id", "follower_count") == bag(
+        (None, None), ("a", None), ("a", 1500), ("a", 1500)
+    )
+
+
 def test_a_late_message_does_not_overwrite_a_newer_row(folder, topic, run, quarantine):
     store = post_store(folder / "store")
     late = [message(1, body(title="old"), at(days=-9)), message(2, "{}")]
@@ -129,6 +150,14 @@ def test_a_late_message_does_not_overwrite_a_newer_row(folder, topic, run, quara
     assert rows(quarantine.read(), "msg_offset", "raw_value") == bag((2, b"{}"))
 
 
+def test_a_table_that_is_published_again_is_no_redelivery(spark, folder, run, quarantine):
+    topic, store = FolderTopic(folder / "topic"), post_store(folder / "store")
+    for count in ("1", "2"):
+        publish_table(frame(spark, [post(follower_count=count)], RAW_POST), topic, f"day-{count}")
+        start_upsert(topic.read_stream(), store, quarantine, run).awaitTermination()
+    assert rows(store.read(), "follower_count") == bag(2)
+
+
 def test_a_replay_doubles_no_output_of_the_fanout(folder, topic, run):
     fanout = Fanout.below(folder)
     batch = map(message, range(4), [f"[{body()}, {body()}, 1]", "[]", None, body()])
@@ -146,58 +175,64 @@ def test_copies_are_dropped_across_restarts_but_late_events_are_not(folder, even
     assert rows(table.read(), "event_id") == bag(1, 2, 3)
 
 
+def test_a_copy_that_comes_months_late_is_dropped_without_any_state(folder, events, run):
+    table = AppendTable(folder / "once", dedupe.SENDING)
+    for batch in ([event(1)], [event(2, at(days=200))], [event(1), event(3)]):
+        events.add(*batch)
+        query = dedupe.start_event_dedupe(events.stream, table, run)
+        query.awaitTermination()
+        spoil(Path(run.progress, "delivered", f"dt={at(days=200).date()}"))
+    assert not query.lastProgress.stateOperators
+    assert rows(table.read(), "event_id") == bag(1, 2, 3)
+
+
 def test_a_post_is_suppressed_for_an_hour_and_then_forgotten(folder, events, run):
-    passed, held = dedupe.resend_tables(folder)
+    job = ResendFilter(folder / "passed")
     deliver(
-        lambda: dedupe.start_resend_filter(events.stream, passed, held, run),
+        lambda: job.start(events.stream, run),
         run,
         events,
         [event(1), event(2, unique_id=None), event(3, unique_id=None)],
-        [event(4, at(minutes=59)), event(5, at(hours=5), unique_id="b")],
-        [event(6, at(hours=5), unique_id="c")],
-        [event(7, at(hours=5)), event(8, at(days=-1), unique_id="late")],
+        [event(4, at(hours=1)), event(5, at(days=5), unique_id="b")],
+        [event(6, at(days=5, minutes=-9), unique_id="b"), event(7, at(days=5, minutes=-9))],
+        [event(8, at(minutes=1)), event(9, at(minutes=2)), event(10, at(days=5, hours=1))],
     )
-    assert rows(passed.read(), "event_id") == bag(1, 2, 3, 5, 6, 7)
-    assert rows(held.read(), "event_id") == bag(4, 8)
-    recovered = dedupe.with_recovered(passed.read(), held.read()).where("is_recovered")
-    assert rows(recovered, "event_id") == bag(8)
-
-
-def test_a_post_that_is_never_silent_is_recovered_once_an_hour(spark):
-    sendings = [event(n, at(minutes=25 * n), follower_count=1) for n in range(12)]
-    passed = frame(spark, [sendings.pop(7)], dedupe.SENDING)
-    kept = dedupe.with_recovered(passed, frame(spark, sendings * 2, dedupe.SENDING))
-    assert rows(kept, "event_id") == bag(0, 3, 7, 10)
-
-
-def test_only_resends_are_missing_from_the_filtered_feed(spark, awkward_data):
-    def times_by_post(events):
-        times = defaultdict(list)
-        for row in events.select("event_id", "unique_id", "ts").orderBy("ts").collect():
-            times[row.event_id if row.unique_id is None else row.unique_id].append(row.ts)
-        return times
-
-    hour, minute = timedelta(hours=1), timedelta(minutes=1)
-    sent = times_by_post(read_table(spark, awkward_data, "post_events"))
-    kept = times_by_post(streams.stream_watermark_dedupe(spark, awkward_data))
-    assert kept.keys() == sent.keys()
-    for post, times in sent.items():
-        assert set(kept[post]) <= set(times)
-        assert all(later - earlier >= hour for earlier, later in pairwise(kept[post]))
-        for earlier, time in pairwise([datetime.min, *times]):
-            assert min(abs(time - passed) for passed in kept[post]) <= hour + minute
-            if time - earlier > hour:
-                assert any(time <= passed <= time + hour for passed in kept[post])
+    assert rows(job.read().where("NOT is_late"), "event_id") == bag(1, 2, 3, 5, 7, 10)
+    assert rows(job.read().where("is_late"), "event_id") == bag(8)
+
+    spoil(Path(job.folder.path, f"dt={at().date()}"))
+    deliver(lambda: job.start(events.stream, run), run, events, [event(11, at(days=6))])
+
+
+@pytest.mark.parametrize(("n_batches", "n_hot"), [(1, 0), (1, 9000), (3, 9000), (10, 0)])
+def test_the_resend_filter_follows_the_one_hour_rule_exactly(folder, run, n_batches, n_hot):
+    rng = random.Random(7)
+    sent = [(at(minutes=10 * rng.randrange(200)), rng.choice("abcd")) for _ in range(600)]
+    sent += [(at(hours=rng.triangular(0, 5, 5)), "hot") for _ in range(n_hot)]
+    feed = [event(n, ts, unique_id=post) for n, (ts, post) in enumerate(sorted(sent))]
+    last_passed, expected = defaultdict(lambda: datetime.min), []
+    for each in feed:
+        if each["ts"] - last_passed[each["unique_id"]] > timedelta(hours=1):
+            last_passed[each["unique_id"]] = each["ts"]
+            expected.append(each["event_id"])
+
+    events, job = Feed(folder / "in", EVENT), ResendFilter(folder / "out")
+    size = len(feed) // n_batches
+    for first in range(0, len(feed), size):
+        events.add(*feed[first : first + size])
+        job.start(events.stream, run).awaitTermination()
+    assert rows(folder.spark.read.parquet(job.folder.path), "event_id") == bag(*expected)
 
 
 def test_progress_is_recorded_for_every_batch(folder, topic, run, quarantine):
     table, log = AppendTable(folder / "posts", STREAMED_POST), ProgressLog(folder / "log")
-    for batch in ([message(4, body()), message(6, "?")], [message(0, body(), part=1)]):
+    first = [message(4, body()), message(6, "?"), message(7, "[]")]
+    for batch in (first, [message(0, "[]", part=1)]):
         topic.add(*batch)
         log.follow(start_clean_append(topic.stream, table, quarantine, run, log.record_offsets))
     report = log.report().where("duration_ms > 0 AND rows_per_second > 0")
     assert rows(report, "batch_id", "n_input_rows", "n_valid", "n_rejected", "offsets") == bag(
-        (0, 2, 1, 1, "0:4-6"), (1, 1, 1, 0, "1:0-0")
+        (0, 3, 1, 1, "0:4-7"), (1, 1, 0, 0, "1:0-0")
     )
 
 
@@ -231,6 +266,23 @@ def test_a_late_reading_withdraws_a_change(folder, events, run):
     assert rows(job.read(), "event_id", "old_count", "new_count") == bag((1, 5, 7))
 
 
+def test_only_late_readings_open_stored_days_and_only_from_their_own(folder, events, run):
+    def send(*days):
+        counts = {0: "5", 2: "6", 3: "6", 4: "7", 5: "8"}
+        batch = [event(day, at(days=day), follower_count=counts[day]) for day in days]
+        deliver(lambda: job.start(events.stream, run), run, events, batch)
+
+    job = FollowerChanges(folder / "changes")
+    history = Path(job.folder.path, "history")
+    send(0, 4)
+    spoil(history / f"dt={at().date()}")
+    send(2)
+    send(3)
+    spoil(history)
+    send(5)
+    assert rows(job.read(), "event_id", "old_count") == bag((2, 5), (4, 6), (5, 7))
+
+
 def test_a_waiting_message_is_matched_after_a_restart(folder, topic, run):
     objects, job = Feed(folder / "objects", LANDED_OBJECT), LandingDelays(folder / "delays")
     topic.add(message(0, "x", at(microseconds=9)), message(1, "y"))
