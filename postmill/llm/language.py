@@ -22,7 +22,8 @@ from postmill.session import shuffle_partitions
 
 UNDETERMINED = "und"
 
-_ORDERS = (2, 3, 4, 5)
+# The n-grams have from two to so many characters.
+_MAX_ORDER = 5
 _N_PROBES = 3
 _CELLS_PER_NGRAM = 16
 _MAX_FILTER_BYTES = 64 * 1024**2
@@ -32,6 +33,7 @@ _MAX_FILTER_BYTES = 64 * 1024**2
 _MIN_RELATIVE_RATE = 0.2
 
 _SLICE_BYTES = 64 * 1024
+_NGRAMS_PER_PART = 2**20
 _BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -149,7 +151,7 @@ def _usual_ngrams(counts: DataFrame) -> DataFrame:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, 16 * _SLICE_BYTES):
+    for batch in sliced(batches, _NGRAMS_PER_PART):
         languages = batch["lang"].dictionary_encode()
         for text, ngrams in _ngrams(batch["text"].to_pylist()):
             table = pa.table({"lang": languages.indices.take(text), "ngram": ngrams.view(np.int64)})
@@ -172,13 +174,16 @@ def _filter_bits(
 
 
 def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of all n-grams and the text that each belongs to."""
-    symbols, text = _symbols(texts)
-    hashes = symbols
-    for order in range(2, max(_ORDERS) + 1):
-        hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + symbols[order - 1 :]
-        if order in _ORDERS:
+    """The text and the hash of every n-gram, in parts of bounded size however long a text is."""
+    all_symbols, all_texts = _symbols(texts)
+    for first in range(0, len(all_symbols), _NGRAMS_PER_PART):
+        part = slice(first, first + _NGRAMS_PER_PART + _MAX_ORDER - 1)
+        symbols, text = all_symbols[part].astype(np.uint64), all_texts[part]
+        hashes = symbols
+        for order in range(2, _MAX_ORDER + 1):
+            hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + symbols[order - 1 :]
             is_inside = text[: len(hashes)] == text[order - 1 :]
+            is_inside[_NGRAMS_PER_PART:] = False
             yield text[order - 1 :][is_inside], hashes[is_inside]
 
 
@@ -186,10 +191,10 @@ def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case letters, with one space for whatever lies between or around them."""
     points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
     present = np.flatnonzero(np.bincount(points))
-    folded = np.zeros(present[-1] + 1, np.uint64)
+    folded = np.zeros(present[-1] + 1, np.uint32)
     folded[present] = [ord(c.lower()[0] if c.isalpha() else " ") for c in map(chr, present)]
     symbols = folded[points]
-    text = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in texts])
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in texts])
     is_letter = symbols != ord(" ")
     is_kept = np.r_[True, is_letter[1:] | is_letter[:-1] | (text[1:] != text[:-1])]
     return symbols[is_kept], text[is_kept]
