@@ -131,10 +131,12 @@ class StreamRun:
 
         def handle(rows: DataFrame, number: int) -> None:
             log = DayTable(Folder(rows.sparkSession, self.progress) / "delivered", logged, dated_by)
-            with cached(first_per_key(rows, identity, [dated_by]), compressed=False) as distinct:
-                entries = distinct.withColumn("batch_id", F.lit(number))
-                earlier = log.read(log.append(entries, str(number))).where(f"batch_id < {number}")
-                new = distinct.join(earlier, list(identity), "left_anti") if number else distinct
+            with cached(first_per_key(rows, identity, [dated_by]), compressed=False) as new:
+                days = log.append(new.withColumn("batch_id", F.lit(number)), str(number))
+                if number:
+                    earlier = log.read(days).where(F.col("batch_id") < number)
+                    suspects = narrowed_to(earlier, new, identity[-1], new.count())
+                    new = new.join(suspects, list(identity), "left_anti")
                 self._deliver(prepare(new), number, write)
 
         return self._start_calling(stream, handle)
