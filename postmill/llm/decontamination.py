@@ -90,9 +90,11 @@ def find_contamination(
         sieves = _sieves(items, window)
         occurrences = _occurrences(texts, _candidate_windows(texts, items, sieves), items)
         found = measured(_per_document(occurrences, min_percent))
+    # Counted before the join, so that a caller who drops the text never has it shuffled.
+    counted = rows.withColumn("n_words", F.regexp_count(readable_text("row.text"), F.lit(_WORD)))
     return unpacked(
-        lookup_by_size(rows, found, DOCUMENT),
-        n_words=F.regexp_count(readable_text("row.text"), F.lit(_WORD)).cast("long"),
+        lookup_by_size(counted, found, DOCUMENT),
+        n_words=F.col("n_words").cast("long"),
         hit_words=_positions(F.coalesce("spans", F.array())),
         item_ids=F.coalesce("item_ids", F.array()),
         contaminated=F.coalesce("contaminated", F.lit(False)),
