@@ -2,8 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the
 last return rows of ``documents``. A stage's result is written before the next one reads it.
+
+Every stage takes texts of any length whole, and gives no rows for no rows. A null in a column
+other than ``text`` never drops a row. Extra columns, whatever their names, pass through until
+packing leaves them behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +20,52 @@ from postmill.llm.near_duplicates.join import drop_near_duplicates
 from postmill.llm.pii.detection import redact_personal_data, train_detector
 from postmill.llm.queries import training_sequences
 from postmill.llm.tables import read_corpus_table, read_documents
-from postmill.session import new_work_folder
+from postmill.session import build_session, new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in none of the labelled languages."""
+    """Drop texts that are null, have no letter or are in none of the labelled languages.
+
+    The languages are learned from the rows that have a ``lang``; if there is none, all rows go. A
+    tie between languages keeps the row, and repeated rows are judged alike.
+    """
     return drop_unidentified(docs, train_filters(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of copies and near copies, keep one row with the least ``doc_id``."""
+    """Of each class of copies and near copies, keep one row with the least ``doc_id``.
+
+    Null ids come last, and among equal ids the least SHA-256 of the text wins. A repeated row stays
+    once. Null and empty texts are like no other, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is made of benchmark passages."""
+    """Drop documents of which a twentieth or more is made of benchmark passages.
+
+    Null and empty texts stay, and repeated rows are judged alike. An empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>`` and recount ``n_chars``. No row goes."""
+    """Replace personal data by marks such as ``<EMAIL>``, and count ``n_chars`` again.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged. Spans that overlap become
+    one mark.
+    """
     redacted = redact_personal_data(docs, train_detector(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(
-        *(f"`{name}`" for name in docs.columns)
-    )
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end-of-document id, and a repeated row is packed again.
+    """
     return training_sequences(docs)
 
 
@@ -62,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(literal_pattern(f"{folder}/{name}"))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the Parquet files of pieces")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
