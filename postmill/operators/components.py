@@ -22,8 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = F.inline(F.array(F.struct("node", "other"), reverse))
     graph = _simplified(links.toDF("node", "other").select(both_ways))
+    if not graph.n_rows:
+        return graph.df.toDF("node", "component")
     steps = []
-    while not steps or graph.n_rows:
+    while graph.n_rows:
         steps.append(_choose_leaders(graph.df, seed=len(steps)))
         graph = _simplified(_contract(graph.df, steps[-1]))
 
