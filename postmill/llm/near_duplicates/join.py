@@ -90,12 +90,16 @@ def _members(groups: DataFrame, texts: DataFrame, worded: DataFrame) -> DataFram
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    partners = links.groupBy("node").agg(F.sum("n_links").alias("partners"))
-    components = connected_components(links.select("node", "other"))
+    """Each tile has connected its own texts. Only those in several tiles leave anything to join."""
+    partners = links.groupBy("node").agg(
+        F.sum("n_links").alias("partners"), F.min("other").alias("root")
+    )
+    merged = connected_components(links.join(partners, "node").select("root", "other"))
+    rooted = lookup_by_size(partners, measured(merged.toDF("root", "component")), ["root"])
     linked = materialized(
-        texts.join(partners.join(components, "node"), "node", "left")
+        texts.join(rooted, "node", "left")
         .withColumn("n_links", F.coalesce("partners", F.lit(0)) + F.col("copies") - 1)
-        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("component", F.coalesce("component", "root", "node"))
         .where("n_links > 0")
     )
     firsts = linked.groupBy("component").agg(F.min(F.struct("id", "digest")).alias("first"))
