@@ -16,6 +16,8 @@ _PRIOR_PREVALENCE = 0.3
 _PRIOR_WEIGHT = 20
 # A labeler is taken to be better than a coin, or the two classes could trade places.
 _RELIABILITY_RANGE = (0.55, 0.99)
+# How common a kind is must not outvote the labelers: among many phone numbers, a date is a date.
+_PREVALENCE_RANGE = (0.1, 0.5)
 _MAX_EM_STEPS = 500
 
 _N_FEATURES = 2**16
@@ -57,6 +59,7 @@ def fit_label_model(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) ->
         right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
         reliability = smoothed(right, counts @ (votes != 0), _PRIOR_RELIABILITY)
         prevalence = smoothed(per_kind(personal), per_kind(counts), _PRIOR_PREVALENCE)
+        prevalence = prevalence.clip(*_PREVALENCE_RANGE)
         before, model = model, LabelModel(reliability.clip(*_RELIABILITY_RANGE), prevalence)
         if np.allclose(before.reliability, model.reliability) and np.allclose(
             before.prevalence, model.prevalence

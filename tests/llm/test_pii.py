@@ -92,6 +92,12 @@ def test_expectation_maximisation_finds_the_labelers_reliabilities():
     assert np.mean(decided == truth) > np.mean((votes.sum(axis=1) > 0) == truth) + 0.03
 
 
+def test_the_majority_of_a_kind_does_not_outvote_the_labelers():
+    kinds, votes = np.array([0, 0, 1, 1]), np.array([[1, 0, 0], [0, -1, 0], [0, 0, 1], [0, 0, -1]])
+    model = fit_label_model(kinds, votes, np.array([10**6, 50, 50, 10**6]))
+    assert (model.probabilities(kinds, votes) > 0.5).tolist() == [True, False, True, False]
+
+
 def test_odd_rows_all_come_back(spark, detector):
     long = "a" * 300_000 + " " + "7" * 300_000 + ".1.1.1 😀\n😀 x@example.com"
     rows = [(1, None), (2, ""), (None, "10.0.0.1"), (3, long), (3, long)]
