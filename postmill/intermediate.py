@@ -13,6 +13,7 @@ from postmill.session import session_settings, shared_folder
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
+_LEAST_ROWS_PER_TASK = 20_000
 
 
 @contextmanager
@@ -34,6 +35,11 @@ def cached(df: DataFrame, compressed: bool = True) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def fitted(df: DataFrame, n_rows: int) -> DataFrame:
+    """Give a step that works on about ``n_rows`` no more tasks, and files, than those are worth."""
+    return df.coalesce(n_rows // _LEAST_ROWS_PER_TASK + 1)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` into the shared folder, partition by partition. Not for loops."""
     shared_folder(df.sparkSession)

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import Measured, materialized, measured
+from postmill.intermediate import Measured, fitted, materialized, measured
 from postmill.operators.skew import lookup_by_size
 
 
@@ -21,13 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = F.inline(F.array(F.struct("node", "other"), reverse))
-    graph = _simplified(links.toDF("node", "other").select(both_ways))
+    graph = measured(_simplified(links.toDF("node", "other").select(both_ways)))
     if not graph.n_rows:
         return graph.df.toDF("node", "component")
     steps = []
     while graph.n_rows:
-        steps.append(_choose_leaders(graph.df, seed=len(steps)))
-        graph = _simplified(_contract(graph.df, steps[-1]))
+        steps.append(_choose_leaders(graph, seed=len(steps)))
+        graph = measured(fitted(_simplified(_contract(graph.df, steps[-1])), graph.n_rows))
 
     # Going from the last step back to the first, each join is only as large as its own step.
     components = steps.pop()
@@ -37,17 +37,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialized(components.df.toDF("node", "component"))
 
 
-def _simplified(links: DataFrame) -> Measured:
-    return measured(links.where("node <> other").distinct())
+def _simplified(links: DataFrame) -> DataFrame:
+    return links.where("node <> other").distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> Measured:
+def _choose_leaders(graph: Measured, seed: int) -> Measured:
     """Each node picks its least neighbour; its leader is that pick or that pick's own pick."""
 
     def rank(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
 
-    picks = measured(links.groupBy("node").agg(F.min(rank("other"))["node"].alias("pick")))
+    least = F.min(rank("other"))["node"].alias("pick")
+    picks = measured(fitted(graph.df.groupBy("node").agg(least), graph.n_rows))
     two_steps = lookup_by_size(picks.df, picks.renamed("pick", "next_pick"), ["pick"], "inner")
     leader = F.least(rank("pick"), rank("next_pick"))["node"]
     return measured(two_steps.select("node", leader.alias("leader")))
