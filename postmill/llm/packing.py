@@ -5,9 +5,9 @@ that class takes exactly j pieces. No piece's place depends on the rest of the c
 task packs its own documents, with one open sequence per class and without a shuffle.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -120,10 +120,15 @@ def pack_documents(
     are left behind. A task sorts its rows, so a retry makes the same sequences again.
     """
     vocabulary = Path(tokenizer_path).read_text(encoding="utf-8")
-    new_encoder = partial(WordEncoder if by_word else TextEncoder, vocabulary)
+    # A worker loads a broadcast once for all its tasks. The tokenizers library would keep memory
+    # for every instance, and the words that one task has encoded are of use to the next.
+    kind = WordEncoder if by_word else TextEncoder
+    encoder = documents.sparkSession.sparkContext.broadcast(kind(vocabulary))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = enumerate(classes.pack(_tokenized(batches, new_encoder(), end_id)))
+        # A task has one core, on which further threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        sequences = enumerate(classes.pack(_tokenized(batches, encoder.value, end_id)))
         while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield _piece_rows(some)
 
