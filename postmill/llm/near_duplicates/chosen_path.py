@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import materialized, measured
+from postmill.intermediate import fitted, materialized, measured
 from postmill.llm.near_duplicates.links import least_connected
 from postmill.llm.near_duplicates.shingles import SKETCH_SIZE, sketch_matrix
 from postmill.llm.words import mixed, ranges
@@ -77,11 +77,12 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
     """
     split = partial(_split, fan_out=1 / search.threshold)
     frontier = texts.select("node", "sketch", F.lit(list(range(search.n_runs()))).alias("paths"))
-    ties = []
+    ties, n_paths = [], texts.count() * search.n_runs()
     for level in range(1, search.max_levels + 1):
-        paths = frontier.mapInArrow(split, "path long, node long")
-        chunks = materialized(_in_chunks(paths, search.small_bucket))
-        compared = materialized(_brute_force(chunks, texts, search.min_agreement()))
+        paths = fitted(frontier, n_paths).mapInArrow(split, "path long, node long")
+        chunks = materialized(fitted(_in_chunks(paths, n_paths, search.small_bucket), n_paths))
+        compared = _brute_force(chunks, texts, search.min_agreement())
+        compared = materialized(fitted(compared, n_paths))
         ties.append(compared.select(F.inline("ties")))
 
         is_final = (F.col("is_alike") | F.lit(level == search.max_levels)).alias("is_final")
@@ -93,16 +94,17 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
         ties.append(members.where("is_final").select("node", F.col("leader").alias("other")))
         if verdicts.df.where("NOT is_final").isEmpty():
             break
+        n_paths = members.where("NOT is_final").count()
         going_on = members.where("NOT is_final").groupBy("node")
         frontier = going_on.agg(F.collect_list("path").alias("paths")).join(texts, "node")
     return reduce(DataFrame.unionByName, ties)
 
 
-def _in_chunks(paths: DataFrame, chunk_size: int) -> DataFrame:
+def _in_chunks(paths: DataFrame, n_paths: int, chunk_size: int) -> DataFrame:
     """The buckets of several texts, large ones cut into random chunks of about ``chunk_size``."""
     sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
     n_chunks = F.ceil(F.col("size") / chunk_size).alias("n_chunks")
-    buckets = measured(sizes.where("size > 1").select("path", "leader", n_chunks))
+    buckets = measured(fitted(sizes.where("size > 1").select("path", "leader", n_chunks), n_paths))
     chunk = F.pmod(F.xxhash64("path", "node"), F.col("n_chunks"))
     return (
         lookup_by_size(paths, buckets, ["path"], "inner")

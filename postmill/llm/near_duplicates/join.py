@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import Measured, materialized, measured
+from postmill.intermediate import Measured, fitted, materialized, measured
 from postmill.llm.near_duplicates.chosen_path import ChosenPath, candidate_ties
 from postmill.llm.near_duplicates.links import exact_links
 from postmill.llm.near_duplicates.shingles import sketches
@@ -91,19 +91,22 @@ def _members(groups: DataFrame, texts: DataFrame, worded: DataFrame) -> DataFram
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """Each tile has connected its own texts. Only those in several tiles leave anything to join."""
-    partners = links.groupBy("node").agg(
-        F.sum("n_links").alias("partners"), F.min("other").alias("root")
+    per_text = links.groupBy("node").agg(
+        F.sum("n_links").alias("partners"),
+        F.min("other").alias("root"),
+        F.collect_set("other").alias("roots"),
     )
-    merged = connected_components(links.join(partners, "node").select("root", "other"))
+    partners = materialized(fitted(per_text, links.count()))
+    merged = connected_components(partners.select("root", F.explode("roots")))
     rooted = lookup_by_size(partners, measured(merged.toDF("root", "component")), ["root"])
-    linked = materialized(
+    linked = measured(
         texts.join(rooted, "node", "left")
         .withColumn("n_links", F.coalesce("partners", F.lit(0)) + F.col("copies") - 1)
         .withColumn("component", F.coalesce("component", "root", "node"))
         .where("n_links > 0")
     )
-    firsts = linked.groupBy("component").agg(F.min(F.struct("id", "digest")).alias("first"))
-    return lookup_by_size(linked, measured(firsts), ["component"]).select(
+    firsts = linked.df.groupBy("component").agg(F.min(F.struct("id", "digest")).alias("first"))
+    return lookup_by_size(linked.df, measured(fitted(firsts, linked.n_rows)), ["component"]).select(
         "digest",
         "copies",
         F.col("first.id").alias("class_id"),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmill.intermediate import Measured, measured
+from postmill.intermediate import Measured, fitted, measured
 from postmill.llm.near_duplicates.shingles import shingle_hashes
 from postmill.llm.words import slices
 from postmill.operators.keyed import top_per_key
@@ -45,9 +45,9 @@ def exact_links(members: DataFrame, n: int, threshold: float) -> DataFrame:
         return _compare_tiles(placed, n, threshold)
 
     crowded = lookup_by_size(members, large, ["group"], "left_semi")
-    cores = measured(_cores(crowded, n, threshold))
-    placed = placed.unionByName(_in_blocks(crowded, cores))
-    return _compare_tiles(placed, n, threshold).unionByName(_links_within(cores.df))
+    cores = measured(_cores(crowded, large.n_rows, n, threshold))
+    placed = placed.unionByName(_in_blocks(crowded, large.n_rows, cores))
+    return _compare_tiles(placed, n, threshold).unionByName(_links_within(cores))
 
 
 def least_connected(nodes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
@@ -65,7 +65,7 @@ def _n_blocks(text: Column) -> Column:
     return F.ceil(load)
 
 
-def _cores(members: DataFrame, n: int, threshold: float) -> DataFrame:
+def _cores(members: DataFrame, n_groups: int, n: int, threshold: float) -> DataFrame:
     """(group, node, copies) of the texts that are close to their group's centre."""
 
     def centre_of(sample: pa.Table) -> pa.Table:
@@ -87,18 +87,21 @@ def _cores(members: DataFrame, n: int, threshold: float) -> DataFrame:
     centres = samples.groupBy("group").applyInArrow(centre_of, "group long, centre binary")
     # The margin leaves cases that rounding could decide to the tiles.
     is_close = similarity("text", "centre") > (1 + threshold) / 2 + 1e-9
-    centred = lookup_by_size(members, measured(centres), ["group"], "inner")
+    centres = measured(fitted(centres, n_groups * _CENTRE_TEXTS))
+    centred = lookup_by_size(members, centres, ["group"], "inner")
     return centred.where(is_close).select("group", "node", "copies")
 
 
-def _links_within(cores: DataFrame) -> DataFrame:
-    sizes = cores.groupBy("group").agg(F.sum("copies").alias("size"), F.min("node").alias("other"))
+def _links_within(cores: Measured) -> DataFrame:
+    sizes = cores.df.groupBy("group").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("other")
+    )
     n_links = (F.col("size") - F.col("copies")).alias("n_links")
-    sized = lookup_by_size(cores, measured(sizes), ["group"])
+    sized = lookup_by_size(cores.df, measured(fitted(sizes, cores.n_rows)), ["group"])
     return sized.select("node", n_links, "other").where("n_links > 0")
 
 
-def _in_blocks(members: DataFrame, cores: Measured) -> DataFrame:
+def _in_blocks(members: DataFrame, n_groups: int, cores: Measured) -> DataFrame:
     """Each text with its ``block``, once for each block it is ``facing``. The core's come last."""
     in_core, n_outer, n_core = F.isnotnull("core"), F.col("n_outer"), F.col("n_core")
     marked = lookup_by_size(members, cores.renamed("core", "node", "core_copies"), ["node"])
@@ -110,7 +113,7 @@ def _in_blocks(members: DataFrame, cores: Measured) -> DataFrame:
     block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     n_faced = F.when(in_core, n_outer).otherwise(n_outer + n_core)
     facing = F.explode(F.when(n_faced > 0, F.sequence(F.lit(0), n_faced - 1)))
-    laid_out = lookup_by_size(marked, measured(layouts), ["group"])
+    laid_out = lookup_by_size(marked, measured(fitted(layouts, n_groups)), ["group"])
     return laid_out.select(*members.columns, block.alias("block"), facing.alias("facing"))
 
 
