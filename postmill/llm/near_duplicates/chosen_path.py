@@ -79,7 +79,7 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
     frontier = texts.select("node", "sketch", F.lit(list(range(search.n_runs()))).alias("paths"))
     ties, n_paths = [], texts.count() * search.n_runs()
     for level in range(1, search.max_levels + 1):
-        paths = fitted(frontier, n_paths).mapInArrow(split, "path long, node long")
+        paths = frontier.mapInArrow(split, "path long, node long")
         chunks = materialized(fitted(_in_chunks(paths, n_paths, search.small_bucket), n_paths))
         compared = _brute_force(chunks, texts, search.min_agreement())
         compared = materialized(fitted(compared, n_paths))
@@ -92,11 +92,11 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
         large = lookup_by_size(chunks, verdicts, ["path"], "inner")
         members = large.select("path", "leader", "is_final", F.explode("nodes").alias("node"))
         ties.append(members.where("is_final").select("node", F.col("leader").alias("other")))
-        if verdicts.df.where("NOT is_final").isEmpty():
+        going_on = members.where("NOT is_final")
+        if not (n_paths := going_on.count()):
             break
-        n_paths = members.where("NOT is_final").count()
-        going_on = members.where("NOT is_final").groupBy("node")
-        frontier = going_on.agg(F.collect_list("path").alias("paths")).join(texts, "node")
+        per_text = going_on.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        frontier = lookup_by_size(texts, measured(fitted(per_text, n_paths)), ["node"], "inner")
     return reduce(DataFrame.unionByName, ties)
 
 
