@@ -1,5 +1,5 @@
 """The self-join of documents on the Jaccard similarity of their word n-grams.
 
 ``chosen_path`` finds the groups of texts that may be similar, from the sketches of ``shingles``.
-``links`` checks those groups exactly, and ``join`` puts the steps together.
+``links`` checks those groups exactly, large ones in ``blocks``. ``join`` puts the steps together.
 """

@@ -71,7 +71,7 @@ class ChosenPath:
 
 
 def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
-    """From (node, sketch) to (node, other) rows that connect the texts that may be similar.
+    """From (node, sketch) to (bucket, node, other) rows that connect texts that may be similar.
 
     A bucket gives at most one row per member, however many of its pairs are candidates.
     """
@@ -83,7 +83,8 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
         chunks = materialized(fitted(_in_chunks(paths, n_paths, search.small_bucket), n_paths))
         compared = _brute_force(chunks, texts, search.min_agreement())
         compared = materialized(fitted(compared, n_paths))
-        ties.append(compared.select(F.inline("ties")))
+        named = compared.withColumn("bucket", F.xxhash64("ties"))
+        ties.append(named.select("bucket", F.inline("ties")))
 
         is_final = (F.col("is_alike") | F.lit(level == search.max_levels)).alias("is_final")
         verdicts = measured(compared.where("path IS NOT NULL").select("path", is_final))
@@ -91,13 +92,13 @@ def candidate_ties(texts: DataFrame, search: ChosenPath) -> DataFrame:
             break
         large = lookup_by_size(chunks, verdicts, ["path"], "inner")
         members = large.select("path", "leader", "is_final", F.explode("nodes").alias("node"))
-        ties.append(members.where("is_final").select("node", F.col("leader").alias("other")))
+        ties.append(members.where("is_final").select("path", "node", "leader"))
         going_on = members.where("NOT is_final")
         if not (n_paths := going_on.count()):
             break
         per_text = going_on.groupBy("node").agg(F.collect_list("path").alias("paths"))
         frontier = lookup_by_size(texts, measured(fitted(per_text, n_paths)), ["node"], "inner")
-    return reduce(DataFrame.unionByName, ties)
+    return reduce(DataFrame.union, ties)
 
 
 def _in_chunks(paths: DataFrame, n_paths: int, chunk_size: int) -> DataFrame:

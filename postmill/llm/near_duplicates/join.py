@@ -63,8 +63,9 @@ def _linked_texts(rows: DataFrame, n: int, search: ChosenPath) -> Measured:
     worded = rows.select("id", "digest", readable_text("row.text")).where(has_words)
     with releasing_shuffles(rows.sparkSession):
         texts = _distinct_texts(worded, n)
-        groups = connected_components(candidate_ties(texts.select("node", "sketch"), search))
-        links = materialized(exact_links(_members(groups, texts, worded), n, search.threshold))
+        ties = candidate_ties(texts.select("node", "sketch"), search)
+        members = _members(connected_components(ties.drop("bucket")), texts, worded)
+        links = materialized(exact_links(members, ties, n, search.threshold))
         return measured(_classes(texts.drop("sketch"), links))
 
 

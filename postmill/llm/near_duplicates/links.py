@@ -1,10 +1,11 @@
 """The exact check of groups of candidates. It counts their links and never lists the pairs.
 
-A large group is cut into blocks, and each task compares two blocks, so that no task holds more.
+A large group is cut into ``blocks``, and each task compares two of them, so that none holds more.
 
 A flood of near copies is not compared with itself at all. Jaccard distance is a metric, so the
 texts within half the allowed distance of one centre, the group's core, are all linked with each
-other. Counting them is enough, and only the others have to be compared with anything.
+other. Counting them is enough, and only the others have to be compared with anything. A group that
+sprawls may hold several floods, so each of its crowded regions gets a core too.
 """
 
 from collections.abc import Iterator
@@ -13,40 +14,45 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.intermediate import Measured, fitted, measured
+from postmill.llm.near_duplicates import blocks
 from postmill.llm.near_duplicates.shingles import shingle_hashes
 from postmill.llm.words import slices
 from postmill.operators.keyed import top_per_key
 from postmill.operators.skew import lookup_by_size
 from postmill.session import shuffle_partitions
 
-BLOCK_TEXTS = 256
-BLOCK_BYTES = 4 * 1024**2
-
 # A centre is the shingles that most of so many texts have. Any centre gives the same links.
 _CENTRE_TEXTS = 9
 _SHINGLES_PER_PRODUCT = 4096
 
 
-def exact_links(members: DataFrame, n: int, threshold: float) -> DataFrame:
+def exact_links(members: DataFrame, ties: DataFrame, n: int, threshold: float) -> DataFrame:
     """From (group, node, copies, text) to (node, n_links, other), a row per text and tile or core.
 
     ``n_links`` adds up the copies of the text's partners there, and ``other`` is the least node
-    that it is connected with there. Every pair of a group lies in exactly one tile or core.
+    that it is connected with there. Two texts that one bucket of ``ties`` connects lie in exactly
+    one tile or core, and no pair lies in more.
     """
-    loads = members.groupBy("group").agg(_n_blocks(F.col("text")).alias("n_blocks"))
-    large = measured(loads.where("n_blocks > 1").select("group"))
-    small = lookup_by_size(members, large, ["group"], "left_anti")
+    large = blocks.groups_over(members, 1)
+    crowded, small = _in_and_outside(members, large)
     placed = small.withColumns({"block": F.lit(0), "facing": F.lit(0)})
     if not large.n_rows:
         return _compare_tiles(placed, n, threshold)
 
-    crowded = lookup_by_size(members, large, ["group"], "left_semi")
     cores = measured(_cores(crowded, large.n_rows, n, threshold))
-    placed = placed.unionByName(_in_blocks(crowded, large.n_rows, cores))
+    wide = blocks.groups_over(_outside_cores(crowded, cores), blocks.FEW_BLOCKS)
+    if wide.n_rows:
+        sprawling, crowded = _in_and_outside(crowded, wide)
+        meetings = blocks.meetings_of(sprawling, ties)
+        sprawling = blocks.in_regions(sprawling, meetings)
+        further = _regional_cores(_outside_cores(sprawling, cores), n, threshold)
+        cores = measured(cores.df.union(further))
+        placed = placed.unionByName(blocks.facing_neighbours(sprawling, meetings, cores))
+    placed = placed.unionByName(blocks.facing_all(crowded, large.n_rows, cores))
     return _compare_tiles(placed, n, threshold).unionByName(_links_within(cores))
 
 
@@ -60,9 +66,20 @@ def least_connected(nodes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
         least = np.minimum(least, nearby)
 
 
-def _n_blocks(text: Column) -> Column:
-    load = F.greatest(F.count(text) / BLOCK_TEXTS, F.sum(F.octet_length(text)) / BLOCK_BYTES)
-    return F.ceil(load)
+def _in_and_outside(members: DataFrame, groups: Measured) -> tuple[DataFrame, DataFrame]:
+    part = partial(lookup_by_size, members, groups, ["group"])
+    return part("left_semi"), part("left_anti")
+
+
+def _outside_cores(members: DataFrame, cores: Measured) -> DataFrame:
+    return lookup_by_size(members, cores, ["node"], "left_anti")
+
+
+def _regional_cores(members: DataFrame, n: int, threshold: float) -> DataFrame:
+    regions = members.withColumn("group", F.col("region"))
+    large = blocks.groups_over(regions, 1)
+    crowded, _ = _in_and_outside(regions, large)
+    return _cores(crowded, large.n_rows, n, threshold)
 
 
 def _cores(members: DataFrame, n_groups: int, n: int, threshold: float) -> DataFrame:
@@ -101,32 +118,19 @@ def _links_within(cores: Measured) -> DataFrame:
     return sized.select("node", n_links, "other").where("n_links > 0")
 
 
-def _in_blocks(members: DataFrame, n_groups: int, cores: Measured) -> DataFrame:
-    """Each text with its ``block``, once for each block it is ``facing``. The core's come last."""
-    in_core, n_outer, n_core = F.isnotnull("core"), F.col("n_outer"), F.col("n_core")
-    marked = lookup_by_size(members, cores.renamed("core", "node", "core_copies"), ["node"])
-    layouts = marked.groupBy("group").agg(
-        _n_blocks(F.when(~in_core, F.col("text"))).alias("n_outer"),
-        _n_blocks(F.when(in_core, F.col("text"))).alias("n_core"),
-    )
-    draw = F.xxhash64("node")
-    block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
-    n_faced = F.when(in_core, n_outer).otherwise(n_outer + n_core)
-    facing = F.explode(F.when(n_faced > 0, F.sequence(F.lit(0), n_faced - 1)))
-    laid_out = lookup_by_size(marked, measured(fitted(layouts, n_groups)), ["group"])
-    return laid_out.select(*members.columns, block.alias("block"), facing.alias("facing"))
-
-
 def _compare_tiles(placed: DataFrame, n: int, threshold: float) -> DataFrame:
     """The tiles of a group take turns at the tasks, so that large ones do not meet in one."""
     low, high = F.least("block", "facing"), F.greatest("block", "facing")
     n_tasks = shuffle_partitions(placed.sparkSession)
     compare = partial(_compare_tile, n=n, threshold=threshold)
+    # A tile's number in the triangle of all tiles, modulo the tasks, so that nothing overflows.
+    row, column = F.pmod(high, F.lit(2 * n_tasks)).cast("long"), F.pmod(low, F.lit(n_tasks))
+    turn = F.shiftright(row * (row + 1), 1) + column + F.hash("group")
     return (
-        placed.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .withColumn("task", F.pmod(F.col("tile") + F.hash("group"), F.lit(n_tasks)).cast("int"))
+        placed.withColumns({"low": low, "high": high})
+        .withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
         .repartitionById(n_tasks, F.col("task"))
-        .groupBy("task", "group", "tile")
+        .groupBy("task", "group", "low", "high")
         .applyInArrow(lambda rows: compare(rows), "node long, n_links long, other long")
     )
 

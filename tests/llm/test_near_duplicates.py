@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from postmill.llm.near_duplicates import links
+from postmill.llm.near_duplicates import blocks, links
 from postmill.llm.near_duplicates.chosen_path import ChosenPath
 from postmill.llm.near_duplicates.join import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import documents, passed_through, prose
@@ -58,7 +58,7 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hot_groups_and_boilerplate_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(links, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(blocks, "BLOCK_TEXTS", 40)
     rng = random.Random(2)
     base, footer = prose(rng, 150), prose(rng, 60)
     texts = [edited(rng, base, rng.randrange(5)) for _ in range(200)]
@@ -67,23 +67,41 @@ def test_hot_groups_and_boilerplate_lose_no_link(spark, monkeypatch):
     assert classes(spark, rows, small_bucket=8) == brute_force(rows)
 
 
-def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
-    placed, compare_tiles = [], links._compare_tiles
+@pytest.fixture
+def placed(monkeypatch):
+    """For each exact check, how many texts it has sent to its tiles."""
+    counts, compare_tiles = [], links._compare_tiles
 
     def counting(rows, *settings):
-        placed.append(rows.count())
+        counts.append(rows.count())
         return compare_tiles(rows, *settings)
 
     monkeypatch.setattr(links, "_compare_tiles", counting)
+    return counts
+
+
+def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, placed):
     template = " ".join(prose(random.Random(4), 100))
     members = spark.range(5000).selectExpr(
         "0L AS group", "id AS node", "2L AS copies", f"concat(id, ' {template}') AS text"
     )
-    found = links.exact_links(members, 5, 0.8).groupBy("n_links", "other").count()
+    ties = members.selectExpr("0L AS bucket", "node", "0L AS other")
+    found = links.exact_links(members, ties, 5, 0.8).groupBy("n_links", "other").count()
     assert found.collect() == [(2 * 4999, 0, 5000)]
     assert placed == [0]
 
 
+def test_in_a_chain_between_two_floods_texts_face_only_their_neighbours(spark, monkeypatch, placed):
+    """All against all, each text would be sent to about a hundred tiles."""
+    monkeypatch.setattr(blocks, "BLOCK_TEXTS", 10)
+    words = prose(random.Random(5), 3300)
+    chain = [" ".join(words[first : first + 100]) for first in range(0, 3200, 4)]
+    floods = [f"{end} x{n}" for end in (chain[0], chain[-1]) for n in range(100)]
+    rows = list(enumerate([*chain, *floods, chain[400], floods[0]]))
+    assert classes(spark, rows) == brute_force(rows)
+    assert placed[0] < 15 * len(rows)
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rng, rows, expected = random.Random(3), [], Counter()
     for n in range(0, 3000, 2):
