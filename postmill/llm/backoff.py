@@ -169,18 +169,18 @@ def _explode(
     batches: Iterator[pa.RecordBatch], order: int, n_partitions: int
 ) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams in the order of their hashes, cut into ranges of hashes."""
-    lowest = np.arange(n_partitions, dtype=np.uint64) * ((2**64 - 1) // n_partitions)
+    hashes_per_partition = np.uint64((2**64 - 1) // n_partitions)
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         words = _decode_block(block)
         hashes = span_hashes(words.hashes, words.windows(order)[1], order)
         ngrams, counts = np.unique(hashes, return_counts=True)
-        bounds = np.append(np.searchsorted(ngrams, lowest), len(ngrams))
-        partitions = np.flatnonzero(np.diff(bounds))
-        bounds = np.append(bounds[partitions], len(ngrams))
+        partition = np.minimum(ngrams // hashes_per_partition, n_partitions - 1).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(partition, prepend=-1))
+        bounds = np.append(firsts, len(ngrams))
         yield pa.record_batch(
             {
-                "block": pa.repeat(block["block"][0], len(partitions)),
-                "partition": partitions.astype(np.int32),
+                "block": pa.repeat(block["block"][0], len(firsts)),
+                "partition": partition[firsts],
                 "ngrams": pack_fixed(ngrams, bounds, _KEY_BYTES),
                 "counts": pack_small(counts, bounds),
             }
