@@ -13,7 +13,7 @@ import random
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmill.intermediate import materialized
@@ -121,10 +121,20 @@ def _deal(
     runs = [{"source": s, "ends": list(accumulate(counts))} for s, counts in zip(sizes, matrix)]
     parsed = F.from_json(F.lit(json.dumps(runs)), "array<struct<source: long, ends: array<long>>>")
     table = permuted.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
-    shard = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
+    shard = _run_of(F.col("rank"), F.col("ends"), n_shards)
     return permuted.join(F.broadcast(table), "source").withColumn("shard", shard).drop("ends")
 
 
+def _run_of(rank: Column, ends: Column, n_runs: int) -> Column:
+    """How many runs have ended by ``rank``, by binary search: a thousand shards take ten steps."""
+
+    def advance(n_ended: Column, step: Column) -> Column:
+        return F.when(F.get(ends, n_ended + step - 1) <= rank, n_ended + step).otherwise(n_ended)
+
+    steps = [1 << bit for bit in reversed(range(n_runs.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _permute_shards(
     dealt: DataFrame, n_shards: int, lanes_per_shard: int, generator: random.Random
 ) -> DataFrame:

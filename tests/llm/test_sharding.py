@@ -20,6 +20,12 @@ def test_every_row_gets_one_slot_and_sizes_are_exact(spark, rows):
     assert sorted(5 * row.slot + row.shard for row in found) == list(range(len(rows)))
 
 
+@pytest.mark.parametrize("n_shards", [1, 32, 37])
+def test_any_number_of_shards_is_filled_evenly(spark, n_shards):
+    found = shuffle_into_shards(spark.range(100, numPartitions=3), n_shards).collect()
+    assert sorted(n_shards * row.slot + row.shard for row in found) == list(range(100))
+
+
 def test_the_seed_decides_an_order_that_has_no_trace_of_the_input(spark):
     def places(seed):
         found = shuffle_into_shards(spark.range(6000, numPartitions=5), 3, seed).collect()
