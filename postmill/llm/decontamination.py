@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.functions.columns import let
-from postmill.intermediate import materialized, measured
+from postmill.intermediate import Measured, materialized, measured
+from postmill.llm.lookups import lookup_for_texts
 from postmill.llm.rows import DOCUMENT, keyed, readable_text, releasing_shuffles, unpacked
 from postmill.operators.skew import lookup_by_size
 
@@ -84,12 +85,7 @@ def find_contamination(
     contaminates nothing. Texts of any length are compared whole. Other columns pass through.
     """
     rows = keyed(documents)
-    texts = rows.select(*DOCUMENT, readable_text("row.text"))
-    with releasing_shuffles(documents.sparkSession):
-        items = materialized(_items(benchmark, window))
-        sieves = _sieves(items, window)
-        occurrences = _occurrences(texts, _candidate_windows(texts, items, sieves), items)
-        found = measured(_per_document(occurrences, min_percent))
+    found = _overlaps(rows, benchmark, window, min_percent)
     # Counted before the join, so that a caller who drops the text never has it shuffled.
     counted = rows.withColumn("n_words", F.regexp_count(readable_text("row.text"), F.lit(_WORD)))
     return unpacked(
@@ -105,9 +101,20 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
-    wrapped = documents.select("doc_id", "text", F.struct("*").alias("original"))
-    judged = find_contamination(wrapped, benchmark, window, min_percent)
-    return judged.where(~F.col("contaminated")).select("original.*")
+    rows = keyed(documents)
+    found = _overlaps(rows, benchmark, window, min_percent)
+    contaminated = measured(found.df.where("contaminated").select(*DOCUMENT))
+    return unpacked(lookup_for_texts(rows, contaminated, DOCUMENT, "left_anti"))
+
+
+def _overlaps(rows: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> Measured:
+    """``spans``, ``item_ids`` and ``contaminated`` for each document that has a hit word."""
+    texts = rows.select(*DOCUMENT, readable_text("row.text"))
+    with releasing_shuffles(rows.sparkSession):
+        items = materialized(_items(benchmark, window))
+        sieves = _sieves(items, window)
+        occurrences = _occurrences(texts, _candidate_windows(texts, items, sieves), items)
+        return measured(_per_document(occurrences, min_percent))
 
 
 def _words(text: Column) -> Column:
@@ -194,7 +201,7 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> D
             ),
         )
 
-    suspects = lookup_by_size(texts, measured(candidates), DOCUMENT, "inner")
+    suspects = lookup_for_texts(texts, measured(candidates), DOCUMENT, "inner")
     windows = suspects.select(*DOCUMENT, F.inline(let(_words(F.col("text")), spelled_out)))
     return lookup_by_size(windows, measured(item_windows), ["phrase", "size"], "inner")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmill.intermediate import Measured, fitted, materialized, measured
+from postmill.llm.lookups import lookup_for_texts
 from postmill.llm.near_duplicates.chosen_path import ChosenPath, candidate_ties
 from postmill.llm.near_duplicates.links import exact_links
 from postmill.llm.near_duplicates.shingles import sketches
@@ -45,7 +46,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each class of ``find_near_duplicates``: one with its id."""
     rows = _with_digests(documents)
-    judged = lookup_by_size(rows, _linked_texts(rows, n, search), ["digest"])
+    judged = lookup_for_texts(rows, _linked_texts(rows, n, search), ["digest"], "left")
     kept = judged.where("class_id IS NULL OR (is_first_text AND id = class_id)")
     # Only a text with copies can have its least id twice, so only those rows are shuffled.
     has_copies = F.coalesce("copies", F.lit(1)) > 1
@@ -86,7 +87,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
 def _members(groups: DataFrame, texts: DataFrame, worded: DataFrame) -> DataFrame:
     """Fetch the text of each candidate, from the copy with the least id."""
     wanted = groups.withColumnRenamed("component", "group").join(texts.drop("sketch"), "node")
-    fetched = lookup_by_size(worded, measured(wanted), ["digest", "id"], "inner")
+    fetched = lookup_for_texts(worded, measured(wanted), ["digest", "id"], "inner")
     return materialized(fetched.select("group", "node", "copies", "text").distinct())
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from postmill.functions.columns import let
 from postmill.intermediate import materialized, measured
+from postmill.llm.lookups import lookup_for_texts
 from postmill.llm.rows import DOCUMENT, digest, keyed, readable_text, releasing_shuffles, unpacked
 from postmill.llm.words import mixed, sliced, span_hashes, split_words
 from postmill.operators.skew import lookup_by_size
@@ -51,7 +52,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         repeats = walks.unionByName(unitigs, allowMissingColumns=True).where("is_repeat")
         spans = F.sort_array(F.collect_set(F.struct("first", "end")))
         removed = measured(repeats.groupBy(*DOCUMENT).agg(spans.alias("removed")))
-    return _cut(lookup_by_size(rows, removed, DOCUMENT))
+    return _cut(lookup_for_texts(rows, removed, DOCUMENT, "left"))
 
 
 def _shared_walks(texts: DataFrame, window: int) -> DataFrame:
@@ -72,7 +73,7 @@ def _shared_walks(texts: DataFrame, window: int) -> DataFrame:
         )
     )
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
-    walks = lookup_by_size(texts, measured(stretches), DOCUMENT, "inner").select(
+    walks = lookup_for_texts(texts, measured(stretches), DOCUMENT, "inner").select(
         *DOCUMENT, F.inline(_paths(words, F.col("firsts"), F.col("ends"), window))
     )
     names = {"digest": digest(F.col("text")), "walk": F.monotonically_increasing_id()}

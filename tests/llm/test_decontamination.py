@@ -63,6 +63,14 @@ def test_odd_rows_and_short_items(spark):
     assert_same_as_brute_force(spark, rows, items)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_contaminated_rows_are_dropped_even_where_ids_repeat(spark):
+    clean = [(1, "other"), (1, "other"), (None, None), (2, "solo" + " x" * 20)]
+    given = documents(spark, [*clean, (1, "solo"), (None, "solo" + " x" * 19)])
+    kept = passed_through(drop_contaminated(given, benchmark(spark, [(1, "solo")])))
+    assert Counter(row[:2] for row in kept) == Counter(clean)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_with_an_empty_table_nothing_is_dropped(spark, rows, items):
     given = documents(spark, rows).withColumnRenamed("count", "contaminated")

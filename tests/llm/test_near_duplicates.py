@@ -8,6 +8,7 @@ import pytest
 from postmill.llm.near_duplicates import blocks, links
 from postmill.llm.near_duplicates.chosen_path import ChosenPath
 from postmill.llm.near_duplicates.join import drop_near_duplicates, find_near_duplicates
+from postmill.operators import skew
 from tests.llm.corpus import documents, passed_through, prose
 
 
@@ -51,7 +52,9 @@ def test_odd_rows_chains_and_long_texts(spark):
     assert classes(spark, odd_rows()) == brute_force(odd_rows())
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 2000])
+def test_exactly_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     kept = passed_through(drop_near_duplicates(documents(spark, odd_rows())))
     assert sorted(row.doc_id for row in kept) == [0, 20, 21, 22, 23, 24, 24, 26, 27]
 
