@@ -23,6 +23,7 @@ from postmill.llm.words import sliced
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _SCHEMA = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
 
+_ID_BYTES = 4
 _TEXT_BYTES = 4 * 1024**2
 _SEQUENCES_PER_BATCH = 256
 # A task numbers its sequences in so many low bits; the partition is in the others.
@@ -138,6 +139,31 @@ def pack_documents(
     return pieces.withColumn("sequence_id", partition + F.col("sequence_id"))
 
 
+def padded_sequences(
+    pieces: DataFrame, pad_id: int, capacity: int = Harmonic.capacity
+) -> DataFrame:
+    """The pieces of ``pack_documents`` as a trainer reads them, one row per ``sequence_id``.
+
+    ``ids`` holds exactly ``capacity`` ids: ``n_tokens`` of the pieces, then ``pad_id``. For masking
+    attention, ``offsets`` and ``doc_ids`` say where each piece begins and whose it is. No pieces
+    give no sequences. Pieces packed for a greater capacity fail the job instead of losing tokens.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+    )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.rpad(joined, _ID_BYTES * capacity, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    too_long = F.raise_error(f"a sequence has more than {capacity} tokens")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.when(F.col("n_tokens") <= capacity, padded).otherwise(too_long).alias("ids"),
+    )
+
+
 def _tokenized(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[Piece]:

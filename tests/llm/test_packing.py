@@ -9,10 +9,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from postmill.llm import tokens
-from postmill.llm.packing import Harmonic, Piece, pack_documents
+from postmill.llm.packing import Harmonic, Piece, pack_documents, padded_sequences
 from tests.llm.corpus import documents, prose
 
 
@@ -49,7 +50,25 @@ def test_pieces_put_together_give_each_documents_ids(spark, name, by_word):
 
 
 def test_no_documents_give_no_sequences(spark):
-    assert pack_documents(documents(spark, []), vocabulary_path("word_bpe_49k.json"), 2).isEmpty()
+    pieces = pack_documents(documents(spark, []), vocabulary_path("word_bpe_49k.json"), 2)
+    assert pieces.isEmpty()
+    assert padded_sequences(pieces, pad_id=0).isEmpty()
+
+
+def test_a_padded_sequence_is_its_pieces_in_order_and_is_never_cut(spark):
+    def packed(*ids):
+        return np.array(ids, "<u4").tobytes()
+
+    rows = [(0, 2, 1, None, packed(2)), (0, 0, 2, 7, packed(70_000, 2))]
+    rows += [(1, 0, 5, 7, packed(0, 1, 2, 3, 4))]
+    schema = "sequence_id long, offset long, length long, doc_id long, ids binary"
+    pieces = spark.createDataFrame(rows, schema)
+    assert sorted(padded_sequences(pieces, pad_id=300, capacity=5).collect()) == [
+        (0, 3, [0, 2], [7, None], packed(70_000, 2, 2, 300, 300)),
+        (1, 5, [0], [7], packed(0, 1, 2, 3, 4)),
+    ]
+    with pytest.raises(PySparkException, match="more than 4 tokens"):
+        padded_sequences(pieces, pad_id=300, capacity=4).collect()
 
 
 def test_a_sequence_of_class_j_takes_j_documents():
