@@ -22,7 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmill.intermediate import materialized
@@ -35,6 +35,8 @@ BLOCK_BYTES = 4 * 1024**2
 WORDS_PER_PARTITION = 2_000_000
 
 _KEY_BYTES = 6
+# A task buffers the count tables that it writes, of up to 14 MB each.
+_MOST_PARTITIONS_PER_TASK = 8
 
 _BLOCKS = "doc_ids array<long>, n_words array<long>, vocabulary binary, words binary"
 _NGRAMS = "block long, partition int, ngrams binary, counts binary"
@@ -96,6 +98,12 @@ def _total_words(blocks: DataFrame) -> int:
     return blocks.select(F.explode("n_words").alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
+def _n_tasks(spark: SparkSession, n_partitions: int) -> int:
+    """Partitions that outnumber the session's share tasks, which keeps shuffle blocks large."""
+    per_task = min(max(n_partitions // shuffle_partitions(spark), 1), _MOST_PARTITIONS_PER_TASK)
+    return -(-n_partitions // per_task)
+
+
 def _exploded(blocks: DataFrame, order: int, n_partitions: int) -> DataFrame:
     return blocks.mapInArrow(partial(_explode, order=order, n_partitions=n_partitions), _NGRAMS)
 
@@ -105,7 +113,7 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
     n_partitions = max(shuffle_partitions(blocks.sparkSession), n_words // WORDS_PER_PARTITION)
     tables = (
         _exploded(blocks, n, n_partitions)
-        .repartitionById(n_partitions, F.col("partition"))
+        .repartitionById(_n_tasks(blocks.sparkSession, n_partitions), F.col("partition"))
         .groupBy("partition")
         .applyInArrow(lambda rows: _add_up(rows, min_count), _TABLE)
         for n in range(1, order + 1)
@@ -123,7 +131,7 @@ def _score(blocks: DataFrame, counts: NgramCounts, penalty: float, leave_out: bo
         matches.append(materialized(joined).withColumn("order", F.lit(order)))
 
     scorer = _Scorer(len(counts.tables), penalty, counts.n_words, leave_out)
-    n_tasks = counts.n_partitions * n_lanes
+    n_tasks = _n_tasks(blocks.sparkSession, counts.n_partitions * n_lanes)
     by_block = [
         side.repartition(n_tasks, "block").groupBy("block")
         for side in (blocks, reduce(DataFrame.unionByName, matches))
@@ -133,7 +141,8 @@ def _score(blocks: DataFrame, counts: NgramCounts, penalty: float, leave_out: bo
 
 
 def _join(ngrams: DataFrame, table: DataFrame, n_partitions: int, n_lanes: int) -> DataFrame:
-    first_lane, n_tasks = F.col("partition") * n_lanes, n_partitions * n_lanes
+    n_tasks = _n_tasks(table.sparkSession, n_partitions * n_lanes)
+    first_lane = F.col("partition") * n_lanes
     sides = (
         ngrams.withColumn("lane", first_lane + F.pmod(F.hash("block"), F.lit(n_lanes))),
         table.withColumn("lane", F.explode(F.sequence(first_lane, first_lane + n_lanes - 1))),

@@ -48,8 +48,9 @@ def assert_scores(found, rows, counts_for, order):
 
 @pytest.fixture
 def small_blocks(monkeypatch):
+    """Many blocks, and so many partitions that each task takes several."""
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 500)
-    monkeypatch.setattr(backoff, "WORDS_PER_PARTITION", 2500)
+    monkeypatch.setattr(backoff, "WORDS_PER_PARTITION", 1000)
 
 
 @pytest.mark.usefixtures("small_blocks")
