@@ -9,19 +9,24 @@ packing leaves them behind.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmill.folders import literal_pattern
+from postmill.folders import Folder
 from postmill.llm.decontamination import drop_contaminated
 from postmill.llm.language import drop_unidentified, train_filters
 from postmill.llm.near_duplicates.join import drop_near_duplicates
+from postmill.llm.packing import padded_sequences
 from postmill.llm.pii.detection import redact_personal_data, train_detector
-from postmill.llm.queries import training_sequences
+from postmill.llm.queries import END_OF_DOCUMENT_ID, training_sequences
 from postmill.llm.tables import read_corpus_table, read_documents
 from postmill.session import build_session, new_work_folder
 
+_log = logging.getLogger("postmill.llm.pipeline")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in none of the labelled languages.
@@ -78,23 +83,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents. Their tables stay in ``spark.checkpoint.dir``."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the folder's documents and return the pieces.
+
+    Each stage's table stays in ``work_dir``, by default a new folder in ``spark.checkpoint.dir``.
+    A table appears there only when it is complete, so a run that is given the folder of an
+    interrupted one goes on with the stage that failed. Other input needs another folder.
+    """
+    work = Folder(spark, work_dir or new_work_folder(spark, "corpus"))
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(literal_pattern(f"{folder}/{name}"))
+        table = work / name
+        if not table.exists():
+            with work.staging() as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged.path)
+                staged.rename_to(table)
+        docs = spark.read.parquet(table.pattern)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("%s left %d rows in %s", name, docs.count(), table.path)
     return docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, and write its sequences padded with the end-of-document id."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the Parquet files of pieces")
-    given = parser.parse_args()
-    run(build_session("corpus pipeline"), given.data).write.parquet(given.output)
+    parser.add_argument("output", help="a new folder for the Parquet files of sequences")
+    parser.add_argument("--work", help="a folder for the stages' tables; give it again to resume")
+    given = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    _log.setLevel(logging.INFO)
+    spark = spark or build_session("corpus pipeline")
+    if Folder(spark, given.output).exists():
+        parser.error(f"{given.output} already exists")
+    pieces = run(spark, given.data, given.work)
+    padded_sequences(pieces, END_OF_DOCUMENT_ID).write.parquet(given.output)
 
 
 if __name__ == "__main__":

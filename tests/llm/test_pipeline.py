@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 
@@ -50,3 +51,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, ordinary, tmp
 def test_no_documents_give_no_sequences(spark, ordinary, tmp_path):
     write_tables(tmp_path, ordinary[:0], ["an item"])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_interrupted_run_goes_on_with_the_stage_that_failed(
+    spark, ordinary, tmp_path, monkeypatch
+):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id <> 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(f"assert_true({calls.count('second')} > 1 OR doc_id < 2) IS NULL")
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    write_tables(tmp_path, ordinary.sort_by("doc_id")[:3], ["an item"])
+    arguments = [str(tmp_path), str(tmp_path / "out"), "--work", str(tmp_path / "work")]
+    with pytest.raises(PySparkException, match="is not true"):
+        corpus_pipeline.main(arguments, spark)
+    corpus_pipeline.main(arguments, spark)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments[:2], spark)
+
+    assert calls == ["first", "second", "second"]
+    sequences = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {1, 2}
+    assert {len(row.ids) for row in sequences} == {4 * 4096}
