@@ -8,8 +8,11 @@ file systems take, such as s3://, gs:// or hdfs://.
 
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
@@ -23,11 +26,16 @@ from postmill.session import shuffle_partitions
 # The task functions travel with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ENTRY = "path string, is_folder boolean, modified_at timestamp_ntz"
+BATCH_BYTES = 32 * 1024**2
+
+# Fetching a small object is nearly all waiting, so a task has several requests under way.
+_OPEN_FILES = 8
+
+_ENTRY = "path string, is_folder boolean, n_bytes long, modified_at timestamp_ntz"
 
 
 def list_files(root: Folder) -> DataFrame:
-    """(path, modified_at) of every file below the root. Paths are relative to it."""
+    """(path, n_bytes, modified_at) of every file below the root. Paths are relative to it."""
     folders, levels = root.spark.range(1).select(F.lit("").alias("path")), []
     while not folders.isEmpty():
         listed = _spread(folders).mapInArrow(partial(_list, root=root.absolute_path()), _ENTRY)
@@ -37,19 +45,13 @@ def list_files(root: Folder) -> DataFrame:
 
 
 def with_contents(files: DataFrame, root: Folder) -> DataFrame:
-    """Add ``content``, the bytes of the file at each row's ``path``."""
-    location = root.absolute_path()
+    """Add ``content``, the file's bytes, to rows of ``list_files``.
 
-    @F.arrow_udf("binary")
-    def read(paths: pa.Array) -> pa.Array:
-        (store, prefix), contents = open_store(location), []
-        for path in paths.to_pylist():
-            with store.open_input_stream(prefix + path, compression=None) as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
-    # Spark would otherwise open a file again for every use of its content.
-    return _spread(files).withColumn("content", read.asNondeterministic()("path"))
+    A task holds at most ``BATCH_BYTES`` plus one file, however large the files are.
+    """
+    read = partial(_read, root=root.absolute_path(), batch_bytes=BATCH_BYTES)
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return _spread(files).mapInArrow(read, schema)
 
 
 def open_store(root: str) -> tuple[FileSystem, str]:
@@ -73,6 +75,26 @@ def _list(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBat
             {
                 "path": pa.array([e.path.removeprefix(prefix) for e in entries], pa.string()),
                 "is_folder": pa.array([e.type == FileType.Directory for e in entries], pa.bool_()),
+                "n_bytes": pa.array([e.size or 0 for e in entries], pa.int64()),
                 "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us")),
             }
         )
+
+
+def _read(
+    batches: Iterator[pa.RecordBatch], root: str, batch_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    store, prefix = open_store(root)
+
+    def content(path: str) -> bytes:
+        with store.open_input_stream(prefix + path, compression=None) as file:
+            return file.read()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as readers:
+        for batch in batches:
+            part = np.cumsum(batch["n_bytes"].to_numpy()) // batch_bytes
+            firsts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+            for first, end in pairwise([*firsts, len(batch)]):
+                files = batch[first:end]
+                contents = list(readers.map(content, files["path"].to_pylist()))
+                yield files.append_column("content", pa.array(contents, pa.binary()))

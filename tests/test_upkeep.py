@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from postmill.plans.bucket_import import describe_objects, import_bucket
@@ -10,6 +11,7 @@ from postmill.plans.purge import purge_deleted
 from postmill.plans.retention import expire_objects
 from postmill.schema import LANDED_OBJECT
 from postmill.sinks.tables import AppendTable, SnapshotTable
+from postmill.sources import bucket
 from postmill.sources.landing import landed_value, landing_table
 from tests.rows import at, bag, body, frame, landed, rows
 
@@ -45,6 +47,19 @@ def test_every_loose_object_is_imported_once_and_byte_for_byte(folder, tmp_path)
     assert rows(valid, "named_at") == bag(datetime(2024, 1, 5, 17, 49, 11), None)
 
 
+def test_large_objects_are_read_a_few_at_a_time(tmp_path):
+    sizes = {"a": 0, "b": 4, "c": 5, "d": 30, "e": 6, "f": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text(name * size)
+    listed = pa.record_batch({"path": list(sizes), "n_bytes": list(sizes.values())})
+    batches = bucket._read(iter([listed, listed[:0]]), str(tmp_path), batch_bytes=10)
+    assert [batch["content"].to_pylist() for batch in batches] == [
+        [b"", b"bbbb", b"ccccc"],
+        [b"d" * 30],
+        [b"eeeeee", b"f"],
+    ]
+
+
 def test_expiry_keeps_what_loads_and_repairs_need_and_then_rewrites_nothing(spark, folder):
     landing = landing_table(folder)
     objects = [
