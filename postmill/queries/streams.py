@@ -181,10 +181,13 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermark_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without re-sends: a post gets through again once an hour of event time is over."""
+    """The feed without re-sends: a post gets through again once an hour of event time is over.
+
+    What counts as late depends on the earlier batches, so the feed is always cut by arrival.
+    """
     work = Workspace(spark, data_dir, "resends")
     run = work.run("post_events")
-    feed = work.replay("post_events", *dedupe.SENDING)
+    feed = work.exact_waves("post_events", *dedupe.SENDING)
     job = ResendFilter(work.folder / "passed")
     run_in_waves(lambda: job.start(feed.stream(), run), feed)
     return job.read()

@@ -55,7 +55,10 @@ class Workspace:
         return stream_table(self._spark, self._data_dir, table)
 
     def replay(self, table: str, *columns: str) -> Replay | InPlace:
-        """The table in at least three batches. It is copied only if it has fewer files."""
+        """The table in at least three batches, for jobs that can take them in any order.
+
+        It is copied only if it has fewer files.
+        """
         if len(self.read(table).inputFiles()) < _WAVES:
             return self.waves(table, *columns)
         share = table_size(self._spark, self._data_dir, table) // _WAVES
@@ -68,6 +71,11 @@ class Workspace:
         rows, arrival = self.read(table), _ARRIVAL_TIMES[table]
         return Replay.of(rows, self.folder / table, arrival, columns, _WAVES, files)
 
+    def exact_waves(self, table: str, *columns: str) -> Replay:
+        """The same for jobs whose result depends on where the batches end."""
+        rows, arrival = self.read(table), _ARRIVAL_TIMES[table]
+        return Replay.exact(rows, self.folder / table, arrival, columns, _WAVES)
+
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         """An output table of this run."""
         return AppendTable(self.folder / name, schema)

@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postmill.folders import Folder
 from postmill.functions.clock import slot_of
+from postmill.functions.columns import quotient
+from postmill.operators.ordered import in_order, sum_after, sum_before
 from postmill.schema import Schema, schema_of
 from postmill.sinks.tables import MAX_BATCH_BYTES, PARQUET, FileFormat
 
+_ANY_SIZE = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -21,6 +25,7 @@ class Replay:
     schema: Schema
     waves: int
     format: FileFormat
+    batch_bytes: int = MAX_BATCH_BYTES
 
     @classmethod
     def of(
@@ -44,9 +49,25 @@ class Replay:
         format.writer(copied).partitionBy("wave").save((folder / "waiting").path)
         return cls(folder, schema_of(copied.drop("wave")), waves, format)
 
+    @classmethod
+    def exact(
+        cls, rows: DataFrame, folder: Folder, by: str, columns: Sequence[str] = (), waves: int = 3
+    ) -> "Replay":
+        """Like ``of``, but the batches follow from the rows alone, however those are stored.
+
+        The cuts are counted, as an estimate would vary with the order of the rows. Each wave is one
+        batch, as its files are in no order. Rows without a value of ``by`` come in the first.
+        """
+        arrival = arrival_number(rows, by)
+        ends = _wave_ends(rows.select(arrival.alias("arrival")), waves)
+        wave = sum((F.when(arrival > end, 1).otherwise(0) for end in ends), F.lit(0))
+        copied = rows.select(*(columns or rows.columns), wave.alias("wave"))
+        PARQUET.writer(copied).partitionBy("wave").save((folder / "waiting").path)
+        return cls(folder, schema_of(copied.drop("wave")), waves, PARQUET, _ANY_SIZE)
+
     def stream(self) -> DataFrame:
         """The rows of the waves that are released."""
-        return self.format.read_stream(self.folder / "arrived", self.schema, MAX_BATCH_BYTES)
+        return self.format.read_stream(self.folder / "arrived", self.schema, self.batch_bytes)
 
     def release(self, wave: int) -> None:
         """Let a wave arrive. Waves can be released in any order."""
@@ -81,3 +102,12 @@ def run_in_waves(start: Callable[[], StreamingQuery], *replays: Replay | InPlace
         for replay in replays:
             replay.release(wave)
         start().awaitTermination()
+
+
+def _wave_ends(arrivals: DataFrame, waves: int) -> list[int]:
+    """The last ``arrival`` of each of ``waves`` equal shares. Equal arrivals stay together."""
+    count, before, after = F.col("count"), F.col("before"), F.col("after")
+    counts = in_order(arrivals.dropna().groupBy("arrival").count(), [], ["arrival"])
+    placed = counts.with_running(before=sum_before(count), after=sum_after(count)).df
+    share = quotient(before * waves, before + count + after)
+    return [end for _, end in placed.groupBy(share).agg(F.max("arrival")).collect()]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must return exactly what its SQL definition does."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from postmill.queries.registry import QUERIES
 from postmill.sources import replay
 from postmill.sources.tables import TABLES
 from tests.compare import assert_same_table, connect
-from tests.rows import arrow_table
+from tests.rows import arrow_table, at, bag, event, rows
 
 # These salt hot keys or cut them into blocks, once there is enough data.
 SIZE_DEPENDENT = [
@@ -84,6 +86,25 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, small_data, t
     assert_same_table(QUERIES["stream_dedupe_events"](spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_resends_are_filtered_alike_however_the_feed_is_stored(spark, tmp_path, n_files):
+    """One post every ten minutes, and stale events on both sides of the first wave's end."""
+    feed = [event(n, at(minutes=10 * n)) for n in range(900)]
+    for n in range(290, 310):
+        feed[n] |= {"ts": at(), "unique_id": f"stale {n}"}
+    feed.append(event(900, unique_id="b") | {"arrived_at": None})
+    random.Random(n_files).shuffle(feed)
+    table = tmp_path / "post_events.parquet"
+    table.mkdir()
+    for n in range(n_files):
+        pq.write_table(arrow_table(feed[n::n_files], TABLES["post_events"]), table / f"{n}.parquet")
+
+    passed = QUERIES["stream_watermark_dedupe"](spark, str(tmp_path))
+    in_time = bag(*range(0, 290, 7), *range(290, 300), *range(310, 900, 7), 900)
+    assert rows(passed.where("NOT is_late"), "event_id") == in_time
+    assert rows(passed.where("is_late"), "event_id") == bag(*range(300, 310))
+
+
 @pytest.mark.parametrize("name", some_by_default(QUERIES, *ONE_OF_EACH_KIND))
 def test_empty_tables_give_an_empty_result(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).isEmpty()
