@@ -112,7 +112,7 @@ def inner_check(mention: Mention) -> int:
         case "phone":
             return -(not 9 <= len(digits(value)) <= 15)
         case "secret":
-            return _verdict(len(re.findall(r"\d\D|[a-z][A-Z]", value)) >= 3)
+            return _verdict(_looks_generated(value))
     return 0
 
 
@@ -168,6 +168,17 @@ def _has(words: list[str], listed: Iterable[str]) -> bool:
     return any(word in listed for word in words)
 
 
+def _looks_generated(value: str) -> bool:
+    """A long unbroken run after an issuer's prefix, or characters that keep changing their class.
+
+    Names in camel case change too, but have far fewer capitals than random letters.
+    """
+    if re.search(_ISSUED["secret"], value) and re.search(r"[A-Za-z0-9]{16}", value):
+        return True
+    is_mixed = len(re.findall(r"\d\D|[a-z][A-Z]", value)) >= 3
+    return is_mixed and (bool(digits(value)) or 3 * sum(map(str.isupper, value)) >= len(value))
+
+
 def _is_ip_address(value: str) -> bool:
     try:
         ipaddress.ip_address(value)

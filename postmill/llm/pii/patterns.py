@@ -36,7 +36,8 @@ _CANDIDATES = {
 _TRIGGERS = {
     "email": r"@|[\[(]at[\])]| dot ",
     "ip": r"[0-9]\.[0-9]|:[0-9A-Fa-f]",
-    **dict.fromkeys(["card", "phone", "iban", "national_id", "secret", "address"], r"[0-9]"),
+    **dict.fromkeys(["card", "phone", "iban", "national_id", "address"], r"[0-9]"),
+    "secret": r"[A-Za-z0-9_-]{20}",
     "name": r"[A-Z][a-z]+ [A-Z][a-z]",
 }
 ANY_TRIGGER = "|".join(dict.fromkeys(_TRIGGERS.values()))

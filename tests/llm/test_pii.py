@@ -80,6 +80,30 @@ def test_look_alikes_are_left_alone(detector):
     assert not any(detector.spans(pa.array(HARMLESS + unseen)))
 
 
+def test_keys_without_digits_are_found_and_long_words_are_not(spark):
+    # These keys are made up for the test.
+    keys = [
+        ("we left {} there", "AKIA" + "QWERTYUIOPASDFGH"),
+        ("{}", "sk-" + "qwertyuiopasdfghjklzxcvb"),
+        ("push with {} now", "ghp_" + "qWeRtYuIoPaSdFgHjKlZxCvBnMqWeRtYuIoP"),
+        ('password = "{}"', "zXcVBnmAsDFghJkLqWErty"),
+    ]
+    words = [
+        "die Donaudampfschifffahrtsgesellschaft",
+        "an AbstractSingletonProxyFactoryBean calls getElementsByTagNameNS",
+        "set MAXIMUM_NUMBER_OF_RETRIES in sk-learn-for-absolute-beginners",
+    ]
+    known = [line.format(value) for _, line, value in PERSONAL] + HARMLESS
+    texts = [line.format(key) for line, key in keys] + words
+    trained = train_detector(documents(spark, enumerate(texts + known * 3)))
+
+    spans = [[("secret", line.index("{"), line.index("{") + len(key), False)] for line, key in keys]
+    assert trained.spans(pa.array(texts)) == spans + [[]] * len(words)
+    redacted = passed_through(redact_personal_data(documents(spark, enumerate(texts)), trained))
+    marked = [line.format("<SECRET>") for line, _ in keys]
+    assert [row.text for row in sorted(redacted)] == marked + words
+
+
 def test_expectation_maximisation_finds_the_labelers_reliabilities():
     rng = np.random.default_rng(2)
     reliability, truth = np.array([0.95, 0.9, 0.6, 0.6, 0.65]), rng.random(50_000) < 0.2
