@@ -4,17 +4,22 @@ Spark's own readers pass over files that are empty or whose names start with a d
 underscore, and they gather the listing in one process. Here the listing is a table that grows by
 one level of folders at a time. The root is a path that all executors share, or any URI that Arrow's
 file systems take, such as s3://, gs:// or hdfs://.
+
+Neither a mounted folder nor Arrow offers a listing by name prefix, so one task reads a folder's
+names. Those of a mounted folder are streamed, and all tasks share the look-ups of sizes and times.
+For a URI, Arrow returns a folder's entries at once, so they must fit that task's memory.
 """
 
+import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +32,7 @@ from postmill.session import shuffle_partitions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_BYTES = 32 * 1024**2
+BATCH_ENTRIES = 10_000
 
 # Fetching a small object is nearly all waiting, so a task has several requests under way.
 _OPEN_FILES = 8
@@ -38,8 +44,7 @@ def list_files(root: Folder) -> DataFrame:
     """(path, n_bytes, modified_at) of every file below the root. Paths are relative to it."""
     folders, levels = root.spark.range(1).select(F.lit("").alias("path")), []
     while not folders.isEmpty():
-        listed = _spread(folders).mapInArrow(partial(_list, root=root.absolute_path()), _ENTRY)
-        levels.append(materialized(listed))
+        levels.append(materialized(_entries_of(folders, root)))
         folders = levels[-1].where("is_folder")
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
@@ -67,18 +72,57 @@ def _spread(entries: DataFrame) -> DataFrame:
     return entries.repartition(shuffle_partitions(entries.sparkSession), "path")
 
 
+def _entries_of(folders: DataFrame, root: Folder) -> DataFrame:
+    path = root.absolute_path()
+    if not root.is_local():
+        # Such a listing comes with sizes and times. Asking again would cost a request per object.
+        return _spread(folders).mapInArrow(partial(_list, root=path), _ENTRY)
+    names = _spread(folders).mapInArrow(partial(_list_names, root=path), "path string")
+    return _spread(names).mapInArrow(partial(_look_up, root=path), _ENTRY)
+
+
 def _list(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     store, prefix = open_store(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        entries = store.get_file_info(FileSelector(prefix + folder))
-        yield pa.record_batch(
-            {
-                "path": pa.array([e.path.removeprefix(prefix) for e in entries], pa.string()),
-                "is_folder": pa.array([e.type == FileType.Directory for e in entries], pa.bool_()),
-                "n_bytes": pa.array([e.size or 0 for e in entries], pa.int64()),
-                "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us")),
-            }
-        )
+    for folder in _paths(batches, prefix):
+        for entries in _portions(store.get_file_info(FileSelector(folder))):
+            yield _entry_batch(entries, prefix)
+
+
+def _list_names(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    _, prefix = open_store(root)
+    for folder in _paths(batches, prefix):
+        with os.scandir(folder) as entries:
+            for paths in _portions(e.path.removeprefix(prefix) for e in entries):
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """A name with nothing behind it, such as a dangling link, is no entry."""
+    store, prefix = open_store(root)
+    for paths in _portions(_paths(batches, prefix)):
+        entries = [e for e in store.get_file_info(paths) if e.type != FileType.NotFound]
+        yield _entry_batch(entries, prefix)
+
+
+def _paths(batches: Iterator[pa.RecordBatch], prefix: str) -> Iterator[str]:
+    return (prefix + path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _portions(items: Iterable) -> Iterator[list]:
+    rest = iter(items)
+    while portion := list(islice(rest, BATCH_ENTRIES)):
+        yield portion
+
+
+def _entry_batch(entries: list[FileInfo], prefix: str) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "path": pa.array([e.path.removeprefix(prefix) for e in entries], pa.string()),
+            "is_folder": pa.array([e.type == FileType.Directory for e in entries], pa.bool_()),
+            "n_bytes": pa.array([e.size or 0 for e in entries], pa.int64()),
+            "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us")),
+        }
+    )
 
 
 def _read(

@@ -47,6 +47,31 @@ def test_every_loose_object_is_imported_once_and_byte_for_byte(folder, tmp_path)
     assert rows(valid, "named_at") == bag(datetime(2024, 1, 5, 17, 49, 11), None)
 
 
+def test_several_tasks_share_the_files_of_one_flat_folder(folder, tmp_path):
+    sizes = {f"{n}.json": n for n in range(100)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")
+    files = bucket.list_files(folder)
+    assert rows(files, "path", "n_bytes") == bag(*sizes.items())
+    written_per_task = rows(files.selectExpr("input_file_name()"))
+    assert max(written_per_task.values()) < len(sizes) / 2
+
+
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path):
+    names = [str(n) for n in range(10_001)]
+    for name in names:
+        (tmp_path / name).touch()
+
+    def assert_bounded(list_folders, root):
+        batches = list(list_folders(iter([pa.record_batch({"path": [""]})]), root))
+        assert list(map(len, batches)) == [10_000, 1]
+        assert bag(*pa.Table.from_batches(batches)["path"].to_pylist()) == bag(*names)
+
+    assert_bounded(bucket._list, tmp_path.as_uri())
+    assert_bounded(bucket._list_names, str(tmp_path))
+
+
 def test_large_objects_are_read_a_few_at_a_time(tmp_path):
     sizes = {"a": 0, "b": 4, "c": 5, "d": 30, "e": 6, "f": 1}
     for name, size in sizes.items():
