@@ -5,7 +5,14 @@ with a row for each term and category that were seen together. It is joined, nev
 neither the terms nor the categories are limited in number.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmill.folders import Folder
@@ -15,10 +22,17 @@ from postmill.models.features import is_held_out, post_terms
 from postmill.operators.skew import lookup_by_size
 from postmill.sinks.tables import SnapshotTable
 
+# The task functions travel with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Every category gets this many extra counts per known term, spread as terms are over all posts.
 # Spreading them evenly would let common words outweigh all that a rare category has of its own.
 SMOOTHING = 0.1
 
+# About the most weights that a block of posts adds up, and how many of them a task adds at a time.
+WEIGHTS_PER_BLOCK = 2**24
+WEIGHTS_PER_STEP = 2**19
+
 # A category scores its prior, plus ``unseen`` for each known term of the post, plus the weights of
 # the terms that it has. A row without a category says that the term is known.
 _MODEL = {"term": "string", "guess": "string"} | dict.fromkeys(
@@ -28,6 +42,8 @@ _MODEL = {"term": "string", "guess": "string"} | dict.fromkeys(
 # The term that every post has. It counts the posts, and makes the commonest category a candidate.
 _ANY_POST = "*"
 
+_POST = ["unique_id", "category"]
+
 
 def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The posts to learn from, and those to predict: held out or without a category."""
@@ -37,7 +53,7 @@ def split(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def train(posts: DataFrame, folder: Folder) -> None:
     """Count the terms of each category and save their log weights."""
-    terms = posts.select(F.col("category").alias("guess"), _terms())
+    terms = posts.select(F.col("category").alias("guess"), F.explode_outer(_terms()).alias("term"))
     counts = materialized(terms.groupBy("term", "guess").count())
     is_term = F.col("term") != _ANY_POST
     vocabulary = measured(counts.where(is_term).groupBy("term").agg(F.sum("count").alias("total")))
@@ -65,25 +81,30 @@ def predict(posts: DataFrame, folder: Folder) -> DataFrame:
     """Each post's likeliest category under the saved model, and how likely it is.
 
     The candidates are the commonest category and all that share a term with the post.
+
+    Common words are seen with every category, so a row per post, term and category would be
+    hundreds of rows per post. Instead the posts are dealt into blocks of bounded size, and a block
+    gets the weights of each of its terms once, however many of its posts have that term.
     """
-    post = ["unique_id", "category"]
-    of_post = Window.partitionBy(*post)
-    model = measured(SnapshotTable(folder, _MODEL).read())
-    n_known = F.max("n_shared").over(of_post)
-    is_known = F.col("weight") > 0
-    score = F.col("score")
-    return (
-        lookup_by_size(posts.select(*post, _terms()), model, ["term"])
-        .groupBy(*post, "guess", "prior", "unseen")
-        .agg(F.sum("weight").alias("weight"), F.count_if(is_known).alias("n_shared"))
-        .withColumn("score", F.col("prior") + n_known * F.col("unseen") + F.col("weight"))
-        .withColumn("odds", F.exp(score - F.max(score).over(of_post)))
-        .groupBy(*post)
-        .agg(
-            F.min(F.when(F.col("odds") == 1, F.col("guess"))).alias("predicted_category"),
-            (1 / F.sum("odds")).alias("confidence"),
-        )
+    model = SnapshotTable(folder, _MODEL).read()
+    asked = materialized(posts.select(*_POST, _terms().alias("terms")))
+    n_blocks = _count_blocks(asked, model)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64(*_POST), F.lit(n_blocks)).cast("int"))
+    blocks = (
+        asked.repartitionById(n_blocks, "block")
+        .groupBy("block", *_POST)
+        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
     )
+    weights = (
+        asked.select(F.col("block").alias("for_block"), F.explode("terms").alias("term"))
+        .distinct()
+        # The model compresses so well that its files' size would invite too large a broadcast.
+        .join(_by_term(model).hint("merge"), "term")
+        .repartitionById(n_blocks, "for_block")
+    )
+    together = blocks.groupBy("block").cogroup(weights.groupBy("for_block"))
+    result = asked.select(*_POST).schema.add("predicted_category", "string")
+    return together.applyInArrow(_predict_block, result.add("confidence", "double"))
 
 
 def evaluate(store: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -103,4 +124,77 @@ def evaluate(store: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    return F.explode_outer(F.array_append(post_terms(), _ANY_POST)).alias("term")
+    return F.array_append(post_terms(), _ANY_POST)
+
+
+def _count_blocks(asked: DataFrame, model: DataFrame) -> int:
+    """Enough for all cores, and for every term to have as many categories as any term has."""
+    n_terms = asked.agg(F.sum(F.size("terms"))).first()[0] or 0
+    widest = model.groupBy("term").count().agg(F.max("count")).first()[0] or 1
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    return max(n_terms * widest // WEIGHTS_PER_BLOCK + 1, cores)
+
+
+def _by_term(model: DataFrame) -> DataFrame:
+    """One row per term, with a list per column. Sorted, the lists repeat and compress well."""
+    columns = ["guess", "weight", "prior", "unseen"]
+    entries = F.sort_array(F.collect_list(F.when(F.col("guess").isNotNull(), F.struct(*columns))))
+    return (
+        model.groupBy("term")
+        .agg(entries.alias("entries"))
+        .select("term", *(F.col("entries")[name].alias(name) for name in columns))
+    )
+
+
+def _predict_block(posts: pa.Table, model: pa.Table) -> pa.Table:
+    weights = _BlockWeights(model)
+    n_terms = pc.list_value_length(posts["terms"]).to_numpy()
+    step = np.cumsum(n_terms) * weights.widths.max(initial=1) // WEIGHTS_PER_STEP
+    cuts = [0, *np.flatnonzero(np.diff(step)) + 1, len(posts)]
+    return pa.concat_tables(weights.predict(posts[start:end]) for start, end in pairwise(cuts))
+
+
+class _BlockWeights:
+    """The part of the model that one block needs. Categories are numbered in order of name."""
+
+    def __init__(self, model: pa.Table) -> None:
+        self.terms = model["term"].combine_chunks()
+        self.is_term = pc.not_equal(model["term"], _ANY_POST).to_numpy()
+        self.widths = pc.list_value_length(model["guess"]).to_numpy()
+        self.ends = np.cumsum(self.widths)
+        guesses = pc.list_flatten(model["guess"])
+        self.names = pc.unique(guesses).sort()
+        self.guess = pc.index_in(guesses, self.names).to_numpy()
+        self.weight = pc.list_flatten(model["weight"]).to_numpy()
+        self.prior, self.unseen = np.empty((2, len(self.names)))
+        self.prior[self.guess] = pc.list_flatten(model["prior"]).to_numpy()
+        self.unseen[self.guess] = pc.list_flatten(model["unseen"]).to_numpy()
+
+    def predict(self, posts: pa.Table) -> pa.Table:
+        """Each post's best candidate, the first by name among equals; null if it has none."""
+        post, guess, score = self._candidates(posts["terms"])
+        top, best = np.full(len(posts), -np.inf), np.full(len(posts), len(self.names))
+        np.maximum.at(top, post, score)
+        odds = np.exp(score - top[post])
+        np.minimum.at(best, post[odds == 1], guess[odds == 1])
+        has_none = best == len(self.names)
+        all_odds = pa.array(np.bincount(post, odds, len(posts)), pa.float64(), mask=has_none)
+        return (
+            posts.select(_POST)
+            .append_column("predicted_category", self.names.take(pa.array(best, mask=has_none)))
+            .append_column("confidence", pc.divide(1.0, all_odds))
+        )
+
+    def _candidates(self, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Post number, category number and score for every category that shares a post's term."""
+        term = pc.index_in(pc.list_flatten(terms), self.terms).fill_null(-1).to_numpy()
+        post = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
+        post, term = post[term >= 0], term[term >= 0]
+        n_known = np.bincount(post[self.is_term[term]], minlength=len(terms))
+
+        widths = self.widths[term]
+        entry = np.arange(widths.sum()) + np.repeat(self.ends[term] - np.cumsum(widths), widths)
+        pairs = pc.dictionary_encode(np.repeat(post * len(self.names), widths) + self.guess[entry])
+        weight = np.bincount(pairs.indices.to_numpy(), self.weight[entry])
+        post, guess = np.divmod(pairs.dictionary.to_numpy(), len(self.names))
+        return post, guess, self.prior[guess] + n_known[post] * self.unseen[guess] + weight

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -69,6 +71,59 @@ def test_the_rarest_of_thousands_of_categories_is_predicted_from_its_words(spark
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_predicting_categories_shuffles_no_row_per_post_and_category(spark, folder, capsys):
+    n_posts, n_categories = 2000, 40
+    title = " ".join(f"word{n}" for n in range(10))
+    training = [{"category": f"c{n}", "title": title} for n in range(n_categories)]
+    category.train(frame(spark, training, STORED_POST), folder)
+    asked = [{"unique_id": str(n), "title": title} for n in range(n_posts)]
+    found = category.predict(frame(spark, asked, STORED_POST).coalesce(1), folder)
+    all_tied = ("c0", pytest.approx(1 / n_categories))
+    assert [row[2:] for row in found.collect()] == [all_tied] * n_posts
+
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert n_posts <= sum(map(float, shuffled)) < 5 * n_posts
+
+
+@pytest.mark.parametrize(("per_block", "per_step"), [(2**24, 2**19), (2**24, 1), (400, 100)])
+def test_category_scores_do_not_depend_on_blocks(spark, folder, monkeypatch, per_block, per_step):
+    """Rows with the same id count as one post, and so do those without an id."""
+    monkeypatch.setattr(category, "WEIGHTS_PER_BLOCK", per_block)
+    monkeypatch.setattr(category, "WEIGHTS_PER_STEP", per_step)
+    draw, words = random.Random(1), [f"w{n}" for n in range(60)]
+    training = [(name, draw.sample(words[:50], 5)) for name in "aaabbcdéZ" * 4]
+    keys = [*map(str, range(150)), "7", "7", None, None]
+    asked = [(key, draw.sample(words, draw.randrange(12))) for key in keys]
+
+    def titled(column, posts):
+        return frame(spark, [{column: k, "title": " ".join(w)} for k, w in posts], STORED_POST)
+
+    category.train(titled("category", training), folder)
+    found = category.predict(titled("unique_id", asked), folder).collect()
+    assert Counter(row.unique_id for row in found) == Counter(set(keys))
+
+    sizes = Counter(name for name, _ in training)
+    counts = Counter((name, word) for name, title in training for word in title)
+    totals = Counter(word for _, title in training for word in title)
+    extra = category.SMOOTHING * len(totals)
+
+    def chance(name, word):
+        smoothed = counts[name, word] + extra * totals[word] / totals.total()
+        return smoothed / (5 * sizes[name] + extra)
+
+    for row in found:
+        known = [w for key, title in asked if key == row.unique_id for w in title if w in totals]
+        odds = {
+            name: size * math.prod(chance(name, word) for word in known)
+            for name, size in sizes.items()
+            if name == "a" or any(counts[name, word] for word in known)
+        }
+        assert odds[row.predicted_category] / max(odds.values()) == pytest.approx(1)
+        assert row.confidence == pytest.approx(max(odds.values()) / sum(odds.values()))
+
+
 def test_follower_counts_beat_the_mean(store, folder):
     found = train_and_predict(followers, store, folder).collect()
     assert all(1 <= row.predicted_count < math.inf for row in found)
